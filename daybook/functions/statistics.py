@@ -1,0 +1,18 @@
+"""Repeatable statistics whose state does not grow with the number of rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def coarse_median(value: str, weight: str = "1", digits: int = 5) -> Column:
+    """Aggregate: the median of values rounded to some significant digits.
+
+    An exact percentile holds every distinct value of its group, and a sketch depends on the
+    order of merging. Rounding first bounds the number of distinct values and keeps reruns equal.
+    """
+    number = f"cast({value} AS double)"
+    scale = f"pow(10, {digits - 1} - floor(log10(abs({number}))))"
+    rounded = f"if({number} = 0, 0D, rint({number} * {scale}) / {scale})"
+    return F.expr(f"percentile({rounded}, 0.5, {weight})")
