@@ -8,61 +8,53 @@ checks and the first-line-wins rule need all three.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.literals import sql_list
 from daybook.rules import NULL_TOKENS
 from daybook.schema import SALES_COLUMNS
 
 BYTE_ORDER_MARK = "\ufeff"
-
-# A line that holds something other than spaces.
-LINE = r"(?<![^\r\n]) *[^ \r\n][^\r\n]*"
+AGREED_HEADER = f"array({sql_list(SALES_COLUMNS)})"
 
 # Why a file cannot be read, the gravest reason first.
-FAULTS = ("no_header", "bad_quotes", "too_many_fields")
+FAULTS = ("no_header", "bad_encoding", "bad_quotes", "too_many_fields")
 
 # Possessive repetition keeps the matching linear and off the stack, however long the text.
 _FIELD = r'(?>"[^"\r\n]*+(?:""[^"\r\n]*+)*+"|(?!")[^,\r\n]*)'
 _LINE_END = r"(?:[\r\n]++|\z)"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
-
-def sql_list(texts: Iterable[str]) -> str:
-    """Spell texts as a comma-separated list of SQL literals."""
-    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
-    return ", ".join(f"'{text}'" for text in escaped)
-
-
-AGREED_HEADER = f"array({sql_list(SALES_COLUMNS)})"
+_UNQUOTED = """
+    if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), r'""', '"'), field)"""
 
 
 def without_byte_order_mark(text: str) -> Column:
     return F.expr(f"if(startswith({text}, '{BYTE_ORDER_MARK}'), substring({text}, 2), {text})")
 
 
-def header_line(text: str) -> Column:
-    """The first line that is not blank; null if there is none."""
-    return F.expr(f"regexp_substr({text}, r'{LINE}')")
+def filled_lines(text: str) -> Column:
+    """The lines of a text that hold something other than spaces. LF, CRLF or CR ends a line."""
+    return F.expr(rf"filter(split(replace({text}, '\r', '\n'), '\n'), line -> ltrim(line) <> '')")
 
 
-def record_lines(text: str) -> Column:
-    """All lines after the header that are not blank."""
-    return F.expr(f"filter(regexp_extract_all({text}, r'{LINE}', 0), (line, place) -> place > 0)")
+def header_names(line: str) -> Column:
+    """The names in a well-quoted header line, unquoted and without outer spaces."""
+    return F.expr(f"transform({_fields(line)}, field -> trim({_UNQUOTED}))")
 
 
-def split_fields(line: str) -> Column:
-    """The unquoted fields of a well-quoted line."""
-    return F.expr(f"""
-        if(contains({line}, '"'),
-           transform(
-               regexp_extract_all(concat({line}, ','), r'\\G({_FIELD}),', 1),
-               field -> if(startswith(field, '"'),
-                           replace(substring(field, 2, length(field) - 2), r'""', '"'),
-                           field)),
-           split({line}, ','))""")
+def record_values(line: str) -> Column:
+    """The unquoted fields of a well-quoted line; those that spell no value are null."""
+    no_value = sql_list([*NULL_TOKENS, *[f'"{token}"' for token in NULL_TOKENS]])
+    value = f"if(field IN ({no_value}), NULL, {_UNQUOTED})"
+    return F.expr(f"transform({_fields(line)}, field -> {value})")
+
+
+def _fields(line: str) -> str:
+    return rf"""if(contains({line}, '"'),
+                   regexp_extract_all(concat({line}, ','), r'\G({_FIELD}),', 1),
+                   split({line}, ','))"""
 
 
 def fault_code(text: str, header: str) -> Column:
@@ -73,6 +65,7 @@ def fault_code(text: str, header: str) -> Column:
     start, end = rf"\A(?:{_FIELD}(?:,{_FIELD})", rf"+{_LINE_END})*+\z"
     return F.expr(f"""
         CASE WHEN {header} IS NULL THEN {FAULTS.index("no_header")}
+             WHEN NOT is_valid_utf8({text}) THEN {FAULTS.index("bad_encoding")}
              WHEN {text} RLIKE concat(r'{start}{{0,', string(size({header}) - 1), r'}}{end}')
                  THEN NULL
              WHEN {text} RLIKE r'{start}*{end}' THEN {FAULTS.index("too_many_fields")}
@@ -104,32 +97,9 @@ def fill_positions(named: str, unclaimed: str) -> Column:
             get({unclaimed}, index - size(array_remove(slice({named}, 1, index), 0)))))""")
 
 
-def field_value(fields: str, position: str) -> Column:
-    """The field at a position, from 1; null if the record lacks it or it spells no value."""
-    field = f"get({fields}, {position} - 1)"
-    return F.expr(f"if(array_contains(array({sql_list(NULL_TOKENS)}), {field}), NULL, {field})")
-
-
 def parse_number(text: str) -> Column:
-    """Read plain or scientific decimal notation as a finite double, else null."""
-    value = f"try_cast({text} AS double)"
-    finite = f"abs({value}) < double('inf')"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND {finite} THEN {value} END")
-
+    """Read plain or scientific decimal notation as a double, else null.
 
-def parse_whole_number(text: str) -> Column:
-    """Read a number as an int if it is whole, so `3.0` is 3 and `2.7` is null.
-
-    A number is whole exactly if cutting it to an int keeps all its significant digits.
+    The cast alone would also take `1d`, `0x1p3` and `Infinity`. An overflow comes out infinite.
     """
-    value = f"try_cast(try_cast({text} AS double) AS int)"
-    return F.expr(rf"""
-        CASE WHEN {text} RLIKE r'^-?\d{{1,9}}\z' THEN try_cast({text} AS int)
-             WHEN {text} RLIKE r'{_NUMBER}'
-                 AND {_significant_digits(text)} = {_significant_digits(f"string({value})")}
-                 THEN {value}
-        END""")
-
-
-def _significant_digits(number: str) -> str:
-    return rf"trim(BOTH '0' FROM regexp_replace({number}, r'[eE].*|\D', ''))"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS double) END")

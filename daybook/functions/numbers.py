@@ -1,4 +1,4 @@
-"""Repeatable statistics whose state does not grow with the number of rows."""
+"""Guards for doubles, and a median whose state does not grow with the number of rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def finite(number: str) -> Column:
+    """A number as a double; null if it is NaN or infinite."""
+    return F.expr(f"if(abs(double({number})) < double('inf'), double({number}), NULL)")
+
+
+def whole(number: str) -> Column:
+    """A double as an int; null if it has a fraction or does not fit."""
+    return F.expr(f"if({number} = rint({number}), try_cast({number} AS int), NULL)")
+
+
 def coarse_median(value: str, weight: str = "1", digits: int = 5) -> Column:
     """Aggregate: the median of values rounded to some significant digits.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -30,9 +31,9 @@ class DayRange:
             raise ValueError(f"the range ends on {self.last}, before its start on {self.first}")
 
     @classmethod
-    def month_before(cls, moment: datetime) -> DayRange:
-        """The last calendar month that was complete at `moment`."""
-        last = moment.date().replace(day=1) - timedelta(days=1)
+    def month_so_far(cls, moment: datetime) -> DayRange:
+        """From the first of the month to the last day that was complete at `moment`."""
+        last = as_utc(moment).date() - timedelta(days=1)
         return cls(last.replace(day=1), last)
 
     def __len__(self) -> int:
@@ -46,6 +47,11 @@ class DayRange:
         return F.expr(f"{day} >= DATE'{self.first}' AND {day} <= DATE'{self.last}'")
 
 
+def on_days(day: str, days: Collection[date]) -> Column:
+    """Whether a date is one of some days, of which there must be at least one."""
+    return F.expr("{} IN ({})".format(day, ", ".join(f"DATE'{each}'" for each in sorted(days))))
+
+
 def as_utc(moment: datetime) -> datetime:
     """Express a time in zone-less UTC; a time without zone is taken to be UTC already."""
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

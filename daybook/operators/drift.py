@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import csv_text
+from daybook.functions.numbers import finite
 from daybook.operators.joins import lookup_join
 from daybook.operators.records import with_layout
 from daybook.runtime import pin
@@ -23,11 +24,11 @@ _FIELD_KEY = ["path", "source_position"]
 
 
 def _text_shape(text: str) -> str:
-    return rf"regexp_replace({text}, r'\d+', '9')"
+    return f"mask({text}, NULL, NULL, '9', NULL)"
 
 
 def _number_shape(number: str) -> str:
-    magnitude = f"string(int(floor(log2(abs({number})))))"
+    magnitude = f"string(try_cast(floor(log2(abs({number}))) AS int))"
     return f"concat_ws(' ', '#', if({number} = rint({number}), 'whole', 'part'), {magnitude})"
 
 
@@ -37,20 +38,17 @@ def column_shapes(raw: DataFrame) -> DataFrame:
     A text's shape is the text with its digits blanked; a number's is its magnitude and whether
     it is whole.
     """
-    shapes = [
-        f"{_text_shape(name)} AS {name}"
-        if kind == "string"
-        else f"if(abs(double({name})) < double('inf'), {_number_shape(f'double({name})')}, NULL)"
-        f" AS {name}"
-        for name, kind in SALES_COLUMNS.items()
-    ]
+    texts = [name for name, kind in SALES_COLUMNS.items() if kind == "string"]
+    numbers = [finite(name).alias(name) for name in SALES_COLUMNS if name not in texts]
+
+    def count_shapes(columns: list, shape: str) -> DataFrame:
+        values = raw.unpivot([], columns, "column_name", "value").dropna()
+        return values.groupBy(F.expr(f"{shape} AS shape"), "column_name").count()
+
     counts = "map_from_entries(collect_list(struct(column_name, count))) AS counts"
     return (
-        raw.selectExpr(*shapes)
-        .unpivot([], list(SALES_COLUMNS), "column_name", "shape")
-        .dropna()
-        .groupBy("shape", "column_name")
-        .count()
+        count_shapes(texts, _text_shape("value"))
+        .unionByName(count_shapes(numbers, _number_shape("value")))
         .groupBy("shape")
         .agg(F.expr(counts), F.expr("sum(count) AS total"))
         .selectExpr("shape", "transform_values(counts, (name, count) -> count / total) AS chances")
@@ -108,9 +106,9 @@ def _value_scores(blocks: DataFrame, shapes: DataFrame) -> DataFrame:
     seen = (
         with_layout(blocks)
         .selectExpr("path", "unclaimed", "explode(coalesce(lines, array())) AS line")
-        .withColumn("fields", csv_text.split_fields("line"))
+        .withColumn("fields", csv_text.record_values("line"))
         .selectExpr("*", "explode_outer(unclaimed) AS source_position")
-        .withColumn("text", csv_text.field_value("fields", "source_position"))
+        .withColumn("text", F.expr("get(fields, source_position - 1)"))
         .where("text IS NOT NULL")
         .withColumn("number", csv_text.parse_number("text"))
         .groupBy(*_FIELD_KEY, F.expr(shape))

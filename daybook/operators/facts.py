@@ -30,20 +30,47 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
     )
 
 
-def product_summary(orders: DataFrame) -> DataFrame:
-    """Totals and unweighted means per id, name and category; a renamed product has two rows."""
-    return orders.groupBy(*PRODUCT_COLUMNS).agg(
+def sales_totals(orders: DataFrame, *keys: str) -> DataFrame:
+    """Unrounded sums for each combination of `keys`, which add up exactly to any coarser grain."""
+    return orders.groupBy(*keys).agg(
         order_count(),
-        F.expr("sum(qty) AS total_units_sold"),
+        F.expr("sum(qty) AS units"),
+        F.expr("sum(net) AS net"),
+        F.expr("sum(unit_price) AS price_total"),
+        F.expr("sum(discount_pct) AS discount_total"),
+    )
+
+
+def daily_sales_totals(orders: DataFrame) -> DataFrame:
+    """The `sales_totals` per day, product and region, from which both summaries roll up."""
+    return sales_totals(orders, "sale_date", *PRODUCT_COLUMNS, "region")
+
+
+def roll_up_products(totals: DataFrame) -> DataFrame:
+    """The product summary of `sales_totals` that have the product columns among their keys."""
+    count = "sum(order_count)"
+    return totals.groupBy(*PRODUCT_COLUMNS).agg(
+        F.expr(f"{count} AS order_count"),
+        F.expr("sum(units) AS total_units_sold"),
         net_revenue(),
-        rounded_mean("sum(unit_price)", "count(*)").alias("avg_unit_price"),
-        rounded_mean("100 * sum(discount_pct)", "count(*)", places=1).alias("avg_discount_pct"),
+        rounded_mean("sum(price_total)", count).alias("avg_unit_price"),
+        rounded_mean("100 * sum(discount_total)", count, places=1).alias("avg_discount_pct"),
     )
 
 
+def roll_up_regions(totals: DataFrame) -> DataFrame:
+    """The region summary of `sales_totals` that have the region among their keys."""
+    return totals.groupBy("region").agg(F.expr("sum(order_count) AS order_count"), net_revenue())
+
+
+def product_summary(orders: DataFrame) -> DataFrame:
+    """Totals and unweighted means per id, name and category; a renamed product has two rows."""
+    return roll_up_products(sales_totals(orders, *PRODUCT_COLUMNS))
+
+
 def region_summary(orders: DataFrame) -> DataFrame:
     """Orders and revenue for each region as it was spelt."""
-    return orders.groupBy("region").agg(order_count(), net_revenue())
+    return roll_up_regions(sales_totals(orders, "region"))
 
 
 def product_return_rate(orders: DataFrame) -> DataFrame:

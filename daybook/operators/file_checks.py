@@ -7,14 +7,11 @@ cheap view of these profiles; pin or store them before applying more than one.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook import rules
 from daybook.functions.csv_text import AGREED_HEADER, gravest_fault
-from daybook.functions.filenames import base_name, is_late
 from daybook.operators.records import AGREED_WIDTH, parse_blocks
 from daybook.rules import CRITICAL_COLUMNS, DEFAULT_LIMITS, Limits
 
@@ -119,62 +116,6 @@ def check_row_count(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Dat
     )
 
 
-def file_findings(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """The results of all five checks in the form of the quality log, without a run time."""
-    findings = [
-        _as_findings(check_parse(profiles), rules.PARSE, "concat('skipped whole: ', reason)"),
-        _as_findings(
-            check_schema_drift(profiles),
-            rules.SCHEMA_DRIFT,
-            "if(status = 'PASS', 'the column names are the agreed ones',"
-            " format_string('not agreed [%s]; not delivered [%s]', extra_columns, missing_columns))",
-        ),
-        _as_findings(
-            check_null_spike(profiles, limits),
-            rules.NULL_SPIKE,
-            "format_string('%s is empty in %d of %d records', column_name, null_rows, row_count)",
-            measure="null_rows",
-            column="column_name",
-        ),
-        _as_findings(
-            check_file_duplicates(profiles),
-            rules.FILE_DUPLICATES,
-            "format_string('%d of %d records repeat an order', duplicates, row_count)",
-            measure="duplicates",
-        ),
-        _as_findings(
-            check_row_count(profiles, limits),
-            rules.ROW_COUNT,
-            f"format_string('%d orders, not {limits.min_rows} to {limits.max_rows}', row_count)",
-            measure="row_count",
-        ),
-    ]
-    return reduce(DataFrame.unionByName, findings).withColumn("file", base_name("path"))
-
-
-def _as_findings(
-    results: DataFrame, check_name: str, detail: str, measure: str = "NULL", column: str = "''"
-) -> DataFrame:
-    return results.selectExpr(
-        f"'{check_name}' AS check_name",
-        "status",
-        f"{detail} AS detail",
-        "path",
-        f"{column} AS column_name",
-        f"bigint({measure}) AS measure",
-    )
-
-
-def file_alerts(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """One alert per failed check. The profiles must have kept `arrived_at`."""
-    return (
-        file_findings(profiles, limits)
-        .where("status = 'FAIL'")
-        .join(profiles.select("path", "arrived_at"), "path")
-        .select("path", "check_name", "column_name", "arrived_at", is_late("path").alias("is_late"))
-    )
-
-
 def gate_decisions(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Decide for each readable file whether it halts the load, and so whether the run halts."""
     decisions = profiles.where("fault IS NULL").selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.filenames import base_name, feed_and_date
-from daybook.functions.statistics import coarse_median
+from daybook.functions.numbers import coarse_median
 from daybook.functions.times import DayRange
 from daybook.operators.facts import net_revenue
 from daybook.rules import REGIONS

@@ -12,7 +12,7 @@ from daybook.runtime import measure, pin
 BROADCAST_BYTES = 32 << 20
 ROWS_PER_SHARD = 2_000_000
 MAX_HOT_KEYS = 100_000
-SIEVE_WORDS = 1 << 20
+SIEVE_BITS = 20
 
 
 def join_null_safe(
@@ -37,24 +37,24 @@ def lookup_join(
     if table.bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table.rows), keys, how)
 
-    hot_keys = F.broadcast(pin(_hot_keys(rows, keys)))
+    key_hash = F.xxhash64(*keys)
+    hot_keys = F.broadcast(pin(_hot_keys(rows.select(key_hash.alias("_key_hash")))))
 
     def salted(side: DataFrame, shard: str) -> DataFrame:
-        marked = join_null_safe(side, hot_keys, keys, "left")
-        return marked.withColumn("_shard", F.expr(shard)).drop("_shards")
+        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return marked.withColumn("_shard", F.expr(shard)).drop("_key_hash", "_shards")
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_shards, 1))")
     copied = salted(table.rows, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
     return join_null_safe(spread, copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(key_hashes: DataFrame) -> DataFrame:
     # These estimates only balance the work. A key that they miss is joined whole, unsalted.
     fraction = min(1.0, 1_000 / ROWS_PER_SHARD)
     return (
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .groupBy(*keys)
+        key_hashes.sample(fraction, seed=0)
+        .groupBy("_key_hash")
         .agg(F.expr(f"ceil(count(*) / {fraction * ROWS_PER_SHARD}D) AS _shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"))
@@ -65,12 +65,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Keep every row whose key occurs in `wanted`, and few others, without shuffling `rows`.
 
-    This is a Bloom filter of at most `SIEVE_WORDS` 64-bit words, whatever the size of `wanted`.
-    It goes in front of an exact step; with very many wanted keys it merely lets more through.
+    Keys are compared by a hash of `SIEVE_BITS` bits, which bounds what is broadcast. This goes
+    in front of an exact step; with very many wanted keys it merely lets more rows through.
     """
-    digest = f"xxhash64({key})"
-    word = f"(shiftrightunsigned({digest}, 12) & {SIEVE_WORDS - 1})"
-    bits = f"(shiftleft(1L, int({digest} & 63)) | shiftleft(1L, int(({digest} >> 6) & 63)))"
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    marked = F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0")
-    return rows.join(F.broadcast(words), marked, "left_semi")
+    short_hash = f"shiftrightunsigned(xxhash64({key}), {64 - SIEVE_BITS})"
+    hashes = wanted.selectExpr(f"{short_hash} AS _wanted").distinct()
+    return rows.join(F.broadcast(hashes), F.expr(f"{short_hash} = _wanted"), "left_semi")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.statistics import coarse_median
+from daybook.functions.numbers import coarse_median
 from daybook.operators.joins import lookup_join
 from daybook.operators.staging import REQUIRED
 

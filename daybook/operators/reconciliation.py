@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.filenames import sender
 from daybook.functions.money import to_cents
-from daybook.operators.dedup import LOAD_ORDER, dedup_across_files, with_kept_row
-from daybook.operators.joins import join_null_safe, lookup_join
+from daybook.operators.dedup import LOAD_ORDER, dedup_across_files, per_order, with_kept_row
+from daybook.operators.joins import lookup_join
 from daybook.operators.quality_log import findings_per_file
 from daybook.operators.records import read_records, type_numbers
 from daybook.operators.staging import IS_VALID, cast_sales, invalid_reason, price_sales
-from daybook.runtime import pin
+from daybook.runtime import pin, scratch_table
 from daybook.schema import SALES_COLUMNS
 
 
@@ -97,27 +97,36 @@ def feed_scorecard(raw: DataFrame, log: DataFrame) -> DataFrame:
 def row_reconciliation(blocks: DataFrame, raw: DataFrame) -> DataFrame:
     """Tell for each loadable file what would become of its records if all were loaded now.
 
-    Each file's repeats are folded first, so the window over an order id sees at most one row per
-    file, however often a placeholder id occurs.
+    Only the orders that are stored or come in several files need looking up, and `lookup_join`
+    keeps a placeholder id that is in every file from piling up in one task.
     """
     records = price_sales(type_numbers(read_records(blocks, keep_empty=True))).selectExpr(
         "path", "order_id", "record_no", f"if({IS_VALID}, net, NULL) AS net"
     )
-    offers = records.groupBy(F.xxhash64("order_id").alias("id_hash"), "order_id", "path").agg(
-        F.expr("count(record_no) AS copies"), F.expr("min_by(net, record_no) AS net")
+    offers = scratch_table(
+        records.groupBy("order_id", "path").agg(
+            F.expr("count(record_no) AS copies"), F.expr("min_by(net, record_no) AS net")
+        ),
+        "offers",
     )
-    stored = raw.selectExpr("order_id", "true AS stored").distinct()
+    sightings = (
+        offers.where("copies > 0")
+        .select("order_id", "path")
+        .unionByName(raw.select("order_id"), allowMissingColumns=True)
+    )
+    contested = per_order(
+        sightings, "bool_or(path IS NULL) AS stored", "min(path) AS first_path", "count(*) AS seen"
+    ).where("first_path IS NOT NULL AND seen > 1")
     fate = """
         CASE WHEN copies = 0 THEN NULL
              WHEN stored THEN 'already_stored'
-             WHEN row_number() OVER (PARTITION BY id_hash, order_id ORDER BY copies = 0, path) > 1
-                 THEN 'in_other_file'
+             WHEN path > first_path THEN 'in_other_file'
              WHEN net IS NULL THEN 'invalid'
              ELSE 'counted'
         END AS fate"""
     fates = ("already_stored", "in_other_file", "invalid", "counted")
     return (
-        join_null_safe(offers, stored, ["order_id"], "left")
+        lookup_join(offers, contested, ["order_id"], "path", "left")
         .selectExpr("path", "copies", "net", fate)
         .groupBy("path")
         .agg(

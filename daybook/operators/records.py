@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import csv_text
 from daybook.functions.filenames import base_name
+from daybook.functions.numbers import finite, whole
 from daybook.schema import LINEAGE_COLUMNS, SALES_COLUMNS
 
 AGREED_WIDTH = len(SALES_COLUMNS)
@@ -52,14 +53,14 @@ def parse_blocks(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     """
     explode = "posexplode_outer" if keep_empty else "posexplode"
     values = {
-        name: csv_text.field_value("fields", f"positions[{index}]")
+        name: F.expr(f"get(fields, get(positions, {index}) - 1)")
         for index, name in enumerate(SALES_COLUMNS)
     }
     # Exploding the bare column would make Spark infer a filter that splits the text twice.
     return (
         with_layout(blocks)
         .selectExpr("*", f"{explode}(coalesce(lines, array())) AS (place, line)")
-        .withColumn("fields", csv_text.split_fields("line"))
+        .withColumn("fields", csv_text.record_values("line"))
         .withColumns({"record_no": F.expr("records_before + place + 1"), **values})
         .drop("named", "unclaimed", "positions", "lines", "place", "line", "fields")
     )
@@ -75,13 +76,9 @@ def read_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def type_numbers(records: DataFrame) -> DataFrame:
     """Turn quantity, price and discount into numbers; anything else becomes null."""
-    return records.withColumns(
-        {
-            "qty": csv_text.parse_whole_number("qty"),
-            "unit_price": csv_text.parse_number("unit_price"),
-            "discount_pct": csv_text.parse_number("discount_pct"),
-        }
-    )
+    kinds = {"qty": whole, "unit_price": finite, "discount_pct": finite}
+    doubles = records.withColumns({name: csv_text.parse_number(name) for name in kinds})
+    return doubles.withColumns({name: kind(name) for name, kind in kinds.items()})
 
 
 def add_lineage(records: DataFrame, loaded_at: Column) -> DataFrame:

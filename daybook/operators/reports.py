@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.csv_text import sql_list
+from daybook.functions.literals import sql_list
 from daybook.functions.money import percent_change, ratio, rounded_mean, to_cents
 from daybook.functions.times import DayRange, periods_of
 from daybook.operators.ranking import highest_first, top, with_positions

@@ -28,6 +28,15 @@ def cast_sales(rows: DataFrame) -> DataFrame:
 
     What cannot be read or does not fit becomes null, except a discount, which becomes 0.
     """
+    return _cast_values(rows).withColumn("sale_date", F.expr("date(order_timestamp)"))
+
+
+def with_sale_date(rows: DataFrame) -> DataFrame:
+    """Add `sale_date` to raw rows and leave their values as they were sent."""
+    return rows.withColumn("sale_date", parse_order_time("order_timestamp").cast("date"))
+
+
+def _cast_values(rows: DataFrame) -> DataFrame:
     typed = {
         "order_timestamp": parse_order_time("order_timestamp"),
         "unit_price": F.expr(f"try_cast(unit_price AS {PRICE})"),
@@ -35,7 +44,7 @@ def cast_sales(rows: DataFrame) -> DataFrame:
             f"coalesce(try_cast(discount_pct AS {DISCOUNT}), cast(0 AS {DISCOUNT}))"
         ),
     }
-    return rows.withColumns(typed).selectExpr("*", "date(order_timestamp) AS sale_date")
+    return rows.withColumns(typed)
 
 
 def line_revenue(typed: DataFrame) -> DataFrame:
@@ -58,6 +67,16 @@ def stage_sales(first_copies: DataFrame) -> DataFrame:
     return price_sales(first_copies).where(IS_VALID)
 
 
+def stage_dated_sales(first_copies: DataFrame) -> DataFrame:
+    """Like `stage_sales`, for rows that went through `with_sale_date` before they were stored.
+
+    The stored date is kept, so a filter on it reaches the scan, and the time is only parsed for
+    readers that ask for it.
+    """
+    valid = IS_VALID.replace("order_timestamp", "sale_date")
+    return line_revenue(_cast_values(first_copies)).where(valid)
+
+
 def invalid_reason() -> Column:
     """The first reason why a typed row does not count; null if it does."""
     cases = " ".join(f"WHEN {name} IS NULL THEN '{why}'" for name, why in REQUIRED.items())

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.csv_text import sql_list
+from daybook.functions.literals import sql_list
+from daybook.functions.numbers import finite
 from daybook.functions.times import parse_order_time
 from daybook.rules import CATEGORIES, ID_PATTERNS, REGIONS, VALUE_RANGES
 from daybook.schema import SALES_COLUMNS
@@ -67,14 +68,10 @@ def check_product_reference(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Describe the finite values of each numeric column, file by file."""
-    finite = [
-        f"if(abs(double({name})) < double('inf'), double({name}), NULL) AS {name}"
-        for name in VALUE_RANGES
-    ]
     profiles = ", ".join(_profile_of(name) for name in VALUE_RANGES)
     return (
-        raw.selectExpr("_source_file AS source_file", *finite)
-        .groupBy("source_file")
+        raw.withColumns({name: finite(name) for name in VALUE_RANGES})
+        .groupBy(F.col("_source_file").alias("source_file"))
         .agg(F.expr(f"array({profiles}) AS profiles"))
         .selectExpr("source_file", "inline(profiles)")
     )

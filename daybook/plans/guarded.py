@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import DayRange, instant
+from daybook.functions.times import instant
 from daybook.operators.file_checks import gate_decisions, quarantine_outcomes
 from daybook.operators.registry import distinct_files, unregistered_files
-from daybook.plans.ingest import LoadReport, finish_load, inspect, load_orders
-from daybook.rules import DEFAULT_LIMITS, Limits
+from daybook.plans.ingest import LoadReport, Run, finish_load, inspect, load_orders
 from daybook.runtime import run_together, scratch_table
 from daybook.schema import GATE_DECISIONS, QUARANTINE, REGISTRY
 from daybook.sources.landing import Landing
 from daybook.sources.warehouse import Draft, Warehouse
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class GuardedLoad:
@@ -27,13 +28,7 @@ class GuardedLoad:
     report: LoadReport | None
 
 
-def ingest_unless_halted(
-    warehouse: Warehouse,
-    landing: Landing,
-    run_ts: datetime,
-    expected: DayRange | None = None,
-    limits: Limits = DEFAULT_LIMITS,
-) -> GuardedLoad:
+def ingest_unless_halted(warehouse: Warehouse, landing: Landing, run: Run) -> GuardedLoad:
     """Load only if no file has too many duplicates or another number of columns.
 
     The decisions are stored for review either way. A halted run writes nothing else.
@@ -41,24 +36,19 @@ def ingest_unless_halted(
     draft, profiles = _inspect_unregistered(warehouse, landing)
     decisions = draft.append(
         GATE_DECISIONS,
-        gate_decisions(profiles, limits).withColumn("run_ts", instant(run_ts)),
+        gate_decisions(profiles, run.limits).withColumn("run_ts", instant(run.time)),
         halts="count(reason)",
     )
-    halted = decisions.totals["halts"] > 0
-    if not halted:
-        expected = expected or DayRange.month_before(run_ts)
-        load_orders(draft, landing, distinct_files(profiles), run_ts, expected, limits)
+    halts = decisions.totals["halts"]
+    if halts:
+        log.warning("the load is halted by %d files; see %s", halts, GATE_DECISIONS.name)
+    else:
+        load_orders(draft, landing, distinct_files(profiles), run)
     draft.publish()
-    return GuardedLoad(decisions.rows.drop("run_ts"), None if halted else finish_load(warehouse))
+    return GuardedLoad(decisions.rows.drop("run_ts"), None if halts else finish_load(warehouse))
 
 
-def ingest_with_quarantine(
-    warehouse: Warehouse,
-    landing: Landing,
-    run_ts: datetime,
-    expected: DayRange | None = None,
-    limits: Limits = DEFAULT_LIMITS,
-) -> GuardedLoad:
+def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) -> GuardedLoad:
     """Load the files that have the agreed header, and keep a copy of all others for review.
 
     A held file is stored once, byte for byte. It stays unregistered, so every run logs its
@@ -68,18 +58,17 @@ def ingest_with_quarantine(
     outcomes = quarantine_outcomes(profiles)
     judged = profiles.withColumn("loadable", F.expr("fault IS NULL AND NOT drifted"))
     checked = distinct_files(judged.where("loadable")).unionByName(judged.where("NOT loadable"))
-    expected = expected or DayRange.month_before(run_ts)
 
     newly_held = (
         outcomes.where("outcome = 'quarantined'")
         .join(profiles.select("path", "file_hash"), "path")
         .join(draft.read(QUARANTINE), ["path", "file_hash"], "left_anti")
-        .withColumn("run_ts", instant(run_ts))
+        .withColumn("run_ts", instant(run.time))
     )
     copies = landing.only(newly_held).contents().join(newly_held, "path", "left")
     run_together(
         warehouse.spark,
-        lambda: load_orders(draft, landing, checked, run_ts, expected, limits),
+        lambda: load_orders(draft, landing, checked, run),
         lambda: draft.append(QUARANTINE, copies),
     )
     draft.publish()

@@ -8,34 +8,48 @@ the last published step, and the costly first step is never done twice.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook import rules
 from daybook.functions.filenames import base_name
 from daybook.functions.times import DayRange, as_utc, instant
-from daybook.operators.dedup import dedup_across_files, keep_first
 from daybook.operators.deliveries import missing_days
-from daybook.operators.file_checks import file_findings, profile_files
+from daybook.operators.file_checks import profile_files
+from daybook.operators.findings import file_findings, run_findings
 from daybook.operators.records import add_lineage, parse_blocks, type_numbers
 from daybook.operators.registry import pending_files, upsert_registry
-from daybook.plans.ledger import OrderLedger
+from daybook.plans import raw_table
 from daybook.rules import DEFAULT_LIMITS, Limits
-from daybook.runtime import run_together
+from daybook.runtime import run_together, scratch_table
 from daybook.schema import ADOPTED_ROWS, FILE_PROFILES, FINDINGS, LOAD_RUNS, ORDERS, REGISTRY
 from daybook.sources.folder import LandingFolder
 from daybook.sources.landing import Landing
 from daybook.sources.warehouse import Draft, Version, Warehouse
 
-RAW_LEDGER = OrderLedger(ORDERS, tie_breaker="_source_path")
+log = logging.getLogger(__name__)
 
 # A file counts as loaded if it gives at least one row, even one that is a duplicate.
 _GIVES_ROWS = "loadable AND row_count > 0"
-_PRECEDENCE = "isnotnull(_source_path), _loaded_at, _source_path, row_id"
-_LAST_LOAD = "last_load"
+_ROWS_OFFERED = "coalesce(sum(if(loadable, order_count, 0)), 0)"
+_LAST_LOAD = "last load"
+
+
+@dataclass(frozen=True)
+class Run:
+    """One load. Its time identifies it, and `expected` are the days that should have a file.
+
+    Without `expected` days, missing files are not looked for. With `by_arrival`, each file counts
+    as loaded when it arrived, so it may win an order from a file that was merely loaded first.
+    """
+
+    time: datetime
+    expected: DayRange | None = None
+    limits: Limits = DEFAULT_LIMITS
+    by_arrival: bool = False
 
 
 @dataclass(frozen=True)
@@ -58,42 +72,30 @@ def ingest_folder(
     expected: DayRange | None = None,
     limits: Limits = DEFAULT_LIMITS,
 ) -> LoadReport:
-    """Load a landing folder into the warehouse in a folder, creating its tables if absent."""
-    landing = LandingFolder.scan(spark, landing_folder)
-    return ingest(Warehouse(spark, warehouse_folder), landing, run_ts, expected, limits)
+    """Load a landing folder into the warehouse in a folder, creating its tables if absent.
+
+    By default a file is expected for every day of the month up to the day before the run.
+    """
+    run = Run(run_ts, expected or DayRange.month_so_far(run_ts), limits)
+    return ingest(Warehouse(spark, warehouse_folder), LandingFolder.scan(spark, landing_folder), run)
 
 
-def ingest(
-    warehouse: Warehouse,
-    landing: Landing,
-    run_ts: datetime,
-    expected: DayRange | None = None,
-    limits: Limits = DEFAULT_LIMITS,
-) -> LoadReport:
+def ingest(warehouse: Warehouse, landing: Landing, run: Run) -> LoadReport:
     """Run one load, after finishing one that was left open.
 
-    `run_ts` identifies the run: starting the latest run again completes it and repeats nothing.
-    `expected` are the days that should have a file; by default, the month before the run.
+    Starting the latest run again completes it and repeats nothing.
     """
     latest = finish_load(warehouse)
-    if latest is None or latest.run_ts != as_utc(run_ts):
-        begin_load(warehouse, landing, run_ts, expected, limits)
+    if latest is None or latest.run_ts != as_utc(run.time):
+        begin_load(warehouse, landing, run)
         latest = finish_load(warehouse)
     return latest
 
 
-def begin_load(
-    warehouse: Warehouse,
-    landing: Landing,
-    run_ts: datetime,
-    expected: DayRange | None = None,
-    limits: Limits = DEFAULT_LIMITS,
-) -> None:
+def begin_load(warehouse: Warehouse, landing: Landing, run: Run) -> None:
     """Publish the new orders of all pending files, and leave the load open."""
     draft = warehouse.draft()
-    pending = landing.only(pending_files(landing.files(), draft.read(REGISTRY)))
-    expected = expected or DayRange.month_before(run_ts)
-    load_orders(draft, landing, inspect(pending), run_ts, expected, limits)
+    load_orders(draft, landing, inspect_pending(draft, landing), run)
     draft.publish()
 
 
@@ -105,31 +107,30 @@ def finish_load(warehouse: Warehouse) -> LoadReport | None:
     return _report(draft.notes[_LAST_LOAD]) if _LAST_LOAD in draft.notes else None
 
 
-def adopt(
-    warehouse: Warehouse,
-    raw_sales: str | None = None,
-    loaded_files: str | None = None,
-    dq_log: str | None = None,
-) -> None:
-    """Start an empty warehouse from existing Parquet tables, which stay where they are.
+def check_load(warehouse: Warehouse, landing: Landing, run: Run) -> DataFrame:
+    """Run all checks of a load and log their findings, but load and register nothing.
 
-    The raw table may still hold duplicates. Readers skip them, and the first load removes them.
+    Returns the findings, which are the very ones that `ingest` would log.
     """
+    finish_load(warehouse)
     draft = warehouse.draft()
-    if draft.parts:
-        raise ValueError(f"the warehouse in {warehouse.folder} is not empty")
-    for table, path in ((ADOPTED_ROWS, raw_sales), (REGISTRY, loaded_files), (FINDINGS, dq_log)):
-        if path is not None:
-            draft.adopt(table, path)
+    profiles, (_, missing), stored_rows = run_together(
+        draft.spark,
+        lambda: scratch_table(inspect_pending(draft, landing), "file-profiles"),
+        lambda: _count_deliveries(landing, run.expected),
+        lambda: raw_table.row_count(draft),
+    )
+    offered = parse_blocks(landing.only(profiles.where(_GIVES_ROWS)).blocks()).select("order_id")
+    orders, rows_offered = run_together(
+        draft.spark,
+        lambda: raw_table.stored_ids(draft).unionByName(offered).distinct().count(),
+        lambda: profiles.selectExpr(_ROWS_OFFERED).first()[0],
+    )
+    of_the_run = run_findings(draft.spark, stored_rows + rows_offered - orders, missing)
+    findings = file_findings(profiles, run.limits).unionByName(of_the_run)
+    logged = draft.append(FINDINGS, findings.withColumn("run_ts", instant(run.time)))
     draft.publish()
-
-
-def stored_orders(version: Version, where: Column | None = None) -> DataFrame:
-    """The raw table of a warehouse, with one row per order; `where` selects among them."""
-    if version.has(ADOPTED_ROWS):
-        return dedup_across_files(version.read(ADOPTED_ROWS), where)
-    rows = RAW_LEDGER.read(version)
-    return rows if where is None else rows.where(where)
+    return logged.rows
 
 
 def inspect(landing: Landing) -> DataFrame:
@@ -138,49 +139,41 @@ def inspect(landing: Landing) -> DataFrame:
     return profiles.withColumn("filename", base_name("path"))
 
 
-def load_orders(
-    draft: Draft,
-    landing: Landing,
-    profiles: DataFrame,
-    run_ts: datetime,
-    expected: DayRange | None,
-    limits: Limits = DEFAULT_LIMITS,
-    by_arrival: bool = False,
-) -> None:
-    """Store the `inspect` profiles of some files, and the new orders of the loadable ones.
+def inspect_pending(version: Version, landing: Landing) -> DataFrame:
+    """Profile the files that are new or changed since they were last loaded."""
+    return inspect(landing.only(pending_files(landing.files(), version.read(REGISTRY))))
 
-    Stored orders beat new ones; among new ones the lowest path wins, then the first line. With
-    `by_arrival`, each file counts as loaded when it arrived, and that time decides instead.
-    Without `expected` days, missing files are not looked for.
-    """
+
+def load_orders(draft: Draft, landing: Landing, profiles: DataFrame, run: Run) -> None:
+    """Store the `inspect` profiles of some files, and the new orders of the loadable ones."""
     if _is_open(draft):
         raise RuntimeError("the previous load has to be finished first")
-    loaded_at = F.col("arrived_at") if by_arrival else instant(run_ts)
-    missing = missing_days(expected) if expected else F.lit(None)
-    checked, (files_seen, missing_dates), adopted_rows = run_together(
+    loaded_at = F.col("arrived_at") if run.by_arrival else instant(run.time)
+    checked, (files_seen, missing), rows_before = run_together(
         draft.spark,
         lambda: draft.replace(
             FILE_PROFILES,
             profiles.withColumn("loaded_at", loaded_at),
             files_loaded=f"count_if({_GIVES_ROWS})",
-            rows_offered="coalesce(sum(if(loadable, order_count, 0)), 0)",
+            rows_offered=_ROWS_OFFERED,
         ),
-        lambda: landing.files().agg(F.count("*"), missing).first(),
-        lambda: draft.read(ADOPTED_ROWS).count() if draft.has(ADOPTED_ROWS) else 0,
+        lambda: _count_deliveries(landing, run.expected),
+        lambda: raw_table.row_count(draft),
     )
-    candidates = RAW_LEDGER.size(draft) + adopted_rows + checked.totals["rows_offered"]
-    if candidates > RAW_LEDGER.size(draft) or not draft.has(ORDERS):
-        _append_orders(draft, landing.only(checked.rows.where(_GIVES_ROWS)), loaded_at, by_arrival)
-    total_rows = RAW_LEDGER.size(draft)
+    if checked.totals["rows_offered"] or draft.has(ADOPTED_ROWS) or not draft.has(ORDERS):
+        blocks = landing.only(checked.rows.where(_GIVES_ROWS)).blocks()
+        records = add_lineage(type_numbers(parse_blocks(blocks)), loaded_at)
+        raw_table.append_orders(draft, records, may_displace=run.by_arrival)
+    total_rows = raw_table.row_count(draft)
     draft.notes[_LAST_LOAD] = {
         "open": True,
-        "run_ts": as_utc(run_ts).isoformat(),
-        "limits": asdict(limits),
-        "missing_dates": missing_dates,
+        "run_ts": as_utc(run.time).isoformat(),
+        "limits": asdict(run.limits),
+        "missing_days": missing,
         "counts": {
             "files_seen": files_seen,
             **checked.totals,
-            "duplicates_removed": candidates - total_rows,
+            "duplicates_removed": rows_before + checked.totals["rows_offered"] - total_rows,
             "total_rows": total_rows,
         },
     }
@@ -191,19 +184,21 @@ def record_load(draft: Draft) -> bool:
     if not _is_open(draft):
         return False
     spark, load = draft.spark, draft.notes[_LAST_LOAD]
-    profiles, run_ts = draft.read(FILE_PROFILES), _report(load).run_ts
+    profiles, report = draft.read(FILE_PROFILES), _report(load)
 
     def log_findings() -> None:
-        findings = file_findings(profiles, Limits(**load["limits"]))
-        append_findings(draft, findings.unionByName(_run_findings(spark, load)), run_ts)
+        of_the_run = run_findings(spark, report.duplicates_removed, load["missing_days"])
+        findings = file_findings(profiles, Limits(**load["limits"])).unionByName(of_the_run)
+        draft.append(FINDINGS, findings.withColumn("run_ts", instant(report.run_ts)))
 
     def log_run() -> None:
         counts = [f"{count}L AS {name}" for name, count in load["counts"].items()]
         summary = spark.range(1, numPartitions=1).selectExpr(*counts)
-        draft.append(LOAD_RUNS, summary.withColumn("run_ts", instant(run_ts)))
+        draft.append(LOAD_RUNS, summary.withColumn("run_ts", instant(report.run_ts)))
 
     run_together(spark, log_findings, lambda: register_files(draft, profiles), log_run)
     load["open"] = False
+    log.info("loaded %d new files; the raw table has %d rows", report.files_loaded, report.total_rows)
     return True
 
 
@@ -212,32 +207,10 @@ def register_files(draft: Draft, profiles: DataFrame) -> None:
     draft.replace(REGISTRY, upsert_registry(draft.read(REGISTRY), profiles.where(_GIVES_ROWS)))
 
 
-def append_findings(draft: Draft, findings: DataFrame, run_ts: datetime) -> None:
-    """Add findings to the stored log under one run time."""
-    draft.append(FINDINGS, findings.withColumn("run_ts", instant(run_ts)))
-
-
-def _append_orders(draft: Draft, files: Landing, loaded_at: Column, by_arrival: bool) -> None:
-    # One shuffle removes the repeats within files, across files and among adopted rows.
-    offered = add_lineage(type_numbers(parse_blocks(files.blocks())), loaded_at)
-    rows = offered.withColumnsRenamed({"path": "_source_path", "record_no": "row_id"})
-    if draft.has(ADOPTED_ROWS):
-        rows = rows.unionByName(draft.read(ADOPTED_ROWS), allowMissingColumns=True)
-    RAW_LEDGER.admit(draft, keep_first(rows, ["order_id"], _PRECEDENCE), may_displace=by_arrival)
-    draft.forget(ADOPTED_ROWS)
-
-
-def _run_findings(spark: SparkSession, load: dict) -> DataFrame:
-    removed, missing = load["counts"]["duplicates_removed"], load["missing_dates"]
-    findings = [(rules.CROSS_FILE_DUPLICATES, removed, f"{removed} rows lost to an earlier copy")]
-    if missing is not None:
-        days = ", ".join(missing) or "none"
-        findings.append((rules.MISSING_FILES, len(missing), f"days without a file: {days}"))
-    rows = ", ".join(f"('{name}', {count}L, '{detail}')" for name, count, detail in findings)
-    return spark.sql(f"""
-        SELECT *, if(measure > 0, 'FAIL', 'PASS') AS status, '' AS file, '' AS path,
-               '' AS column_name
-        FROM VALUES {rows} AS findings(check_name, measure, detail)""")
+def _count_deliveries(landing: Landing, expected: DayRange | None) -> tuple[int, list[str] | None]:
+    """The number of files, loaded or not, and the expected days that have none."""
+    missing = missing_days(expected) if expected else F.lit(None)
+    return tuple(landing.files().agg(F.count("*"), missing).first())
 
 
 def _is_open(version: Version) -> bool:

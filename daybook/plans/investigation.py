@@ -7,10 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from daybook.functions.times import on_days
 from daybook.operators import audit, facts, quality_log, reports
 from daybook.operators.registry import current_entries
-from daybook.operators.staging import stage_sales, written_for
-from daybook.plans.ingest import stored_orders
+from daybook.plans.raw_table import staged_orders, stored_orders
 from daybook.schema import FINDINGS, REGISTRY
 from daybook.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def investigate_day(
 ) -> Investigation:
     """Name the files that moved a day's revenue between two times, and gather the evidence."""
     version = warehouse.version()
-    orders = stage_sales(stored_orders(version, where=written_for(day)))
+    orders = staged_orders(version, where=on_days("sale_date", [day]))
     rows_of_days_files = stored_orders(version, where=audit.named_for("_source_file", day))
     registry, log = current_entries(version.read(REGISTRY)), version.read(FINDINGS)
     return Investigation(

@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_null_safe
 from daybook.schema import Table
-from daybook.sources.warehouse import Draft, Version, Written
+from daybook.sources.warehouse import Draft, Version
+
+# What is noted of the rows while they are written. The calendar bounds the set of days.
+_TOTALS = {
+    "orders": "count(*)",
+    "days": "concat_ws(' ', cast(collect_set(sale_date) AS array<string>))",
+    "earliest": "string(min(_loaded_at))",
+    "latest": "string(max(_loaded_at))",
+}
 
 
 @dataclass(frozen=True)
@@ -18,6 +27,7 @@ class OrderLedger:
 
     A stored copy that turns out not to be the first is listed in a second table, which readers
     subtract. That only happens when rows come out of order, so history is never rewritten.
+    Files are sorted by `sale_date`, which lets a reader of a few days skip nearly all the rest.
     """
 
     table: Table
@@ -34,27 +44,25 @@ class OrderLedger:
         """The number of orders, without reading any."""
         return self._summary(version)["orders"]
 
-    def admit(
-        self, draft: Draft, first_copies: DataFrame, may_displace: bool, **totals: str
-    ) -> list[Written]:
+    def admit(self, draft: Draft, first_copies: DataFrame, may_displace: bool) -> set[date]:
         """Store the given orders, one row each, except those that lose to a stored copy.
 
         A stored copy always wins, unless `may_displace` is set and the new one precedes it.
-        Returns the rows added and, if there can be any, those displaced, each with `totals`.
+        Returns the sale dates that gained or lost an order.
         """
         stored, known = self.read(draft), self._summary(draft)
         if known["orders"]:
             first_copies = self._unbeaten(first_copies, stored, may_displace)
-        span = {"earliest": "string(min(_loaded_at))", "latest": "string(max(_loaded_at))"}
-        added = draft.append(self.table, first_copies, orders="count(*)", **span, **totals)
-        changes, size = [added], known["orders"] + added.totals["orders"]
+        added = draft.append(self.table, first_copies.sortWithinPartitions("sale_date"), **_TOTALS)
+        size, days = known["orders"] + added.totals["orders"], added.totals["days"].split()
         if may_displace and added.totals["orders"] and added.totals["earliest"] <= known["latest"]:
             beaten = join_null_safe(stored, added.rows.select("order_id"), ["order_id"], "semi")
-            changes.append(draft.append(self._displaced, beaten, orders="count(*)", **totals))
-            size -= changes[-1].totals["orders"]
+            displaced = draft.append(self._displaced, beaten, **_TOTALS)
+            size -= displaced.totals["orders"]
+            days += displaced.totals["days"].split()
         latest = max(known["latest"], added.totals["latest"] or "")
         draft.notes[self.table.name] = {"orders": size, "latest": latest}
-        return changes
+        return set(map(date.fromisoformat, days))
 
     @property
     def _displaced(self) -> Table:
@@ -64,6 +72,7 @@ class OrderLedger:
         return version.notes.get(self.table.name, {"orders": 0, "latest": ""})
 
     def _unbeaten(self, offered: DataFrame, stored: DataFrame, may_displace: bool) -> DataFrame:
+        # Both sides hold each order once, so this join has no hot key.
         holders = stored.selectExpr(
             "order_id AS _id", "_loaded_at AS _since", f"{self.tie_breaker} AS _tie"
         )

@@ -1,68 +1,60 @@
-"""Keeping a mart up to date by restating only the days that new raw rows touch.
+"""Keeping one mart up to date from raw rows that arrive in any order, copies included.
 
 An order counts toward its own day, however late it comes, and only in its first copy. So a
-maintained mart keeps a narrow ledger of all orders. It has to be fed every raw row from the
-start; the result then equals a full rebuild, whatever the order and grouping of the rows.
+maintained mart keeps a narrow ledger of all orders and restates the days that arrivals touch. It
+has to be fed every raw row from the start; the result then equals a full rebuild, whatever the
+order and grouping of the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators import facts, history
 from daybook.operators.dedup import dedup_across_files
+from daybook.operators.history import current_prices
 from daybook.operators.staging import IS_VALID, cast_sales, line_revenue
 from daybook.plans.ledger import OrderLedger
-from daybook.schema import (
-    CURRENT_PRICES,
-    DAILY_REVENUE,
-    DISCOUNT,
-    PRICE,
-    PRODUCT_COLUMNS,
-    PRODUCT_HISTORY,
-    Table,
-)
+from daybook.plans.models import HISTORY_MODEL, REVENUE_MODEL
+from daybook.schema import CURRENT_PRICES, DISCOUNT, PRICE, PRODUCT_COLUMNS, PRODUCT_HISTORY, Table
 from daybook.sources.warehouse import Draft
 
+_IDENTITY = {"order_id": "string", "_loaded_at": "timestamp_ntz", "row_id": "bigint"}
+_STAGING_INPUT = (*_IDENTITY, "order_timestamp", "qty", "unit_price", "discount_pct")
+
+# The raw columns that each mart needs.
+REVENUE_INPUT = (*_STAGING_INPUT, "customer_id")
+HISTORY_INPUT = (*_STAGING_INPUT, *PRODUCT_COLUMNS)
+
 
 def _ledger(name: str, columns: Mapping[str, str]) -> OrderLedger:
-    identity = {"order_id": "string", "_loaded_at": "timestamp_ntz", "row_id": "bigint"}
-    table = Table(name, {**identity, "sale_date": "date", "unit_price": PRICE, **columns})
+    table = Table(name, {**_IDENTITY, "sale_date": "date", "unit_price": PRICE, **columns})
     return OrderLedger(table, tie_breaker="row_id")
 
 
-REVENUE_LEDGER = _ledger(
+_REVENUE_LEDGER = _ledger(
     "revenue_orders", {"customer_id": "string", "qty": "int", "discount_pct": DISCOUNT}
 )
-HISTORY_LEDGER = _ledger("history_orders", {"order_timestamp": "timestamp_ntz", **PRODUCT_COLUMNS})
+_HISTORY_LEDGER = _ledger("history_orders", {"order_timestamp": "timestamp_ntz", **PRODUCT_COLUMNS})
 
 
 def restate_daily_revenue(draft: Draft, arrivals: DataFrame) -> None:
     """Merge raw rows into the stored daily fact. Rows that it has seen change nothing."""
-    days = _admit(draft, REVENUE_LEDGER, arrivals)
-    if days:
-        orders = line_revenue(REVENUE_LEDGER.read(draft).where(f"sale_date IN ({days})"))
-        untouched = draft.read(DAILY_REVENUE).where(f"sale_date NOT IN ({days})")
-        draft.replace(DAILY_REVENUE, facts.daily_revenue(orders).unionByName(untouched))
+    if days := _admit(draft, _REVENUE_LEDGER, arrivals):
+        REVENUE_MODEL.store(draft, line_revenue(_REVENUE_LEDGER.read(draft)), days)
 
 
 def merge_product_history(draft: Draft, arrivals: DataFrame) -> None:
-    """Merge raw rows into the stored product history.
+    """Merge raw rows into the stored product history. Rows that it has seen change nothing.
 
     A late order may correct a past version or add one between two others, so the ranges are
     closed anew around the restated days.
     """
-    days = _admit(draft, HISTORY_LEDGER, arrivals)
-    if days:
-        orders = HISTORY_LEDGER.read(draft).where(f"sale_date IN ({days})")
-        untouched = draft.read(PRODUCT_HISTORY).where(f"effective_date NOT IN ({days})")
-        snapshots = history.opening_price_snapshot(orders).unionByName(
-            untouched.select(*history.SNAPSHOT_COLUMNS)
-        )
-        draft.replace(PRODUCT_HISTORY, history.versions(snapshots))
+    if days := _admit(draft, _HISTORY_LEDGER, arrivals):
+        HISTORY_MODEL.store(draft, _HISTORY_LEDGER.read(draft), days)
 
 
 def update_current_prices(draft: Draft, arrivals: DataFrame) -> None:
@@ -72,16 +64,12 @@ def update_current_prices(draft: Draft, arrivals: DataFrame) -> None:
     latest day is displaced.
     """
     merge_product_history(draft, arrivals)
-    draft.replace(CURRENT_PRICES, history.current_prices(draft.read(PRODUCT_HISTORY)))
+    draft.replace(CURRENT_PRICES, current_prices(draft.read(PRODUCT_HISTORY)))
 
 
-def _admit(draft: Draft, ledger: OrderLedger, arrivals: DataFrame) -> str:
-    """Add first copies to a ledger; return the days that gained or lost an order, as SQL."""
+def _admit(draft: Draft, ledger: OrderLedger, arrivals: DataFrame) -> set[date]:
     # An invalid first copy is kept without a day: it counts nowhere but still beats later copies.
     first_copies = cast_sales(dedup_across_files(arrivals)).withColumn(
         "sale_date", F.expr(f"if({IS_VALID}, sale_date, NULL)")
     )
-    touched = "concat_ws(' ', cast(collect_set(sale_date) AS array<string>))"
-    changes = ledger.admit(draft, first_copies, may_displace=True, days=touched)
-    days = {day for change in changes for day in change.totals["days"].split()}
-    return ", ".join(f"DATE'{day}'" for day in sorted(days))
+    return ledger.admit(draft, first_copies, may_displace=True)

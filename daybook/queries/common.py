@@ -12,7 +12,7 @@ from pyspark.sql.types import DecimalType, StructField
 from daybook.functions.times import DayRange, instant
 from daybook.operators.dedup import dedup_across_files
 from daybook.operators.staging import stage_sales, written_for
-from daybook.plans.ingest import adopt
+from daybook.plans.raw_table import adopt
 from daybook.runtime import scratch_folder, scratch_table
 from daybook.schema import LANDING_FILES, RAW_SALES, Table
 from daybook.sources.export import read_table, table_path

@@ -12,9 +12,10 @@ from daybook.functions.money import to_cents
 from daybook.functions.times import instant
 from daybook.operators import facts, reconciliation
 from daybook.operators.changes import compare_states
-from daybook.operators.registry import current_entries, pending_files
-from daybook.operators.staging import stage_sales
+from daybook.operators.registry import current_entries
 from daybook.plans import guarded, ingest, marts
+from daybook.plans.ingest import Run
+from daybook.plans.raw_table import staged_orders, stored_orders
 from daybook.queries.common import (
     DELIVERY_MONTH,
     RUN_TIME,
@@ -45,39 +46,39 @@ NIGHTLY_RUNS = (datetime(2025, 3, 10, 2), datetime(2025, 3, 19, 2), RUN_TIME)
 def incremental_ingest(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """Load the landing folder into the existing warehouse; the raw table afterwards."""
     warehouse = _existing_warehouse(spark, data_dir)
-    ingest.ingest_folder(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts)
-    return ingest.stored_orders(warehouse.version()).select(*SALES_COLUMNS, *LINEAGE_COLUMNS)
+    ingest.ingest_folder(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts, DELIVERY_MONTH)
+    return stored_orders(warehouse.version()).select(*SALES_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def append_raw(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The orders that a load adds to the existing raw table, with the path that each came from."""
     warehouse = _existing_warehouse(spark, data_dir)
-    ingest.begin_load(warehouse, landing_table(spark, data_dir), run_ts)
-    return ingest.stored_orders(warehouse.version()).where("_source_path IS NOT NULL")
+    ingest.begin_load(warehouse, landing_table(spark, data_dir), Run(run_ts))
+    return stored_orders(warehouse.version()).where("_source_path IS NOT NULL").drop("sale_date")
 
 
 def ingest_findings(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The findings that one load appends to the quality log, with their measures."""
-    return append_dq_log(spark, data_dir, run_ts).where("path IS NOT NULL")
+    warehouse, landing = _existing_warehouse(spark, data_dir), landing_table(spark, data_dir)
+    return ingest.check_load(warehouse, landing, Run(run_ts, DELIVERY_MONTH))
 
 
 def append_dq_log(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The whole quality log after one load: the earlier findings, untouched, and the new ones."""
     warehouse = _existing_warehouse(spark, data_dir)
-    ingest.ingest(warehouse, landing_table(spark, data_dir), run_ts, DELIVERY_MONTH)
+    ingest.ingest(warehouse, landing_table(spark, data_dir), Run(run_ts, DELIVERY_MONTH))
     return warehouse.read(FINDINGS)
 
 
 def upsert_registry(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The registry step of a load: every entry afterwards, and what happened to it."""
     draft = new_warehouse(spark, data_dir, LOADED_FILES).draft()
-    landing, before = landing_table(spark, data_dir), draft.read(REGISTRY)
-    profiles = ingest.inspect(landing.only(pending_files(landing.files(), before)))
+    before = draft.read(REGISTRY)
+    profiles = ingest.inspect_pending(draft, landing_table(spark, data_dir))
     ingest.register_files(draft, profiles.withColumn("loaded_at", instant(run_ts)))
     draft.publish()
-    return compare_states(before, current_entries(draft.read(REGISTRY)), ["filename"]).drop(
-        "previous"
-    )
+    after = current_entries(draft.read(REGISTRY))
+    return compare_states(before, after, ["filename"]).drop("previous")
 
 
 def resume_ingest(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
@@ -87,15 +88,15 @@ def resume_ingest(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIM
     what an undisturbed load leaves.
     """
     stopped, landing = _existing_warehouse(spark, data_dir), landing_table(spark, data_dir)
-    ingest.begin_load(stopped, landing, run_ts, DELIVERY_MONTH)
+    ingest.begin_load(stopped, landing, Run(run_ts, DELIVERY_MONTH))
 
     warehouse = Warehouse(spark, stopped.folder)
-    ingest.ingest(warehouse, landing, run_ts, DELIVERY_MONTH)
-    ingest.ingest(warehouse, landing, run_ts + timedelta(days=1), DELIVERY_MONTH)
+    ingest.ingest(warehouse, landing, Run(run_ts, DELIVERY_MONTH))
+    ingest.ingest(warehouse, landing, Run(run_ts + timedelta(days=1), DELIVERY_MONTH))
 
     version = warehouse.version()
     return reconciliation.file_inventory(
-        ingest.stored_orders(version),
+        stored_orders(version),
         current_entries(version.read(REGISTRY)),
         version.read(FINDINGS).where(F.col("run_ts") == instant(run_ts)),
     )
@@ -108,11 +109,11 @@ def scheduled_ingest(
     warehouse, files = new_warehouse(spark, data_dir), read_table(spark, data_dir, LANDING_FILES)
     for run_ts in run_times:
         arrived = LandingTable.of(files.where(F.col("arrived_at") <= instant(run_ts)))
-        ingest.ingest(warehouse, arrived, run_ts, DELIVERY_MONTH)
+        ingest.ingest(warehouse, arrived, Run(run_ts, DELIVERY_MONTH))
 
     version = warehouse.version()
     added = (
-        stage_sales(ingest.stored_orders(version))
+        staged_orders(version)
         .groupBy(F.col("_loaded_at").alias("run_ts"))
         .agg(F.expr("sum(net) AS net"))
     )
@@ -124,15 +125,15 @@ def scheduled_ingest(
 def backfill_warehouse(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """Turn the landing folder into a new warehouse with all marts; its daily fact."""
     warehouse = new_warehouse(spark, data_dir)
-    marts.refresh(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts)
+    marts.refresh(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts, DELIVERY_MONTH)
     return present(warehouse.read(DAILY_REVENUE))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """Load and rebuild the existing warehouse; its daily fact beside each day's earlier revenue."""
     warehouse = _existing_warehouse(spark, data_dir)
-    before = facts.daily_revenue(stage_sales(ingest.stored_orders(warehouse.version())))
-    marts.refresh(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts)
+    before = facts.daily_revenue(staged_orders(warehouse.version()))
+    marts.refresh(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts, DELIVERY_MONTH)
     previous = before.selectExpr("sale_date", "net_revenue AS previous_net_revenue")
     return present(warehouse.read(DAILY_REVENUE).join(previous, "sale_date", "left"))
 
@@ -140,13 +141,13 @@ def nightly_refresh(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_T
 def quality_gate(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """Attempt a gated load into a new warehouse; the stored decision on each readable file."""
     warehouse, landing = new_warehouse(spark, data_dir), landing_table(spark, data_dir)
-    return guarded.ingest_unless_halted(warehouse, landing, run_ts).verdicts
+    return guarded.ingest_unless_halted(warehouse, landing, Run(run_ts, DELIVERY_MONTH)).verdicts
 
 
 def quarantine_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """Load strictly into a new warehouse; whether each file was accepted or held back."""
     warehouse, landing = new_warehouse(spark, data_dir), landing_table(spark, data_dir)
-    return guarded.ingest_with_quarantine(warehouse, landing, run_ts).verdicts
+    return guarded.ingest_with_quarantine(warehouse, landing, Run(run_ts, DELIVERY_MONTH)).verdicts
 
 
 def _existing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:

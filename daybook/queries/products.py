@@ -34,8 +34,7 @@ def product_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_scd2_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One version per product and day with sales, at the day's mean price."""
-    orders = staged_once(spark, data_dir, *_SNAPSHOT_INPUT)
-    return present(history.versions(history.daily_mean_snapshot(orders)))
+    return present(history.versions(history.daily_mean_snapshot(staged_orders(spark, data_dir))))
 
 
 def product_scd2_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.plans.ingest import stored_orders
+from daybook.plans.raw_table import stored_orders
 from daybook.queries.common import FIRST_LOOK, new_warehouse, present, split_at
 from daybook.runtime import scratch_folder
 from daybook.schema import (

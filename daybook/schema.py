@@ -57,7 +57,9 @@ PRODUCT_CATALOG = Table("product_catalog", {"product_id": "string", "product_nam
 
 # Tables that loads maintain. Columns that an adopted table lacks read as null.
 
-ORDERS = Table("raw_sales", {**SALES_COLUMNS, **LINEAGE_COLUMNS, "_source_path": "string"})
+ORDERS = Table(
+    "raw_sales", {**SALES_COLUMNS, **LINEAGE_COLUMNS, "_source_path": "string", "sale_date": "date"}
+)
 ADOPTED_ROWS = Table("adopted_rows", RAW_SALES.columns)
 REGISTRY = Table("loaded_files", {**LOADED_FILES.columns, "path": "string", "replaced": "boolean"})
 FINDINGS = Table(
@@ -146,6 +148,19 @@ DAILY_REVENUE = Table(
         "avg_order_value": MONEY,
     },
 )
+DAILY_SALES_TOTALS = Table(
+    "agg_daily_sales",
+    {
+        "sale_date": "date",
+        **PRODUCT_COLUMNS,
+        "region": "string",
+        "order_count": "bigint",
+        "units": "bigint",
+        "net": "decimal(38,8)",
+        "price_total": "decimal(24,4)",
+        "discount_total": "decimal(17,4)",
+    },
+)
 PRODUCT_SUMMARY = Table(
     "fct_product_summary",
     {

@@ -72,15 +72,10 @@ class Landing(ABC):
         return (
             self._texts()
             .withColumn("content", csv_text.without_byte_order_mark("content"))
-            .withColumn("header", csv_text.header_line("content"))
-            .withColumn("header", csv_text.split_fields("header"))
-            .withColumn("header", F.expr("transform(header, name -> trim(name))"))
-            .withColumns(
-                {
-                    "fault_code": csv_text.fault_code("content", "header"),
-                    "lines": csv_text.record_lines("content"),
-                }
-            )
+            .withColumn("all_lines", csv_text.filled_lines("content"))
+            .withColumn("header", csv_text.header_names("get(all_lines, 0)"))
+            .withColumn("fault_code", csv_text.fault_code("content", "header"))
+            .withColumn("lines", F.expr("slice(all_lines, 2, size(all_lines))"))
         )
 
 
@@ -89,15 +84,12 @@ class LandingTable(Landing):
     """A landing area given as rows of `path`, `arrived_at` and `content`."""
 
     rows: DataFrame
-    underpartitioned: bool = False
     block_lines: int = BLOCK_LINES
 
     @classmethod
     def of(cls, rows: DataFrame, block_lines: int = BLOCK_LINES) -> LandingTable:
         """Keep the rows that are sales files; other folders and endings are ignored."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        sales_files = rows.where(filenames.is_sales_file("path"))
-        return cls(sales_files, 2 * rows.rdd.getNumPartitions() <= cores, block_lines)
+        return cls(rows.where(filenames.is_sales_file("path")), block_lines)
 
     def blocks(self) -> DataFrame:
         size = self.block_lines
@@ -120,16 +112,9 @@ class LandingTable(Landing):
         return replace(self, rows=self.rows.join(files.select("path"), "path", "left_semi"))
 
     def _fingerprints(self) -> DataFrame:
-        return _fingerprinted(self.rows)
+        return self._texts().drop("content")
 
     def _texts(self) -> DataFrame:
-        rows = self.rows
-        if self.underpartitioned:
-            rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "path")
-        return _fingerprinted(rows)
-
-
-def _fingerprinted(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*", "bigint(octet_length(content)) AS size_bytes", "md5(content) AS file_hash"
-    )
+        return self.rows.selectExpr(
+            "*", "bigint(octet_length(content)) AS size_bytes", "md5(content) AS file_hash"
+        )

@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators.file_checks import file_alerts, profile_files
+from daybook.operators.file_checks import profile_files
+from daybook.operators.findings import file_alerts
 from daybook.operators.registry import first_arrivals
-from daybook.plans.ingest import inspect, load_orders, record_load
+from daybook.plans.ingest import Run, inspect, load_orders, record_load
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import pin
 from daybook.schema import FILE_ALERTS, REGISTRY
@@ -72,6 +73,6 @@ def _load_arrivals(draft: Draft, landing: Landing, limits: Limits) -> None:
     # A batch load may have stopped half way; its files must be registered before choosing ours.
     record_load(draft)
     new = landing.only(first_arrivals(landing.files(), draft.read(REGISTRY)))
-    now = datetime.now(timezone.utc)
-    load_orders(draft, landing, inspect(new), now, expected=None, limits=limits, by_arrival=True)
+    run = Run(datetime.now(timezone.utc), limits=limits, by_arrival=True)
+    load_orders(draft, landing, inspect(new), run)
     record_load(draft)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.quality_log import merge_entries, panel_entries
-from daybook.plans.restate import restate_daily_revenue, update_current_prices
+from daybook.plans import restate
 from daybook.schema import QUALITY_PANEL
 from daybook.sources.warehouse import Draft, Warehouse
 from daybook.streaming.sink import write_stream
@@ -16,14 +16,16 @@ def stream_daily_revenue(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Restate the days of the stored daily fact that each batch of raw rows touches."""
-    return write_stream(raw, warehouse, "daily_revenue", restate_daily_revenue, every)
+    needed = raw.select(*restate.REVENUE_INPUT)
+    return write_stream(needed, warehouse, "daily_revenue", restate.restate_daily_revenue, every)
 
 
 def stream_current_prices(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the product history and each product's current version in step with raw rows."""
-    return write_stream(raw, warehouse, "current_prices", update_current_prices, every)
+    needed = raw.select(*restate.HISTORY_INPUT)
+    return write_stream(needed, warehouse, "current_prices", restate.update_current_prices, every)
 
 
 def stream_quality_panel(
