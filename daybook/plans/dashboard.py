@@ -42,11 +42,11 @@ class Dashboard:
         return reduce(DataFrame.unionByName, panels)
 
     def detail_tables(self) -> dict[str, DataFrame]:
-        """The full tables beneath the charts, by title."""
+        """The full tables beneath the charts, by name."""
         return {
-            "Daily revenue": reports.daily_revenue_series(self.daily),
-            "Product ranking": reports.product_ranking(self.products),
-            "Quality findings": quality_log.status_panel(self.log),
+            "daily_revenue": reports.daily_revenue_series(self.daily),
+            "product_ranking": reports.product_ranking(self.products),
+            "dq_status_panel": quality_log.status_panel(self.log),
         }
 
 

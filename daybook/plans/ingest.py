@@ -25,7 +25,15 @@ from daybook.operators.registry import pending_files, upsert_registry
 from daybook.plans import raw_table
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import run_together, scratch_table
-from daybook.schema import ADOPTED_ROWS, FILE_PROFILES, FINDINGS, LOAD_RUNS, ORDERS, REGISTRY
+from daybook.schema import (
+    ADOPTED_ROWS,
+    FILE_PROFILES,
+    FINDINGS,
+    LANDING_INDEX,
+    LOAD_RUNS,
+    ORDERS,
+    REGISTRY,
+)
 from daybook.sources.folder import LandingFolder
 from daybook.sources.landing import Landing
 from daybook.sources.warehouse import Draft, Version, Warehouse
@@ -76,8 +84,25 @@ def ingest_folder(
 
     By default a file is expected for every day of the month up to the day before the run.
     """
+    warehouse = Warehouse(spark, warehouse_folder)
     run = Run(run_ts, expected or DayRange.month_so_far(run_ts), limits)
-    return ingest(Warehouse(spark, warehouse_folder), LandingFolder.scan(spark, landing_folder), run)
+    return ingest(warehouse, scan_landing(warehouse, landing_folder), run)
+
+
+def scan_landing(warehouse: Warehouse, folder: str, trust_file_times: bool = False) -> Landing:
+    """List and fingerprint a landing folder for a load.
+
+    Content decides whether a file is new, so every file is read. Where old files stay in the
+    folder for good, `trust_file_times` keeps the fingerprints in the warehouse and reads only
+    the files whose size or modification time has changed.
+    """
+    if not trust_file_times:
+        return LandingFolder.scan(warehouse.spark, folder)
+    draft = warehouse.draft()
+    landing = LandingFolder.scan(warehouse.spark, folder, earlier=draft.read(LANDING_INDEX))
+    draft.replace(LANDING_INDEX, landing.index)
+    draft.publish()
+    return landing
 
 
 def ingest(warehouse: Warehouse, landing: Landing, run: Run) -> LoadReport:
@@ -198,7 +223,7 @@ def record_load(draft: Draft) -> bool:
 
     run_together(spark, log_findings, lambda: register_files(draft, profiles), log_run)
     load["open"] = False
-    log.info("loaded %d new files; the raw table has %d rows", report.files_loaded, report.total_rows)
+    log.info("loaded %d files; the raw table has %d rows", report.files_loaded, report.total_rows)
     return True
 
 

@@ -65,6 +65,20 @@ REGISTRY = Table("loaded_files", {**LOADED_FILES.columns, "path": "string", "rep
 FINDINGS = Table(
     "dq_log", {**DQ_LOG.columns, "path": "string", "column_name": "string", "measure": "bigint"}
 )
+LANDING_INDEX = Table(
+    "landing_index",
+    {
+        "path": "string",
+        "arrived_at": "timestamp_ntz",
+        "size_bytes": "bigint",
+        "file_hash": "string",
+        "start": "bigint",
+        "length": "bigint",
+        "checksum": "bigint",
+        "header_line": "binary",
+        "records_before": "bigint",
+    },
+)
 FILE_PROFILES = Table(
     "file_profiles",
     {
