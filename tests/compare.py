@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
 import math
+from collections.abc import Callable
 
 import duckdb
 import pyarrow as pa
@@ -18,6 +20,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_result(query: Callable, data_dir: str) -> pa.Table:
+    """Run the SQL that stands beside a ready-made query, under its name in capitals."""
+    restatements = importlib.import_module(f"{query.__module__}_sql")
+    return run_sql(getattr(restatements, query.__name__.upper()), data_dir)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, nulls last."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
 from daybook.queries.catalog import all_queries
-from tests.compare import assert_same, run_sql
+from tests.compare import assert_same, sql_result
 
 ESTIMATES = "daybook.queries.estimates"
 EXACT = {name: query for name, query in all_queries().items() if query.__module__ != ESTIMATES}
@@ -17,5 +15,4 @@ EXACT = {name: query for name, query in all_queries().items() if query.__module_
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(spark, request, name, export):
     query, data_dir = EXACT[name], request.getfixturevalue(export)
-    sql = getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper())
-    assert_same(query(spark, data_dir), run_sql(sql, data_dir))
+    assert_same(query(spark, data_dir), sql_result(query, data_dir))
