@@ -6,7 +6,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, fields
+from dataclasses import asdict
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from daybook.plans import guarded, ingest, marts, raw_table
 from daybook.plans.dashboard import open_dashboard
 from daybook.plans.investigation import investigate_day
 from daybook.queries.catalog import all_queries
-from daybook.rules import Limits
+from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.ingest import watch_folder
 
@@ -25,6 +25,8 @@ Results = Mapping[str, DataFrame]
 
 HALTED_STATUS = 3
 
+_PLAIN_LIMITS = ("max_null_share", "max_duplicate_share", "min_rows", "max_rows")
+
 
 class LoadHalted(Exception):
     """The quality gate stopped a load; `verdicts` are the files that stopped it."""
@@ -141,7 +143,8 @@ def _run(args: Arguments) -> ingest.Run:
 
 
 def _limits(args: Arguments) -> Limits:
-    return Limits(**{limit.name: getattr(args, limit.name) for limit in fields(Limits)})
+    shares = {column: float(share) for column, share in args.null_share}
+    return Limits(**{name: getattr(args, name) for name in _PLAIN_LIMITS}, column_null_shares=shares)
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -228,6 +231,14 @@ def _add_run_options(options: argparse.ArgumentParser) -> None:
 
 
 def _add_limit_options(options: argparse.ArgumentParser) -> None:
-    for limit in fields(Limits):
-        flag, usual = f"--{limit.name.replace('_', '-')}", limit.default
+    for name in _PLAIN_LIMITS:
+        flag, usual = f"--{name.replace('_', '-')}", getattr(DEFAULT_LIMITS, name)
         options.add_argument(flag, type=type(usual), default=usual, help=f"default: {usual}")
+    options.add_argument(
+        "--null-share",
+        type=_setting,
+        action="append",
+        default=[],
+        metavar="COLUMN=SHARE",
+        help="the accepted share of nulls in one column, critical or not",
+    )

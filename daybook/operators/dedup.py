@@ -16,10 +16,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the first row of each key in the given SQL order; all nulls are one key.
 
     Spark applies the rank limit before the shuffle too, so a hot key sends one row per task.
-    Order ids share their leading bytes; sorting by a hash first spares most text comparisons.
+    Files list their orders in long ascending runs, which makes both sorts little more than merges.
     """
-    key = ", ".join(keys)
-    copy = F.expr(f"row_number() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {order})")
+    copy = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})")
     return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
@@ -41,11 +40,7 @@ def dedup_across_files(raw: DataFrame, where: Column | None = None) -> DataFrame
 
 def per_order(raw: DataFrame, *aggregates: str) -> DataFrame:
     """Aggregate the copies of each order, partially before the shuffle."""
-    return (
-        raw.groupBy(F.expr("xxhash64(order_id) AS _sort_key"), "order_id")
-        .agg(*map(F.expr, aggregates))
-        .drop("_sort_key")
-    )
+    return raw.groupBy("order_id").agg(*map(F.expr, aggregates))
 
 
 def with_kept_row(raw: DataFrame, how: str = "left") -> DataFrame:

@@ -12,38 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.csv_text import AGREED_HEADER, gravest_fault
-from daybook.operators.records import AGREED_WIDTH, parse_blocks
-from daybook.rules import CRITICAL_COLUMNS, DEFAULT_LIMITS, Limits
+from daybook.operators.records import AGREED_WIDTH, read_deliveries
+from daybook.rules import DEFAULT_LIMITS, Limits
 
 
-def profile_files(blocks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def profile_files(
+    blocks: DataFrame, keep: Sequence[str] = (), limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Read blocks of files and profile them, as `profile_deliveries` describes."""
+    return profile_deliveries(read_deliveries(blocks), keep, limits)
+
+
+def profile_deliveries(
+    deliveries: DataFrame, keep: Sequence[str] = (), limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """One row per file with its `fault`, its header's drift and counts over its records.
 
-    `order_count` is the number of distinct order ids, all nulls being one, and `null_rows` maps
-    each critical column to its nulls. A file is `loadable` if it is readable and has ten
-    columns. `keep` names further block columns to pass on.
+    For a `loadable` file, `order_count` is the number of distinct order ids, all nulls being one,
+    and `null_rows` maps each watched column to its nulls. `keep` names columns to pass on.
     """
-    # The usual header is left out of the shuffle and put back afterwards.
-    slim = blocks.withColumn("odd_header", F.expr(f"nullif(header, {AGREED_HEADER})"))
-    nulls = ", ".join(f"'{name}', count(record_no) - count({name})" for name in CRITICAL_COLUMNS)
+    nulls = ", ".join(f"'{name}', count(record_no) - count({name})" for name in limits.null_shares)
+    some_lack_an_id = "int(count(record_no) > count(order_id))"
     counts = (
-        parse_blocks(slim, keep_empty=True)
-        .groupBy("path", "odd_header", *keep)
+        deliveries.groupBy("path", "odd_header", "loadable", *keep)
         .agg(
             gravest_fault("fault_code").alias("fault"),
-            F.expr("count(record_no) AS row_count"),
-            F.expr("count(DISTINCT order_id) + int(count(record_no) > count(order_id))").alias(
-                "order_count"
-            ),
+            F.expr("count(record_no) + sum(skipped_records) AS row_count"),
+            F.expr(f"count(DISTINCT order_id) + {some_lack_an_id} AS order_count"),
             F.expr(f"map({nulls}) AS null_rows"),
         )
         .withColumn("header", F.expr(f"coalesce(odd_header, {AGREED_HEADER})"))
     )
-    return (
-        compare_headers(counts)
-        .selectExpr("*", f"coalesce(column_count = {AGREED_WIDTH}, false) AS loadable")
-        .drop("odd_header", "header")
-    )
+    return compare_headers(counts).drop("odd_header", "header")
 
 
 def compare_headers(headers: DataFrame) -> DataFrame:
@@ -79,7 +79,8 @@ def check_schema_drift(profiles: DataFrame) -> DataFrame:
 
 
 def check_null_spike(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
-    """Warn of any null in a critical column, and fail it above the allowed share."""
+    """Warn of any null in a watched column, and fail it above the column's allowed share."""
+    shares = " ".join(f"WHEN '{name}' THEN {share}" for name, share in limits.null_shares.items())
     return (
         profiles.where("loadable")
         .selectExpr("path", "row_count", "explode(null_rows) AS (column_name, nulls)")
@@ -87,7 +88,7 @@ def check_null_spike(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Da
         .selectExpr(
             "path",
             "column_name",
-            f"if(nulls > {limits.max_null_share} * row_count, 'FAIL', 'WARN') AS status",
+            f"if(nulls > row_count * CASE column_name {shares} END, 'FAIL', 'WARN') AS status",
             "row_count",
             "nulls AS null_rows",
             "nulls / row_count AS null_share",
@@ -137,7 +138,7 @@ def gate_decisions(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     )
 
 
-def quarantine_outcomes(profiles: DataFrame) -> DataFrame:
+def quarantine_outcomes(profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Accept only readable files with exactly the agreed names, and hold back the others."""
     reason = "CASE WHEN fault IS NOT NULL THEN 'unreadable' WHEN drifted THEN 'schema_drift' END"
     return profiles.selectExpr(
@@ -145,4 +146,5 @@ def quarantine_outcomes(profiles: DataFrame) -> DataFrame:
         f"if({reason} IS NULL, 'accepted', 'quarantined') AS outcome",
         f"{reason} AS reason",
         "if(fault IS NULL, row_count, NULL) AS row_count",
+        *keep,
     )

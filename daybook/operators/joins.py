@@ -13,6 +13,7 @@ BROADCAST_BYTES = 32 << 20
 ROWS_PER_SHARD = 2_000_000
 MAX_HOT_KEYS = 100_000
 SIEVE_BITS = 20
+SIEVE_CAPACITY = 16 << SIEVE_BITS
 
 
 def join_null_safe(
@@ -62,12 +63,26 @@ def _hot_keys(key_hashes: DataFrame) -> DataFrame:
     )
 
 
+def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key occurs in `wanted`, without shuffling them if the keys are few.
+
+    Left to itself, Spark only learns how few they are once it has shuffled both sides.
+    """
+    keys = measure(wanted.select(key))
+    small = keys.bytes <= BROADCAST_BYTES
+    return rows.join(F.broadcast(keys.rows) if small else keys.rows, key, "left_semi")
+
+
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Keep every row whose key occurs in `wanted`, and few others, without shuffling `rows`.
 
-    Keys are compared by a hash of `SIEVE_BITS` bits, which bounds what is broadcast. This goes
-    in front of an exact step; with very many wanted keys it merely lets more rows through.
+    Each wanted key sets three bits in one of `2 ** SIEVE_BITS` words, which bounds what is
+    broadcast: a blocked Bloom filter. This goes in front of an exact step; beyond
+    `SIEVE_CAPACITY` wanted keys it merely lets more and more rows through.
     """
-    short_hash = f"shiftrightunsigned(xxhash64({key}), {64 - SIEVE_BITS})"
-    hashes = wanted.selectExpr(f"{short_hash} AS _wanted").distinct()
-    return rows.join(F.broadcast(hashes), F.expr(f"{short_hash} = _wanted"), "left_semi")
+    word = f"shiftrightunsigned(xxhash64({key}), {64 - SIEVE_BITS})"
+    places = [f"int(shiftright(xxhash64({key}), {offset}) & 63)" for offset in (0, 6, 12)]
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
+    return rows.join(F.broadcast(words), passes, "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.numbers import coarse_median
+from daybook.operators.filters import where_computed
 from daybook.operators.joins import lookup_join
 from daybook.operators.staging import REQUIRED
 
@@ -13,7 +14,9 @@ from daybook.operators.staging import REQUIRED
 TRUSTED_ORDERS = 3
 
 _PRODUCT_DAY = ["product_id", "sale_date"]
-_VALID_BUT_FOR_PRICE = [name for name in REQUIRED if name != "unit_price"]
+_VALID_BUT_FOR_PRICE = " AND ".join(
+    f"{name} IS NOT NULL" for name in REQUIRED if name != "unit_price"
+)
 
 # Coarse classes of price against the usual price, of quantity and of discount. There are fewer
 # than 90, 130 and 25 of them, which bounds the table of their combinations.
@@ -35,7 +38,7 @@ def usual_prices(typed: DataFrame) -> DataFrame:
     a product that has no valid order.
     """
     days = (
-        typed.dropna(subset=_VALID_BUT_FOR_PRICE)
+        where_computed(typed, _VALID_BUT_FOR_PRICE)
         .groupBy(*_PRODUCT_DAY, "unit_price")
         .agg(F.expr("count(unit_price) AS orders"))
         .groupBy(*_PRODUCT_DAY)
@@ -60,7 +63,7 @@ def estimate_missing_prices(typed: DataFrame, prices: DataFrame) -> DataFrame:
 
     This sizes the revenue that null spikes hide; reported revenue does not use it.
     """
-    unpriced = typed.where("unit_price IS NULL").dropna(subset=_VALID_BUT_FOR_PRICE)
+    unpriced = typed.where(f"unit_price IS NULL AND {_VALID_BUT_FOR_PRICE}")
     return lookup_join(unpriced, prices.dropna(), _PRODUCT_DAY, "order_id").selectExpr(
         "order_id",
         "sale_date",

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from daybook.functions import csv_text
 from daybook.functions.filenames import base_name
 from daybook.functions.numbers import finite, whole
+from daybook.operators.filters import where_computed
 from daybook.schema import LINEAGE_COLUMNS, SALES_COLUMNS
 
 AGREED_WIDTH = len(SALES_COLUMNS)
 RECORD_COLUMNS = ("path", "record_no", *SALES_COLUMNS)
 
+_HAS_AGREED_WIDTH = f"fault_code IS NULL AND size(header) = {AGREED_WIDTH}"
+_HAS_AGREED_NAMES = f"""
+    fault_code IS NULL
+    AND sort_array(array_distinct(header)) = sort_array({csv_text.AGREED_HEADER})"""
+
 
 def with_layout(headers: DataFrame) -> DataFrame:
     """Add `positions`, the place of each agreed column in `header`.
@@ -68,10 +74,26 @@ def parse_blocks(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def read_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     """The records of all readable files with ten columns; other files give none at all."""
-    loadable = f"fault_code IS NULL AND size(header) = {AGREED_WIDTH}"
-    # A generator, unlike a filter, is not pushed down to repeat the text checks in the scan.
-    sound = blocks.selectExpr("*", f"explode(if({loadable}, array(true), NULL)) AS loadable")
-    return parse_blocks(sound, keep_empty)
+    return parse_blocks(where_computed(blocks, _HAS_AGREED_WIDTH), keep_empty)
+
+
+def read_deliveries(blocks: DataFrame, strict: bool = False) -> DataFrame:
+    """Like `read_records`, but every file leaves a row, with the evidence that the checks need.
+
+    A file is `loadable` if it has ten columns or, if `strict`, exactly the agreed names. The rows
+    of other files and of empty ones have no `record_no` and only count the `skipped_records`.
+    `odd_header` is null for the usual header, which would otherwise be most of each row.
+    """
+    judged = blocks.selectExpr(
+        "*",
+        f"nullif(header, {csv_text.AGREED_HEADER}) AS odd_header",
+        f"{_HAS_AGREED_NAMES if strict else _HAS_AGREED_WIDTH} AS loadable",
+    )
+    unless_loadable = {
+        "skipped_records": F.expr("if(loadable, 0, size(lines))"),
+        "lines": F.expr("if(loadable, lines, NULL)"),
+    }
+    return parse_blocks(judged.withColumns(unless_loadable), keep_empty=True)
 
 
 def type_numbers(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.times import parse_order_time
+from daybook.operators.filters import where_computed
 from daybook.schema import DISCOUNT, PRICE, SALES_COLUMNS
 
 TYPED_COLUMNS = (*SALES_COLUMNS, "_source_file", "_loaded_at")
@@ -64,7 +65,7 @@ def stage_sales(first_copies: DataFrame) -> DataFrame:
 
     Duplicates go before invalid rows do, so an invalid first copy hides a valid later one.
     """
-    return price_sales(first_copies).where(IS_VALID)
+    return line_revenue(where_computed(cast_sales(first_copies), IS_VALID))
 
 
 def stage_dated_sales(first_copies: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def stage_dated_sales(first_copies: DataFrame) -> DataFrame:
     readers that ask for it.
     """
     valid = IS_VALID.replace("order_timestamp", "sale_date")
-    return line_revenue(_cast_values(first_copies)).where(valid)
+    return line_revenue(where_computed(_cast_values(first_copies), valid))
 
 
 def invalid_reason() -> Column:

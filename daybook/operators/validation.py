@@ -1,7 +1,4 @@
-"""Checks on the values of loaded rows, against the data contract and the product catalogue.
-
-The catalogue joins carry no hint: Spark sizes a stored catalogue and broadcasts it if it can.
-"""
+"""Checks on the values of loaded rows, against the data contract and the product catalogue."""
 
 from __future__ import annotations
 
@@ -11,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.literals import sql_list
 from daybook.functions.numbers import finite
 from daybook.functions.times import parse_order_time
+from daybook.operators.joins import lookup_join
 from daybook.rules import CATEGORIES, ID_PATTERNS, REGIONS, VALUE_RANGES
 from daybook.schema import SALES_COLUMNS
 
@@ -32,7 +30,7 @@ def contract_violations(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for every value that breaks a rule. A null breaks 'required' and nothing else."""
     known = catalog.selectExpr("product_id", "true AS in_catalog")
     return (
-        raw.join(known, "product_id", "left")
+        lookup_join(raw, known, ["product_id"], "row_id", "left")
         .withColumn("order_time", parse_order_time("order_timestamp"))
         .unpivot(
             ["row_id", F.col("_source_file").alias("source_file"), "order_id"],
@@ -60,7 +58,7 @@ def check_product_reference(orders: DataFrame, catalog: DataFrame) -> DataFrame:
              WHEN NOT product_name <=> catalog_name THEN 'name_mismatch'
         END AS reason"""
     return (
-        orders.join(known, "product_id", "left")
+        lookup_join(orders, known, ["product_id"], "order_id", "left")
         .selectExpr("order_id", "product_id", "product_name", "catalog_name", reason)
         .where("reason IS NOT NULL")
     )

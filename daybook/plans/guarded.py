@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook.functions.times import instant
-from daybook.operators.file_checks import gate_decisions, quarantine_outcomes
-from daybook.operators.registry import distinct_files, unregistered_files
-from daybook.plans.ingest import LoadReport, Run, finish_load, inspect, load_orders
-from daybook.runtime import run_together, scratch_table
-from daybook.schema import GATE_DECISIONS, QUARANTINE, REGISTRY
+from daybook.operators.file_checks import gate_decisions, profile_files, quarantine_outcomes
+from daybook.operators.registry import IDENTITY, distinct_files, unregistered_files
+from daybook.plans.ingest import LoadReport, Run, finish_load, ingest, load_orders, record_load
+from daybook.runtime import pin, run_together, scratch_table
+from daybook.schema import FILE_PROFILES, GATE_DECISIONS, QUARANTINE, REGISTRY
 from daybook.sources.landing import Landing
 from daybook.sources.warehouse import Draft, Warehouse
 
@@ -33,19 +32,19 @@ def ingest_unless_halted(warehouse: Warehouse, landing: Landing, run: Run) -> Gu
 
     The decisions are stored for review either way. A halted run writes nothing else.
     """
-    draft, profiles = _inspect_unregistered(warehouse, landing)
+    draft, files = _start(warehouse, landing)
+    profiles = pin(profile_files(landing.only(files).blocks()))
     decisions = draft.append(
         GATE_DECISIONS,
         gate_decisions(profiles, run.limits).withColumn("run_ts", instant(run.time)),
         halts="count(reason)",
     )
-    halts = decisions.totals["halts"]
-    if halts:
-        log.warning("the load is halted by %d files; see %s", halts, GATE_DECISIONS.name)
-    else:
-        load_orders(draft, landing, distinct_files(profiles), run)
     draft.publish()
-    return GuardedLoad(decisions.rows.drop("run_ts"), None if halts else finish_load(warehouse))
+    verdicts = decisions.rows.drop("run_ts")
+    if halts := decisions.totals["halts"]:
+        log.warning("the load is halted by %d files; see %s", halts, GATE_DECISIONS.name)
+        return GuardedLoad(verdicts, None)
+    return GuardedLoad(verdicts, ingest(warehouse, landing, run))
 
 
 def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) -> GuardedLoad:
@@ -54,29 +53,29 @@ def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) ->
     A held file is stored once, byte for byte. It stays unregistered, so every run logs its
     failed check until it is corrected or taken away.
     """
-    draft, profiles = _inspect_unregistered(warehouse, landing)
-    outcomes = quarantine_outcomes(profiles)
-    judged = profiles.withColumn("loadable", F.expr("fault IS NULL AND NOT drifted"))
-    checked = distinct_files(judged.where("loadable")).unionByName(judged.where("NOT loadable"))
-
-    newly_held = (
-        outcomes.where("outcome = 'quarantined'")
-        .join(profiles.select("path", "file_hash"), "path")
-        .join(draft.read(QUARANTINE), ["path", "file_hash"], "left_anti")
-        .withColumn("run_ts", instant(run.time))
-    )
-    copies = landing.only(newly_held).contents().join(newly_held, "path", "left")
-    run_together(
-        warehouse.spark,
-        lambda: load_orders(draft, landing, checked, run),
-        lambda: draft.append(QUARANTINE, copies),
-    )
+    draft, files = _start(warehouse, landing)
+    files = scratch_table(files.select("path", *IDENTITY), "unregistered")
+    load_orders(draft, landing, distinct_files(files), replace(run, strict=True))
+
+    # Of the files that are equal in name and content only one was read; all share its outcome.
+    profiles = files.join(draft.read(FILE_PROFILES).drop("path"), IDENTITY)
+    outcomes = quarantine_outcomes(profiles, keep=["file_hash"])
+
+    def hold() -> None:
+        newly_held = (
+            outcomes.where("outcome = 'quarantined'")
+            .join(draft.read(QUARANTINE), ["path", "file_hash"], "left_anti")
+            .withColumn("run_ts", instant(run.time))
+        )
+        draft.append(QUARANTINE, landing.only(newly_held).contents().join(newly_held, "path"))
+
+    run_together(warehouse.spark, hold, lambda: record_load(draft))
     draft.publish()
-    return GuardedLoad(outcomes, finish_load(warehouse))
+    return GuardedLoad(outcomes.drop("file_hash"), finish_load(warehouse))
 
 
-def _inspect_unregistered(warehouse: Warehouse, landing: Landing) -> tuple[Draft, DataFrame]:
+def _start(warehouse: Warehouse, landing: Landing) -> tuple[Draft, DataFrame]:
+    """A draft with no load left open, and the files that it has not registered."""
     finish_load(warehouse)
     draft = warehouse.draft()
-    unregistered = landing.only(unregistered_files(landing.files(), draft.read(REGISTRY)))
-    return draft, scratch_table(inspect(unregistered), "file-profiles")
+    return draft, unregistered_files(landing.files(), draft.read(REGISTRY))

@@ -1,9 +1,9 @@
 """The load: each new or changed sales file goes into the warehouse exactly once.
 
-A load has two steps, each published on its own. `load_orders` checks all pending files in one
-pass and appends their new orders; `record_load` then updates the registry and the quality log
-from the evidence that the first step stored. Whenever a run stops, the next one picks up after
-the last published step, and the costly first step is never done twice.
+A load has two steps, each published on its own. `load_orders` parses all pending files once,
+checks them and appends their new orders; `record_load` then updates the registry and the quality
+log from the evidence that the first step stored. Whenever a run stops, the next one picks up
+after the last published step, and the costly first step is never done twice.
 """
 
 from __future__ import annotations
@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from daybook.functions.filenames import base_name
 from daybook.functions.times import DayRange, as_utc, instant
 from daybook.operators.deliveries import missing_days
-from daybook.operators.file_checks import profile_files
+from daybook.operators.file_checks import profile_deliveries
 from daybook.operators.findings import file_findings, run_findings
-from daybook.operators.records import add_lineage, parse_blocks, type_numbers
+from daybook.operators.records import read_deliveries
 from daybook.operators.registry import pending_files, upsert_registry
 from daybook.plans import raw_table
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import run_together, scratch_table
 from daybook.schema import (
-    ADOPTED_ROWS,
+    DELIVERIES,
+    EVIDENCE_COLUMNS,
     FILE_PROFILES,
     FINDINGS,
     LANDING_INDEX,
@@ -36,13 +37,13 @@ from daybook.schema import (
 )
 from daybook.sources.folder import LandingFolder
 from daybook.sources.landing import Landing
-from daybook.sources.warehouse import Draft, Version, Warehouse
+from daybook.sources.warehouse import Draft, Version, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
 # A file counts as loaded if it gives at least one row, even one that is a duplicate.
 _GIVES_ROWS = "loadable AND row_count > 0"
-_ROWS_OFFERED = "coalesce(sum(if(loadable, order_count, 0)), 0)"
+_ROWS_OFFERED = "coalesce(sum(order_count), 0)"
 _LAST_LOAD = "last load"
 
 
@@ -52,12 +53,14 @@ class Run:
 
     Without `expected` days, missing files are not looked for. With `by_arrival`, each file counts
     as loaded when it arrived, so it may win an order from a file that was merely loaded first.
+    A `strict` run skips files with other column names instead of mapping them by position.
     """
 
     time: datetime
     expected: DayRange | None = None
     limits: Limits = DEFAULT_LIMITS
     by_arrival: bool = False
+    strict: bool = False
 
 
 @dataclass(frozen=True)
@@ -120,7 +123,7 @@ def ingest(warehouse: Warehouse, landing: Landing, run: Run) -> LoadReport:
 def begin_load(warehouse: Warehouse, landing: Landing, run: Run) -> None:
     """Publish the new orders of all pending files, and leave the load open."""
     draft = warehouse.draft()
-    load_orders(draft, landing, inspect_pending(draft, landing), run)
+    load_orders(draft, landing, _pending(draft, landing), run)
     draft.publish()
 
 
@@ -139,18 +142,25 @@ def check_load(warehouse: Warehouse, landing: Landing, run: Run) -> DataFrame:
     """
     finish_load(warehouse)
     draft = warehouse.draft()
-    profiles, (_, missing), stored_rows = run_together(
+    checked_columns = ("path", *EVIDENCE_COLUMNS, "record_no", *run.limits.null_shares)
+
+    def read_pending() -> DataFrame:
+        pending = landing.only(_pending(draft, landing))
+        return scratch_table(_read(pending, run).select(*checked_columns), "deliveries")
+
+    deliveries, (_, missing), stored_rows = run_together(
         draft.spark,
-        lambda: scratch_table(inspect_pending(draft, landing), "file-profiles"),
+        read_pending,
         lambda: _count_deliveries(landing, run.expected),
         lambda: raw_table.row_count(draft),
     )
-    offered = parse_blocks(landing.only(profiles.where(_GIVES_ROWS)).blocks()).select("order_id")
-    orders, rows_offered = run_together(
+    offered = deliveries.where("record_no IS NOT NULL").select("order_id")
+    profiles, orders = run_together(
         draft.spark,
+        lambda: scratch_table(profile_deliveries(deliveries, limits=run.limits), "file-profiles"),
         lambda: raw_table.stored_ids(draft).unionByName(offered).distinct().count(),
-        lambda: profiles.selectExpr(_ROWS_OFFERED).first()[0],
     )
+    rows_offered = profiles.selectExpr(_ROWS_OFFERED).first()[0]
     of_the_run = run_findings(draft.spark, stored_rows + rows_offered - orders, missing)
     findings = file_findings(profiles, run.limits).unionByName(of_the_run)
     logged = draft.append(FINDINGS, findings.withColumn("run_ts", instant(run.time)))
@@ -158,37 +168,35 @@ def check_load(warehouse: Warehouse, landing: Landing, run: Run) -> DataFrame:
     return logged.rows
 
 
-def inspect(landing: Landing) -> DataFrame:
-    """Profile files for loading: their evidence, hash and arrival time."""
-    profiles = profile_files(landing.blocks(), keep=["file_hash", "arrived_at"])
-    return profiles.withColumn("filename", base_name("path"))
-
-
-def inspect_pending(version: Version, landing: Landing) -> DataFrame:
-    """Profile the files that are new or changed since they were last loaded."""
-    return inspect(landing.only(pending_files(landing.files(), version.read(REGISTRY))))
+def inspect_pending(version: Version, landing: Landing, run: Run) -> DataFrame:
+    """Profile the files that are new or changed since they were last loaded, storing nothing."""
+    return _profile(_read(landing.only(_pending(version, landing)), run), run)
 
 
-def load_orders(draft: Draft, landing: Landing, profiles: DataFrame, run: Run) -> None:
-    """Store the `inspect` profiles of some files, and the new orders of the loadable ones."""
+def load_orders(draft: Draft, landing: Landing, files: DataFrame, run: Run) -> None:
+    """Store the records of the chosen `files` as they were sent, their profiles and new orders."""
     if _is_open(draft):
         raise RuntimeError("the previous load has to be finished first")
-    loaded_at = F.col("arrived_at") if run.by_arrival else instant(run.time)
-    checked, (files_seen, missing), rows_before = run_together(
+
+    def store_records() -> Written:
+        return draft.append(DELIVERIES, _read(landing.only(files), run), records="count(record_no)")
+
+    delivered, (files_seen, missing), rows_before = run_together(
         draft.spark,
-        lambda: draft.replace(
-            FILE_PROFILES,
-            profiles.withColumn("loaded_at", loaded_at),
-            files_loaded=f"count_if({_GIVES_ROWS})",
-            rows_offered=_ROWS_OFFERED,
-        ),
+        store_records,
         lambda: _count_deliveries(landing, run.expected),
         lambda: raw_table.row_count(draft),
     )
-    if checked.totals["rows_offered"] or draft.has(ADOPTED_ROWS) or not draft.has(ORDERS):
-        blocks = landing.only(checked.rows.where(_GIVES_ROWS)).blocks()
-        records = add_lineage(type_numbers(parse_blocks(blocks)), loaded_at)
-        raw_table.append_orders(draft, records, may_displace=run.by_arrival)
+
+    def store_profiles() -> Written:
+        totals = {"files_loaded": f"count_if({_GIVES_ROWS})", "rows_offered": _ROWS_OFFERED}
+        return draft.replace(FILE_PROFILES, _profile(delivered.rows, run), **totals)
+
+    def store_orders() -> None:
+        if delivered.totals["records"] or not draft.has(ORDERS):
+            raw_table.append_orders(draft, delivered.rows, may_displace=run.by_arrival)
+
+    checked, _ = run_together(draft.spark, store_profiles, store_orders)
     total_rows = raw_table.row_count(draft)
     draft.notes[_LAST_LOAD] = {
         "open": True,
@@ -232,6 +240,20 @@ def register_files(draft: Draft, profiles: DataFrame) -> None:
     draft.replace(REGISTRY, upsert_registry(draft.read(REGISTRY), profiles.where(_GIVES_ROWS)))
 
 
+def _pending(version: Version, landing: Landing) -> DataFrame:
+    return pending_files(landing.files(), version.read(REGISTRY))
+
+
+def _read(landing: Landing, run: Run) -> DataFrame:
+    loaded_at = F.col("arrived_at") if run.by_arrival else instant(run.time)
+    return read_deliveries(landing.blocks(), run.strict).withColumn("loaded_at", loaded_at)
+
+
+def _profile(deliveries: DataFrame, run: Run) -> DataFrame:
+    profiles = profile_deliveries(deliveries, ["file_hash", "loaded_at"], run.limits)
+    return profiles.withColumn("filename", base_name("path"))
+
+
 def _count_deliveries(landing: Landing, expected: DayRange | None) -> tuple[int, list[str] | None]:
     """The number of files, loaded or not, and the expected days that have none."""
     missing = missing_days(expected) if expected else F.lit(None)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import join_null_safe
+from daybook.operators.joins import SIEVE_CAPACITY, join_null_safe, sieve
 from daybook.schema import Table
 from daybook.sources.warehouse import Draft, Version
 
@@ -44,13 +44,19 @@ class OrderLedger:
         """The number of orders, without reading any."""
         return self._summary(version)["orders"]
 
-    def admit(self, draft: Draft, first_copies: DataFrame, may_displace: bool) -> set[date]:
+    def admit(
+        self, draft: Draft, first_copies: DataFrame, ids: DataFrame, may_displace: bool
+    ) -> set[date]:
         """Store the given orders, one row each, except those that lose to a stored copy.
 
         A stored copy always wins, unless `may_displace` is set and the new one precedes it.
-        Returns the sale dates that gained or lost an order.
+        `ids` is a cheap way to the same order ids, repeats allowed; with it a small batch only
+        scans a long history instead of shuffling it. Returns the sale dates that gained or lost
+        an order.
         """
         stored, known = self.read(draft), self._summary(draft)
+        if known["orders"] > SIEVE_CAPACITY and ids.count() <= SIEVE_CAPACITY:
+            stored = sieve(stored, ids, "order_id")
         if known["orders"]:
             first_copies = self._unbeaten(first_copies, stored, may_displace)
         added = draft.append(self.table, first_copies.sortWithinPartitions("sale_date"), **_TOTALS)

@@ -1,15 +1,21 @@
-"""The raw table of a warehouse: the first copy of every order, with the file that it came from."""
+"""The raw table of a warehouse: the first copy of every order, with the file that it came from.
+
+The other copies are not lost. They stay among the adopted rows and the delivered records, where
+`all_copies` finds them for an audit.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from daybook.operators.dedup import dedup_across_files, keep_first
+from daybook.operators.records import add_lineage, type_numbers
 from daybook.operators.staging import stage_dated_sales, with_sale_date
 from daybook.plans.ledger import OrderLedger
-from daybook.schema import ADOPTED_ROWS, FINDINGS, ORDERS, REGISTRY
+from daybook.schema import ADOPTED_ROWS, DELIVERIES, FINDINGS, ORDERS, REGISTRY
 from daybook.sources.warehouse import Draft, Version, Warehouse
 
 _LEDGER = OrderLedger(ORDERS, tie_breaker="_source_path")
@@ -27,7 +33,7 @@ def adopt(
 ) -> None:
     """Start an empty warehouse from existing Parquet tables, which stay where they are.
 
-    The raw table may still hold duplicates. Readers skip them, and the first load removes them.
+    The raw table may still hold duplicates. Readers skip them, as does the first load.
     """
     draft = warehouse.draft()
     if draft.parts:
@@ -38,9 +44,14 @@ def adopt(
     draft.publish()
 
 
+def awaits_first_load(version: Version) -> bool:
+    """Whether there are adopted rows whose first copies no load has stored yet."""
+    return version.has(ADOPTED_ROWS) and not version.has(ORDERS)
+
+
 def stored_orders(version: Version, where: Column | None = None) -> DataFrame:
     """One row per order, valid or not, with its `sale_date`; `where` selects among them."""
-    if version.has(ADOPTED_ROWS):
+    if awaits_first_load(version):
         return dedup_across_files(with_sale_date(version.read(ADOPTED_ROWS)), where)
     rows = _LEDGER.read(version)
     return rows if where is None else rows.where(where)
@@ -51,31 +62,46 @@ def staged_orders(version: Version, where: Column | None = None) -> DataFrame:
     return stage_dated_sales(stored_orders(version, where))
 
 
+def all_copies(version: Version) -> DataFrame:
+    """Every row that was ever adopted or loaded, in the columns of an exported raw table.
+
+    Here `row_id` is a struct that tells where to find the row: its load time, its path and its
+    record number, or no path and its adopted id. As long as the run times of the loads rise,
+    the lowest one of an order is the copy that was kept.
+    """
+    rows = _typed(version.read(DELIVERIES))
+    place = "struct(_loaded_at AS loaded_at, _source_path AS path, row_id AS record_no)"
+    return (
+        rows.unionByName(version.read(ADOPTED_ROWS), allowMissingColumns=True)
+        .withColumn("row_id", F.expr(place))
+        .select(*ADOPTED_ROWS.columns)
+    )
+
+
 def stored_ids(version: Version) -> DataFrame:
     """The `order_id` of every stored row, including adopted copies that are still to go."""
-    rows = version.read(ADOPTED_ROWS) if version.has(ADOPTED_ROWS) else _LEDGER.read(version)
+    rows = version.read(ADOPTED_ROWS) if awaits_first_load(version) else _LEDGER.read(version)
     return rows.select("order_id")
 
 
 def row_count(version: Version) -> int:
     """The number of `stored_ids`. Only adopted rows have to be counted to know it."""
-    return stored_ids(version).count() if version.has(ADOPTED_ROWS) else _LEDGER.size(version)
+    return stored_ids(version).count() if awaits_first_load(version) else _LEDGER.size(version)
 
 
-def append_orders(draft: Draft, records: DataFrame, may_displace: bool = False) -> None:
-    """Add the orders of typed records with lineage, except those that lose to another copy.
+def append_orders(draft: Draft, deliveries: DataFrame, may_displace: bool = False) -> None:
+    """Add the orders of delivered records, except those that lose to another copy.
 
     Among the records the earliest load time wins, then the lowest path, then the first line. A
     stored order beats them all, unless `may_displace` lets the same rule decide that too.
     """
     # One shuffle removes the repeats within files, across files and among adopted rows.
-    rows = records.withColumnsRenamed({"path": "_source_path", "record_no": "row_id"})
-    if draft.has(ADOPTED_ROWS):
+    rows = _typed(deliveries)
+    if awaits_first_load(draft):
         rows = rows.unionByName(draft.read(ADOPTED_ROWS), allowMissingColumns=True)
     first_copies = with_sale_date(keep_first(rows, ["order_id"], _PRECEDENCE))
-    days = touched_days(draft) | _LEDGER.admit(draft, first_copies, may_displace)
-    draft.notes[_TOUCHED_DAYS] = sorted(map(str, days))
-    draft.forget(ADOPTED_ROWS)
+    days = _LEDGER.admit(draft, first_copies, rows.select("order_id"), may_displace)
+    draft.notes[_TOUCHED_DAYS] = sorted(map(str, touched_days(draft) | days))
 
 
 def touched_days(version: Version) -> set[date]:
@@ -85,3 +111,10 @@ def touched_days(version: Version) -> set[date]:
 
 def clear_touched_days(draft: Draft) -> None:
     draft.notes[_TOUCHED_DAYS] = []
+
+
+def _typed(deliveries: DataFrame) -> DataFrame:
+    records = type_numbers(deliveries.where("record_no IS NOT NULL"))
+    return add_lineage(records, F.col("loaded_at")).withColumnsRenamed(
+        {"path": "_source_path", "record_no": "row_id"}
+    )

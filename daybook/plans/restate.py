@@ -72,4 +72,4 @@ def _admit(draft: Draft, ledger: OrderLedger, arrivals: DataFrame) -> set[date]:
     first_copies = cast_sales(dedup_across_files(arrivals)).withColumn(
         "sale_date", F.expr(f"if({IS_VALID}, sale_date, NULL)")
     )
-    return ledger.admit(draft, first_copies, may_displace=True)
+    return ledger.admit(draft, first_copies, arrivals.select("order_id"), may_displace=True)

@@ -74,8 +74,8 @@ def upsert_registry(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_T
     """The registry step of a load: every entry afterwards, and what happened to it."""
     draft = new_warehouse(spark, data_dir, LOADED_FILES).draft()
     before = draft.read(REGISTRY)
-    profiles = ingest.inspect_pending(draft, landing_table(spark, data_dir))
-    ingest.register_files(draft, profiles.withColumn("loaded_at", instant(run_ts)))
+    profiles = ingest.inspect_pending(draft, landing_table(spark, data_dir), Run(run_ts))
+    ingest.register_files(draft, profiles)
     draft.publish()
     after = current_entries(draft.read(REGISTRY))
     return compare_states(before, after, ["filename"]).drop("previous")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from daybook.schema import SALES_COLUMNS
 
 # The allowed values, id patterns and inclusive ranges of the data contract.
 CATEGORIES = ("Electronics", "Grocery", "Apparel", "Stationery", "Home")
@@ -34,12 +37,26 @@ CROSS_FILE_DUPLICATES = "Duplicates (cross-file)"
 
 @dataclass(frozen=True)
 class Limits:
-    """Thresholds of the per-file checks. A value exactly on a threshold is accepted."""
+    """Thresholds of the per-file checks. A value exactly on a threshold is accepted.
+
+    `max_null_share` holds for the critical columns. `column_null_shares` sets another share for
+    some of them, or has further columns watched.
+    """
 
     max_null_share: float = 0.05
     max_duplicate_share: float = 0.10
     min_rows: int = 100
     max_rows: int = 15_000
+    column_null_shares: Mapping[str, float] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.column_null_shares) - set(SALES_COLUMNS)):
+            raise ValueError(f"not columns of a sales file: {', '.join(unknown)}")
+
+    @property
+    def null_shares(self) -> dict[str, float]:
+        """The highest accepted share of nulls for each watched column."""
+        return {**dict.fromkeys(CRITICAL_COLUMNS, self.max_null_share), **self.column_null_shares}
 
 
 DEFAULT_LIMITS = Limits()

@@ -43,6 +43,14 @@ LINEAGE_COLUMNS = {"_source_file": "string", "_file_hash": "string", "_loaded_at
 PRODUCT_COLUMNS = {"product_id": "string", "product_name": "string", "category": "string"}
 FINDING_COLUMNS = {"check_name": "string", "status": "string", "detail": "string", "file": "string"}
 
+# What reading a file tells about the file itself.
+EVIDENCE_COLUMNS = {
+    "odd_header": "array<string>",
+    "fault_code": "int",
+    "loadable": "boolean",
+    "skipped_records": "int",
+}
+
 # Tables of an export: a landing area and a warehouse, each saved as plain Parquet.
 
 LANDING_FILES = Table(
@@ -57,6 +65,17 @@ PRODUCT_CATALOG = Table("product_catalog", {"product_id": "string", "product_nam
 
 # Tables that loads maintain. Columns that an adopted table lacks read as null.
 
+DELIVERIES = Table(
+    "delivered_records",
+    {
+        "path": "string",
+        "file_hash": "string",
+        "loaded_at": "timestamp_ntz",
+        **EVIDENCE_COLUMNS,
+        "record_no": "bigint",
+        **dict.fromkeys(SALES_COLUMNS, "string"),
+    },
+)
 ORDERS = Table(
     "raw_sales", {**SALES_COLUMNS, **LINEAGE_COLUMNS, "_source_path": "string", "sale_date": "date"}
 )

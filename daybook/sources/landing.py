@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import csv_text, filenames
+from daybook.operators.joins import semi_join
 
 BLOCK_COLUMNS = ("path", "arrived_at", "file_hash", "header", "fault_code", "records_before")
 BLOCK_LINES = 2_000
@@ -109,7 +110,7 @@ class LandingTable(Landing):
         return self.rows.selectExpr("path", "0L AS start", "cast(content AS binary) AS bytes")
 
     def only(self, files: DataFrame) -> LandingTable:
-        return replace(self, rows=self.rows.join(files.select("path"), "path", "left_semi"))
+        return replace(self, rows=semi_join(self.rows, files, "path"))
 
     def _fingerprints(self) -> DataFrame:
         return self._texts().drop("content")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.operators.file_checks import profile_files
 from daybook.operators.findings import file_alerts
 from daybook.operators.registry import first_arrivals
-from daybook.plans.ingest import Run, inspect, load_orders, record_load
+from daybook.plans.ingest import Run, load_orders, record_load
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import pin
 from daybook.schema import FILE_ALERTS, REGISTRY
@@ -63,7 +63,7 @@ def stream_file_alerts(
     """Check each file of a stream and store one alert per failed check, without loading it."""
 
     def alert(draft: Draft, batch: DataFrame) -> None:
-        profiles = pin(profile_files(LandingTable.of(batch).blocks(), keep=["arrived_at"]))
+        profiles = pin(profile_files(LandingTable.of(batch).blocks(), ["arrived_at"], limits))
         draft.append(FILE_ALERTS, file_alerts(profiles, limits))
 
     return write_stream(files, warehouse, "file_alerts", alert, every)
@@ -72,7 +72,7 @@ def stream_file_alerts(
 def _load_arrivals(draft: Draft, landing: Landing, limits: Limits) -> None:
     # A batch load may have stopped half way; its files must be registered before choosing ours.
     record_load(draft)
-    new = landing.only(first_arrivals(landing.files(), draft.read(REGISTRY)))
+    new = first_arrivals(landing.files(), draft.read(REGISTRY))
     run = Run(datetime.now(timezone.utc), limits=limits, by_arrival=True)
-    load_orders(draft, landing, inspect(new), run)
+    load_orders(draft, landing, new, run)
     record_load(draft)

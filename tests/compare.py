@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 EXPORT_TABLES = ("landing_files", "raw_sales", "loaded_files", "dq_log", "product_catalog")
@@ -26,6 +29,24 @@ def sql_result(query: Callable, data_dir: str) -> pa.Table:
     return run_sql(getattr(restatements, query.__name__.upper()), data_dir)
 
 
+@contextmanager
+def computed_ahead(
+    request: pytest.FixtureRequest, work: Callable, *parameters: str
+) -> Iterator[dict[tuple, Future]]:
+    """Start `work` for the parameters of every selected test that uses the requesting fixture.
+
+    A query on a small input spends most of its time on one core, so several run side by side.
+    """
+    cases = [
+        tuple(test.callspec.params[name] for name in parameters)
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    with ThreadPoolExecutor(6) as pool:
+        yield {case: pool.submit(work, *case) for case in dict.fromkeys(cases)}
+        pool.shutdown(cancel_futures=True)
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, nulls last."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

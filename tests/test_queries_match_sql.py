@@ -5,14 +5,25 @@ from __future__ import annotations
 import pytest
 
 from daybook.queries.catalog import all_queries
-from tests.compare import assert_same, sql_result
+from tests.compare import assert_same, computed_ahead, sql_result
 
 ESTIMATES = "daybook.queries.estimates"
 EXACT = {name: query for name, query in all_queries().items() if query.__module__ != ESTIMATES}
 
 
-@pytest.mark.parametrize("export", ["sample_export", "awkward_export", "empty_export"])
+@pytest.fixture(scope="module")
+def results(spark, request, sample_export, awkward_export, empty_export):
+    exports = {"sample": sample_export, "awkward": awkward_export, "empty": empty_export}
+
+    def both_ways(name: str, export: str) -> tuple:
+        query, data_dir = EXACT[name], exports[export]
+        return query(spark, data_dir).toArrow(), sql_result(query, data_dir)
+
+    with computed_ahead(request, both_ways, "name", "export") as pending:
+        yield pending
+
+
+@pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, export):
-    query, data_dir = EXACT[name], request.getfixturevalue(export)
-    assert_same(query(spark, data_dir), sql_result(query, data_dir))
+def test_query_matches_its_sql(results, name, export):
+    assert_same(*results[name, export].result())
