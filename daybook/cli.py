@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import DayRange
 from daybook.plans import guarded, ingest, marts, raw_table
+from daybook.plans.audits import AUDITS, run_audit
 from daybook.plans.dashboard import open_dashboard
-from daybook.plans.investigation import investigate_day
+from daybook.plans.delivery_check import check_deliveries
+from daybook.plans.investigation import explain_change, investigate_day
+from daybook.plans.models import MODELS, Model, read_sql_models
 from daybook.queries.catalog import all_queries
 from daybook.rules import DEFAULT_LIMITS, Limits
+from daybook.schema import PRODUCT_CATALOG
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming.ingest import watch_folder
 
@@ -56,8 +60,9 @@ def load(spark: SparkSession, args: Arguments) -> Results:
 
 def refresh(spark: SparkSession, args: Arguments) -> Results:
     """Load, then update the marts: the nightly job, and the backfill of a new warehouse."""
+    models = _models(args)
     results = load(spark, args)
-    marts.update_marts(spark, args.warehouse)
+    marts.update_marts(spark, args.warehouse, models)
     return results
 
 
@@ -69,6 +74,14 @@ def check(spark: SparkSession, args: Arguments) -> Results:
     return {"findings": findings.where("status <> 'PASS'").orderBy("status", "path", "check_name")}
 
 
+def deliveries(spark: SparkSession, args: Arguments) -> Results:
+    """Log and show each feed's missed deadlines, late arrivals and misnamed files."""
+    warehouse, run = Warehouse(spark, args.warehouse), _run(args)
+    landing = ingest.scan_landing(warehouse, args.landing, args.trust_file_times)
+    findings = check_deliveries(warehouse, landing, run.expected, run.time)
+    return {"findings": findings.orderBy("status", "path", "check_name")}
+
+
 def watch(spark: SparkSession, args: Arguments) -> Results:
     """Load files as they land, until stopped; without --every, until caught up."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -85,7 +98,8 @@ def adopt(spark: SparkSession, args: Arguments) -> Results:
 
 def build_marts(spark: SparkSession, args: Arguments) -> Results:
     """Rebuild all marts from the whole raw table, and show their control totals."""
-    return {"control_totals": marts.control_totals(marts.build_marts(spark, args.warehouse))}
+    built = marts.build_marts(spark, args.warehouse, _models(args))
+    return {"control_totals": marts.control_totals(built)}
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> Results:
@@ -97,7 +111,14 @@ def dashboard(spark: SparkSession, args: Arguments) -> Results:
 def investigate(spark: SparkSession, args: Arguments) -> Results:
     """Tell why a day's revenue changed between two times."""
     warehouse = Warehouse(spark, args.warehouse)
-    return vars(investigate_day(warehouse, args.day, args.before, args.after))
+    causes = explain_change(warehouse, args.before, args.after, args.day)
+    return {"causes": causes, **vars(investigate_day(warehouse, args.day, args.before, args.after))}
+
+
+def audit(spark: SparkSession, args: Arguments) -> Results:
+    """Run an audit over everything that a warehouse has loaded."""
+    catalog = args.catalog and spark.read.schema(PRODUCT_CATALOG.ddl).parquet(args.catalog)
+    return {args.name: run_audit(Warehouse(spark, args.warehouse), args.name, catalog)}
 
 
 def sql(spark: SparkSession, args: Arguments) -> Results:
@@ -147,6 +168,10 @@ def _limits(args: Arguments) -> Limits:
     return Limits(**{name: getattr(args, name) for name in _PLAIN_LIMITS}, column_null_shares=shares)
 
 
+def _models(args: Arguments) -> Sequence[Model]:
+    return [*MODELS, *read_sql_models(args.models)] if args.models else MODELS
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -165,8 +190,8 @@ def _parser() -> argparse.ArgumentParser:
         _add_common_options(options)
         return options
 
-    for job in (load, refresh):
-        options = command(job, "landing", "warehouse")
+    loading, refreshing = (command(job, "landing", "warehouse") for job in (load, refresh))
+    for options in (loading, refreshing):
         _add_run_options(options)
         options.add_argument(
             "--policy",
@@ -174,7 +199,8 @@ def _parser() -> argparse.ArgumentParser:
             default="lenient",
             help="map drifted columns where possible, hold drifted files back, or halt the run",
         )
-    _add_run_options(command(check, "landing", "warehouse"))
+    for job in (check, deliveries):
+        _add_run_options(command(job, "landing", "warehouse"))
 
     options = command(watch, "landing", "warehouse")
     options.add_argument("--every", help="how often to look for files, such as '5 minutes'")
@@ -184,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     for table in ("raw-sales", "loaded-files", "dq-log"):
         options.add_argument(f"--{table}", metavar="PATH")
 
-    command(build_marts, "warehouse")
+    for options in (refreshing, command(build_marts, "warehouse")):
+        options.add_argument("--models", metavar="FOLDER", help="further marts, one .sql file each")
     command(dashboard, "warehouse")
 
     options = command(investigate, "warehouse")
@@ -192,15 +219,19 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("before", type=datetime.fromisoformat, help="when it was first looked at")
     options.add_argument("after", type=datetime.fromisoformat, help="when it had changed")
 
-    command(sql, "warehouse").add_argument("statement")
+    options = command(audit, "warehouse")
+    _add_name(options, sorted(AUDITS))
+    options.add_argument("--catalog", metavar="PATH", help="the product catalogue, as Parquet")
 
-    names = sorted(all_queries())
-    command(query, "export").add_argument(
-        "name", choices=names, metavar="name", help=f"one of {', '.join(names)}"
-    )
+    command(sql, "warehouse").add_argument("statement")
+    _add_name(command(query, "export"), sorted(all_queries()))
     return parser
 
 
+def _add_name(options: argparse.ArgumentParser, names: Sequence[str]) -> None:
+    options.add_argument("name", choices=names, metavar="name", help=f"one of {', '.join(names)}")
+
+
 def _add_common_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", metavar="FOLDER", help="write results here, as Parquet")
     options.add_argument("--rows", type=int, default=50, help="rows to show of each result")

@@ -92,6 +92,18 @@ def revenue_audit_trail(daily: DataFrame, registry: DataFrame, log: DataFrame) -
     )
 
 
+def revenue_lineage(orders: DataFrame) -> DataFrame:
+    """Which files each day's revenue really comes from, whatever day their names hold.
+
+    The audit trail goes by names alone and so misses the rows that are not `named_for_day`.
+    """
+    return (
+        orders.groupBy("sale_date", F.col("_source_file").alias("source_file"))
+        .agg(order_count(), net_revenue(), F.expr("max(_loaded_at) AS loaded_at"))
+        .withColumn("named_for_day", F.expr("contains(source_file, string(sale_date))"))
+    )
+
+
 def first_seen_discounts(orders: DataFrame) -> DataFrame:
     """When each discount was first given on a product, and the highest one given before then."""
     discounts = (

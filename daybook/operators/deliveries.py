@@ -11,6 +11,9 @@ from daybook.operators.dedup import keep_first
 from daybook.operators.joins import lookup_join
 from daybook.rules import DUE_HOUR, OVERDUE_HOUR
 
+DUE_AT = f"cast(file_date + 1 AS timestamp_ntz) + INTERVAL {DUE_HOUR} HOURS"
+OVERDUE_AFTER = f"cast(file_date + 1 AS timestamp_ntz) + INTERVAL {OVERDUE_HOUR} HOURS"
+
 
 def missing_days(expected: DayRange) -> Column:
     """Aggregate over files: the expected days that no name holds, ascending, as text."""
@@ -38,11 +41,10 @@ def check_delivery_sla(files: DataFrame, expected: DayRange) -> DataFrame:
     named = files.where("feed IS NOT NULL")
     due = named.select("feed").distinct().withColumn("file_date", F.explode(expected.days()))
     first_arrivals = keep_first(named, ["feed", "file_date"], "arrived_at, path")
-    next_day = "cast(file_date + 1 AS timestamp_ntz)"
     graded = due.join(first_arrivals, ["feed", "file_date"], "left").selectExpr(
         "*",
-        f"""CASE WHEN arrived_at <= {next_day} + INTERVAL {DUE_HOUR} HOURS THEN 'PASS'
-                 WHEN arrived_at <= {next_day} + INTERVAL {OVERDUE_HOUR} HOURS THEN 'WARN'
+        f"""CASE WHEN arrived_at <= {DUE_AT} THEN 'PASS'
+                 WHEN arrived_at <= {OVERDUE_AFTER} THEN 'WARN'
                  ELSE 'FAIL'
             END AS status""",
     )

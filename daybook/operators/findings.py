@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook import rules
 from daybook.functions.filenames import base_name, is_late
 from daybook.functions.literals import sql_list
+from daybook.functions.times import DayRange, instant
 from daybook.operators import file_checks
+from daybook.operators.deliveries import DUE_AT, OVERDUE_AFTER, check_delivery_sla
 from daybook.rules import DEFAULT_LIMITS, Limits
 
 
@@ -68,6 +72,38 @@ def run_findings(
         FROM VALUES {rows} AS findings(check_name, detail, measure)""")
 
 
+def delivery_findings(files: DataFrame, expected: DayRange, as_of: datetime) -> DataFrame:
+    """The deliveries that were not in order at a given time, in the form of `file_findings`.
+
+    These are missed deadlines, misnamed files and files in the late folder. A file that has not
+    come is reported once it is overdue, under the name that it should have.
+    """
+    arrived = files.where(F.col("arrived_at") <= instant(as_of))
+    graded = check_delivery_sla(arrived, expected)
+    missed = graded.where("status IN ('WARN', 'FAIL')").where(
+        F.col("path").isNotNull() | (F.expr(OVERDUE_AFTER) < instant(as_of))
+    )
+    minutes_late = f"(arrived_at - ({DUE_AT})) DIV INTERVAL 1 MINUTE"
+    findings = [
+        _as_findings(
+            missed.withColumn("path", F.expr("nvl(path, concat(feed, '_', file_date, '.csv'))")),
+            rules.DELIVERY_DEADLINE,
+            f"nvl(concat({minutes_late}, ' minutes after it was due'), 'not delivered')",
+        ),
+        _as_findings(
+            arrived.where("feed IS NULL").withColumn("status", F.lit("WARN")),
+            rules.FILE_NAME,
+            "'the name tells no feed and date'",
+        ),
+        _as_findings(
+            arrived.where("is_late").withColumn("status", F.lit("WARN")),
+            rules.LATE_ARRIVAL,
+            "'delivered to the late folder'",
+        ),
+    ]
+    return reduce(DataFrame.unionByName, findings).withColumn("file", base_name("path"))
+
+
 def file_alerts(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """One alert per failed check. The profiles must have kept `arrived_at`."""
     return (

@@ -9,6 +9,7 @@ from daybook.functions.literals import sql_list
 from daybook.functions.numbers import finite
 from daybook.functions.times import parse_order_time
 from daybook.operators.joins import lookup_join
+from daybook.operators.records import type_numbers
 from daybook.rules import CATEGORIES, ID_PATTERNS, REGIONS, VALUE_RANGES
 from daybook.schema import SALES_COLUMNS
 
@@ -64,6 +65,29 @@ def check_product_reference(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def check_unreadable_values(records: DataFrame) -> DataFrame:
+    """Count, per file and column, the times and numbers that were sent but cannot be read.
+
+    Such a value is no null, so the null check misses it, yet it costs the order its place in
+    the revenue, or its discount. The first one is given as an example.
+    """
+    typed_columns = ("order_timestamp", *VALUE_RANGES)
+    typed = type_numbers(records.withColumn("sent", F.struct(*typed_columns))).withColumn(
+        "order_timestamp", parse_order_time("order_timestamp")
+    )
+    lost = [F.expr(f"if({name} IS NULL, sent.{name}, NULL)").alias(name) for name in typed_columns]
+    return (
+        typed.unpivot(["path", "record_no"], lost, "column_name", "text")
+        .where("text IS NOT NULL")
+        .groupBy("path", "column_name")
+        .agg(
+            F.expr("count(*) AS unreadable_rows"),
+            F.expr("min(record_no) AS first_record_no"),
+            F.expr("min_by(text, record_no) AS example"),
+        )
+    )
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Describe the finite values of each numeric column, file by file."""
     profiles = ", ".join(_profile_of(name) for name in VALUE_RANGES)

@@ -65,6 +65,11 @@ def revenue_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(audit.revenue_audit_trail(daily, registry, log))
 
 
+def revenue_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's orders and revenue by the file that they came from."""
+    return present(audit.revenue_lineage(staged_orders(spark, data_dir)))
+
+
 def first_seen_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first order with each discount on each product."""
     return present(audit.first_seen_discounts(staged_orders(spark, data_dir)))

@@ -1,6 +1,6 @@
 """The results of `daybook.queries.audits`, restated in DuckDB SQL."""
 
-from daybook.queries.common_sql import FACTS, FIELD_NAMES, PARSED, STAGED, priced
+from daybook.queries.common_sql import FACTS, FIELD_NAMES, PARSED, STAGED, priced, revenue_change
 
 _BEFORE = "TIMESTAMP '2025-02-18 12:00:00'"
 _AFTER = "TIMESTAMP '2025-02-19 12:00:00'"
@@ -17,22 +17,7 @@ SELECT source_file, known_before::DOUBLE AS net_before, known_after::DOUBLE AS n
        (SELECT count(*) FROM dq_log WHERE file = source_file AND status = 'WARN') AS warnings
 FROM moves LEFT JOIN loaded_files ON filename = source_file"""
 
-EXPLAIN_REVENUE_CHANGE = f"""WITH {STAGED},
-arrivals AS (SELECT * FROM priced WHERE _loaded_at > {_BEFORE} AND _loaded_at <= {_AFTER}),
-causes AS (
-    SELECT sale_date, cause, count(*) AS row_count, coalesce(sum(net), 0)::DOUBLE AS amount
-    FROM (SELECT sale_date, 'arrivals' AS cause, net FROM arrivals
-          UNION ALL SELECT sale_date, 'duplicates_removed', -net FROM arrivals WHERE NOT wins
-          UNION ALL SELECT sale_date, 'invalid_excluded', -net FROM arrivals
-                    WHERE wins AND NOT valid)
-    GROUP BY sale_date, cause),
-days AS (
-    SELECT sale_date, sum(net) FILTER (_loaded_at <= {_BEFORE}) AS known_before,
-           sum(net) FILTER (_loaded_at <= {_AFTER}) AS known_after
-    FROM staged GROUP BY sale_date)
-SELECT causes.*, coalesce(known_before, 0)::DOUBLE AS net_before,
-       coalesce(known_after, 0)::DOUBLE AS net_after
-FROM causes LEFT JOIN days USING (sale_date)"""
+EXPLAIN_REVENUE_CHANGE = f"WITH {STAGED} FROM ({revenue_change('priced', _BEFORE, _AFTER)})"
 
 ROWS_PER_SOURCE_FILE = f"""WITH {STAGED}
 SELECT _source_file AS source_file, count(*) AS row_count, max(_loaded_at) AS loaded_at
@@ -56,6 +41,12 @@ SELECT sale_date, net_revenue::DOUBLE AS net_revenue, order_count, loaded_at AS
 FROM loaded_files LEFT JOIN failed USING (filename)
      JOIN daily ON contains(filename, sale_date::VARCHAR)"""
 
+REVENUE_LINEAGE = f"""WITH {STAGED}
+SELECT sale_date, _source_file AS source_file, count(*) AS order_count,
+       round(sum(net), 2)::DOUBLE AS net_revenue, max(_loaded_at) AS loaded_at,
+       contains(source_file, sale_date::VARCHAR) AS named_for_day
+FROM staged GROUP BY sale_date, source_file"""
+
 FIRST_SEEN_DISCOUNTS = f"""WITH {STAGED},
 firsts AS (
     SELECT *, count(*) OVER (PARTITION BY product_id, discount) AS order_count FROM staged

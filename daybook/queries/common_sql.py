@@ -75,6 +75,26 @@ def versions(source: str) -> str:
           FROM {source})"""
 
 
+def revenue_change(rows: str, before: str, after: str) -> str:
+    """The causes of each day's change, from priced rows that tell whether each one `wins`."""
+    return f"""
+    WITH known AS (SELECT *, _loaded_at > {before} AS arrived FROM {rows} WHERE _loaded_at <= {after}),
+    causes AS (
+        SELECT sale_date, cause, count(*) AS row_count, coalesce(sum(net), 0)::DOUBLE AS amount
+        FROM (SELECT sale_date, 'arrivals' AS cause, net FROM known WHERE arrived
+              UNION ALL SELECT sale_date, 'duplicates_removed', -net FROM known
+                        WHERE arrived AND NOT wins
+              UNION ALL SELECT sale_date, 'invalid_excluded', -net FROM known
+                        WHERE arrived AND wins AND NOT valid)
+        GROUP BY sale_date, cause),
+    days AS (
+        SELECT sale_date, sum(net) FILTER (NOT arrived) AS known_before, sum(net) AS known_after
+        FROM known WHERE wins AND valid GROUP BY sale_date)
+    SELECT causes.*, coalesce(known_before, 0)::DOUBLE AS net_before,
+           coalesce(known_after, 0)::DOUBLE AS net_after
+    FROM causes LEFT JOIN days USING (sale_date)"""
+
+
 def _number(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text}, '{_NUMBER}')
                          AND isfinite(try_cast({text} AS DOUBLE))
@@ -158,12 +178,15 @@ records AS (
                      fields[p] IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'nan', 'None'),
                      NULL, fields[p])) AS picked
           FROM lines JOIN layouts USING (path) WHERE line_no > 1)),
-first_lines AS (
+typed_records AS (
     SELECT * REPLACE (
         if({_number("qty")} % 1 = 0, try_cast({_number("qty")} AS INTEGER), NULL) AS qty,
         {_number("unit_price")} AS unit_price,
         {_number("discount_pct")} AS discount_pct)
-    FROM records QUALIFY row_number() OVER (PARTITION BY path, order_id ORDER BY record_no) = 1),
+    FROM records),
+first_lines AS (
+    SELECT * FROM typed_records
+    QUALIFY row_number() OVER (PARTITION BY path, order_id ORDER BY record_no) = 1),
 file_counts AS (
     SELECT path, (SELECT count(*) FROM records r WHERE r.path = l.path) AS row_count,
            (SELECT count(*) FROM first_lines f WHERE f.path = l.path) AS order_count

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import DayRange, instant
-from daybook.operators import dedup, deliveries, file_checks, records, registry
+from daybook.operators import dedup, deliveries, file_checks, records, registry, validation
 from daybook.queries.common import DELIVERY_MONTH, RUN_TIME, landing_folder, landing_table
 from daybook.schema import LOADED_FILES
 from daybook.sources.export import read_table
@@ -105,6 +105,11 @@ def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.check_row_count(_profiles(spark, data_dir))
 
 
+def check_unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The times and numbers of each file that are filled in but cannot be read."""
+    return validation.check_unreadable_values(_records(spark, data_dir))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.read_records(landing_table(spark, data_dir).blocks())
 

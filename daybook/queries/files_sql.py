@@ -9,6 +9,7 @@ from daybook.queries.common_sql import (
     MARCH,
     PARSED,
     PENDING,
+    priced,
 )
 
 DISCOVER_FILES = f"""WITH {FILES}
@@ -86,3 +87,15 @@ CHECK_ROW_COUNT = f"""WITH {PARSED}
 SELECT path, 'WARN' AS status, order_count AS row_count,
        if(order_count < 100, 'low', 'high') AS direction
 FROM file_counts WHERE order_count NOT BETWEEN 100 AND 15000"""
+
+CHECK_UNREADABLE_VALUES = f"""WITH {PARSED},
+readings AS (
+    SELECT path, record_no,
+           unnest(['order_timestamp', 'qty', 'unit_price', 'discount_pct']) AS column_name,
+           unnest([s.order_timestamp, s.qty, s.unit_price, s.discount_pct]) AS sent,
+           unnest([t.sold_at IS NULL, t.qty IS NULL, t.unit_price IS NULL, t.discount_pct IS NULL])
+               AS lost
+    FROM records s JOIN ({priced("typed_records")}) t USING (path, record_no))
+SELECT path, column_name, count(*) AS unreadable_rows, min(record_no) AS first_record_no,
+       arg_min(sent, record_no) AS example
+FROM readings WHERE lost AND sent IS NOT NULL GROUP BY path, column_name"""

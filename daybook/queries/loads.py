@@ -14,7 +14,10 @@ from daybook.operators import facts, reconciliation
 from daybook.operators.changes import compare_states
 from daybook.operators.registry import current_entries
 from daybook.plans import guarded, ingest, marts
+from daybook.plans.audits import run_audit
+from daybook.plans.delivery_check import check_deliveries
 from daybook.plans.ingest import Run
+from daybook.plans.investigation import explain_change
 from daybook.plans.raw_table import staged_orders, stored_orders
 from daybook.queries.common import (
     DELIVERY_MONTH,
@@ -43,17 +46,18 @@ from daybook.sources.warehouse import Warehouse
 NIGHTLY_RUNS = (datetime(2025, 3, 10, 2), datetime(2025, 3, 19, 2), RUN_TIME)
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME
+) -> DataFrame:
     """Load the landing folder into the existing warehouse; the raw table afterwards."""
-    warehouse = _existing_warehouse(spark, data_dir)
-    ingest.ingest_folder(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts, DELIVERY_MONTH)
+    warehouse, landing = _existing_warehouse(spark, data_dir), landing_folder(spark, data_dir)
+    ingest.ingest_folder(spark, landing, warehouse.folder, run_ts, DELIVERY_MONTH)
     return stored_orders(warehouse.version()).select(*SALES_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def append_raw(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The orders that a load adds to the existing raw table, with the path that each came from."""
-    warehouse = _existing_warehouse(spark, data_dir)
-    ingest.begin_load(warehouse, landing_table(spark, data_dir), Run(run_ts))
+    warehouse = _after_first_step(spark, data_dir, run_ts)
     return stored_orders(warehouse.version()).where("_source_path IS NOT NULL").drop("sale_date")
 
 
@@ -122,7 +126,9 @@ def scheduled_ingest(
     return present(runs.select(*LOAD_RUNS.columns, so_far.alias("net_revenue")))
 
 
-def backfill_warehouse(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
+def backfill_warehouse(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME
+) -> DataFrame:
     """Turn the landing folder into a new warehouse with all marts; its daily fact."""
     warehouse = new_warehouse(spark, data_dir)
     marts.refresh(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts, DELIVERY_MONTH)
@@ -150,5 +156,39 @@ def quarantine_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     return guarded.ingest_with_quarantine(warehouse, landing, Run(run_ts, DELIVERY_MONTH)).verdicts
 
 
+def delivery_findings(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
+    """The missed deadlines, late arrivals and misnamed files that the delivery check logs."""
+    warehouse, landing = new_warehouse(spark, data_dir, DQ_LOG), landing_table(spark, data_dir)
+    return check_deliveries(warehouse, landing, DELIVERY_MONTH, as_of)
+
+
+def explain_load(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
+    """What one load did to each day's revenue: arrivals less duplicates and invalid rows."""
+    warehouse = _after_first_step(spark, data_dir, run_ts)
+    return present(explain_change(warehouse, run_ts - timedelta.resolution, run_ts))
+
+
+def dropped_records(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
+    """The records of one load that do not count, with their place in their file and the reason.
+
+    A duplicate also tells the place of the copy that was kept; an adopted one has no path.
+    """
+    excluded = run_audit(_after_first_step(spark, data_dir, run_ts), "excluded_rows")
+    return excluded.where("row_id.path IS NOT NULL").selectExpr(
+        "row_id.path",
+        "row_id.record_no",
+        "order_id",
+        "reason",
+        "kept_row_id.path AS kept_path",
+        "kept_row_id.record_no AS kept_record_no",
+    )
+
+
+def _after_first_step(spark: SparkSession, data_dir: str, run_ts: datetime) -> Warehouse:
+    warehouse = _existing_warehouse(spark, data_dir)
+    ingest.begin_load(warehouse, landing_table(spark, data_dir), Run(run_ts))
+    return warehouse
+
+
 def _existing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return new_warehouse(spark, data_dir, RAW_SALES, LOADED_FILES, DQ_LOG)

@@ -5,11 +5,13 @@ from daybook.queries.common_sql import (
     DAILY_COLUMNS,
     FACTS,
     FIELDS,
+    FILES,
     MARCH,
     PARSED,
     PENDING,
     daily,
     priced,
+    revenue_change,
 )
 
 _RUN_TIME = "TIMESTAMP '2025-04-08 02:00:00'"
@@ -129,3 +131,49 @@ SELECT path, if(status = 'PASS', 'accepted', 'quarantined') AS outcome,
            AS reason,
        if(fault IS NULL, record_count, NULL) AS row_count
 FROM outlines LEFT JOIN drift USING (path)"""
+
+DELIVERY_FINDINGS = f"""WITH {FILES}, {MARCH},
+arrived AS (SELECT * FROM files WHERE arrived_at <= {_RUN_TIME}),
+due AS (
+    SELECT DISTINCT feed, day AS file_date, day + INTERVAL 26 HOURS AS due_at
+    FROM arrived, march WHERE feed IS NOT NULL),
+firsts AS (
+    SELECT feed, file_date, due_at, path, arrived_at FROM due LEFT JOIN arrived USING (feed, file_date)
+    QUALIFY row_number() OVER (PARTITION BY feed, file_date ORDER BY arrived_at, path) = 1),
+findings AS (
+    SELECT 'Delivery Deadline' AS check_name,
+           if(arrived_at <= due_at + INTERVAL 2 HOURS, 'WARN', 'FAIL') AS status,
+           if(path IS NULL, 'not delivered',
+              date_sub('minute', due_at, arrived_at) || ' minutes after it was due') AS detail,
+           coalesce(path, feed || '_' || file_date || '.csv') AS path
+    FROM firsts WHERE arrived_at > due_at OR arrived_at IS NULL
+    UNION ALL
+    SELECT 'File Name', 'WARN', 'the name tells no feed and date', path FROM arrived
+    WHERE feed IS NULL
+    UNION ALL
+    SELECT 'Late Arrival', 'WARN', 'delivered to the late folder', path FROM arrived WHERE is_late)
+SELECT {_RUN_TIME} AS run_ts, check_name, status, detail, string_split(path, '/')[-1] AS file, path,
+       '' AS column_name, NULL::BIGINT AS measure
+FROM findings"""
+
+_ALL_COPIES = f"""{PARSED}, {PENDING},
+all_copies AS (
+    SELECT *, row_number() OVER load_order = 1 AS wins,
+           first_value(path) OVER load_order AS first_path,
+           first_value(record_no) OVER load_order AS first_record_no
+    FROM (SELECT {FIELDS}, _loaded_at, NULL AS path, row_id AS record_no FROM raw_sales
+          UNION ALL
+          SELECT {FIELDS}, {_RUN_TIME}, path, record_no FROM typed_records JOIN pending USING (path))
+    WINDOW load_order AS (PARTITION BY order_id ORDER BY _loaded_at, path NULLS FIRST, record_no)),
+priced AS ({priced("all_copies")})"""
+
+EXPLAIN_LOAD = f"""WITH {_ALL_COPIES}
+FROM ({revenue_change("priced", f"{_RUN_TIME} - INTERVAL 1 MICROSECOND", _RUN_TIME)})"""
+
+DROPPED_RECORDS = f"""WITH {_ALL_COPIES}
+SELECT path, record_no, order_id,
+       CASE WHEN NOT wins THEN 'duplicate' WHEN order_id IS NULL THEN 'no_order_id'
+            WHEN price IS NULL THEN 'no_price' WHEN qty IS NULL THEN 'no_qty'
+            ELSE 'bad_timestamp' END AS reason,
+       if(wins, NULL, first_path) AS kept_path, if(wins, NULL, first_record_no) AS kept_record_no
+FROM priced WHERE path IS NOT NULL AND NOT (wins AND valid)"""

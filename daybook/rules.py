@@ -33,6 +33,9 @@ FILE_DUPLICATES = "Duplicates (intra-file)"
 ROW_COUNT = "Row Count"
 MISSING_FILES = "Freshness/Missing Files"
 CROSS_FILE_DUPLICATES = "Duplicates (cross-file)"
+DELIVERY_DEADLINE = "Delivery Deadline"
+LATE_ARRIVAL = "Late Arrival"
+FILE_NAME = "File Name"
 
 
 @dataclass(frozen=True)

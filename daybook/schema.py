@@ -18,7 +18,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
 
 PRICE = "decimal(14,4)"

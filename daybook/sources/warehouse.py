@@ -120,7 +120,7 @@ class Draft(Version):
     ) -> Written:
         part = f"{table.name}/{self.number}-{uuid.uuid4().hex}"
         rows = rows.selectExpr(
-            *[f"cast({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
+            *[f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
         )
         observation = Observation()
         if totals:

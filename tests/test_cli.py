@@ -26,16 +26,20 @@ def run(spark, capsys):
 def test_a_night_and_the_morning_after(spark, run, tmp_path):
     landing, warehouse = write_folder(tmp_path / "landing", FILES), tmp_path / "warehouse"
     tonight = (landing, warehouse, "--run-time", "2025-03-02T02:00", "--trust-file-times")
+    limits = ("--min-rows", 1, "--null-share", "region=0.2")
 
-    assert "not agreed [channel]" in run("check", *tonight, "--min-rows", 1)
+    assert "not agreed [channel]" in run("check", *tonight, *limits)
     assert "column_count" in run("refresh", *tonight, "--policy", "gate", status=HALTED_STATUS)
     loaded = run("refresh", *tonight, "--policy", "quarantine")
     assert "files_loaded: 1" in loaded
     assert "schema_drift" in loaded
 
+    assert "not delivered" in run("deliveries", *tonight, "--expect", "2025-02-28", "2025-03-01")
+    assert "a_2025-03-01.csv" in run("audit", warehouse, "revenue_lineage")
     assert "total_revenue" in run("dashboard", warehouse)
     answer = run("investigate", warehouse, "2025-03-01", "2025-03-01T12:00", "2025-03-02T12:00")
     assert "a_2025-03-01.csv" in answer
+    assert "arrivals" in answer
 
     statement = "SELECT path FROM quarantine UNION ALL SELECT filename FROM loaded_files"
     run("sql", warehouse, statement, "--output", tmp_path / "out")
@@ -44,7 +48,9 @@ def test_a_night_and_the_morning_after(spark, run, tmp_path):
 
 def test_taking_over_an_existing_warehouse(run, tmp_path, sample_export):
     run("adopt", tmp_path, "--raw-sales", f"{sample_export}/raw_sales.parquet")
-    assert "fct_region_summary" in run("build-marts", tmp_path)
+    (tmp_path / "north.sql").write_text("SELECT * FROM fct_region_summary WHERE region = 'North'")
+    assert "fct_region_summary" in run("build-marts", tmp_path, "--models", tmp_path)
+    assert "North" in run("sql", tmp_path, "SELECT region FROM north")
 
 
 def test_watching_until_caught_up(run, tmp_path):

@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from daybook.functions.times import DayRange
-from daybook.operators import deliveries, file_checks
+from daybook.operators import deliveries, file_checks, findings
 from daybook.rules import Limits
 from daybook.runtime import pin
 from daybook.schema import LANDING_FILES
@@ -77,6 +77,33 @@ def test_limits_can_be_changed(profiles):
     assert file_checks.check_row_count(profiles, lax).count() == 0
 
 
+def test_a_column_can_have_its_own_null_limit(spark):
+    limits = Limits(column_null_shares={"qty": 0.5, "region": 0.2})
+    content = csv_file(line(1, qty=None, unit_price=None, region=None, category=None), line(2))
+    profiles = file_checks.profile_files(landing(spark, {"a.csv": content}).blocks(), limits=limits)
+    assert rows(file_checks.check_null_spike(profiles, limits), "column_name", "status") == [
+        ("qty", "WARN"),
+        ("region", "FAIL"),
+        ("unit_price", "FAIL"),
+    ]
+    with pytest.raises(ValueError, match="revenue"):
+        Limits(column_null_shares={"revenue": 0.1})
+
+
+def test_an_absent_file_is_only_reported_once_it_is_overdue(spark):
+    files = landing(spark, {"late_arrivals/a_2025-03-01.csv": "", "notes.csv": ""}).files()
+    expected, overdue = DayRange(date(2025, 3, 1), date(2025, 3, 2)), datetime(2025, 3, 3, 4)
+
+    def reported(as_of: datetime) -> list[tuple]:
+        return rows(findings.delivery_findings(files, expected, as_of), "check_name", "file")
+
+    on_arrival = [("File Name", "notes.csv"), ("Late Arrival", "a_2025-03-01.csv")]
+    assert reported(datetime(2025, 3, 1)) == []
+    assert reported(overdue) == on_arrival
+    absent = ("Delivery Deadline", "a_2025-03-02.csv")
+    assert reported(overdue + timedelta.resolution) == [absent, *on_arrival]
+
+
 def test_deliveries_are_graded_to_the_microsecond(spark):
     moment = timedelta(microseconds=1)
     arrivals = {

@@ -11,7 +11,7 @@ from daybook.operators import facts, history
 from daybook.plans import ingest, marts, raw_table, restate
 from daybook.plans.dashboard import open_dashboard
 from daybook.plans.ingest import Run
-from daybook.plans.models import MODELS, REVENUE_MODEL, DailyModel
+from daybook.plans.models import MODELS, REVENUE_MODEL, DailyModel, SqlModel, read_sql_models
 from daybook.schema import CURRENT_PRICES, DAILY_REVENUE, PRODUCT_HISTORY, RAW_SALES, REGION_SUMMARY
 from tests.awkward import awkward_files, awkward_raw_rows
 from tests.builders import frame, landing, orders_file, raw_frame, sale, staged_frame
@@ -28,7 +28,8 @@ def test_updating_touched_days_equals_a_rebuild(spark, warehouse, awkward_export
     raw_table.adopt(warehouse, raw_sales=f"{awkward_export}/raw_sales.parquet")
     marts.update_marts(spark, warehouse.folder)
     late_order = orders_file([7_000], order_timestamp="2025-02-12T00:00:01", unit_price=3)
-    for run, files in zip(NIGHTS, [awkward_files(), {"late_arrivals/z_2025-02-12.csv": late_order}]):
+    deliveries = [awkward_files(), {"late_arrivals/z_2025-02-12.csv": late_order}]
+    for run, files in zip(NIGHTS, deliveries):
         ingest.ingest(warehouse, landing(spark, files), run)
         touched = raw_table.touched_days(warehouse.version())
         marts.update_marts(spark, warehouse.folder)
@@ -65,6 +66,24 @@ def test_a_failing_model_is_named_and_leaves_all_marts_as_they_were(spark, wareh
     assert raw_table.touched_days(warehouse.version()) == {date(2025, 3, 1)}
 
 
+def test_sql_models_see_the_new_marts_and_each_other(spark, warehouse, tmp_path):
+    (tmp_path / "1_spend.sql").write_text("""
+        WITH known AS (SELECT * FROM stg_sales WHERE customer_id RLIKE '^C[0-9]{5}$')
+        SELECT customer_id, sum(net) AS `net spend` FROM known GROUP BY ALL;""")
+    (tmp_path / "2_shares.sql").write_text("""
+        SELECT `net spend`, (SELECT sum(net_revenue) FROM fct_daily_revenue) AS total
+        FROM spend -- one row per customer""")
+    models = [*MODELS, *read_sql_models(str(tmp_path))]
+    for number, run in enumerate(NIGHTS[:2], 1):
+        ingest.ingest(warehouse, landing(spark, {f"{number}.csv": orders_file([number])}), run)
+        marts.update_marts(spark, warehouse.folder, models)
+    assert rows(marts.open_tables(spark, warehouse.folder)["shares"]) == [(20, 20)]
+
+    with pytest.raises(marts.ModelsFailed, match="fct_daily_revenue failed: another model"):
+        marts.update_marts(spark, warehouse.folder, [*MODELS, SqlModel("fct_daily_revenue", "")])
+    assert "shares" not in marts.update_marts(spark, warehouse.folder, models[:-1])
+
+
 def test_the_dashboard_needs_built_marts(spark, warehouse):
     with pytest.raises(ValueError, match="not been built"):
         open_dashboard(spark, warehouse.folder)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import dedup, joins, links, ranking
+from daybook.plans import ingest, ledger, raw_table
 from daybook.queries.catalog import all_queries
-from tests.builders import order_id, raw_frame, sale
+from tests.builders import landing, order_id, orders_file, raw_frame, sale
 from tests.compare import assert_same, rows, sql_result
 
 
@@ -94,3 +96,25 @@ def test_a_selection_never_lets_a_later_copy_win(spark):
     sales = [sale(1, region="North"), sale(1, region="South"), sale(2, region="South")]
     southern = dedup.dedup_across_files(raw_frame(spark, sales), F.col("region") == "South")
     assert rows(southern, "order_id") == [(order_id(2),)]
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_few_others_at_its_capacity(spark, monkeypatch):
+    keys_per_word = joins.SIEVE_CAPACITY >> joins.SIEVE_BITS
+    monkeypatch.setattr(joins, "SIEVE_BITS", 8)
+    count = keys_per_word << 8
+    everything = spark.range(100_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    passed = joins.sieve(everything, everything.where(f"id < {count}"), "key")
+    ((wanted, others),) = rows(passed.selectExpr(f"count_if(id < {count})", "count(*)"))
+    assert wanted == count
+    assert others < 25_000
+
+
+def test_a_small_load_finds_its_duplicates_in_a_long_history(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ledger, "SIEVE_CAPACITY", 50)
+    deliveries = {"a.csv": range(200), "b.csv": range(190, 210)}
+    for day, (name, numbers) in enumerate(deliveries.items(), 1):
+        files = landing(spark, {name: orders_file(numbers)})
+        report = ingest.ingest(warehouse, files, ingest.Run(datetime(2025, 3, day)))
+    assert (report.duplicates_removed, report.total_rows) == (10, 210)
+    added = raw_table.stored_orders(warehouse.version()).where("_source_file = 'b.csv'")
+    assert rows(added, "order_id") == [(order_id(number),) for number in range(200, 210)]
