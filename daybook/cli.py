@@ -123,7 +123,7 @@ def audit(spark: SparkSession, args: Arguments) -> Results:
 
 def sql(spark: SparkSession, args: Arguments) -> Results:
     """Run Spark SQL over the tables and marts of a warehouse."""
-    marts.open_tables(spark, args.warehouse)
+    marts.open_tables(spark, args.warehouse, args.version)
     return {"result": spark.sql(args.statement)}
 
 
@@ -151,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _deliver(results: Results, args: Arguments) -> None:
     for name, rows in results.items():
         if args.output:
-            rows.write.parquet(f"{args.output}/{name}")
+            rows.write.save(f"{args.output}/{name}", args.format, header=True, escape='"')
         else:
             print(name)
             rows.show(args.rows, truncate=60)
@@ -165,7 +165,8 @@ def _run(args: Arguments) -> ingest.Run:
 
 def _limits(args: Arguments) -> Limits:
     shares = {column: float(share) for column, share in args.null_share}
-    return Limits(**{name: getattr(args, name) for name in _PLAIN_LIMITS}, column_null_shares=shares)
+    plain = {name: getattr(args, name) for name in _PLAIN_LIMITS}
+    return Limits(**plain, column_null_shares=shares)
 
 
 def _models(args: Arguments) -> Sequence[Model]:
@@ -223,7 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     _add_name(options, sorted(AUDITS))
     options.add_argument("--catalog", metavar="PATH", help="the product catalogue, as Parquet")
 
-    command(sql, "warehouse").add_argument("statement")
+    options = command(sql, "warehouse")
+    options.add_argument("statement")
+    options.add_argument("--version", type=int, help="read this earlier state of the warehouse")
+
     _add_name(command(query, "export"), sorted(all_queries()))
     return parser
 
@@ -233,7 +237,8 @@ def _add_name(options: argparse.ArgumentParser, names: Sequence[str]) -> None:
 
 
 def _add_common_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--output", metavar="FOLDER", help="write results here, as Parquet")
+    options.add_argument("--output", metavar="FOLDER", help="write results here, not to the screen")
+    options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     options.add_argument("--rows", type=int, default=50, help="rows to show of each result")
     options.add_argument(
         "--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value"

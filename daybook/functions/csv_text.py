@@ -27,7 +27,9 @@ _LINE_END = r"(?:[\r\n]++|\z)"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 _UNQUOTED = """
-    if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), r'""', '"'), field)"""
+    if(startswith(field, '"'),
+       replace(substring(field, 2, length(field) - 2), r'""', '"'),
+       field)"""
 
 
 def without_byte_order_mark(text: str) -> Column:
@@ -39,6 +41,12 @@ def filled_lines(text: str) -> Column:
     return F.expr(rf"filter(split(replace({text}, '\r', '\n'), '\n'), line -> ltrim(line) <> '')")
 
 
+def first_filled_line(text: str) -> Column:
+    """The first of the `filled_lines`, if any. Only a text that opens with a blank one is split."""
+    opening = F.expr(rf"substring_index(substring_index({text}, '\n', 1), '\r', 1)")
+    return F.when(F.ltrim(opening) != "", opening).otherwise(F.get(filled_lines(text), 0))
+
+
 def header_names(line: str) -> Column:
     """The names in a well-quoted header line, unquoted and without outer spaces."""
     return F.expr(f"transform({_fields(line)}, field -> trim({_UNQUOTED}))")

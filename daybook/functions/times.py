@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
+from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+SCAN_RANGES = 8
 
 # Spark's cast also takes a bare year, single digits and zone names, so the form is checked
 # first. Nearly all times have the plain form, which needs no extraction.
@@ -48,8 +53,18 @@ class DayRange:
 
 
 def on_days(day: str, days: Collection[date]) -> Column:
-    """Whether a date is one of some days, of which there must be at least one."""
-    return F.expr("{} IN ({})".format(day, ", ".join(f"DATE'{each}'" for each in sorted(days))))
+    """Whether a date is one of some days, of which there must be at least one.
+
+    Of a long list, a Parquet scan only uses the first and last day to skip data, so one stray
+    order from 1970 would make it read everything. A few ranges around the days prevent that.
+    """
+    ordered = sorted(days)
+    listed = F.expr("{} IN ({})".format(day, ", ".join(f"DATE'{each}'" for each in ordered)))
+    if len(ordered) <= SCAN_RANGES:
+        return listed
+    widest_gaps = nlargest(SCAN_RANGES - 1, pairwise(ordered), key=lambda gap: gap[1] - gap[0])
+    bounds = sorted([ordered[0], *chain.from_iterable(widest_gaps), ordered[-1]])
+    return listed & reduce(or_, [DayRange(*ends).covers(day) for ends in batched(bounds, 2)])
 
 
 def as_utc(moment: datetime) -> datetime:

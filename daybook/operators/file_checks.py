@@ -34,9 +34,10 @@ def profile_deliveries(
     nulls = ", ".join(f"'{name}', count(record_no) - count({name})" for name in limits.null_shares)
     some_lack_an_id = "int(count(record_no) > count(order_id))"
     counts = (
-        deliveries.groupBy("path", "odd_header", "loadable", *keep)
+        deliveries.groupBy("path", "odd_header", *keep)
         .agg(
             gravest_fault("fault_code").alias("fault"),
+            F.expr("every(loadable) AS loadable"),
             F.expr("count(record_no) + sum(skipped_records) AS row_count"),
             F.expr(f"count(DISTINCT order_id) + {some_lack_an_id} AS order_count"),
             F.expr(f"map({nulls}) AS null_rows"),

@@ -23,7 +23,7 @@ def linked_files(raw: DataFrame) -> DataFrame:
     Each copy of an order is linked to the order's lowest file only. An id that is in a million
     files thus gives a million links, not all their pairs.
     """
-    rows = raw.where("order_id IS NOT NULL").selectExpr("row_id", "order_id", "_source_file AS node")
+    rows = raw.dropna(subset="order_id").selectExpr("row_id", "order_id", "_source_file AS node")
     shared = (
         per_order(rows, "min(node) AS other", "max(node) AS highest")
         .where("other <> highest")

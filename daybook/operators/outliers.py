@@ -97,7 +97,8 @@ def _clip_tails(prices: DataFrame, deviations: Fraction, tail: int) -> DataFrame
         return pa.Table.from_pylist([verdict], arrow_schema)
 
     both_ends = end("ASC").unionByName(end("DESC")).withColumnRenamed("product_id", "product")
-    return sums.groupBy("product_id").cogroup(both_ends.groupBy("product")).applyInArrow(clip, schema)
+    by_product = sums.groupBy("product_id").cogroup(both_ends.groupBy("product"))
+    return by_product.applyInArrow(clip, schema)
 
 
 def _play_rounds(sums: dict, counts: dict[int, int], deviations: Fraction, tail: int) -> dict:

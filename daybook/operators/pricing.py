@@ -22,7 +22,7 @@ _VALID_BUT_FOR_PRICE = " AND ".join(
 # than 90, 130 and 25 of them, which bounds the table of their combinations.
 _CLASSES = {
     "price": """CASE WHEN unit_price <= 0 THEN -42 + int(sign(unit_price))
-                     WHEN usual_price <= 0 THEN 0
+                     WHEN coalesce(usual_price, 0) <= 0 THEN 0
                      ELSE int(greatest(-40, least(40, rint(4 * log2(price_ratio))))) END""",
     "qty": "if(qty = 0, 0, int(sign(qty) * (1 + floor(2 * log2(abs(double(qty)))))))",
     "discount": """CASE WHEN discount_pct < 0 THEN -1 WHEN discount_pct > 1 THEN 21
@@ -81,10 +81,11 @@ def score_corrupt_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     A `score` of 3 puts an order among the rarest thousandth, 4 among the rarest ten-thousandth.
     A combination's likelihood blends how many other orders have it with how many should if the
     three were independent, so both an odd value and an odd pairing of usual values stand out.
-    Each of the three gets a score of its own, and `main_reason` names the highest.
+    Each of the three gets a score of its own, and `main_reason` names the highest. An order
+    without a product has no usual price to differ from.
     """
     classed = (
-        lookup_join(orders, prices, _PRODUCT_DAY, "order_id")
+        lookup_join(orders, prices.dropna(), _PRODUCT_DAY, "order_id", "left")
         .selectExpr("*", "try_divide(double(unit_price), double(usual_price)) AS price_ratio")
         .selectExpr("*", *[f"{rule} AS {name}_class" for name, rule in _CLASSES.items()])
     )

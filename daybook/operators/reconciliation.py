@@ -12,7 +12,7 @@ from daybook.operators.joins import lookup_join
 from daybook.operators.quality_log import findings_per_file
 from daybook.operators.records import read_records, type_numbers
 from daybook.operators.staging import IS_VALID, cast_sales, invalid_reason, price_sales
-from daybook.runtime import pin, scratch_table
+from daybook.runtime import scratch_table
 from daybook.schema import SALES_COLUMNS
 
 
@@ -39,16 +39,15 @@ def ignored_corrections(raw: DataFrame) -> DataFrame:
     """
     compared = [name for name in SALES_COLUMNS if name != "order_id"]
     repeated = with_kept_row(raw.where("order_id IS NOT NULL"), "inner")
-    copies = pin(
-        price_sales(repeated.withColumn("sent", F.struct(*compared))).selectExpr(
-            "row_id",
-            "order_id",
-            "_source_file",
-            "kept_row_id",
-            "sent",
-            f"if({IS_VALID}, net, NULL) AS net",
-        )
+    priced = price_sales(repeated.withColumn("sent", F.struct(*compared))).selectExpr(
+        "row_id",
+        "order_id",
+        "_source_file",
+        "kept_row_id",
+        "sent",
+        f"if({IS_VALID}, net, NULL) AS net",
     )
+    copies = scratch_table(priced, "copies")
     winners = copies.where("row_id = kept_row_id").selectExpr(
         "kept_row_id", "sent AS kept", "net AS kept_net"
     )

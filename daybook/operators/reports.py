@@ -119,7 +119,7 @@ def region_performance(regions: DataFrame) -> DataFrame:
         f"struct(sum(net_revenue) AS total, sum(net_revenue) {agreed} AS agreed_total,"
         f" count(*) {agreed} AS agreed)"
     )
-    performance = "CASE sign(vs_mean) WHEN 1 THEN 'over' WHEN -1 THEN 'under' WHEN 0 THEN 'even' END"
+    verdict = "CASE sign(vs_mean) WHEN 1 THEN 'over' WHEN -1 THEN 'under' WHEN 0 THEN 'even' END"
     return (
         ranked.withColumn("overall", overall.scalar())
         .select("*", "overall.*")
@@ -128,7 +128,7 @@ def region_performance(regions: DataFrame) -> DataFrame:
             ratio("net_revenue", "total").alias("share"),
             ratio("net_revenue * agreed - agreed_total", "agreed").alias("vs_mean"),
         )
-        .withColumn("performance", F.expr(performance))
+        .withColumn("performance", F.expr(verdict))
     )
 
 

@@ -49,6 +49,11 @@ def awaits_first_load(version: Version) -> bool:
     return version.has(ADOPTED_ROWS) and not version.has(ORDERS)
 
 
+def was_adopted() -> Column:
+    """Whether an order that a load stored came from the adopted rows and not from a file."""
+    return F.col("_source_path").isNull()
+
+
 def stored_orders(version: Version, where: Column | None = None) -> DataFrame:
     """One row per order, valid or not, with its `sale_date`; `where` selects among them."""
     if awaits_first_load(version):

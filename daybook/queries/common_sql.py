@@ -59,8 +59,9 @@ def snapshots(orders: str) -> str:
     SELECT product_id, product_name, category, {mean("sum(price)")} AS avg_price,
            sale_date AS effective_date
     FROM {orders} GROUP BY product_id, product_name, category, sale_date, sold_at
-    QUALIFY row_number() OVER (PARTITION BY product_id, sale_date
-                               ORDER BY sold_at, product_name NULLS LAST, category NULLS LAST) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, sale_date
+        ORDER BY sold_at, product_name NULLS LAST, category NULLS LAST) = 1"""
 
 
 def versions(source: str) -> str:
@@ -78,7 +79,8 @@ def versions(source: str) -> str:
 def revenue_change(rows: str, before: str, after: str) -> str:
     """The causes of each day's change, from priced rows that tell whether each one `wins`."""
     return f"""
-    WITH known AS (SELECT *, _loaded_at > {before} AS arrived FROM {rows} WHERE _loaded_at <= {after}),
+    WITH known AS (
+        SELECT *, _loaded_at > {before} AS arrived FROM {rows} WHERE _loaded_at <= {after}),
     causes AS (
         SELECT sale_date, cause, count(*) AS row_count, coalesce(sum(net), 0)::DOUBLE AS amount
         FROM (SELECT sale_date, 'arrivals' AS cause, net FROM known WHERE arrived
@@ -170,7 +172,8 @@ layouts AS (
     FROM (SELECT path, header,
                  list_filter({FIELD_LIST}, lambda name: NOT list_contains(header, name)) AS absent,
                  list_filter(range(1, 11), lambda i: NOT list_contains({FIELD_LIST}, header[i])
-                                                     OR list_position(header, header[i]) < i) AS spare
+                                                     OR list_position(header, header[i]) < i)
+                     AS spare
           FROM outlines WHERE fault IS NULL AND len(header) = 10)),
 records AS (
     SELECT path, line_no - 1 AS record_no, {_PICKED_FIELDS}

@@ -18,7 +18,7 @@ from daybook.plans.audits import run_audit
 from daybook.plans.delivery_check import check_deliveries
 from daybook.plans.ingest import Run
 from daybook.plans.investigation import explain_change
-from daybook.plans.raw_table import staged_orders, stored_orders
+from daybook.plans.raw_table import staged_orders, stored_orders, was_adopted
 from daybook.queries.common import (
     DELIVERY_MONTH,
     RUN_TIME,
@@ -58,7 +58,7 @@ def incremental_ingest(
 def append_raw(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The orders that a load adds to the existing raw table, with the path that each came from."""
     warehouse = _after_first_step(spark, data_dir, run_ts)
-    return stored_orders(warehouse.version()).where("_source_path IS NOT NULL").drop("sale_date")
+    return stored_orders(warehouse.version(), where=~was_adopted()).drop("sale_date")
 
 
 def ingest_findings(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
@@ -138,8 +138,8 @@ def backfill_warehouse(
 def nightly_refresh(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """Load and rebuild the existing warehouse; its daily fact beside each day's earlier revenue."""
     warehouse = _existing_warehouse(spark, data_dir)
-    before = facts.daily_revenue(staged_orders(warehouse.version()))
     marts.refresh(spark, landing_folder(spark, data_dir), warehouse.folder, run_ts, DELIVERY_MONTH)
+    before = facts.daily_revenue(staged_orders(warehouse.version(), where=was_adopted()))
     previous = before.selectExpr("sale_date", "net_revenue AS previous_net_revenue")
     return present(warehouse.read(DAILY_REVENUE).join(previous, "sale_date", "left"))
 

@@ -138,7 +138,8 @@ due AS (
     SELECT DISTINCT feed, day AS file_date, day + INTERVAL 26 HOURS AS due_at
     FROM arrived, march WHERE feed IS NOT NULL),
 firsts AS (
-    SELECT feed, file_date, due_at, path, arrived_at FROM due LEFT JOIN arrived USING (feed, file_date)
+    SELECT feed, file_date, due_at, path, arrived_at
+    FROM due LEFT JOIN arrived USING (feed, file_date)
     QUALIFY row_number() OVER (PARTITION BY feed, file_date ORDER BY arrived_at, path) = 1),
 findings AS (
     SELECT 'Delivery Deadline' AS check_name,
@@ -163,7 +164,8 @@ all_copies AS (
            first_value(record_no) OVER load_order AS first_record_no
     FROM (SELECT {FIELDS}, _loaded_at, NULL AS path, row_id AS record_no FROM raw_sales
           UNION ALL
-          SELECT {FIELDS}, {_RUN_TIME}, path, record_no FROM typed_records JOIN pending USING (path))
+          SELECT {FIELDS}, {_RUN_TIME}, path, record_no
+          FROM typed_records JOIN pending USING (path))
     WINDOW load_order AS (PARTITION BY order_id ORDER BY _loaded_at, path NULLS FIRST, record_no)),
 priced AS ({priced("all_copies")})"""
 

@@ -6,13 +6,14 @@ rest, and starts the stream again from its saved progress.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.plans.raw_table import stored_orders
+from daybook.plans.restate import HISTORY_INPUT, REVENUE_INPUT
 from daybook.queries.common import FIRST_LOOK, new_warehouse, present, split_at
 from daybook.runtime import scratch_folder
 from daybook.schema import (
@@ -53,13 +54,13 @@ def stream_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact as maintained from a stream of raw rows."""
-    version = _replay(spark, data_dir, RAW_SALES, marts.stream_daily_revenue)
+    version = _replay(spark, data_dir, RAW_SALES, marts.stream_daily_revenue, REVENUE_INPUT)
     return present(version.read(DAILY_REVENUE))
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current version as maintained from a stream of raw rows."""
-    version = _replay(spark, data_dir, RAW_SALES, marts.stream_current_prices)
+    version = _replay(spark, data_dir, RAW_SALES, marts.stream_current_prices, HISTORY_INPUT)
     return present(version.read(CURRENT_PRICES))
 
 
@@ -73,9 +74,11 @@ def _replay(
     data_dir: str,
     table: Table,
     start: Callable[[DataFrame, Warehouse], StreamingQuery],
+    columns: Sequence[str] = ("*",),
 ) -> Version:
     inbox, warehouse = scratch_folder(spark, "inbox"), new_warehouse(spark, data_dir)
-    for delivery in split_at(read_table(spark, data_dir, table), *_RESTARTS[table.name]):
+    rows = read_table(spark, data_dir, table).select(*columns)
+    for delivery in split_at(rows, *_RESTARTS[table.name]):
         delivery.write.mode("append").parquet(inbox)
         start(table_stream(spark, inbox, table), warehouse).awaitTermination()
     return warehouse.version()

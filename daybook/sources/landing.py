@@ -17,6 +17,9 @@ from daybook.operators.joins import semi_join
 
 BLOCK_COLUMNS = ("path", "arrived_at", "file_hash", "header", "fault_code", "records_before")
 BLOCK_LINES = 2_000
+BLOCK_BYTES = 4 << 20
+
+_ALL_THE_REST = 1 << 30
 
 
 class Landing(ABC):
@@ -73,38 +76,42 @@ class Landing(ABC):
         return (
             self._texts()
             .withColumn("content", csv_text.without_byte_order_mark("content"))
-            .withColumn("all_lines", csv_text.filled_lines("content"))
-            .withColumn("header", csv_text.header_names("get(all_lines, 0)"))
+            .withColumn("first_line", csv_text.first_filled_line("content"))
+            .withColumn("header", csv_text.header_names("first_line"))
             .withColumn("fault_code", csv_text.fault_code("content", "header"))
-            .withColumn("lines", F.expr("slice(all_lines, 2, size(all_lines))"))
+            .withColumn("lines", F.slice(csv_text.filled_lines("content"), 2, _ALL_THE_REST))
         )
 
 
 @dataclass(frozen=True)
 class LandingTable(Landing):
-    """A landing area given as rows of `path`, `arrived_at` and `content`."""
+    """A landing area given as rows of `path`, `arrived_at` and `content`.
+
+    A file of up to `block_bytes` is parsed by the task that reads it. Larger ones are cut into
+    blocks of `block_lines` and shuffled. So are all files of a `source` that is read in one wave
+    of tasks, since nothing else would even out the work.
+    """
 
+    source: DataFrame
     rows: DataFrame
-    block_lines: int = BLOCK_LINES
+    block_lines: int
+    block_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame, block_lines: int = BLOCK_LINES) -> LandingTable:
+    def of(
+        cls, rows: DataFrame, block_lines: int = BLOCK_LINES, block_bytes: int = BLOCK_BYTES
+    ) -> LandingTable:
         """Keep the rows that are sales files; other folders and endings are ignored."""
-        return cls(rows.where(filenames.is_sales_file("path")), block_lines)
+        return cls(rows, rows.where(filenames.is_sales_file("path")), block_lines, block_bytes)
 
     def blocks(self) -> DataFrame:
-        size = self.block_lines
-        cuts = F.expr(f"""
-            inline(transform(
-                sequence(0, greatest(size(lines) - 1, 0), {size}),
-                skipped -> struct(bigint(skipped) AS records_before,
-                                  slice(lines, skipped + 1, {size}) AS block)))""")
-        return (
-            self._outlined()
-            .select("*", cuts)
-            .selectExpr(*BLOCK_COLUMNS, "block AS lines")
-            .repartition("path", "records_before")
-        )
+        cores = self.source.sparkSession.sparkContext.defaultParallelism
+        if self.source.rdd.getNumPartitions() <= cores:
+            return self._cut_and_spread()
+        is_large = F.octet_length("content") > self.block_bytes
+        small, large = (replace(self, rows=self.rows.where(kind)) for kind in (~is_large, is_large))
+        whole = small._outlined().withColumn("records_before", F.expr("0L"))
+        return whole.select(*BLOCK_COLUMNS, "lines").unionByName(large._cut_and_spread())
 
     def contents(self) -> DataFrame:
         return self.rows.selectExpr("path", "0L AS start", "cast(content AS binary) AS bytes")
@@ -119,3 +126,17 @@ class LandingTable(Landing):
         return self.rows.selectExpr(
             "*", "bigint(octet_length(content)) AS size_bytes", "md5(content) AS file_hash"
         )
+
+    def _cut_and_spread(self) -> DataFrame:
+        size = self.block_lines
+        cuts = F.expr(f"""
+            inline(transform(
+                sequence(0, greatest(size(lines) - 1, 0), {size}),
+                skipped -> struct(bigint(skipped) AS records_before,
+                                  slice(lines, skipped + 1, {size}) AS block)))""")
+        return (
+            self._outlined()
+            .select("*", cuts)
+            .selectExpr(*BLOCK_COLUMNS, "block AS lines")
+            .repartition("path", "records_before")
+        )

@@ -103,15 +103,19 @@ def awkward_files() -> dict[str, str]:
     def backwards(text: str) -> str:
         return ",".join(reversed(text.split(",")))
 
-    numbers = [line(5000 + n, qty=x, unit_price=x, discount_pct=x) for n, x in enumerate(ODD_NUMBERS)]
+    numbers = [
+        line(5000 + n, qty=x, unit_price=x, discount_pct=x) for n, x in enumerate(ODD_NUMBERS)
+    ]
     times = [line(5100 + n, order_timestamp=x) for n, x in enumerate(ODD_TIMES)]
-    quoted = ['"a, b"', '"27"""', '27"', 'a""b', '""""', '"NA"', ' "a"', "a\\", '"a\\"', "#a", "\x0b"]
+    quoted = ['"a, b"', '"27"""', '27"', 'a""b', '""""', '"NA"', ' "a"', "a\\", '"a\\"']
+    quoted += ["#a", "\x0b"]
     quoted += ['"' + 'x"",' * 5000 + '"', "a\u2028b", "a\x85b", "a\x00b", " \t", "\xa0", " NA"]
+    products = [line(2000 + n, product_name=x) for n, x in enumerate(quoted)]
     return {
         "a_2025-03-01.csv": orders_file(range(1000, 1100)),
         "late_arrivals/a_2025-03-01.csv": orders_file(range(1090, 1110), qty=2),
         "a_2025-03-02.csv": csv_file(*numbers, *times),
-        "a_2025-03-03.csv": csv_file(*[line(2000 + n, product_name=x) for n, x in enumerate(quoted)]),
+        "a_2025-03-03.csv": csv_file(*products),
         "a_2025-03-04.csv": "\ufeff" + orders_file(range(5, 15)).replace("\n", "\r\n"),
         "a_2025-03-05.csv": f"\n   \r{HEADER}\r{line(2100)}\r\r  \n\t\n,\n{HEADER}\n{line(2101)}",
         "a_2025-03-06.csv": csv_file(*[line(2200, qty=n) for n in (1, 1, " 1", 2)], "NA", ",x"),

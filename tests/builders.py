@@ -59,7 +59,8 @@ def sale(number: int, **changes: object) -> dict:
 
 def line(number: int, **changes: object) -> str:
     """A `sale` as a CSV line. Values are written as they are, without quoting."""
-    return ",".join("" if value is None else str(value) for value in sale(number, **changes).values())
+    values = sale(number, **changes).values()
+    return ",".join("" if value is None else str(value) for value in values)
 
 
 def csv_file(*lines: str, header: str = HEADER) -> str:

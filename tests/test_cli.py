@@ -50,12 +50,15 @@ def test_taking_over_an_existing_warehouse(run, tmp_path, sample_export):
     run("adopt", tmp_path, "--raw-sales", f"{sample_export}/raw_sales.parquet")
     (tmp_path / "north.sql").write_text("SELECT * FROM fct_region_summary WHERE region = 'North'")
     assert "fct_region_summary" in run("build-marts", tmp_path, "--models", tmp_path)
-    assert "North" in run("sql", tmp_path, "SELECT region FROM north")
+    run("sql", tmp_path, "SELECT region FROM north", "--output", tmp_path, "--format", "csv")
+    assert [file.read_text() for file in tmp_path.glob("result/*.csv")] == ["region\nNorth\n"]
 
 
 def test_watching_until_caught_up(run, tmp_path):
     run("watch", write_folder(tmp_path / "landing", FILES), tmp_path / "warehouse")
-    assert "|       2|" in run("sql", tmp_path / "warehouse", "SELECT count(*) FROM raw_sales")
+    count_orders = ("sql", tmp_path / "warehouse", "SELECT count(*) FROM raw_sales")
+    assert "|       2|" in run(*count_orders)
+    assert "|       0|" in run(*count_orders, "--version", 0)
 
 
 def test_a_ready_made_query(run, sample_export):

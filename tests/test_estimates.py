@@ -74,7 +74,9 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, export):
     measures = ("net", "unit_price", "discount_pct")
     orders = rows(staged_orders(spark, export), "sale_date", *measures)
     exact = grouped(
-        ((day, name), float(value)) for day, *values in orders for name, value in zip(measures, values)
+        ((day, name), float(value))
+        for day, *values in orders
+        for name, value in zip(measures, values)
     )
     found = rows(estimates.approx_daily_quantiles(spark, export))
     assert len(found) == 4 * len(exact)
@@ -171,7 +173,8 @@ def test_corrupted_orders_get_the_highest_scores(spark):
 
 def test_the_revenue_forecast_beats_the_training_mean(spark, larger_export):
     orders = staged_orders(spark, larger_export).where(estimates.TRAINING_DAYS.covers("sale_date"))
-    daily = rows(orders.groupBy("region", "sale_date").agg(F.sum("net").alias("net")), "region", "net")
+    totals = orders.groupBy("region", "sale_date").agg(F.sum("net").alias("net"))
+    daily = rows(totals, "region", "net")
     means = {region: fmean(nets) for region, nets in grouped(daily).items()}
     found = rows(estimates.forecast_region_revenue(spark, larger_export).dropna())
     error = fmean(abs(actual - expected) for _, _, actual, expected in found)
@@ -185,7 +188,9 @@ def test_the_forecast_ignores_gaps_spikes_and_later_orders(spark):
     days = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(42)]
     prices = {day: takings(day) for day in days[:35] if day != days[9]} | {days[20]: 9_000.0}
     prices |= dict.fromkeys(days[35:41], 7.0)
-    sales = [sale(day.toordinal(), order_timestamp=str(day), unit_price=prices[day]) for day in prices]
+    sales = [
+        sale(day.toordinal(), order_timestamp=str(day), unit_price=prices[day]) for day in prices
+    ]
     training, horizon = DayRange(days[0], days[34]), DayRange(days[35], days[41])
     forecast = forecasts.forecast_region_revenue(staged_frame(spark, sales), training, horizon)
     assert rows(forecast) == [("North", day, prices.get(day), takings(day)) for day in days[35:]]

@@ -11,10 +11,22 @@ import pytest
 from daybook.operators import records
 from daybook.operators.file_checks import profile_files
 from daybook.rules import NULL_TOKENS
-from daybook.schema import SALES_COLUMNS
+from daybook.schema import LANDING_FILES, SALES_COLUMNS
 from daybook.sources.folder import LandingFolder
+from daybook.sources.landing import LandingTable
 from tests.awkward import awkward_files
-from tests.builders import ARRIVAL, HEADER, csv_file, landing, line, md5, orders_file, write_folder
+from tests.builders import (
+    ARRIVAL,
+    HEADER,
+    csv_file,
+    frame,
+    landing,
+    landing_rows,
+    line,
+    md5,
+    orders_file,
+    write_folder,
+)
 from tests.compare import assert_same, rows
 
 
@@ -96,7 +108,17 @@ def test_a_folder_reads_like_a_table_however_its_files_are_cut(
 
 
 def test_small_blocks_keep_the_record_numbers(spark, odd_files):
-    assert_same(read(landing(spark, odd_files, block_lines=3)), read(landing(spark, odd_files)))
+    in_small_blocks = landing(spark, odd_files, block_lines=3, block_bytes=0)
+    assert_same(read(in_small_blocks), read(landing(spark, odd_files)))
+
+
+def test_a_wide_table_shuffles_only_its_large_files(spark, odd_files):
+    cores = spark.sparkContext.defaultParallelism
+    wide = frame(spark, LANDING_FILES, landing_rows(odd_files)).repartition(cores)
+    area = LandingTable.of(wide, block_lines=3, block_bytes=2_000)
+    cut = {path for (path,) in rows(area.blocks().where("records_before > 0"), "path")}
+    assert cut == {path for path, text in odd_files.items() if len(text.encode()) > 2_000}
+    assert_same(read(area), read(landing(spark, odd_files)))
 
 
 def test_one_huge_file_is_parsed_by_several_tasks(spark, tmp_path):
