@@ -18,7 +18,7 @@ from daybook.plans.dashboard import open_dashboard
 from daybook.plans.delivery_check import check_deliveries
 from daybook.plans.investigation import explain_change, investigate_day
 from daybook.plans.models import MODELS, Model, read_sql_models
-from daybook.queries.catalog import all_queries
+from daybook.queries.catalog import all_queries, read_arguments
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.schema import PRODUCT_CATALOG
 from daybook.sources.warehouse import Warehouse
@@ -83,9 +83,10 @@ def deliveries(spark: SparkSession, args: Arguments) -> Results:
 
 
 def watch(spark: SparkSession, args: Arguments) -> Results:
-    """Load files as they land, until stopped; without --every, until caught up."""
+    """Load files and update the marts as files land; without --every, until caught up."""
     warehouse = Warehouse(spark, args.warehouse)
-    watch_folder(args.landing, warehouse, args.every, _limits(args)).awaitTermination()
+    stream = watch_folder(args.landing, warehouse, args.every, _limits(args), _models(args))
+    stream.awaitTermination()
     return {}
 
 
@@ -129,7 +130,8 @@ def sql(spark: SparkSession, args: Arguments) -> Results:
 
 def query(spark: SparkSession, args: Arguments) -> Results:
     """Run a ready-made query over a folder of exported tables."""
-    return {args.name: all_queries()[args.name](spark, args.export)}
+    chosen = all_queries()[args.name]
+    return {args.name: chosen(spark, args.export, **read_arguments(chosen, dict(args.set)))}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -203,15 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     for job in (check, deliveries):
         _add_run_options(command(job, "landing", "warehouse"))
 
-    options = command(watch, "landing", "warehouse")
-    options.add_argument("--every", help="how often to look for files, such as '5 minutes'")
-    _add_limit_options(options)
+    watching = command(watch, "landing", "warehouse")
+    watching.add_argument("--every", help="how often to look for files, such as '5 minutes'")
+    _add_limit_options(watching)
 
     options = command(adopt, "warehouse")
     for table in ("raw-sales", "loaded-files", "dq-log"):
         options.add_argument(f"--{table}", metavar="PATH")
 
-    for options in (refreshing, command(build_marts, "warehouse")):
+    for options in (refreshing, watching, command(build_marts, "warehouse")):
         options.add_argument("--models", metavar="FOLDER", help="further marts, one .sql file each")
     command(dashboard, "warehouse")
 
@@ -228,7 +230,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("statement")
     options.add_argument("--version", type=int, help="read this earlier state of the warehouse")
 
-    _add_name(command(query, "export"), sorted(all_queries()))
+    options = command(query, "export")
+    _add_name(options, sorted(all_queries()))
+    _add_settings(options, "--set", "an argument of the query, such as day=2025-03-17")
     return parser
 
 
@@ -236,13 +240,17 @@ def _add_name(options: argparse.ArgumentParser, names: Sequence[str]) -> None:
     options.add_argument("name", choices=names, metavar="name", help=f"one of {', '.join(names)}")
 
 
+def _add_settings(options: argparse.ArgumentParser, flag: str, meaning: str) -> None:
+    options.add_argument(
+        flag, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning
+    )
+
+
 def _add_common_options(options: argparse.ArgumentParser) -> None:
     options.add_argument("--output", metavar="FOLDER", help="write results here, not to the screen")
     options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     options.add_argument("--rows", type=int, default=50, help="rows to show of each result")
-    options.add_argument(
-        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as key=value"
-    )
+    _add_settings(options, "--conf", "a Spark setting")
 
 
 def _add_run_options(options: argparse.ArgumentParser) -> None:
@@ -270,11 +278,4 @@ def _add_limit_options(options: argparse.ArgumentParser) -> None:
     for name in _PLAIN_LIMITS:
         flag, usual = f"--{name.replace('_', '-')}", getattr(DEFAULT_LIMITS, name)
         options.add_argument(flag, type=type(usual), default=usual, help=f"default: {usual}")
-    options.add_argument(
-        "--null-share",
-        type=_setting,
-        action="append",
-        default=[],
-        metavar="COLUMN=SHARE",
-        help="the accepted share of nulls in one column, critical or not",
-    )
+    _add_settings(options, "--null-share", "the limit for one column, such as region=0.2")

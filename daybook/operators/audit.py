@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from daybook.functions.filenames import mentioned_days
 from daybook.functions.money import percent_change, to_cents
 from daybook.functions.times import instant
-from daybook.operators.dedup import dedup_across_files
 from daybook.operators.facts import net_revenue, order_count
 from daybook.operators.quality_log import findings_per_file
 from daybook.operators.ranking import highest_first, top, with_positions
@@ -123,17 +122,19 @@ def first_seen_discounts(orders: DataFrame) -> DataFrame:
     return discounts.selectExpr("*", f"max(discount_pct) OVER ({earlier_days}) AS highest_before")
 
 
-def explain_revenue_change(raw: DataFrame, before: datetime, after: datetime) -> DataFrame:
+def explain_revenue_change(
+    copies: DataFrame, first_copies: DataFrame, before: datetime, after: datetime
+) -> DataFrame:
     """Split each day's change between two times into arrivals, duplicates and invalid rows.
 
     A day's amounts add up to its change. Rows that cannot be priced are counted and valued at 0.
     Duplicates are the arrivals less the first copies among them, so no row needs a join.
     """
-    known = raw.where(F.col("_loaded_at") <= instant(after)).withColumn(
-        "arrived", F.col("_loaded_at") > instant(before)
+    known, arrived = F.col("_loaded_at") <= instant(after), F.col("_loaded_at") > instant(before)
+    arrivals = price_sales(copies.where(known & arrived)).selectExpr(
+        "sale_date", "net", "'all' AS kind"
     )
-    arrivals = price_sales(known.where("arrived")).selectExpr("sale_date", "net", "'all' AS kind")
-    first_copies = price_sales(dedup_across_files(known)).selectExpr(
+    kept = price_sales(first_copies.where(known).withColumn("arrived", arrived)).selectExpr(
         "sale_date",
         "net",
         f"""CASE WHEN {IS_VALID} THEN if(arrived, 'counted', 'earlier')
@@ -141,7 +142,7 @@ def explain_revenue_change(raw: DataFrame, before: datetime, after: datetime) ->
             END AS kind""",
     )
     days = (
-        arrivals.unionByName(first_copies)
+        arrivals.unionByName(kept)
         .groupBy("sale_date")
         .pivot("kind", ["all", "counted", "invalid", "earlier"])
         .agg(F.expr("count(*) AS rows"), F.expr("cast(sum(net) AS decimal(35,8)) AS net"))

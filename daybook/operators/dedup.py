@@ -56,11 +56,11 @@ def with_kept_row(raw: DataFrame, how: str = "left") -> DataFrame:
     return lookup_join(raw, repeated, ["order_id"], "row_id", how)
 
 
-def check_cross_file_duplicates(raw: DataFrame) -> DataFrame:
+def check_cross_file_duplicates(copies: DataFrame, first_copies: DataFrame) -> DataFrame:
     """For each day of loading, count the rows and those that repeat an earlier order."""
     load_date = "date(_loaded_at) AS load_date"
-    loaded = raw.selectExpr(load_date, "1 AS loaded", "0 AS kept")
-    kept = dedup_across_files(raw).selectExpr(load_date, "0 AS loaded", "1 AS kept")
+    loaded = copies.selectExpr(load_date, "1 AS loaded", "0 AS kept")
+    kept = first_copies.selectExpr(load_date, "0 AS loaded", "1 AS kept")
     return (
         loaded.unionByName(kept)
         .groupBy("load_date")

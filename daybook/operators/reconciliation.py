@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.filenames import sender
 from daybook.functions.money import to_cents
-from daybook.operators.dedup import LOAD_ORDER, dedup_across_files, per_order, with_kept_row
+from daybook.operators.dedup import LOAD_ORDER, per_order, with_kept_row
 from daybook.operators.joins import lookup_join
 from daybook.operators.quality_log import findings_per_file
 from daybook.operators.records import read_records, type_numbers
@@ -67,12 +67,12 @@ def ignored_corrections(raw: DataFrame) -> DataFrame:
     )
 
 
-def feed_scorecard(raw: DataFrame, log: DataFrame) -> DataFrame:
+def feed_scorecard(copies: DataFrame, first_copies: DataFrame, log: DataFrame) -> DataFrame:
     """Compare the sending systems by volume, lost rows, failed files and revenue."""
     name = F.col("_source_file").alias("source_file")
-    loaded = raw.groupBy(name).agg(F.expr("count(*) AS loaded"))
+    loaded = copies.groupBy(name).agg(F.expr("count(*) AS loaded"))
     kept = (
-        price_sales(dedup_across_files(raw))
+        price_sales(first_copies)
         .selectExpr("_source_file", f"if({IS_VALID}, net, NULL) AS net")
         .groupBy(name)
         .agg(F.expr("count(*) AS kept"), F.expr("count(net) AS valid"), F.expr("sum(net) AS net"))

@@ -25,6 +25,10 @@ class Books:
     def copies(self) -> DataFrame:
         return raw_table.all_copies(self.version)
 
+    @property
+    def first_copies(self) -> DataFrame:
+        return raw_table.stored_orders(self.version)
+
     @property
     def orders(self) -> DataFrame:
         return raw_table.staged_orders(self.version)
@@ -49,9 +53,13 @@ AUDITS: dict[str, Callable[[Books], DataFrame]] = {
     "contract_violations": lambda books: validation.contract_violations(
         books.copies, books.catalog
     ),
-    "duplicates_per_load": lambda books: dedup.check_cross_file_duplicates(books.copies),
+    "duplicates_per_load": lambda books: dedup.check_cross_file_duplicates(
+        books.copies, books.first_copies
+    ),
     "excluded_rows": lambda books: reconciliation.excluded_rows(books.copies),
-    "feed_scorecard": lambda books: reconciliation.feed_scorecard(books.copies, books.log),
+    "feed_scorecard": lambda books: reconciliation.feed_scorecard(
+        books.copies, books.first_copies, books.log
+    ),
     "first_seen_discounts": lambda books: audit.first_seen_discounts(books.orders),
     "ignored_corrections": lambda books: reconciliation.ignored_corrections(books.copies),
     "linked_files": lambda books: links.linked_files(books.copies),

@@ -24,7 +24,7 @@ from daybook.operators.records import read_deliveries
 from daybook.operators.registry import pending_files, upsert_registry
 from daybook.plans import raw_table
 from daybook.rules import DEFAULT_LIMITS, Limits
-from daybook.runtime import run_together, scratch_table
+from daybook.runtime import pin, run_together, scratch_table
 from daybook.schema import (
     DELIVERIES,
     EVIDENCE_COLUMNS,
@@ -148,20 +148,16 @@ def check_load(warehouse: Warehouse, landing: Landing, run: Run) -> DataFrame:
         pending = landing.only(_pending(draft, landing))
         return scratch_table(_read(pending, run).select(*checked_columns), "deliveries")
 
-    deliveries, (_, missing), stored_rows = run_together(
-        draft.spark,
-        read_pending,
-        lambda: _count_deliveries(landing, run.expected),
-        lambda: raw_table.row_count(draft),
+    deliveries, (_, missing) = run_together(
+        draft.spark, read_pending, lambda: _count_files(landing, run.expected)
     )
-    offered = deliveries.where("record_no IS NOT NULL").select("order_id")
-    profiles, orders = run_together(
+    profiles, growth = run_together(
         draft.spark,
-        lambda: scratch_table(profile_deliveries(deliveries, limits=run.limits), "file-profiles"),
-        lambda: raw_table.stored_ids(draft).unionByName(offered).distinct().count(),
+        lambda: pin(profile_deliveries(deliveries, limits=run.limits)),
+        lambda: raw_table.growth(draft, deliveries),
     )
     rows_offered = profiles.selectExpr(_ROWS_OFFERED).first()[0]
-    of_the_run = run_findings(draft.spark, stored_rows + rows_offered - orders, missing)
+    of_the_run = run_findings(draft.spark, rows_offered - growth, missing)
     findings = file_findings(profiles, run.limits).unionByName(of_the_run)
     logged = draft.append(FINDINGS, findings.withColumn("run_ts", instant(run.time)))
     draft.publish()
@@ -184,7 +180,7 @@ def load_orders(draft: Draft, landing: Landing, files: DataFrame, run: Run) -> N
     delivered, (files_seen, missing), rows_before = run_together(
         draft.spark,
         store_records,
-        lambda: _count_deliveries(landing, run.expected),
+        lambda: _count_files(landing, run.expected),
         lambda: raw_table.row_count(draft),
     )
 
@@ -254,7 +250,7 @@ def _profile(deliveries: DataFrame, run: Run) -> DataFrame:
     return profiles.withColumn("filename", base_name("path"))
 
 
-def _count_deliveries(landing: Landing, expected: DayRange | None) -> tuple[int, list[str] | None]:
+def _count_files(landing: Landing, expected: DayRange | None) -> tuple[int, list[str] | None]:
     """The number of files, loaded or not, and the expected days that have none."""
     missing = missing_days(expected) if expected else F.lit(None)
     return tuple(landing.files().agg(F.count("*"), missing).first())

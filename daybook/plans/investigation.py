@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.times import on_days
 from daybook.operators import audit, facts, quality_log, reports
-from daybook.operators.joins import sieve
 from daybook.operators.registry import current_entries
 from daybook.operators.staging import written_for
 from daybook.plans.raw_table import all_copies, staged_orders, stored_orders
@@ -52,12 +51,8 @@ def investigate_day(
 def explain_change(
     warehouse: Warehouse, before: datetime, after: datetime, day: date | None = None
 ) -> DataFrame:
-    """Split what the loads between two times did to revenue into its causes, day by day.
-
-    If only one `day` is asked for, the orders that have no copy on that day are not shuffled.
-    """
-    copies = all_copies(warehouse.version())
-    if day is None:
-        return audit.explain_revenue_change(copies, before, after)
-    involved = sieve(copies, copies.where(written_for(day)), "order_id")
-    return audit.explain_revenue_change(involved, before, after).where(on_days("sale_date", [day]))
+    """Split what the loads between two times did to one day, or to each, into its causes."""
+    version = warehouse.version()
+    copies = all_copies(version).where(written_for(day)) if day else all_copies(version)
+    first_copies = stored_orders(version, where=day and on_days("sale_date", [day]))
+    return audit.explain_revenue_change(copies, first_copies, before, after)

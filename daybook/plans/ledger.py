@@ -40,6 +40,15 @@ class OrderLedger:
         key = ["order_id", "_loaded_at", self.tie_breaker]
         return join_null_safe(rows, version.read(self._displaced), key, "left_anti")
 
+    def read_around(self, version: Version, ids: DataFrame) -> DataFrame:
+        """The rows of the orders in `ids`, and maybe others.
+
+        For a small batch this thins out a long history in the scan, ahead of any shuffle.
+        """
+        if self.size(version) > SIEVE_CAPACITY and ids.count() <= SIEVE_CAPACITY:
+            return sieve(self.read(version), ids, "order_id")
+        return self.read(version)
+
     def size(self, version: Version) -> int:
         """The number of orders, without reading any."""
         return self._summary(version)["orders"]
@@ -50,13 +59,10 @@ class OrderLedger:
         """Store the given orders, one row each, except those that lose to a stored copy.
 
         A stored copy always wins, unless `may_displace` is set and the new one precedes it.
-        `ids` is a cheap way to the same order ids, repeats allowed; with it a small batch only
-        scans a long history instead of shuffling it. Returns the sale dates that gained or lost
-        an order.
+        `ids` is a cheap way to the same order ids, repeats allowed. Returns the sale dates that
+        gained or lost an order.
         """
-        stored, known = self.read(draft), self._summary(draft)
-        if known["orders"] > SIEVE_CAPACITY and ids.count() <= SIEVE_CAPACITY:
-            stored = sieve(stored, ids, "order_id")
+        stored, known = self.read_around(draft, ids), self._summary(draft)
         if known["orders"]:
             first_copies = self._unbeaten(first_copies, stored, may_displace)
         added = draft.append(self.table, first_copies.sortWithinPartitions("sale_date"), **_TOTALS)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.dedup import dedup_across_files, keep_first
+from daybook.operators.dedup import dedup_across_files, keep_first, per_order
 from daybook.operators.records import add_lineage, type_numbers
 from daybook.operators.staging import stage_dated_sales, with_sale_date
 from daybook.plans.ledger import OrderLedger
@@ -83,15 +83,23 @@ def all_copies(version: Version) -> DataFrame:
     )
 
 
-def stored_ids(version: Version) -> DataFrame:
-    """The `order_id` of every stored row, including adopted copies that are still to go."""
-    rows = version.read(ADOPTED_ROWS) if awaits_first_load(version) else _LEDGER.read(version)
-    return rows.select("order_id")
+def row_count(version: Version) -> int:
+    """The number of stored rows, including adopted copies that the first load will drop."""
+    if awaits_first_load(version):
+        return version.read(ADOPTED_ROWS).count()
+    return _LEDGER.size(version)
 
 
-def row_count(version: Version) -> int:
-    """The number of `stored_ids`. Only adopted rows have to be counted to know it."""
-    return stored_ids(version).count() if awaits_first_load(version) else _LEDGER.size(version)
+def growth(version: Version, deliveries: DataFrame) -> int:
+    """By how much `append_orders` would change the `row_count`. Only order ids are read."""
+    ids = deliveries.where("record_no IS NOT NULL").select("order_id")
+    adopted = awaits_first_load(version)
+    stored = version.read(ADOPTED_ROWS) if adopted else _LEDGER.read_around(version, ids)
+    sightings = stored.selectExpr("order_id", "1 AS stored").unionByName(
+        ids, allowMissingColumns=True
+    )
+    orders = per_order(sightings, "count(stored) AS stored")
+    return orders.selectExpr("count(*) - coalesce(sum(stored), 0)").first()[0]
 
 
 def append_orders(draft: Draft, deliveries: DataFrame, may_displace: bool = False) -> None:

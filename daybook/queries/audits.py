@@ -17,6 +17,7 @@ from daybook.queries.common import (
     new_warehouse,
     present,
     raw_sales,
+    split_at,
     staged_orders,
 )
 from daybook.schema import DQ_LOG, LOADED_FILES, RAW_SALES
@@ -39,7 +40,8 @@ def explain_revenue_change(
     spark: SparkSession, data_dir: str, before: datetime = FIRST_LOOK, after: datetime = SECOND_LOOK
 ) -> DataFrame:
     """Each day's change between two times as arrivals less duplicates and invalid rows."""
-    return present(audit.explain_revenue_change(raw_sales(spark, data_dir), before, after))
+    known, _ = split_at(raw_sales(spark, data_dir), "_loaded_at", after)
+    return present(audit.explain_revenue_change(known, dedup_across_files(known), before, after))
 
 
 def rows_per_source_file(spark: SparkSession, data_dir: str, day: date = AUDIT_DAY) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.times import DayRange
 from daybook.queries import audits, estimates, files, loads, products, quality, revenue, streams
 
 
@@ -18,3 +20,24 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def read_arguments(query: Callable, texts: Mapping[str, str]) -> dict[str, object]:
+    """Turn ISO 8601 texts into a query's optional arguments, each of the type of its default.
+
+    The two ends of a range of days, or several times, are separated by commas.
+    """
+    _, _, *optional = inspect.signature(query).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if unknown := sorted(set(texts) - set(defaults)):
+        taken = ", ".join(defaults) or "no arguments"
+        raise ValueError(f"{query.__name__} takes {taken}, not {', '.join(unknown)}")
+    return {name: _read_like(defaults[name], text) for name, text in texts.items()}
+
+
+def _read_like(default: object, text: str) -> object:
+    if isinstance(default, DayRange):
+        return DayRange(*[_read_like(default.first, end) for end in text.split(",")])
+    if isinstance(default, tuple):
+        return tuple(map(datetime.fromisoformat, text.split(",")))
+    return type(default).fromisoformat(text)

@@ -82,8 +82,8 @@ def merge_in_two_loads(
 
 def split_at(rows: DataFrame, time: str, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """The rows whose `time` is at or before a cutoff, and all the others."""
-    early = F.coalesce(F.col(time) <= instant(cutoff), F.lit(False))
-    return rows.where(early), rows.where(~early)
+    early = F.col(time) <= instant(cutoff)
+    return rows.where(early), rows.where(~early | F.isnull(time))
 
 
 def present(result: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from daybook.sources.export import read_table
 
 def check_cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each night's load repeat an order loaded before."""
-    return dedup.check_cross_file_duplicates(raw_sales(spark, data_dir))
+    raw = raw_sales(spark, data_dir)
+    return dedup.check_cross_file_duplicates(raw, dedup.dedup_across_files(raw))
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sending system's files, rows, losses, failed files and revenue."""
-    log = read_table(spark, data_dir, DQ_LOG)
-    return present(reconciliation.feed_scorecard(raw_sales(spark, data_dir), log))
+    raw, log = raw_sales(spark, data_dir), read_table(spark, data_dir, DQ_LOG)
+    return present(reconciliation.feed_scorecard(raw, dedup.dedup_across_files(raw), log))
 
 
 def dq_status_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.plans.models import MODELS
 from daybook.plans.raw_table import stored_orders
 from daybook.plans.restate import HISTORY_INPUT, REVENUE_INPUT
 from daybook.queries.common import FIRST_LOOK, new_warehouse, present, split_at
@@ -47,6 +49,12 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_orders(version).select(*SALES_COLUMNS, *LINEAGE_COLUMNS)
 
 
+def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily fact after loading every file as it arrived, with all marts kept in step."""
+    version = _replay(spark, data_dir, LANDING_FILES, partial(ingest.stream_ingest, models=MODELS))
+    return present(version.read(DAILY_REVENUE))
+
+
 def stream_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every check that a file failed on arrival."""
     return _replay(spark, data_dir, LANDING_FILES, ingest.stream_file_alerts).read(FILE_ALERTS)

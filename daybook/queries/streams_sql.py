@@ -1,6 +1,15 @@
 """The results of `daybook.queries.streams`, restated as batch queries in DuckDB SQL."""
 
-from daybook.queries.common_sql import CHECKED, DAILY_COLUMNS, FACTS, FIELDS, PARSED, versions
+from daybook.queries.common_sql import (
+    CHECKED,
+    DAILY_COLUMNS,
+    FACTS,
+    FIELDS,
+    PARSED,
+    daily,
+    priced,
+    versions,
+)
 
 STREAM_INGEST = f"""WITH {PARSED}
 SELECT {FIELDS}, filename AS _source_file, file_hash AS _file_hash, arrived_at AS _loaded_at
@@ -20,3 +29,7 @@ STREAM_DQ_PANEL = """
 SELECT check_name, status, detail, file, min(run_ts) AS first_run, max(run_ts) AS last_run,
        count(*) AS times_logged
 FROM dq_log GROUP BY check_name, status, detail, file"""
+
+STREAM_REFRESH = f"""WITH winners AS ({STREAM_INGEST}),
+counted AS (SELECT * FROM ({priced("winners")}) WHERE valid)
+SELECT {DAILY_COLUMNS} FROM ({daily("counted")})"""

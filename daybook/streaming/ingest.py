@@ -11,6 +11,7 @@ from daybook.operators.file_checks import profile_files
 from daybook.operators.findings import file_alerts
 from daybook.operators.registry import first_arrivals
 from daybook.plans.ingest import Run, load_orders, record_load
+from daybook.plans.marts import Models, restate_marts
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import pin
 from daybook.schema import FILE_ALERTS, REGISTRY
@@ -26,15 +27,16 @@ def stream_ingest(
     warehouse: Warehouse,
     every: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    models: Models = (),
 ) -> StreamingQuery:
     """Load a stream of `path`, `arrived_at` and `content` into the raw table, registry and log.
 
     The result is that of a batch load at every arrival: the file that arrived first wins an
-    order, even if the stream delivers it later.
+    order, even if the stream delivers it later. The marts of any `models` change with each batch.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        _load_arrivals(draft, LandingTable.of(batch), limits)
+        _load_arrivals(draft, LandingTable.of(batch), limits, models)
 
     return write_stream(files, warehouse, "ingest", load, every)
 
@@ -44,11 +46,12 @@ def watch_folder(
     warehouse: Warehouse,
     every: str | None = None,
     limits: Limits = DEFAULT_LIMITS,
+    models: Models = (),
 ) -> StreamingQuery:
     """Like `stream_ingest`, for the files that appear in a landing folder."""
 
     def load(draft: Draft, listing: DataFrame) -> None:
-        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), limits)
+        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), limits, models)
 
     arrivals = listing_stream(warehouse.spark, landing_folder)
     return write_stream(arrivals, warehouse, "watch", load, every)
@@ -69,10 +72,12 @@ def stream_file_alerts(
     return write_stream(files, warehouse, "file_alerts", alert, every)
 
 
-def _load_arrivals(draft: Draft, landing: Landing, limits: Limits) -> None:
+def _load_arrivals(draft: Draft, landing: Landing, limits: Limits, models: Models) -> None:
     # A batch load may have stopped half way; its files must be registered before choosing ours.
     record_load(draft)
     new = first_arrivals(landing.files(), draft.read(REGISTRY))
     run = Run(datetime.now(timezone.utc), limits=limits, by_arrival=True)
     load_orders(draft, landing, new, run)
     record_load(draft)
+    if models:
+        restate_marts(draft, models)

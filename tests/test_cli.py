@@ -57,9 +57,17 @@ def test_taking_over_an_existing_warehouse(run, tmp_path, sample_export):
 def test_watching_until_caught_up(run, tmp_path):
     run("watch", write_folder(tmp_path / "landing", FILES), tmp_path / "warehouse")
     count_orders = ("sql", tmp_path / "warehouse", "SELECT count(*) FROM raw_sales")
+    assert "20.00" in run("sql", tmp_path / "warehouse", "SELECT * FROM fct_daily_revenue")
     assert "|       2|" in run(*count_orders)
     assert "|       0|" in run(*count_orders, "--version", 0)
 
 
 def test_a_ready_made_query(run, sample_export):
     assert "failures" in run("query", sample_export, "dq_status_counts")
+
+
+def test_a_ready_made_query_takes_other_dates(run, sample_export):
+    query = ("query", sample_export, "check_missing_dates", "--set")
+    assert "2025-04-01,2025-04-02" in run(*query, "expected=2025-04-01,2025-04-02")
+    with pytest.raises(ValueError, match="takes expected, not day"):
+        run(*query, "day=2025-04-01")

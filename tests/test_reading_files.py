@@ -114,7 +114,7 @@ def test_small_blocks_keep_the_record_numbers(spark, odd_files):
 
 def test_a_wide_table_shuffles_only_its_large_files(spark, odd_files):
     cores = spark.sparkContext.defaultParallelism
-    wide = frame(spark, LANDING_FILES, landing_rows(odd_files)).repartition(cores)
+    wide = frame(spark, LANDING_FILES, landing_rows(odd_files)).repartition(2 * cores)
     area = LandingTable.of(wide, block_lines=3, block_bytes=2_000)
     cut = {path for (path,) in rows(area.blocks().where("records_before > 0"), "path")}
     assert cut == {path for path, text in odd_files.items() if len(text.encode()) > 2_000}
