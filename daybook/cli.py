@@ -85,8 +85,8 @@ def deliveries(spark: SparkSession, args: Arguments) -> Results:
 def watch(spark: SparkSession, args: Arguments) -> Results:
     """Load files and update the marts as files land; without --every, until caught up."""
     warehouse = Warehouse(spark, args.warehouse)
-    stream = watch_folder(args.landing, warehouse, args.every, _limits(args), _models(args))
-    stream.awaitTermination()
+    options = {"limits": _limits(args), "renames": dict(args.rename)}
+    watch_folder(args.landing, warehouse, args.every, _models(args), **options).awaitTermination()
     return {}
 
 
@@ -162,7 +162,7 @@ def _deliver(results: Results, args: Arguments) -> None:
 def _run(args: Arguments) -> ingest.Run:
     time = args.run_time or datetime.now(timezone.utc)
     expected = DayRange(*args.expect) if args.expect else DayRange.month_so_far(time)
-    return ingest.Run(time, expected, _limits(args))
+    return ingest.Run(time, expected, _limits(args), renames=dict(args.rename))
 
 
 def _limits(args: Arguments) -> Limits:
@@ -207,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
 
     watching = command(watch, "landing", "warehouse")
     watching.add_argument("--every", help="how often to look for files, such as '5 minutes'")
-    _add_limit_options(watching)
+    _add_file_options(watching)
 
     options = command(adopt, "warehouse")
     for table in ("raw-sales", "loaded-files", "dq-log"):
@@ -271,11 +271,12 @@ def _add_run_options(options: argparse.ArgumentParser) -> None:
         action="store_true",
         help="do not fingerprint a file again while its size and modification time stay the same",
     )
-    _add_limit_options(options)
+    _add_file_options(options)
 
 
-def _add_limit_options(options: argparse.ArgumentParser) -> None:
+def _add_file_options(options: argparse.ArgumentParser) -> None:
     for name in _PLAIN_LIMITS:
         flag, usual = f"--{name.replace('_', '-')}", getattr(DEFAULT_LIMITS, name)
         options.add_argument(flag, type=type(usual), default=usual, help=f"default: {usual}")
     _add_settings(options, "--null-share", "the limit for one column, such as region=0.2")
+    _add_settings(options, "--rename", "a reviewed header name: units=qty, or channel= to drop it")

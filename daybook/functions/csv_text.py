@@ -92,8 +92,9 @@ def named_positions(header: str) -> Column:
 
 
 def unclaimed_positions(header: str, named: str) -> Column:
-    """The places in a header that no agreed column claims by name, left to right."""
-    return F.expr(f"array_except(transform({header}, (name, place) -> place + 1), {named})")
+    """The places of the names in a header that no agreed column claims, left to right."""
+    places = f"transform({header}, (name, place) -> if(name IS NULL, NULL, place + 1))"
+    return F.expr(f"array_except(array_compact({places}), {named})")
 
 
 def fill_positions(named: str, unclaimed: str) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import csv_text
 from daybook.functions.filenames import base_name
+from daybook.functions.literals import sql_list
 from daybook.functions.numbers import finite, whole
 from daybook.operators.filters import where_computed
 from daybook.schema import LINEAGE_COLUMNS, SALES_COLUMNS
@@ -14,10 +17,25 @@ from daybook.schema import LINEAGE_COLUMNS, SALES_COLUMNS
 AGREED_WIDTH = len(SALES_COLUMNS)
 RECORD_COLUMNS = ("path", "record_no", *SALES_COLUMNS)
 
-_HAS_AGREED_WIDTH = f"fault_code IS NULL AND size(header) = {AGREED_WIDTH}"
+_NAMES = "array_compact(header)"
+_HAS_AGREED_WIDTH = f"fault_code IS NULL AND size({_NAMES}) = {AGREED_WIDTH}"
 _HAS_AGREED_NAMES = f"""
     fault_code IS NULL
-    AND sort_array(array_distinct(header)) = sort_array({csv_text.AGREED_HEADER})"""
+    AND sort_array(array_distinct({_NAMES})) = sort_array({csv_text.AGREED_HEADER})"""
+
+
+def rename_columns(blocks: DataFrame, renames: Mapping[str, str]) -> DataFrame:
+    """Accept drift that has been reviewed, by replacing names in each `header`.
+
+    A column that is renamed to '' is left out, as if it had not been delivered.
+    """
+    if not renames:
+        return blocks
+    old, new = sql_list(renames), sql_list(renames.values())
+    renamed = f"nullif(map_from_arrays(array({old}), array({new}))[name], '')"
+    return blocks.withColumn(
+        "header", F.expr(f"transform(header, name -> if(name IN ({old}), {renamed}, name))")
+    )
 
 
 def with_layout(headers: DataFrame) -> DataFrame:
@@ -86,7 +104,7 @@ def read_deliveries(blocks: DataFrame, strict: bool = False) -> DataFrame:
     """
     judged = blocks.selectExpr(
         "*",
-        f"nullif(header, {csv_text.AGREED_HEADER}) AS odd_header",
+        f"nullif({_NAMES}, {csv_text.AGREED_HEADER}) AS odd_header",
         f"{_HAS_AGREED_NAMES if strict else _HAS_AGREED_WIDTH} AS loadable",
     )
     unless_loadable = {

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.times import instant
 from daybook.operators.file_checks import gate_decisions, profile_files, quarantine_outcomes
+from daybook.operators.records import rename_columns
 from daybook.operators.registry import IDENTITY, distinct_files, unregistered_files
 from daybook.plans.ingest import LoadReport, Run, finish_load, ingest, load_orders, record_load
 from daybook.runtime import pin, run_together, scratch_table
@@ -33,7 +34,7 @@ def ingest_unless_halted(warehouse: Warehouse, landing: Landing, run: Run) -> Gu
     The decisions are stored for review either way. A halted run writes nothing else.
     """
     draft, files = _start(warehouse, landing)
-    profiles = pin(profile_files(landing.only(files).blocks()))
+    profiles = pin(profile_files(rename_columns(landing.only(files).blocks(), run.renames)))
     decisions = draft.append(
         GATE_DECISIONS,
         gate_decisions(profiles, run.limits).withColumn("run_ts", instant(run.time)),

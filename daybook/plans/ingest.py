@@ -9,7 +9,8 @@ after the last published step, and the costly first step is never done twice.
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from daybook.functions.times import DayRange, as_utc, instant
 from daybook.operators.deliveries import missing_days
 from daybook.operators.file_checks import profile_deliveries
 from daybook.operators.findings import file_findings, run_findings
-from daybook.operators.records import read_deliveries
+from daybook.operators.records import read_deliveries, rename_columns
 from daybook.operators.registry import pending_files, upsert_registry
 from daybook.plans import raw_table
 from daybook.rules import DEFAULT_LIMITS, Limits
@@ -53,13 +54,15 @@ class Run:
 
     Without `expected` days, missing files are not looked for. With `by_arrival`, each file counts
     as loaded when it arrived, so it may win an order from a file that was merely loaded first.
-    A `strict` run skips files with other column names instead of mapping them by position.
+    `renames` maps header names that have been reviewed to agreed ones, or to '' to leave a column
+    out. A `strict` run skips files with yet other names instead of mapping them by position.
     """
 
     time: datetime
     expected: DayRange | None = None
     limits: Limits = DEFAULT_LIMITS
     by_arrival: bool = False
+    renames: Mapping[str, str] = field(default_factory=dict)
     strict: bool = False
 
 
@@ -242,7 +245,8 @@ def _pending(version: Version, landing: Landing) -> DataFrame:
 
 def _read(landing: Landing, run: Run) -> DataFrame:
     loaded_at = F.col("arrived_at") if run.by_arrival else instant(run.time)
-    return read_deliveries(landing.blocks(), run.strict).withColumn("loaded_at", loaded_at)
+    blocks = rename_columns(landing.blocks(), run.renames)
+    return read_deliveries(blocks, run.strict).withColumn("loaded_at", loaded_at)
 
 
 def _profile(deliveries: DataFrame, run: Run) -> DataFrame:

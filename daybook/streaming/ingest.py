@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -26,17 +27,18 @@ def stream_ingest(
     files: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    limits: Limits = DEFAULT_LIMITS,
     models: Models = (),
+    **run_options: Any,
 ) -> StreamingQuery:
     """Load a stream of `path`, `arrived_at` and `content` into the raw table, registry and log.
 
     The result is that of a batch load at every arrival: the file that arrived first wins an
     order, even if the stream delivers it later. The marts of any `models` change with each batch.
+    `run_options` are those of a `Run`, such as `limits` and `renames`.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        _load_arrivals(draft, LandingTable.of(batch), limits, models)
+        _load_arrivals(draft, LandingTable.of(batch), models, run_options)
 
     return write_stream(files, warehouse, "ingest", load, every)
 
@@ -45,13 +47,13 @@ def watch_folder(
     landing_folder: str,
     warehouse: Warehouse,
     every: str | None = None,
-    limits: Limits = DEFAULT_LIMITS,
     models: Models = (),
+    **run_options: Any,
 ) -> StreamingQuery:
     """Like `stream_ingest`, for the files that appear in a landing folder."""
 
     def load(draft: Draft, listing: DataFrame) -> None:
-        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), limits, models)
+        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), models, run_options)
 
     arrivals = listing_stream(warehouse.spark, landing_folder)
     return write_stream(arrivals, warehouse, "watch", load, every)
@@ -72,11 +74,11 @@ def stream_file_alerts(
     return write_stream(files, warehouse, "file_alerts", alert, every)
 
 
-def _load_arrivals(draft: Draft, landing: Landing, limits: Limits, models: Models) -> None:
+def _load_arrivals(draft: Draft, landing: Landing, models: Models, run_options: dict) -> None:
     # A batch load may have stopped half way; its files must be registered before choosing ours.
     record_load(draft)
     new = first_arrivals(landing.files(), draft.read(REGISTRY))
-    run = Run(datetime.now(timezone.utc), limits=limits, by_arrival=True)
+    run = Run(datetime.now(timezone.utc), by_arrival=True, **run_options)
     load_orders(draft, landing, new, run)
     record_load(draft)
     if models:

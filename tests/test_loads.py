@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -168,3 +169,24 @@ def test_quarantine_keeps_each_held_file_once_and_unchanged(spark, warehouse, tm
     assert orders(warehouse, "order_id") == [(order_id(number),) for number in (1, 2, 3)]
     failed = warehouse.read(FINDINGS).where("status = 'FAIL' AND day(run_ts) = 4 AND file <> ''")
     assert rows(failed, "file") == [(name,) for name in held]
+
+
+def test_held_files_load_once_their_drift_has_been_reviewed(spark, warehouse):
+    shifted = csv_file(f"web,{line(7, qty=4)}", header=f"channel,{HEADER.replace('qty', 'n')}")
+    files = landing(spark, MIXED | {"e_2025-03-01.csv": shifted})
+    guarded.ingest_with_quarantine(warehouse, files, MONDAY)
+
+    reviewed = {"units": "qty", "channel": ""}
+    outcome = guarded.ingest_with_quarantine(warehouse, files, replace(TUESDAY, renames=reviewed))
+    assert rows(outcome.verdicts, "path", "reason") == [
+        ("b_2025-03-01.csv", "unreadable"),
+        ("c_2025-03-01.csv", None),
+        ("d_2025-03-01.csv", None),
+        ("e_2025-03-01.csv", "schema_drift"),
+    ]
+    ingest.ingest(warehouse, files, replace(WEDNESDAY, renames=reviewed))
+    assert orders(warehouse, "order_id", "qty", "region")[3:] == [
+        (order_id(5), 1, "North"),
+        (order_id(6), 1, "North"),
+        (order_id(7), 4, "North"),
+    ]
