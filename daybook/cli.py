@@ -8,6 +8,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from daybook.plans.audits import AUDITS, run_audit
 from daybook.plans.dashboard import open_dashboard
 from daybook.plans.delivery_check import check_deliveries
 from daybook.plans.investigation import explain_change, investigate_day
-from daybook.plans.models import MODELS, Model, read_sql_models
+from daybook.plans.sql_models import read_sql_models
 from daybook.queries.catalog import all_queries, read_arguments
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.schema import PRODUCT_CATALOG
@@ -60,9 +61,8 @@ def load(spark: SparkSession, args: Arguments) -> Results:
 
 def refresh(spark: SparkSession, args: Arguments) -> Results:
     """Load, then update the marts: the nightly job, and the backfill of a new warehouse."""
-    models = _models(args)
     results = load(spark, args)
-    marts.update_marts(spark, args.warehouse, models)
+    marts.update_marts(spark, args.warehouse, args.models)
     return results
 
 
@@ -86,7 +86,8 @@ def watch(spark: SparkSession, args: Arguments) -> Results:
     """Load files and update the marts as files land; without --every, until caught up."""
     warehouse = Warehouse(spark, args.warehouse)
     options = {"limits": _limits(args), "renames": dict(args.rename)}
-    watch_folder(args.landing, warehouse, args.every, _models(args), **options).awaitTermination()
+    update_marts = partial(marts.restate_marts, sql_models=args.models)
+    watch_folder(args.landing, warehouse, args.every, update_marts, **options).awaitTermination()
     return {}
 
 
@@ -99,7 +100,7 @@ def adopt(spark: SparkSession, args: Arguments) -> Results:
 
 def build_marts(spark: SparkSession, args: Arguments) -> Results:
     """Rebuild all marts from the whole raw table, and show their control totals."""
-    built = marts.build_marts(spark, args.warehouse, _models(args))
+    built = marts.build_marts(spark, args.warehouse, args.models)
     return {"control_totals": marts.control_totals(built)}
 
 
@@ -171,10 +172,6 @@ def _limits(args: Arguments) -> Limits:
     return Limits(**plain, column_null_shares=shares)
 
 
-def _models(args: Arguments) -> Sequence[Model]:
-    return [*MODELS, *read_sql_models(args.models)] if args.models else MODELS
-
-
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -214,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(f"--{table}", metavar="PATH")
 
     for options in (refreshing, watching, command(build_marts, "warehouse")):
-        options.add_argument("--models", metavar="FOLDER", help="further marts, one .sql file each")
+        options.add_argument(
+            "--models", type=read_sql_models, metavar="FOLDER", help="further marts, as .sql files"
+        )
     command(dashboard, "warehouse")
 
     options = command(investigate, "warehouse")

@@ -246,7 +246,8 @@ def _pending(version: Version, landing: Landing) -> DataFrame:
 def _read(landing: Landing, run: Run) -> DataFrame:
     loaded_at = F.col("arrived_at") if run.by_arrival else instant(run.time)
     blocks = rename_columns(landing.blocks(), run.renames)
-    return read_deliveries(blocks, run.strict).withColumn("loaded_at", loaded_at)
+    when = {"loaded_at": loaded_at, "load_date": loaded_at.cast("date")}
+    return read_deliveries(blocks, run.strict).withColumns(when)
 
 
 def _profile(deliveries: DataFrame, run: Run) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.times import on_days
+from daybook.functions.times import DayRange, as_utc, on_days
 from daybook.operators import audit, facts, quality_log, reports
 from daybook.operators.registry import current_entries
 from daybook.operators.staging import written_for
@@ -53,6 +53,8 @@ def explain_change(
 ) -> DataFrame:
     """Split what the loads between two times did to one day, or to each, into its causes."""
     version = warehouse.version()
-    copies = all_copies(version).where(written_for(day)) if day else all_copies(version)
-    first_copies = stored_orders(version, where=day and on_days("sale_date", [day]))
-    return audit.explain_revenue_change(copies, first_copies, before, after)
+    copies = all_copies(version, loaded_on=DayRange(as_utc(before).date(), as_utc(after).date()))
+    if day is None:
+        return audit.explain_revenue_change(copies, stored_orders(version), before, after)
+    first_copies = stored_orders(version, where=on_days("sale_date", [day]))
+    return audit.explain_revenue_change(copies.where(written_for(day)), first_copies, before, after)

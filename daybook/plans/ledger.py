@@ -88,9 +88,13 @@ class OrderLedger:
         holders = stored.selectExpr(
             "order_id AS _id", "_loaded_at AS _since", f"{self.tie_breaker} AS _tie"
         )
-        beats = "_id <=> order_id"
+        precedes = "true"
         if may_displace:
             # Adopted rows have no tie-breaker and precede everything.
-            beats += f""" AND (_tie IS NULL OR _since < _loaded_at
-                               OR _since = _loaded_at AND _tie <= {self.tie_breaker})"""
-        return offered.join(holders, F.expr(beats), "left_anti")
+            precedes = f"""(_tie IS NULL OR _since < _loaded_at
+                            OR _since = _loaded_at AND _tie <= {self.tie_breaker})"""
+        # Deduplication has left the offered rows partitioned by id, which only a plain equality
+        # can reuse. So the one stored order without an id, if any, is looked up apart.
+        without_id = F.broadcast(holders.where("_id IS NULL"))
+        unbeaten = offered.join(holders, F.expr(f"_id = order_id AND {precedes}"), "left_anti")
+        return unbeaten.join(without_id, F.expr(f"_id <=> order_id AND {precedes}"), "left_anti")

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import DayRange
 from daybook.operators.dedup import dedup_across_files, keep_first, per_order
 from daybook.operators.records import add_lineage, type_numbers
 from daybook.operators.staging import stage_dated_sales, with_sale_date
@@ -67,17 +68,21 @@ def staged_orders(version: Version, where: Column | None = None) -> DataFrame:
     return stage_dated_sales(stored_orders(version, where))
 
 
-def all_copies(version: Version) -> DataFrame:
-    """Every row that was ever adopted or loaded, in the columns of an exported raw table.
+def all_copies(version: Version, loaded_on: DayRange | None = None) -> DataFrame:
+    """Every row adopted or loaded, ever or on some days, in the columns of an exported raw table.
 
     Here `row_id` is a struct that tells where to find the row: its load time, its path and its
     record number, or no path and its adopted id. As long as the run times of the loads rise,
     the lowest one of an order is the copy that was kept.
     """
-    rows = _typed(version.read(DELIVERIES))
+    delivered, adopted = version.read(DELIVERIES), version.read(ADOPTED_ROWS)
+    if loaded_on:
+        delivered = delivered.where(loaded_on.covers("load_date"))
+        adopted = adopted.where(loaded_on.covers("date(_loaded_at)"))
     place = "struct(_loaded_at AS loaded_at, _source_path AS path, row_id AS record_no)"
     return (
-        rows.unionByName(version.read(ADOPTED_ROWS), allowMissingColumns=True)
+        _typed(delivered)
+        .unionByName(adopted, allowMissingColumns=True)
         .withColumn("row_id", F.expr(place))
         .select(*ADOPTED_ROWS.columns)
     )

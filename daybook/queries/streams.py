@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.plans.models import MODELS
+from daybook.plans.marts import restate_marts
 from daybook.plans.raw_table import stored_orders
 from daybook.plans.restate import HISTORY_INPUT, REVENUE_INPUT
 from daybook.queries.common import FIRST_LOOK, new_warehouse, present, split_at
@@ -51,8 +51,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact after loading every file as it arrived, with all marts kept in step."""
-    version = _replay(spark, data_dir, LANDING_FILES, partial(ingest.stream_ingest, models=MODELS))
-    return present(version.read(DAILY_REVENUE))
+    with_marts = partial(ingest.stream_ingest, then=restate_marts)
+    return present(_replay(spark, data_dir, LANDING_FILES, with_marts).read(DAILY_REVENUE))
 
 
 def stream_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

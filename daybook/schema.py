@@ -71,6 +71,8 @@ DELIVERIES = Table(
         "path": "string",
         "file_hash": "string",
         "loaded_at": "timestamp_ntz",
+        # Spark skips Parquet data by dates, but not by zone-less times.
+        "load_date": "date",
         **EVIDENCE_COLUMNS,
         "record_no": "bigint",
         **dict.fromkeys(SALES_COLUMNS, "string"),

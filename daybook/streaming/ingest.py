@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 from typing import Any
 
@@ -12,7 +13,6 @@ from daybook.operators.file_checks import profile_files
 from daybook.operators.findings import file_alerts
 from daybook.operators.registry import first_arrivals
 from daybook.plans.ingest import Run, load_orders, record_load
-from daybook.plans.marts import Models, restate_marts
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import pin
 from daybook.schema import FILE_ALERTS, REGISTRY
@@ -22,23 +22,25 @@ from daybook.sources.warehouse import Draft, Warehouse
 from daybook.streaming.sink import write_stream
 from daybook.streaming.sources import listing_stream
 
+Step = Callable[[Draft], object]
+
 
 def stream_ingest(
     files: DataFrame,
     warehouse: Warehouse,
     every: str | None = None,
-    models: Models = (),
+    then: Step | None = None,
     **run_options: Any,
 ) -> StreamingQuery:
     """Load a stream of `path`, `arrived_at` and `content` into the raw table, registry and log.
 
     The result is that of a batch load at every arrival: the file that arrived first wins an
-    order, even if the stream delivers it later. The marts of any `models` change with each batch.
-    `run_options` are those of a `Run`, such as `limits` and `renames`.
+    order, even if the stream delivers it later. What `then` does after each load, such as
+    `marts.restate_marts`, is published together with it. `run_options` are those of a `Run`.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        _load_arrivals(draft, LandingTable.of(batch), models, run_options)
+        _load_arrivals(draft, LandingTable.of(batch), then, run_options)
 
     return write_stream(files, warehouse, "ingest", load, every)
 
@@ -47,13 +49,13 @@ def watch_folder(
     landing_folder: str,
     warehouse: Warehouse,
     every: str | None = None,
-    models: Models = (),
+    then: Step | None = None,
     **run_options: Any,
 ) -> StreamingQuery:
     """Like `stream_ingest`, for the files that appear in a landing folder."""
 
     def load(draft: Draft, listing: DataFrame) -> None:
-        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), models, run_options)
+        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), then, run_options)
 
     arrivals = listing_stream(warehouse.spark, landing_folder)
     return write_stream(arrivals, warehouse, "watch", load, every)
@@ -74,12 +76,12 @@ def stream_file_alerts(
     return write_stream(files, warehouse, "file_alerts", alert, every)
 
 
-def _load_arrivals(draft: Draft, landing: Landing, models: Models, run_options: dict) -> None:
+def _load_arrivals(draft: Draft, landing: Landing, then: Step | None, run_options: dict) -> None:
     # A batch load may have stopped half way; its files must be registered before choosing ours.
     record_load(draft)
     new = first_arrivals(landing.files(), draft.read(REGISTRY))
     run = Run(datetime.now(timezone.utc), by_arrival=True, **run_options)
     load_orders(draft, landing, new, run)
     record_load(draft)
-    if models:
-        restate_marts(draft, models)
+    if then:
+        then(draft)

@@ -90,7 +90,15 @@ def test_a_resent_file_adds_orders_but_corrects_none(spark, warehouse):
     assert ingest.ingest(warehouse, landing(spark, {"a.csv": first}), WEDNESDAY).files_loaded == 0
 
 
-@pytest.mark.parametrize("table", ["file_profiles", "raw_sales", "loaded_files", "dq_log"])
+def test_all_rows_without_an_id_are_one_order_across_loads(spark, warehouse):
+    for name, run in (("b.csv", MONDAY), ("a.csv", TUESDAY)):
+        ingest.ingest(warehouse, landing(spark, {name: orders_file([1, 2], order_id=None)}), run)
+    assert orders(warehouse, "order_id", "_source_file") == [(None, "b.csv")]
+
+
+@pytest.mark.parametrize(
+    "table", ["delivered_records", "file_profiles", "raw_sales", "loaded_files", "dq_log"]
+)
 def test_a_run_that_dies_after_any_write_can_be_restarted(
     spark, warehouse, undisturbed, monkeypatch, table
 ):

@@ -8,10 +8,11 @@ from datetime import date, datetime
 import pytest
 
 from daybook.operators import facts, history
-from daybook.plans import ingest, marts, raw_table, restate
+from daybook.plans import ingest, marts, models, raw_table, restate
 from daybook.plans.dashboard import open_dashboard
 from daybook.plans.ingest import Run
-from daybook.plans.models import MODELS, REVENUE_MODEL, DailyModel, SqlModel, read_sql_models
+from daybook.plans.models import MARTS, REVENUE_MODEL, DailyModel, ModelsFailed
+from daybook.plans.sql_models import read_sql_models
 from daybook.schema import CURRENT_PRICES, DAILY_REVENUE, PRODUCT_HISTORY, RAW_SALES, REGION_SUMMARY
 from tests.awkward import awkward_files, awkward_raw_rows
 from tests.builders import frame, landing, orders_file, raw_frame, sale, staged_frame
@@ -21,7 +22,7 @@ NIGHTS = [Run(datetime(2025, 3, day, 2)) for day in (2, 3, 4)]
 
 
 def stored(warehouse) -> dict[str, list[tuple]]:
-    return {model.table.name: rows(warehouse.read(model.table)) for model in MODELS}
+    return {table.name: rows(warehouse.read(table)) for table in MARTS}
 
 
 def test_updating_touched_days_equals_a_rebuild(spark, warehouse, awkward_export):
@@ -53,14 +54,15 @@ def test_touched_days_add_up_until_the_marts_are_updated(spark, warehouse):
     assert warehouse.version().number == number
 
 
-def test_a_failing_model_is_named_and_leaves_all_marts_as_they_were(spark, warehouse):
+def test_a_failing_model_is_named_and_leaves_all_marts_as_they_were(spark, warehouse, monkeypatch):
     ingest.ingest(warehouse, landing(spark, {"a.csv": orders_file([1])}), NIGHTS[0])
     marts.build_marts(spark, warehouse.folder)
     before = stored(warehouse)
     ingest.ingest(warehouse, landing(spark, {"b.csv": orders_file([2])}), NIGHTS[1])
     broken = DailyModel(REGION_SUMMARY, lambda orders: orders.select("no_such_column"))
-    with pytest.raises(marts.ModelsFailed, match="fct_region_summary failed") as failure:
-        marts.build_marts(spark, warehouse.folder, [REVENUE_MODEL, broken])
+    monkeypatch.setattr(models, "DAILY_MODELS", [REVENUE_MODEL, broken])
+    with pytest.raises(ModelsFailed, match="fct_region_summary failed") as failure:
+        marts.build_marts(spark, warehouse.folder)
     assert list(failure.value.errors) == ["fct_region_summary"]
     assert stored(warehouse) == before
     assert raw_table.touched_days(warehouse.version()) == {date(2025, 3, 1)}
@@ -73,15 +75,15 @@ def test_sql_models_see_the_new_marts_and_each_other(spark, warehouse, tmp_path)
     (tmp_path / "2_shares.sql").write_text("""
         SELECT `net spend`, (SELECT sum(net_revenue) FROM fct_daily_revenue) AS total
         FROM spend -- one row per customer""")
-    models = [*MODELS, *read_sql_models(str(tmp_path))]
+    own = read_sql_models(str(tmp_path))
     for number, run in enumerate(NIGHTS[:2], 1):
         ingest.ingest(warehouse, landing(spark, {f"{number}.csv": orders_file([number])}), run)
-        marts.update_marts(spark, warehouse.folder, models)
+        marts.update_marts(spark, warehouse.folder, own)
     assert rows(marts.open_tables(spark, warehouse.folder)["shares"]) == [(20, 20)]
 
-    with pytest.raises(marts.ModelsFailed, match="fct_daily_revenue failed: another model"):
-        marts.update_marts(spark, warehouse.folder, [*MODELS, SqlModel("fct_daily_revenue", "")])
-    assert "shares" not in marts.update_marts(spark, warehouse.folder, models[:-1])
+    with pytest.raises(ModelsFailed, match="fct_daily_revenue failed: its name is taken"):
+        marts.update_marts(spark, warehouse.folder, {"fct_daily_revenue": "SELECT 1 AS one"})
+    assert "shares" not in marts.update_marts(spark, warehouse.folder, {"spend": own["spend"]})
 
 
 def test_the_dashboard_needs_built_marts(spark, warehouse):
