@@ -47,6 +47,12 @@ def computed_ahead(
         pool.shutdown(cancel_futures=True)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as `explain("formatted")` prints it."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """Some or all columns of a result as sorted tuples, nulls last."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

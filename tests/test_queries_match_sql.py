@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from daybook.queries.catalog import all_queries
-from tests.compare import assert_same, computed_ahead, sql_result
+from tests.compare import assert_same, computed_ahead, plan_of, sql_result
 
 ESTIMATES = "daybook.queries.estimates"
 EXACT = {name: query for name, query in all_queries().items() if query.__module__ != ESTIMATES}
@@ -16,8 +18,8 @@ def results(spark, request, sample_export, awkward_export, empty_export):
     exports = {"sample": sample_export, "awkward": awkward_export, "empty": empty_export}
 
     def both_ways(name: str, export: str) -> tuple:
-        query, data_dir = EXACT[name], exports[export]
-        return query(spark, data_dir).toArrow(), sql_result(query, data_dir)
+        result = EXACT[name](spark, exports[export])
+        return result.toArrow(), sql_result(EXACT[name], exports[export]), plan_of(result)
 
     with computed_ahead(request, both_ways, "name", "export") as pending:
         yield pending
@@ -26,4 +28,12 @@ def results(spark, request, sample_export, awkward_export, empty_export):
 @pytest.mark.parametrize("export", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(results, name, export):
-    assert_same(*results[name, export].result())
+    actual, expected, _ = results[name, export].result()
+    assert_same(actual, expected)
+
+
+@pytest.mark.parametrize("export", ["sample"])
+@pytest.mark.parametrize("name", EXACT)
+def test_query_joins_on_keys_and_calls_no_python_per_row(results, name, export):
+    *_, plan = results[name, export].result()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
