@@ -1,4 +1,4 @@
-"""Guards for doubles, and a median whose state does not grow with the number of rows."""
+"""Guards for doubles, and quartiles whose state does not grow with the number of rows."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ def whole(number: str) -> Column:
     return F.expr(f"if({number} = rint({number}), try_cast({number} AS int), NULL)")
 
 
-def coarse_median(value: str, weight: str = "1", digits: int = 5) -> Column:
-    """Aggregate: the median of values rounded to some significant digits.
+def coarse_quartiles(value: str, weight: str = "1", digits: int = 5) -> Column:
+    """Aggregate: the three quartiles of values rounded to some significant digits.
 
     An exact percentile holds every distinct value of its group, and a sketch depends on the
     order of merging. Rounding first bounds the number of distinct values and keeps reruns equal.
@@ -25,4 +25,4 @@ def coarse_median(value: str, weight: str = "1", digits: int = 5) -> Column:
     number = f"cast({value} AS double)"
     scale = f"pow(10, {digits - 1} - floor(log10(abs({number}))))"
     rounded = f"if({number} = 0, 0D, rint({number} * {scale}) / {scale})"
-    return F.expr(f"percentile({rounded}, 0.5, {weight})")
+    return F.expr(f"percentile({rounded}, array(0.25, 0.5, 0.75), {weight})")

@@ -2,55 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.filenames import base_name, feed_and_date
-from daybook.functions.numbers import coarse_median
+from daybook.functions.numbers import coarse_quartiles
 from daybook.functions.times import DayRange
 from daybook.operators.facts import net_revenue
 from daybook.rules import REGIONS
 from daybook.runtime import pin
 
-# A series' level is learned from its last so many days with data, to follow growth.
+# A series' level is learned from its last so many days with data, and growth is assumed to go on
+# for no longer than that.
 RECENT_DAYS = 28
 
-# A file is unusual if it is off its expected size by more than this factor.
+# A day or file is unusual if it is off its expected size by more than this factor.
 UNUSUAL_FACTOR = 2
 
 
-def weekly_forecast(history: DataFrame) -> DataFrame:
-    """Learn `expected` for each `series` and `weekday` from one `value` per series and `day`.
+def fit_weekly_model(history: DataFrame) -> DataFrame:
+    """Learn one row per `series`, for `predict`, from one `value` per series and `day`.
 
-    The model is a series' recent level times a weekday factor that all series share. Every step
-    is a median, since the history holds the very incomplete and corrupt days that are to be
-    found. Days without a row are gaps, not zeros.
+    The model is a series' recent level times a weekday factor and a daily growth that all series
+    share. The history holds the very incomplete and corrupt days that are to be found, so levels
+    and factors are medians and growth leaves unusual days out. Days without a row are gaps.
     """
-    observed = history.selectExpr(
-        "series",
-        "weekday(day) AS weekday",
-        "double(value) AS value",
-        "percentile(double(value), 0.5) OVER (PARTITION BY series) AS typical",
-        "row_number() OVER (PARTITION BY series ORDER BY day DESC) AS age",
+    observed = pin(
+        history.selectExpr(
+            "series",
+            "day",
+            "double(value) AS value",
+            "percentile(double(value), 0.5) OVER (PARTITION BY series) AS typical",
+            "max(day) OVER (PARTITION BY series) AS last_day",
+            "row_number() OVER (PARTITION BY series ORDER BY day DESC) AS age",
+        )
     )
-    seven_factors = (
-        observed.where("typical > 0 AND value > 0")
-        .groupBy("weekday")
-        .agg(coarse_median("value / typical", digits=3).alias("factor"))
-        .selectExpr("map_from_entries(collect_list(struct(weekday, factor)))")
+    shares = observed.where("typical > 0 AND value > 0").selectExpr("*", "value / typical AS share")
+    median_share = coarse_quartiles("share", digits=3)[1]
+    by_weekday = dict(shares.groupBy(F.weekday("day")).agg(median_share).collect())
+    factors = F.lit([by_weekday.get(weekday, 1.0) for weekday in range(7)])
+    (growth,) = (
+        shares.withColumn("surplus", F.ln(F.col("share") / factors[F.weekday("day")]))
+        .where(f"abs(surplus) < ln({UNUSUAL_FACTOR})")
+        .selectExpr("coalesce(round(regr_slope(surplus, datediff(day, last_day)), 4), 0)")
+        .first()
     )
-    factor = "coalesce(try_element_at(factors, weekday), 1)"
-    levels = (
+    shared = {"factors": factors, "growth": F.lit(growth)}
+    return (
         observed.where(f"age <= {RECENT_DAYS}")
-        .withColumn("factors", seven_factors.scalar())
-        .groupBy("series")
-        .agg(F.expr(f"median(value / {factor}) AS level"), F.expr("first(factors) AS factors"))
-    )
-    return levels.selectExpr("*", "explode(sequence(0, 6)) AS weekday").selectExpr(
-        "series", "weekday", f"level * {factor} AS expected"
+        .withColumns(shared)
+        .groupBy("series", "last_day", *shared)
+        .agg(F.expr(f"median(value / {_swing('day')}) AS level"))
     )
 
 
+def predict(day: str) -> Column:
+    """The value to expect on a day, over the columns of `fit_weekly_model`."""
+    return F.expr(f"level * {_swing(day)}")
+
+
+def _swing(day: str) -> str:
+    days_on = f"greatest(-{RECENT_DAYS}, least({RECENT_DAYS}, datediff({day}, last_day)))"
+    return f"(factors[weekday({day})] * exp(growth * {days_on}))"
+
+
 def forecast_region_revenue(orders: DataFrame, training: DayRange, horizon: DayRange) -> DataFrame:
     """Put each agreed region's expected revenue beside the actual one for the horizon's days."""
     daily = pin(
@@ -59,9 +74,9 @@ def forecast_region_revenue(orders: DataFrame, training: DayRange, horizon: DayR
         .agg(net_revenue().alias("value"))
     )
     return (
-        weekly_forecast(daily.where(training.covers("day")))
+        fit_weekly_model(daily.where(training.covers("day")))
         .withColumn("day", F.explode(horizon.days()))
-        .where("weekday(day) = weekday")
+        .withColumn("expected", predict("day"))
         .join(daily, ["series", "day"], "left")
         .selectExpr(
             "series AS region",
@@ -85,13 +100,13 @@ def expected_file_rows(raw: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumns(feed_and_date("_source_file"))
         .selectExpr("feed AS series", "file_date AS day", "count AS value")
     )
-    expectations = weekly_forecast(pin(sizes).dropna()).withColumnRenamed("series", "feed")
+    model = fit_weekly_model(pin(sizes).dropna()).withColumnRenamed("series", "feed")
     return (
         profiles.where("loadable")
         .withColumn("filename", base_name("path"))
         .withColumns(feed_and_date("filename"))
-        .withColumn("weekday", F.weekday("file_date"))
-        .join(expectations, ["feed", "weekday"])
+        .join(model, "feed")
+        .withColumn("expected", predict("file_date"))
         .selectExpr(
             "path",
             "feed",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.numbers import coarse_median
+from daybook.functions.numbers import coarse_quartiles
 from daybook.operators.filters import where_computed
 from daybook.operators.joins import lookup_join
 from daybook.operators.staging import REQUIRED
@@ -13,6 +13,9 @@ from daybook.operators.staging import REQUIRED
 # A median of fewer orders than this could itself be a wrong price.
 TRUSTED_ORDERS = 3
 
+# Prices that differ by less than about this many doublings are alike for any product.
+FINEST_STEP = 0.25
+
 _PRODUCT_DAY = ["product_id", "sale_date"]
 _VALID_BUT_FOR_PRICE = " AND ".join(
     f"{name} IS NOT NULL" for name in REQUIRED if name != "unit_price"
@@ -23,7 +26,7 @@ _VALID_BUT_FOR_PRICE = " AND ".join(
 _CLASSES = {
     "price": """CASE WHEN unit_price <= 0 THEN -42 + int(sign(unit_price))
                      WHEN coalesce(usual_price, 0) <= 0 THEN 0
-                     ELSE int(greatest(-40, least(40, rint(4 * log2(price_ratio))))) END""",
+                     ELSE int(greatest(-40, least(40, rint(log2(price_ratio) / step)))) END""",
     "qty": "if(qty = 0, 0, int(sign(qty) * (1 + floor(2 * log2(abs(double(qty)))))))",
     "discount": """CASE WHEN discount_pct < 0 THEN -1 WHEN discount_pct > 1 THEN 21
                         ELSE int(rint(20 * double(discount_pct))) END""",
@@ -35,16 +38,22 @@ def usual_prices(typed: DataFrame) -> DataFrame:
 
     Prices move in steps, so the day's own median is best. A day with few priced orders takes the
     nearest day that has enough, and failing that the product's median day. The price is null for
-    a product that has no valid order.
+    a product that has no valid order. `step` is how many doublings the product's ordinary prices
+    span, which is many for an id that stands for all sorts of goods.
     """
     days = (
         where_computed(typed, _VALID_BUT_FOR_PRICE)
         .groupBy(*_PRODUCT_DAY, "unit_price")
         .agg(F.expr("count(unit_price) AS orders"))
         .groupBy(*_PRODUCT_DAY)
-        .agg(coarse_median("unit_price", "orders").alias("median"), F.expr("sum(orders) AS orders"))
+        .agg(
+            coarse_quartiles("unit_price", "orders").alias("quartiles"),
+            F.expr("sum(orders) AS orders"),
+        )
+        .selectExpr("*", "quartiles[0] AS low", "quartiles[1] AS median", "quartiles[2] AS high")
     )
     trusted = f"if(orders >= {TRUSTED_ORDERS}, struct(sale_date AS day, median), NULL)"
+    over_all_days = "percentile({}) OVER (PARTITION BY product_id)".format
     by_date = "PARTITION BY product_id ORDER BY sale_date"
     nearest = """
         if(earlier IS NULL OR later.day - sale_date < sale_date - earlier.day, later, earlier)"""
@@ -52,9 +61,12 @@ def usual_prices(typed: DataFrame) -> DataFrame:
         *_PRODUCT_DAY,
         f"last({trusted}, true) OVER ({by_date}) AS earlier",
         f"last({trusted}, true) OVER ({by_date} DESC) AS later",
-        "percentile(median, 0.5) OVER (PARTITION BY product_id) AS overall",
+        f"{over_all_days('median, 0.5')} AS overall",
+        f"try_divide({over_all_days('high, 0.75')}, {over_all_days('low, 0.25')}) AS span",
     ).selectExpr(
-        *_PRODUCT_DAY, f"cast(coalesce({nearest}.median, overall) AS decimal(15,4)) AS usual_price"
+        *_PRODUCT_DAY,
+        f"cast(coalesce({nearest}.median, overall) AS decimal(15,4)) AS usual_price",
+        f"greatest(log2(span), {FINEST_STEP}D) AS step",
     )
 
 
@@ -78,11 +90,11 @@ def estimate_missing_prices(typed: DataFrame, prices: DataFrame) -> DataFrame:
 def score_corrupt_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Score each staged order by how rare its price, quantity and discount are together.
 
-    A `score` of 3 puts an order among the rarest thousandth, 4 among the rarest ten-thousandth.
-    A combination's likelihood blends how many other orders have it with how many should if the
-    three were independent, so both an odd value and an odd pairing of usual values stand out.
-    Each of the three gets a score of its own, and `main_reason` names the highest. An order
-    without a product has no usual price to differ from.
+    Each of the three has a score, where 3 means among the rarest thousandth, and `main_reason`
+    names the highest. `joint_score` is the same for their combination, whose likelihood blends
+    how many other orders have it with how many should if the three were independent. `score` is
+    the mean of the two kinds, so an odd pairing of usual values stands out, but an impossible
+    value does more. An order without a product has no usual price to differ from.
     """
     classed = (
         lookup_join(orders, prices.dropna(), _PRODUCT_DAY, "order_id", "left")
@@ -100,6 +112,7 @@ def score_corrupt_orders(orders: DataFrame, prices: DataFrame) -> DataFrame:
         "discount_pct",
         "usual_price",
         *[f"{name}_score" for name in _CLASSES],
+        "joint_score",
         "score",
         "main_reason",
     )
@@ -120,7 +133,12 @@ def _score_combinations(combinations: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             *[f"{rarity(f'{name}_count')} AS {name}_score" for name in _CLASSES],
-            f"{rarity(f'count - 1 + sqrt(total * {if_independent})')} AS score",
+            f"{rarity(f'count - 1 + sqrt(total * {if_independent})')} AS joint_score",
+        )
+        .selectExpr("*", f"greatest({reasons}) AS rarest")
+        .selectExpr(
+            "*",
+            "(rarest.score + joint_score) / 2 AS score",
+            "if(rarest.score > 0, rarest.name, NULL) AS main_reason",
         )
-        .selectExpr("*", f"if(score > 0, greatest({reasons}).name, NULL) AS main_reason")
     )

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which must outlive any one executor.
@@ -53,6 +55,17 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def with_totals(
+    rows: DataFrame, action: Callable[[DataFrame], Result], **totals: str
+) -> tuple[Result, dict[str, Any]]:
+    """Run an action that reads all rows, and take the named SQL aggregates in the same pass."""
+    if not totals:
+        return action(rows), {}
+    observation = Observation()
+    aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
+    return action(rows.observe(observation, *aggregates)), observation.get
+
+
 @dataclass(frozen=True)
 class Measured:
     """Pinned rows with their number and their approximate size in memory."""
@@ -65,10 +78,8 @@ class Measured:
 def measure(rows: DataFrame) -> Measured:
     """Pin rows and size them in the same pass, so that a plan can be chosen on facts."""
     width = " + ".join(_width(field) for field in rows.schema)
-    size = Observation()
-    totals = F.expr("count(*) AS count"), F.expr(f"coalesce(sum(0L + {width}), 0) AS bytes")
-    pinned = pin(rows.observe(size, *totals))
-    return Measured(pinned, **size.get)
+    pinned, size = with_totals(rows, pin, count="count(*)", bytes=f"coalesce(sum(0L + {width}), 0)")
+    return Measured(pinned, **size)
 
 
 def _width(field: StructField) -> str:

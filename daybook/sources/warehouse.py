@@ -13,9 +13,9 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from daybook.runtime import with_totals
 from daybook.schema import Table
 from daybook.sources import storage
 
@@ -122,10 +122,7 @@ class Draft(Version):
         rows = rows.selectExpr(
             *[f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
         )
-        observation = Observation()
-        if totals:
-            aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
-            rows = rows.observe(observation, *aggregates)
-        rows.write.parquet(f"{self.warehouse.folder}/{part}")
+        path = f"{self.warehouse.folder}/{part}"
+        _, taken = with_totals(rows, lambda observed: observed.write.parquet(path), **totals)
         self.parts[table.name] = [*kept, part]
-        return Written(self._read_parts(table, [part]), observation.get if totals else {})
+        return Written(self._read_parts(table, [part]), taken)

@@ -19,7 +19,7 @@ def table_stream(spark: SparkSession, folder: str, table: Table, **options: obje
 
 
 def listing_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """The relative `path` and `arrived_at` of each file that appears under a folder.
+    """The relative `path`, `arrived_at` and `size_bytes` of each file that appears in a folder.
 
     Spark does not report empty files, names that start with an underscore, or files rewritten in
     place. A batch load of the same folder picks those up.
@@ -36,5 +36,6 @@ def listing_stream(spark: SparkSession, folder: str, **options: object) -> DataF
                 "timestampadd(MICROSECOND, unix_micros(modificationTime),"
                 " TIMESTAMP_NTZ'1970-01-01') AS arrived_at"
             ),
+            F.col("length").alias("size_bytes"),
         )
     )

@@ -171,6 +171,13 @@ def test_corrupted_orders_get_the_highest_scores(spark):
     assert [reason for _, reason in worst[:3]] == ["price", "qty", "discount"]
 
 
+def test_reviewing_one_percent_finds_the_values_that_the_contract_forbids(spark, larger_export):
+    forbidden = "qty > 100 OR unit_price NOT BETWEEN 0.01 AND 10000 OR discount_pct > 1"
+    scores = estimates.score_corrupt_orders(spark, larger_export)
+    worst_first = [bad for _, bad in reversed(rows(scores.selectExpr("score", forbidden)))]
+    assert sum(worst_first[: len(worst_first) // 100]) == sum(worst_first) > 0
+
+
 def test_the_revenue_forecast_beats_the_training_mean(spark, larger_export):
     orders = staged_orders(spark, larger_export).where(estimates.TRAINING_DAYS.covers("sale_date"))
     totals = orders.groupBy("region", "sale_date").agg(F.sum("net").alias("net"))
@@ -196,6 +203,18 @@ def test_the_forecast_ignores_gaps_spikes_and_later_orders(spark):
     assert rows(forecast) == [("North", day, prices.get(day), takings(day)) for day in days[35:]]
 
 
+def test_the_forecast_follows_steady_growth(spark):
+    days = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(56)]
+    sales = [
+        sale(number, order_timestamp=str(day), unit_price=100 * 1.005**number)
+        for number, day in enumerate(days)
+    ]
+    training, horizon = DayRange(days[0], days[41]), DayRange(days[42], days[-1])
+    forecast = forecasts.forecast_region_revenue(staged_frame(spark, sales), training, horizon)
+    actual, expected = zip(*rows(forecast, "actual_revenue", "expected_revenue"))
+    assert expected == pytest.approx([float(amount) for amount in actual], rel=0.025)
+
+
 def test_expected_file_sizes_beat_the_feed_mean(spark, larger_export):
     training = raw_sales(spark, larger_export).where(r"_source_file RLIKE r'_[\d-]{10}\.csv$'")
     sizes = rows(training.groupBy("_source_file").agg(F.count_distinct("order_id")))

@@ -130,6 +130,13 @@ def test_one_huge_file_is_parsed_by_several_tasks(spark, tmp_path):
     assert len(sizes) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+def test_the_number_of_tasks_follows_the_bytes_to_read(spark, tmp_path, monkeypatch):
+    tasks, content = spark.sparkContext.defaultParallelism + 3, orders_file(range(10))
+    monkeypatch.setattr("daybook.sources.folder.TASK_BYTES", len(content))
+    folder = write_folder(tmp_path, {f"{number}.csv": content for number in range(tasks)})
+    assert LandingFolder.scan(spark, folder).blocks().rdd.getNumPartitions() == tasks
+
+
 def test_a_file_that_is_not_utf8_is_unreadable(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(csv_file(line(1, product_name="Café")).encode("latin-1"))
     folder = LandingFolder.scan(spark, str(tmp_path))
