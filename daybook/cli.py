@@ -5,134 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict
-from datetime import date, datetime, timezone
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-
-from daybook.functions.times import DayRange
-from daybook.plans import guarded, ingest, marts, raw_table
-from daybook.plans.audits import AUDITS, run_audit
-from daybook.plans.dashboard import open_dashboard
-from daybook.plans.delivery_check import check_deliveries
-from daybook.plans.investigation import explain_change, investigate_day
-from daybook.plans.sql_models import read_sql_models
-from daybook.queries.catalog import all_queries, read_arguments
-from daybook.rules import DEFAULT_LIMITS, Limits
-from daybook.schema import PRODUCT_CATALOG
-from daybook.sources.warehouse import Warehouse
-from daybook.streaming.ingest import watch_folder
-
-Arguments = argparse.Namespace
-Results = Mapping[str, DataFrame]
-
-HALTED_STATUS = 3
-
-_PLAIN_LIMITS = ("max_null_share", "max_duplicate_share", "min_rows", "max_rows")
-
-
-class LoadHalted(Exception):
-    """The quality gate stopped a load; `verdicts` are the files that stopped it."""
-
-    def __init__(self, verdicts: DataFrame) -> None:
-        super().__init__("the load was halted for review")
-        self.verdicts = verdicts
-
-
-def load(spark: SparkSession, args: Arguments) -> Results:
-    """Load the new and changed files of a landing folder."""
-    warehouse, run, results = Warehouse(spark, args.warehouse), _run(args), {}
-    landing = ingest.scan_landing(warehouse, args.landing, args.trust_file_times)
-    if args.policy == "lenient":
-        report = ingest.ingest(warehouse, landing, run)
-    elif args.policy == "quarantine":
-        outcome = guarded.ingest_with_quarantine(warehouse, landing, run)
-        report, results["quarantined"] = outcome.report, outcome.verdicts.dropna(subset="reason")
-    else:
-        outcome = guarded.ingest_unless_halted(warehouse, landing, run)
-        if outcome.report is None:
-            raise LoadHalted(outcome.verdicts.dropna(subset="reason"))
-        report = outcome.report
-    print(", ".join(f"{name}: {value}" for name, value in asdict(report).items()))
-    return results
-
-
-def refresh(spark: SparkSession, args: Arguments) -> Results:
-    """Load, then update the marts: the nightly job, and the backfill of a new warehouse."""
-    results = load(spark, args)
-    marts.update_marts(spark, args.warehouse, args.models)
-    return results
-
-
-def check(spark: SparkSession, args: Arguments) -> Results:
-    """Log the findings of a load without loading anything; show failures and warnings."""
-    warehouse = Warehouse(spark, args.warehouse)
-    landing = ingest.scan_landing(warehouse, args.landing, args.trust_file_times)
-    findings = ingest.check_load(warehouse, landing, _run(args))
-    return {"findings": findings.where("status <> 'PASS'").orderBy("status", "path", "check_name")}
-
-
-def deliveries(spark: SparkSession, args: Arguments) -> Results:
-    """Log and show each feed's missed deadlines, late arrivals and misnamed files."""
-    warehouse, run = Warehouse(spark, args.warehouse), _run(args)
-    landing = ingest.scan_landing(warehouse, args.landing, args.trust_file_times)
-    findings = check_deliveries(warehouse, landing, run.expected, run.time)
-    return {"findings": findings.orderBy("status", "path", "check_name")}
-
-
-def watch(spark: SparkSession, args: Arguments) -> Results:
-    """Load files and update the marts as files land; without --every, until caught up."""
-    warehouse = Warehouse(spark, args.warehouse)
-    options = {"limits": _limits(args), "renames": dict(args.rename)}
-    update_marts = partial(marts.restate_marts, sql_models=args.models)
-    watch_folder(args.landing, warehouse, args.every, update_marts, **options).awaitTermination()
-    return {}
-
-
-def adopt(spark: SparkSession, args: Arguments) -> Results:
-    """Start a warehouse from existing Parquet tables, without copying them."""
-    warehouse = Warehouse(spark, args.warehouse)
-    raw_table.adopt(warehouse, args.raw_sales, args.loaded_files, args.dq_log)
-    return {}
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
+from pyspark.sql import SparkSession
 
-def build_marts(spark: SparkSession, args: Arguments) -> Results:
-    """Rebuild all marts from the whole raw table, and show their control totals."""
-    built = marts.build_marts(spark, args.warehouse, args.models)
-    return {"control_totals": marts.control_totals(built)}
-
-
-def dashboard(spark: SparkSession, args: Arguments) -> Results:
-    """Give the figures and detail tables of the finance dashboard."""
-    board = open_dashboard(spark, args.warehouse)
-    return {"panels": board.panels(), **board.detail_tables()}
-
-
-def investigate(spark: SparkSession, args: Arguments) -> Results:
-    """Tell why a day's revenue changed between two times."""
-    warehouse = Warehouse(spark, args.warehouse)
-    causes = explain_change(warehouse, args.before, args.after, args.day)
-    return {"causes": causes, **vars(investigate_day(warehouse, args.day, args.before, args.after))}
-
-
-def audit(spark: SparkSession, args: Arguments) -> Results:
-    """Run an audit over everything that a warehouse has loaded."""
-    catalog = args.catalog and spark.read.schema(PRODUCT_CATALOG.ddl).parquet(args.catalog)
-    return {args.name: run_audit(Warehouse(spark, args.warehouse), args.name, catalog)}
-
-
-def sql(spark: SparkSession, args: Arguments) -> Results:
-    """Run Spark SQL over the tables and marts of a warehouse."""
-    marts.open_tables(spark, args.warehouse, args.version)
-    return {"result": spark.sql(args.statement)}
-
+from daybook import commands
+from daybook.commands import Arguments, LoadHalted, Results
+from daybook.plans.audits import AUDITS
+from daybook.plans.period_reports import REPORTS
+from daybook.plans.sql_models import read_sql_models
+from daybook.queries.catalog import all_queries
+from daybook.rules import DEFAULT_LIMITS
 
-def query(spark: SparkSession, args: Arguments) -> Results:
-    """Run a ready-made query over a folder of exported tables."""
-    chosen = all_queries()[args.name]
-    return {args.name: chosen(spark, args.export, **read_arguments(chosen, dict(args.set)))}
+HALTED_STATUS = 3
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -160,18 +46,6 @@ def _deliver(results: Results, args: Arguments) -> None:
             rows.show(args.rows, truncate=60)
 
 
-def _run(args: Arguments) -> ingest.Run:
-    time = args.run_time or datetime.now(timezone.utc)
-    expected = DayRange(*args.expect) if args.expect else DayRange.month_so_far(time)
-    return ingest.Run(time, expected, _limits(args), renames=dict(args.rename))
-
-
-def _limits(args: Arguments) -> Limits:
-    shares = {column: float(share) for column, share in args.null_share}
-    plain = {name: getattr(args, name) for name in _PLAIN_LIMITS}
-    return Limits(**plain, column_null_shares=shares)
-
-
 def _setting(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
@@ -179,18 +53,19 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("daybook", description="Daily sales files to revenue figures.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable[[SparkSession, Arguments], Results], *folders: str):
         name = job.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        options = choices.add_parser(name, help=job.__doc__, description=job.__doc__)
         options.set_defaults(command=job)
         for folder in folders:
             options.add_argument(folder, help=f"the {folder} folder")
         _add_common_options(options)
         return options
 
-    loading, refreshing = (command(job, "landing", "warehouse") for job in (load, refresh))
+    loading = command(commands.load, "landing", "warehouse")
+    refreshing = command(commands.refresh, "landing", "warehouse")
     for options in (loading, refreshing):
         _add_run_options(options)
         options.add_argument(
@@ -199,37 +74,45 @@ def _parser() -> argparse.ArgumentParser:
             default="lenient",
             help="map drifted columns where possible, hold drifted files back, or halt the run",
         )
-    for job in (check, deliveries):
-        _add_run_options(command(job, "landing", "warehouse"))
+    _add_run_options(command(commands.check, "landing", "warehouse"))
+    _add_schedule_options(command(commands.deliveries, "landing", "warehouse"))
 
-    watching = command(watch, "landing", "warehouse")
-    watching.add_argument("--every", help="how often to look for files, such as '5 minutes'")
+    watching = command(commands.watch, "landing", "warehouse")
     _add_file_options(watching)
+    following = command(commands.follow, "source", "warehouse")
+    _add_name(following, sorted(commands.STREAMS))
+    for options in (watching, following):
+        options.add_argument("--every", help="how often to look for files, such as '5 minutes'")
 
-    options = command(adopt, "warehouse")
+    options = command(commands.adopt, "warehouse")
     for table in ("raw-sales", "loaded-files", "dq-log"):
         options.add_argument(f"--{table}", metavar="PATH")
 
-    for options in (refreshing, watching, command(build_marts, "warehouse")):
+    for options in (refreshing, watching, command(commands.build_marts, "warehouse")):
         options.add_argument(
             "--models", type=read_sql_models, metavar="FOLDER", help="further marts, as .sql files"
         )
-    command(dashboard, "warehouse")
+    command(commands.dashboard, "warehouse")
 
-    options = command(investigate, "warehouse")
+    options = command(commands.report, "warehouse")
+    _add_name(options, sorted(REPORTS))
+    for end in ("first", "last"):
+        options.add_argument(end, type=date.fromisoformat, help=f"the {end} sale date to cover")
+
+    options = command(commands.investigate, "warehouse")
     options.add_argument("day", type=date.fromisoformat, help="the sale date in question")
     options.add_argument("before", type=datetime.fromisoformat, help="when it was first looked at")
     options.add_argument("after", type=datetime.fromisoformat, help="when it had changed")
 
-    options = command(audit, "warehouse")
+    options = command(commands.audit, "warehouse")
     _add_name(options, sorted(AUDITS))
     options.add_argument("--catalog", metavar="PATH", help="the product catalogue, as Parquet")
 
-    options = command(sql, "warehouse")
+    options = command(commands.sql, "warehouse")
     options.add_argument("statement")
     options.add_argument("--version", type=int, help="read this earlier state of the warehouse")
 
-    options = command(query, "export")
+    options = command(commands.query, "export")
     _add_name(options, sorted(all_queries()))
     _add_settings(options, "--set", "an argument of the query, such as day=2025-03-17")
     return parser
@@ -252,7 +135,7 @@ def _add_common_options(options: argparse.ArgumentParser) -> None:
     _add_settings(options, "--conf", "a Spark setting")
 
 
-def _add_run_options(options: argparse.ArgumentParser) -> None:
+def _add_schedule_options(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--run-time",
         type=datetime.fromisoformat,
@@ -265,6 +148,10 @@ def _add_run_options(options: argparse.ArgumentParser) -> None:
         metavar=("FIRST", "LAST"),
         help="the days that should have a file (default: the month up to the day before the run)",
     )
+
+
+def _add_run_options(options: argparse.ArgumentParser) -> None:
+    _add_schedule_options(options)
     options.add_argument(
         "--trust-file-times",
         action="store_true",
@@ -274,7 +161,7 @@ def _add_run_options(options: argparse.ArgumentParser) -> None:
 
 
 def _add_file_options(options: argparse.ArgumentParser) -> None:
-    for name in _PLAIN_LIMITS:
+    for name in commands.PLAIN_LIMITS:
         flag, usual = f"--{name.replace('_', '-')}", getattr(DEFAULT_LIMITS, name)
         options.add_argument(flag, type=type(usual), default=usual, help=f"default: {usual}")
     _add_settings(options, "--null-share", "the limit for one column, such as region=0.2")

@@ -74,7 +74,7 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep every row whose key occurs in `wanted`, and few others, without shuffling `rows`.
+    """Keep every row whose SQL `key` occurs in `wanted`, and few others, shuffling none.
 
     Each wanted key sets three bits in one of `2 ** SIEVE_BITS` words, which bounds what is
     broadcast: a blocked Bloom filter. This goes in front of an exact step; beyond

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.operators import quality_log, reports
+from daybook.plans.models import with_marts
 from daybook.runtime import run_together
 from daybook.schema import DAILY_REVENUE, FINDINGS, PRODUCT_SUMMARY, REGION_SUMMARY
 from daybook.sources.warehouse import Warehouse
@@ -52,9 +53,7 @@ class Dashboard:
 
 def open_dashboard(spark: SparkSession, warehouse_folder: str) -> Dashboard:
     """Read the latest state of a warehouse, changing nothing in it."""
-    version = Warehouse(spark, warehouse_folder).version()
-    if not version.has(PRODUCT_SUMMARY):
-        raise ValueError(f"the marts in {warehouse_folder} have not been built yet")
+    version = with_marts(Warehouse(spark, warehouse_folder))
     tables = (DAILY_REVENUE, PRODUCT_SUMMARY, REGION_SUMMARY, FINDINGS)
     return Dashboard(*map(version.read, tables))
 

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame
 
 from daybook.functions.times import DayRange, instant
 from daybook.operators.findings import delivery_findings
+from daybook.runtime import pin
 from daybook.schema import FINDINGS
-from daybook.sources.landing import Landing
+from daybook.sources.landing import describe_files
 from daybook.sources.warehouse import Warehouse
 
 
 def check_deliveries(
-    warehouse: Warehouse, landing: Landing, expected: DayRange, as_of: datetime
+    warehouse: Warehouse, listing: DataFrame, expected: DayRange, as_of: datetime
 ) -> DataFrame:
     """Log the `delivery_findings` as of a time, for the dashboard to show, and return them.
 
-    A load only notices a day on which no feed at all delivered; this looks at every feed.
+    `listing` has the `path` and `arrived_at` of each sales file. A load only notices a day on
+    which no feed at all delivered; this looks at every feed.
     """
     draft = warehouse.draft()
-    findings = delivery_findings(landing.files(), expected, as_of)
+    findings = delivery_findings(pin(describe_files(listing)), expected, as_of)
     logged = draft.append(FINDINGS, findings.withColumn("run_ts", instant(as_of)))
     draft.publish()
     return logged.rows

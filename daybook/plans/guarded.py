@@ -11,7 +11,8 @@ from daybook.functions.times import instant
 from daybook.operators.file_checks import gate_decisions, profile_files, quarantine_outcomes
 from daybook.operators.records import rename_columns
 from daybook.operators.registry import IDENTITY, distinct_files, unregistered_files
-from daybook.plans.ingest import LoadReport, Run, finish_load, ingest, load_orders, record_load
+from daybook.plans import ingest
+from daybook.plans.ingest import LoadReport, Run
 from daybook.runtime import pin, run_together, scratch_table
 from daybook.schema import FILE_PROFILES, GATE_DECISIONS, QUARANTINE, REGISTRY
 from daybook.sources.landing import Landing
@@ -45,7 +46,7 @@ def ingest_unless_halted(warehouse: Warehouse, landing: Landing, run: Run) -> Gu
     if halts := decisions.totals["halts"]:
         log.warning("the load is halted by %d files; see %s", halts, GATE_DECISIONS.name)
         return GuardedLoad(verdicts, None)
-    return GuardedLoad(verdicts, ingest(warehouse, landing, run))
+    return GuardedLoad(verdicts, ingest.ingest(warehouse, landing, run))
 
 
 def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) -> GuardedLoad:
@@ -56,7 +57,8 @@ def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) ->
     """
     draft, files = _start(warehouse, landing)
     files = scratch_table(files.select("path", *IDENTITY), "unregistered")
-    load_orders(draft, landing, distinct_files(files), replace(run, strict=True))
+    if not ingest.has_begun(draft, run):
+        ingest.load_orders(draft, landing, distinct_files(files), replace(run, strict=True))
 
     # Of the files that are equal in name and content only one was read; all share its outcome.
     profiles = files.join(draft.read(FILE_PROFILES).drop("path"), IDENTITY)
@@ -70,13 +72,13 @@ def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) ->
         )
         draft.append(QUARANTINE, landing.only(newly_held).contents().join(newly_held, "path"))
 
-    run_together(warehouse.spark, hold, lambda: record_load(draft))
+    run_together(warehouse.spark, hold, lambda: ingest.record_load(draft))
     draft.publish()
-    return GuardedLoad(outcomes.drop("file_hash"), finish_load(warehouse))
+    return GuardedLoad(outcomes.drop("file_hash"), ingest.finish_load(warehouse))
 
 
 def _start(warehouse: Warehouse, landing: Landing) -> tuple[Draft, DataFrame]:
     """A draft with no load left open, and the files that it has not registered."""
-    finish_load(warehouse)
+    ingest.finish_load(warehouse)
     draft = warehouse.draft()
     return draft, unregistered_files(landing.files(), draft.read(REGISTRY))

@@ -116,11 +116,15 @@ def ingest(warehouse: Warehouse, landing: Landing, run: Run) -> LoadReport:
 
     Starting the latest run again completes it and repeats nothing.
     """
-    latest = finish_load(warehouse)
-    if latest is None or latest.run_ts != as_utc(run.time):
+    if not has_begun(warehouse.version(), run):
+        finish_load(warehouse)
         begin_load(warehouse, landing, run)
-        latest = finish_load(warehouse)
-    return latest
+    return finish_load(warehouse)
+
+
+def has_begun(version: Version, run: Run) -> bool:
+    """Whether the latest load, finished or not, is this very run."""
+    return version.notes.get(_LAST_LOAD, {}).get("run_ts") == as_utc(run.time).isoformat()
 
 
 def begin_load(warehouse: Warehouse, landing: Landing, run: Run) -> None:

@@ -20,6 +20,9 @@ _TOTALS = {
     "latest": "string(max(_loaded_at))",
 }
 
+# Ever coarser groups of order ids: those that differ in their last so many digits only.
+_NEIGHBOURHOODS = [f"left(order_id, length(order_id) - {digits})" for digits in (0, 2, 4, 6, 8)]
+
 
 @dataclass(frozen=True)
 class OrderLedger:
@@ -43,11 +46,16 @@ class OrderLedger:
     def read_around(self, version: Version, ids: DataFrame) -> DataFrame:
         """The rows of the orders in `ids`, and maybe others.
 
-        For a small batch this thins out a long history in the scan, ahead of any shuffle.
+        This thins out a long history in the scan, ahead of any shuffle. Feeds number their orders
+        in sequence, so ids that are too many for the sieve still fall into few neighbourhoods.
         """
-        if self.size(version) > SIEVE_CAPACITY and ids.count() <= SIEVE_CAPACITY:
-            return sieve(self.read(version), ids, "order_id")
-        return self.read(version)
+        stored = self.read(version)
+        if self.size(version) > SIEVE_CAPACITY:
+            counts = ids.select(*[F.approx_count_distinct(F.expr(key)) for key in _NEIGHBOURHOODS])
+            for key, count in zip(_NEIGHBOURHOODS, counts.first()):
+                if count <= SIEVE_CAPACITY:
+                    return sieve(stored, ids, key)
+        return stored
 
     def size(self, version: Version) -> int:
         """The number of orders, without reading any."""

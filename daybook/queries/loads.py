@@ -159,7 +159,7 @@ def quarantine_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
 def delivery_findings(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """The missed deadlines, late arrivals and misnamed files that the delivery check logs."""
     warehouse, landing = new_warehouse(spark, data_dir, DQ_LOG), landing_table(spark, data_dir)
-    return check_deliveries(warehouse, landing, DELIVERY_MONTH, as_of)
+    return check_deliveries(warehouse, landing.files(), DELIVERY_MONTH, as_of)
 
 
 def explain_load(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:

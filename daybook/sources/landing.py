@@ -22,23 +22,23 @@ BLOCK_BYTES = 4 << 20
 _ALL_THE_REST = 1 << 30
 
 
+def describe_files(listing: DataFrame, *keep: str) -> DataFrame:
+    """Beside each `path` and `arrived_at`, put what the path tells: name, folder, feed and date."""
+    return listing.select(
+        "path",
+        filenames.base_name("path").alias("filename"),
+        filenames.is_late("path").alias("is_late"),
+        "arrived_at",
+        *keep,
+    ).withColumns(filenames.feed_and_date("filename"))
+
+
 class Landing(ABC):
     """The sales files in the main and late folders of a landing area."""
 
     def files(self) -> DataFrame:
         """One row per file: its name, folder, arrival, size, MD5, feed and date."""
-        return (
-            self._fingerprints()
-            .select(
-                "path",
-                filenames.base_name("path").alias("filename"),
-                filenames.is_late("path").alias("is_late"),
-                "arrived_at",
-                "size_bytes",
-                "file_hash",
-            )
-            .withColumns(filenames.feed_and_date("filename"))
-        )
+        return describe_files(self._fingerprints(), "size_bytes", "file_hash")
 
     def headers(self) -> DataFrame:
         """One row per file: `path`, its trimmed `header` names and its `fault`, if any."""

@@ -47,4 +47,4 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if files.exists(location) or not files.rename(unfinished, location):
-        raise FileExistsError(path)
+        raise FileExistsError(path) if files.exists(location) else OSError(f"cannot write {path}")

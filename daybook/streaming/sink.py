@@ -7,11 +7,12 @@ is therefore kept in warehouse tables, where it is compact and open to batch que
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.sources.warehouse import Draft, Warehouse
+from daybook.sources.warehouse import ConcurrentChange, Draft, Warehouse
 
 
 def write_stream(
@@ -25,16 +26,17 @@ def write_stream(
 
     It runs at the interval `every`, such as '5 minutes'; without one it stops once it has caught
     up. A batch's number is published together with its changes, so a batch that Spark delivers
-    again after a failure is recognised and skipped.
+    again after a failure is recognised and skipped. If another job publishes in the meantime, the
+    batch is applied anew on top of that.
     """
     progress = f"stream {name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        draft = warehouse.draft()
-        if number > draft.notes.get(progress, -1):
+        while number > (draft := warehouse.draft()).notes.get(progress, -1):
             apply(draft, batch)
             draft.notes[progress] = number
-            draft.publish()
+            with suppress(ConcurrentChange):
+                draft.publish()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

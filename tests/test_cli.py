@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 
 from daybook.cli import HALTED_STATUS, main
@@ -25,7 +27,8 @@ def run(spark, capsys):
 
 def test_a_night_and_the_morning_after(spark, run, tmp_path):
     landing, warehouse = write_folder(tmp_path / "landing", FILES), tmp_path / "warehouse"
-    tonight = (landing, warehouse, "--run-time", "2025-03-02T02:00", "--trust-file-times")
+    at_two = (landing, warehouse, "--run-time", "2025-03-02T02:00")
+    tonight = (*at_two, "--trust-file-times")
     limits = ("--min-rows", 1, "--null-share", "region=0.2")
 
     assert "not agreed [channel]" in run("check", *tonight, *limits)
@@ -34,8 +37,9 @@ def test_a_night_and_the_morning_after(spark, run, tmp_path):
     assert "files_loaded: 1" in loaded
     assert "schema_drift" in loaded
 
-    assert "not delivered" in run("deliveries", *tonight, "--expect", "2025-02-28", "2025-03-01")
+    assert "not delivered" in run("deliveries", *at_two, "--expect", "2025-02-28", "2025-03-01")
     assert "a_2025-03-01.csv" in run("audit", warehouse, "revenue_lineage")
+    assert "North" in run("report", warehouse, "regions", "2025-03-01", "2025-03-31")
     assert "total_revenue" in run("dashboard", warehouse)
     answer = run("investigate", warehouse, "2025-03-01", "2025-03-01T12:00", "2025-03-02T12:00")
     assert "a_2025-03-01.csv" in answer
@@ -62,6 +66,13 @@ def test_watching_until_caught_up(run, tmp_path):
     assert "|       0|" in run(*count_orders, "--version", 0)
 
 
+def test_following_another_systems_log(run, tmp_path, sample_export):
+    (tmp_path / "log").mkdir()
+    shutil.copyfile(f"{sample_export}/dq_log.parquet", tmp_path / "log" / "1.parquet")
+    run("follow", tmp_path / "log", tmp_path / "warehouse", "dq_panel")
+    assert "FAIL" in run("sql", tmp_path / "warehouse", "SELECT DISTINCT status FROM dq_panel")
+
+
 def test_a_ready_made_query(run, sample_export):
     assert "failures" in run("query", sample_export, "dq_status_counts")
 

@@ -163,7 +163,7 @@ def test_a_halted_run_stores_its_decisions_and_nothing_else(spark, warehouse):
 
 def test_quarantine_keeps_each_held_file_once_and_unchanged(spark, warehouse, tmp_path):
     folder = LandingFolder.scan(spark, write_folder(tmp_path / "landing", MIXED), piece_bytes=50)
-    for run in (MONDAY, TUESDAY):
+    for run in (MONDAY, TUESDAY, TUESDAY):
         guarded.ingest_with_quarantine(warehouse, folder, run)
     held = {
         "b_2025-03-01.csv": "unreadable",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daybook.operators import dedup, joins, links, ranking
 from daybook.plans import ingest, ledger, raw_table
 from daybook.queries.catalog import all_queries
+from daybook.schema import ORDERS
 from tests.builders import landing, order_id, orders_file, raw_frame, sale
 from tests.compare import assert_same, rows, sql_result
 
@@ -109,12 +110,18 @@ def test_a_sieve_keeps_all_wanted_rows_and_few_others_at_its_capacity(spark, mon
     assert others < 25_000
 
 
-def test_a_small_load_finds_its_duplicates_in_a_long_history(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(ledger, "SIEVE_CAPACITY", 50)
-    deliveries = {"a.csv": range(200), "b.csv": range(190, 210)}
+@pytest.mark.parametrize("capacity, compared", [(50, 10), (5, 100), (0, 1_000)])
+def test_a_load_meets_only_part_of_a_long_history_yet_finds_all_duplicates(
+    spark, warehouse, monkeypatch, capacity, compared
+):
+    monkeypatch.setattr(ledger, "SIEVE_CAPACITY", capacity)
+    deliveries = {"a.csv": range(1_000), "b.csv": range(990, 1_010)}
     for day, (name, numbers) in enumerate(deliveries.items(), 1):
-        files = landing(spark, {name: orders_file(numbers)})
+        files, before = landing(spark, {name: orders_file(numbers)}), warehouse.version()
         report = ingest.ingest(warehouse, files, ingest.Run(datetime(2025, 3, day)))
-    assert (report.duplicates_removed, report.total_rows) == (10, 210)
+    assert (report.duplicates_removed, report.total_rows) == (10, 1_010)
     added = raw_table.stored_orders(warehouse.version()).where("_source_file = 'b.csv'")
-    assert rows(added, "order_id") == [(order_id(number),) for number in range(200, 210)]
+    assert rows(added, "order_id") == [(order_id(number),) for number in range(1_000, 1_010)]
+
+    ids = raw_frame(spark, map(sale, deliveries["b.csv"]))
+    assert ledger.OrderLedger(ORDERS, "_source_path").read_around(before, ids).count() == compared

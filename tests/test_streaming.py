@@ -23,6 +23,7 @@ from daybook.schema import (
 from daybook.sources.warehouse import Draft
 from daybook.streaming.ingest import stream_ingest, watch_folder
 from daybook.streaming.marts import stream_quality_panel
+from daybook.streaming.sink import write_stream
 from daybook.streaming.sources import table_stream
 from tests.builders import ARRIVAL, arrow_table, landing_rows, order_id, orders_file, write_folder
 from tests.compare import rows
@@ -86,3 +87,17 @@ def test_a_batch_that_fails_around_its_publication_counts_once(
     assert rows(warehouse.read(QUALITY_PANEL), "first_run", "last_run", "times_logged") == [
         (datetime(2025, 3, 1), datetime(2025, 3, 3), 3)
     ]
+
+
+def test_a_batch_is_applied_anew_if_another_job_publishes_first(spark, warehouse, tmp_path):
+    def count_rows(draft: Draft, batch) -> None:
+        draft.notes["rows"] = draft.notes.get("rows", 0) + batch.count()
+        if draft.number == 1:
+            other = warehouse.draft()
+            other.notes["rows"] = 10
+            other.publish()
+
+    inbox = deliver(tmp_path / "inbox", LANDING_FILES, landing_rows({"a.csv": ""}))
+    files = table_stream(spark, inbox, LANDING_FILES)
+    write_stream(files, warehouse, "count", count_rows).awaitTermination()
+    assert warehouse.version().notes["rows"] == 11
