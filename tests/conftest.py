@@ -22,6 +22,7 @@ def spark():
         .config("spark.buffer.pageSize", "1m")
         .config("spark.driver.extraJavaOptions", JAVA_OPTIONS)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.stage.maxConsecutiveAttempts", "30")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
@@ -120,6 +121,25 @@ def test_a_run_that_dies_after_any_write_can_be_restarted(
     assert everything(restarted) == everything(undisturbed)
 
 
+def test_a_load_counts_the_same_when_it_keeps_losing_shuffle_output(spark, warehouse, undisturbed):
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+    host = environment.blockManager().blockManagerId().host()
+
+    def lose_executors() -> None:
+        for _ in range(20):
+            if not finished.wait(0.2):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    saboteur = threading.Thread(target=lose_executors)
+    saboteur.start()
+    try:
+        ingest.ingest(warehouse, landing(spark, MIXED), MONDAY)
+    finally:
+        finished.set()
+        saboteur.join()
+    assert everything(warehouse) == everything(undisturbed)
+
+
 def test_the_next_night_finishes_an_open_load_even_if_its_files_are_gone(
     spark, warehouse, undisturbed
 ):
