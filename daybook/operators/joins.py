@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.runtime import measure, pin
+from daybook.runtime import measure, pin, with_totals
 
 BROADCAST_BYTES = 32 << 20
-ROWS_PER_SHARD = 2_000_000
-MAX_HOT_KEYS = 100_000
+MIN_SHARD_ROWS = 64
+HOT_KEY_SAMPLE = 1 / 16
 SIEVE_BITS = 20
 SIEVE_CAPACITY = 16 << SIEVE_BITS
 
@@ -31,36 +31,70 @@ def lookup_join(
     """Attach a lookup table with one row per key to rows whose keys may be heavily skewed.
 
     The lookup is computed and sized first. A small one is broadcast, so `rows` is not shuffled.
-    Otherwise each hot key is salted into as many shards as it needs, by the column `spread_by`,
-    and only those keys' lookup rows are copied. Null keys match each other.
+    A large one takes `salted_join`. Null keys match each other.
     """
     table = measure(lookup)
     if table.bytes <= BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table.rows), keys, how)
+    return salted_join(rows, table.rows, keys, spread_by, how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_keys = F.broadcast(pin(_hot_keys(rows.select(key_hash.alias("_key_hash")))))
 
-    def salted(side: DataFrame, shard: str) -> DataFrame:
-        marked = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_shard", F.expr(shard)).drop("_key_hash", "_shards")
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Attach a lookup table of any size, with one row per key, by a balanced shuffle.
 
-    spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_shards, 1))")
-    copied = salted(table.rows, "explode(sequence(0L, coalesce(_shards, 1) - 1))")
+    Each hot key is salted into as many shards as it needs, by the value of `spread_by`, and only
+    those keys' lookup rows are copied. Unless the result of `hot_keys` is passed, a sample of the
+    rows names them. It only balances the work: a key that it misses is joined whole, unsalted.
+    """
+    if hot is None:
+        hot = sampled_hot_keys(rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0), keys)
+    every_shard = F.expr("explode(sequence(0L, _shards - 1))")
+    copied = _with_shard_count(lookup, keys, hot).withColumn("_shard", every_shard).drop("_shards")
+    spread = with_shard(rows, keys, hot, spread_by).drop("_shards")
     return join_null_safe(spread, copied.hint("merge"), [*keys, "_shard"], how).drop("_shard")
 
 
-def _hot_keys(key_hashes: DataFrame) -> DataFrame:
-    # These estimates only balance the work. A key that they miss is joined whole, unsalted.
-    fraction = min(1.0, 1_000 / ROWS_PER_SHARD)
-    return (
-        key_hashes.sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.expr(f"ceil(count(*) / {fraction * ROWS_PER_SHARD}D) AS _shards"))
-        .where("_shards > 1")
-        .orderBy(F.desc("_shards"))
-        .limit(MAX_HOT_KEYS)
+def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys whose `n_rows` would fill over half a task, with the shards that each needs.
+
+    They cannot be more than twice the shuffle partitions, so they are safe to broadcast.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent, size = with_totals(
+        counts.select(F.xxhash64(*keys).alias("_key_hash"), "n_rows"),
+        lambda hashed: pin(hashed.where(F.col("n_rows") > MIN_SHARD_ROWS)),
+        total="coalesce(sum(n_rows), 0)",
     )
+    shard_rows = max(MIN_SHARD_ROWS, size["total"] / (2 * partitions))
+    shards = F.ceil(F.col("n_rows") / shard_rows).alias("_shards")
+    return frequent.select("_key_hash", shards).where("_shards > 1")
+
+
+def sampled_hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Estimate `hot_keys` from the share `HOT_KEY_SAMPLE` of all rows."""
+    estimate = (F.count("*") / HOT_KEY_SAMPLE).alias("n_rows")
+    return hot_keys(sample.groupBy(*keys).agg(estimate), keys)
+
+
+def with_shard(
+    rows: DataFrame, keys: Sequence[str], hot: DataFrame, spread_by: Column | str
+) -> DataFrame:
+    """Add the number of `_shards` of each row's key, and the `_shard` that the row falls into."""
+    shard = F.pmod(F.xxhash64(spread_by), F.col("_shards"))
+    return _with_shard_count(rows, keys, hot).withColumn("_shard", shard)
+
+
+def _with_shard_count(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    marked = hashed.join(F.broadcast(hot), "_key_hash", "left").drop("_key_hash")
+    return marked.fillna(1, "_shards")
 
 
 def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

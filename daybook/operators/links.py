@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.components import connected_components
 from daybook.operators.dedup import per_order
 from daybook.operators.joins import lookup_join
-from daybook.runtime import measure, pin, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-ONE_TASK_LINKS = 200_000
+from daybook.runtime import pin
 
 
 def linked_files(raw: DataFrame) -> DataFrame:
@@ -42,50 +36,3 @@ def linked_files(raw: DataFrame) -> DataFrame:
     return lookup_join(members, groups, ["component"], "node").selectExpr(
         "node AS source_file", "group_file", "group_size", "shared_orders"
     )
-
-
-def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Label each `node` that is linked to some `other` with a member of its `component`.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into
-    the neighbour with the lowest hash, which shrinks any graph, long chains too, by a constant
-    factor. It is repeated until what is left has been measured to fit one task.
-    """
-    graph = measure(links.select("node", "other").where("node <> other"))
-    if graph.count <= ONE_TASK_LINKS:
-        return graph.rows.coalesce(1).mapInArrow(_union_find, "node string, component string")
-
-    both_ends = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    lot = "struct(xxhash64({0}, {1}) AS lot, {0} AS name)".format
-    leaders = pin(
-        graph.rows.selectExpr(both_ends)
-        .groupBy("node")
-        .agg(F.expr(f"min(least({lot('node', depth)}, {lot('other', depth)})).name AS leader"))
-    )
-    half_merged = lookup_join(graph.rows, leaders, ["node"], "other").selectExpr(
-        "other AS node", "leader AS other", "node AS origin"
-    )
-    merged = lookup_join(half_merged, leaders, ["node"], "origin").selectExpr(
-        "least(leader, other) AS node", "greatest(leader, other) AS other"
-    )
-    labels = connected_components(merged.distinct(), depth + 1).withColumnRenamed("node", "leader")
-    return lookup_join(leaders, labels, ["leader"], "node", "left").selectExpr(
-        "node", "coalesce(component, leader) AS component"
-    )
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for batch in batches:
-        for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-            parents[root(node)] = root(other)
-    if parents:
-        nodes = list(parents)
-        yield pa.RecordBatch.from_pydict({"node": nodes, "component": list(map(root, nodes))})

@@ -35,14 +35,25 @@ def spark():
     session.stop()
 
 
+def folder_from_environment(variable: str, contents: str) -> str:
+    if variable not in os.environ:
+        pytest.fail(f"set {variable} to the folder that holds {contents}", pytrace=False)
+    return os.environ[variable]
+
+
+@pytest.fixture(scope="session")
+def exports() -> str:
+    return folder_from_environment("TEST_DATA_DIR", "the sample exports sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
-def sample_export() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_export(exports) -> str:
+    return os.path.join(exports, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_export() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def larger_export(exports) -> str:
+    return os.path.join(exports, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -19,10 +19,9 @@ from tests.compare import assert_same, rows, sql_result
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "ROWS_PER_SHARD", 20)
+    monkeypatch.setattr(joins, "MIN_SHARD_ROWS", 20)
     monkeypatch.setattr(joins, "SIEVE_BITS", 6)
     monkeypatch.setattr(ranking, "ONE_TASK_BYTES", -1)
-    monkeypatch.setattr(links, "ONE_TASK_LINKS", 5)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
