@@ -12,9 +12,12 @@ from daybook.operators.facts import net_revenue
 from daybook.rules import REGIONS
 from daybook.runtime import pin
 
-# A series' level is learned from its last so many days with data, and growth is assumed to go on
-# for no longer than that.
-RECENT_DAYS = 28
+# Every day counts toward a series' level, with a weight that halves in so many days.
+HALF_LIFE_DAYS = 21
+LATEST_WEIGHT = 1000
+
+# Growth is damped over about so many days, which keeps the prediction for any date finite.
+DAMPING_DAYS = 180
 
 # A day or file is unusual if it is off its expected size by more than this factor.
 UNUSUAL_FACTOR = 2
@@ -23,9 +26,10 @@ UNUSUAL_FACTOR = 2
 def fit_weekly_model(history: DataFrame) -> DataFrame:
     """Learn one row per `series`, for `predict`, from one `value` per series and `day`.
 
-    The model is a series' recent level times a weekday factor and a daily growth that all series
-    share. The history holds the very incomplete and corrupt days that are to be found, so levels
-    and factors are medians and growth leaves unusual days out. Days without a row are gaps.
+    The model is a series' level times a weekday factor and a damped growth that all series share.
+    The history holds the very incomplete and corrupt days that are to be found, so levels and
+    factors are medians and growth leaves unusual days out. A level is learned from all of its
+    series' days, the later ones weighing more. Days without a row are gaps.
     """
     observed = pin(
         history.selectExpr(
@@ -34,7 +38,6 @@ def fit_weekly_model(history: DataFrame) -> DataFrame:
             "double(value) AS value",
             "percentile(double(value), 0.5) OVER (PARTITION BY series) AS typical",
             "max(day) OVER (PARTITION BY series) AS last_day",
-            "row_number() OVER (PARTITION BY series ORDER BY day DESC) AS age",
         )
     )
     shares = observed.where("typical > 0 AND value > 0").selectExpr("*", "value / typical AS share")
@@ -44,15 +47,15 @@ def fit_weekly_model(history: DataFrame) -> DataFrame:
     (growth,) = (
         shares.withColumn("surplus", F.ln(F.col("share") / factors[F.weekday("day")]))
         .where(f"abs(surplus) < ln({UNUSUAL_FACTOR})")
-        .selectExpr("coalesce(round(regr_slope(surplus, datediff(day, last_day)), 4), 0)")
+        .selectExpr(f"coalesce(round(regr_slope(surplus, {_days_on('day')}), 4), 0)")
         .first()
     )
     shared = {"factors": factors, "growth": F.lit(growth)}
+    weight = f"1 + floor({LATEST_WEIGHT} * pow(2, datediff(day, last_day) / {HALF_LIFE_DAYS}))"
     return (
-        observed.where(f"age <= {RECENT_DAYS}")
-        .withColumns(shared)
+        observed.withColumns(shared)
         .groupBy("series", "last_day", *shared)
-        .agg(F.expr(f"median(value / {_swing('day')}) AS level"))
+        .agg(F.expr(f"percentile(value / {_swing('day')}, 0.5, {weight}) AS level"))
     )
 
 
@@ -62,8 +65,11 @@ def predict(day: str) -> Column:
 
 
 def _swing(day: str) -> str:
-    days_on = f"greatest(-{RECENT_DAYS}, least({RECENT_DAYS}, datediff({day}, last_day)))"
-    return f"(factors[weekday({day})] * exp(growth * {days_on}))"
+    return f"(factors[weekday({day})] * exp(growth * {_days_on(day)}))"
+
+
+def _days_on(day: str) -> str:
+    return f"{DAMPING_DAYS} * tanh(datediff({day}, last_day) / {DAMPING_DAYS})"
 
 
 def forecast_region_revenue(orders: DataFrame, training: DayRange, horizon: DayRange) -> DataFrame:

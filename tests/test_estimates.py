@@ -215,6 +215,17 @@ def test_the_forecast_follows_steady_growth(spark):
     assert expected == pytest.approx([float(amount) for amount in actual], rel=0.025)
 
 
+def test_the_oldest_training_days_move_the_level(spark):
+    history = spark.range(45).selectExpr(
+        "stack(2, 'low start', -20, 'high start', 20) AS (series, start)",
+        "date_add(DATE'2025-01-01', int(id)) AS day",
+        "id",
+    )
+    history = history.selectExpr("series", "day", "100 + id % 5 + if(id < 17, start, 0) AS value")
+    levels = dict(rows(forecasts.fit_weekly_model(history), "series", "level"))
+    assert levels["low start"] < levels["high start"]
+
+
 def test_expected_file_sizes_beat_the_feed_mean(spark, larger_export):
     training = raw_sales(spark, larger_export).where(r"_source_file RLIKE r'_[\d-]{10}\.csv$'")
     sizes = rows(training.groupBy("_source_file").agg(F.count_distinct("order_id")))
