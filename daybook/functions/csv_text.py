@@ -68,14 +68,15 @@ def _fields(line: str) -> str:
 def fault_code(text: str, header: str) -> Column:
     """The index in `FAULTS` of what makes a text unreadable, null if nothing does.
 
-    Sound text is matched once, against lines of at most as many fields as `header` has.
+    Sound text is matched once, against lines of at most as many fields as `header` has. That is
+    none if the header's very first field is badly quoted.
     """
+    commas = f"string(greatest(size({header}) - 1, 0))"
     start, end = rf"\A(?:{_FIELD}(?:,{_FIELD})", rf"+{_LINE_END})*+\z"
     return F.expr(f"""
         CASE WHEN {header} IS NULL THEN {FAULTS.index("no_header")}
              WHEN NOT is_valid_utf8({text}) THEN {FAULTS.index("bad_encoding")}
-             WHEN {text} RLIKE concat(r'{start}{{0,', string(size({header}) - 1), r'}}{end}')
-                 THEN NULL
+             WHEN {text} RLIKE concat(r'{start}{{0,', {commas}, r'}}{end}') THEN NULL
              WHEN {text} RLIKE r'{start}*{end}' THEN {FAULTS.index("too_many_fields")}
              ELSE {FAULTS.index("bad_quotes")}
         END""")
@@ -112,3 +113,22 @@ def parse_number(text: str) -> Column:
     The cast alone would also take `1d`, `0x1p3` and `Infinity`. An overflow comes out infinite.
     """
     return F.expr(f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN try_cast({text} AS double) END")
+
+
+def parse_whole_number(text: str) -> Column:
+    """Read a number as an int; null if it has a fraction, however small, or does not fit.
+
+    The digits decide, since a double would round `2.99999999999999999` to 3: the exponent and the
+    trailing zeros together must make up for all decimal places.
+    """
+    digits = f"regexp_replace({text}, '[eE].*|[^0-9]', '')"
+    significant = f"trim(TRAILING '0' FROM {digits})"
+    exponent = f"coalesce(try_cast(regexp_extract({text}, '[eE](.*)') AS double), 0)"
+    places = f"length(regexp_extract({text}, '[.]([0-9]*)'))"
+    return F.expr(rf"""
+        CASE WHEN {text} RLIKE r'^\d++\z' THEN try_cast({text} AS int)
+             WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
+             WHEN {significant} = '' THEN 0
+             WHEN {exponent} + length({digits}) - length({significant}) >= {places}
+                 THEN try_cast(try_cast({text} AS double) AS int)
+        END""")

@@ -11,11 +11,6 @@ def finite(number: str) -> Column:
     return F.expr(f"if(abs(double({number})) < double('inf'), double({number}), NULL)")
 
 
-def whole(number: str) -> Column:
-    """A double as an int; null if it has a fraction or does not fit."""
-    return F.expr(f"if({number} = rint({number}), try_cast({number} AS int), NULL)")
-
-
 def coarse_quartiles(value: str, weight: str = "1", digits: int = 5) -> Column:
     """Aggregate: the three quartiles of values rounded to some significant digits.
 

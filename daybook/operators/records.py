@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.functions import csv_text
 from daybook.functions.filenames import base_name
 from daybook.functions.literals import sql_list
-from daybook.functions.numbers import finite, whole
+from daybook.functions.numbers import finite
 from daybook.operators.filters import where_computed
 from daybook.schema import LINEAGE_COLUMNS, SALES_COLUMNS
 
@@ -116,9 +116,10 @@ def read_deliveries(blocks: DataFrame, strict: bool = False) -> DataFrame:
 
 def type_numbers(records: DataFrame) -> DataFrame:
     """Turn quantity, price and discount into numbers; anything else becomes null."""
-    kinds = {"qty": whole, "unit_price": finite, "discount_pct": finite}
-    doubles = records.withColumns({name: csv_text.parse_number(name) for name in kinds})
-    return doubles.withColumns({name: kind(name) for name, kind in kinds.items()})
+    fractional = ("unit_price", "discount_pct")
+    doubles = records.withColumns({name: csv_text.parse_number(name) for name in fractional})
+    typed = {name: finite(name) for name in fractional}
+    return doubles.withColumns({**typed, "qty": csv_text.parse_whole_number("qty")})
 
 
 def add_lineage(records: DataFrame, loaded_at: Column) -> DataFrame:

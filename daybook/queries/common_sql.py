@@ -103,6 +103,13 @@ def _number(text: str) -> str:
                     THEN try_cast({text} AS DOUBLE) END"""
 
 
+def _whole_number(text: str) -> str:
+    """A number is whole if the nearest integer is spelt with the same significant digits."""
+    nearest = f"try_cast({_number(text)} AS INTEGER)"
+    written = f"trim(replace(split_part(lower({text}), 'e', 1), '.', ''), ' +-0')"
+    return f"if({written} = trim({nearest}::VARCHAR, '-0'), {nearest}, NULL)"
+
+
 DAILY_COLUMNS = """sale_date, order_count, unique_customers, net_revenue::DOUBLE AS net_revenue,
     gross_revenue::DOUBLE AS gross_revenue, avg_order_value::DOUBLE AS avg_order_value"""
 
@@ -183,7 +190,7 @@ records AS (
           FROM lines JOIN layouts USING (path) WHERE line_no > 1)),
 typed_records AS (
     SELECT * REPLACE (
-        if({_number("qty")} % 1 = 0, try_cast({_number("qty")} AS INTEGER), NULL) AS qty,
+        {_whole_number("qty")} AS qty,
         {_number("unit_price")} AS unit_price,
         {_number("discount_pct")} AS discount_pct)
     FROM records),

@@ -58,6 +58,11 @@ ODD_NUMBERS = (
     "1.5e+01",
     "150E-1",
     "1e400",
+    "1e-400",
+    "0e-400",
+    "2.99999999999999999",
+    "3.00000000000000000001",
+    "0.0000000000000000000030e+21",
     "2147483647",
     "2147483648",
     "-2147483648",
@@ -134,6 +139,9 @@ def awkward_files() -> dict[str, str]:
         "b_2025-03-07.csv": csv_file(line(3004, product_name='"two\nlines"')),
         "b_2025-03-08.csv": csv_file(line(3005, product_name='"a" ')),
         "b_2025-03-09.csv": csv_file(line(3006), header=header(qty='"qty')),
+        "b_2025-03-10.csv": '"order_id";"order_timestamp"\n"1";"2025-03-10"\n',
+        "b_2025-03-11.csv": '"order_i',
+        "b_2025-03-12.csv": '"',
         "c_2025-03-01.csv": csv_file(backwards(line(4000)), header=backwards(HEADER)),
         "c_2025-03-02.csv": csv_file(line(4001, qty=None), header=header(qty="units", region="Ａ")),
         "c_2025-03-03.csv": csv_file(line(4002), header=header(qty=" qty ", region='" region"')),
