@@ -66,19 +66,21 @@ def _parser() -> argparse.ArgumentParser:
 
     loading = command(commands.load, "landing", "warehouse")
     refreshing = command(commands.refresh, "landing", "warehouse")
-    for options in (loading, refreshing):
+    for options in (loading, refreshing, command(commands.check, "landing", "warehouse")):
         _add_run_options(options)
-        options.add_argument(
-            "--policy",
-            choices=("lenient", "quarantine", "gate"),
-            default="lenient",
-            help="map drifted columns where possible, hold drifted files back, or halt the run",
-        )
-    _add_run_options(command(commands.check, "landing", "warehouse"))
     _add_schedule_options(command(commands.deliveries, "landing", "warehouse"))
 
     watching = command(commands.watch, "landing", "warehouse")
     _add_file_options(watching)
+    _add_expected_days(watching)
+    for options in (loading, refreshing, watching):
+        options.add_argument(
+            "--policy",
+            choices=list(commands.POLICIES),
+            default="lenient",
+            help="map drifted columns where possible; hold drifted files back; halt on duplicates"
+            " or another width; or hold back both kinds of file",
+        )
     following = command(commands.follow, "source", "warehouse")
     _add_name(following, sorted(commands.STREAMS))
     for options in (watching, following):
@@ -88,11 +90,24 @@ def _parser() -> argparse.ArgumentParser:
     for table in ("raw-sales", "loaded-files", "dq-log"):
         options.add_argument(f"--{table}", metavar="PATH")
 
-    for options in (refreshing, watching, command(commands.build_marts, "warehouse")):
+    releasing = command(commands.release, "warehouse")
+    _add_file_options(releasing)
+    withdrawing = command(commands.withdraw, "warehouse")
+    _add_settings(withdrawing, "--delivery", "a file's name and its MD5, as the registry has them")
+    withdrawing.add_argument(
+        "--null-spikes", action="store_true", help="withdraw every delivery with a null spike"
+    )
+    command(commands.compact, "warehouse").add_argument(
+        "--everything", action="store_true", help="also rewrite what earlier compactions made"
+    )
+
+    building = command(commands.build_marts, "warehouse")
+    for options in (refreshing, watching, releasing, withdrawing, building):
         options.add_argument(
             "--models", type=read_sql_models, metavar="FOLDER", help="further marts, as .sql files"
         )
-    command(commands.dashboard, "warehouse")
+    options = command(commands.dashboard, "warehouse")
+    _add_days(options, "--compare", "the days whose periods are compared (default: last 13 weeks)")
 
     options = command(commands.report, "warehouse")
     _add_name(options, sorted(REPORTS))
@@ -141,12 +156,17 @@ def _add_schedule_options(options: argparse.ArgumentParser) -> None:
         type=datetime.fromisoformat,
         help="identifies the run, so give a retry the same one (default: now; UTC unless stated)",
     )
+    _add_expected_days(options)
+
+
+def _add_expected_days(options: argparse.ArgumentParser) -> None:
+    usual = "the month up to the day before the run"
+    _add_days(options, "--expect", f"the days that should have a file (default: {usual})")
+
+
+def _add_days(options: argparse.ArgumentParser, flag: str, meaning: str) -> None:
     options.add_argument(
-        "--expect",
-        nargs=2,
-        type=date.fromisoformat,
-        metavar=("FIRST", "LAST"),
-        help="the days that should have a file (default: the month up to the day before the run)",
+        flag, nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help=meaning
     )
 
 

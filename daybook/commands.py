@@ -5,31 +5,40 @@ from __future__ import annotations
 import argparse
 from collections.abc import Mapping
 from dataclasses import asdict
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import DayRange
-from daybook.plans import guarded, ingest, marts, raw_table
+from daybook.plans import compaction, guarded, ingest, marts, raw_table, withdrawal
 from daybook.plans.audits import run_audit
 from daybook.plans.dashboard import open_dashboard
 from daybook.plans.delivery_check import check_deliveries
 from daybook.plans.investigation import explain_change, investigate_day
 from daybook.plans.period_reports import run_report
 from daybook.queries.catalog import all_queries, read_arguments
-from daybook.rules import Limits
-from daybook.schema import DQ_LOG, LANDING_FILES, PRODUCT_CATALOG, RAW_SALES
+from daybook.rules import Limits, Policy
+from daybook.schema import DQ_LOG, LANDING_FILES, PRODUCT_CATALOG, RAW_SALES, WITHDRAWN_DELIVERIES
 from daybook.sources.folder import list_sales_files
 from daybook.sources.warehouse import Warehouse
 from daybook.streaming import marts as streamed
-from daybook.streaming.ingest import stream_file_alerts, watch_folder
+from daybook.streaming.ingest import Loading, stream_file_alerts, watch_folder
 from daybook.streaming.sources import table_stream
 
 Arguments = argparse.Namespace
 Results = Mapping[str, DataFrame]
 
 PLAIN_LIMITS = ("max_null_share", "max_duplicate_share", "min_rows", "max_rows")
+COMPARED_TIME = timedelta(weeks=13)
+
+# Which files each `--policy` holds back. In a batch load, the gate halts the whole run instead.
+POLICIES = {
+    "lenient": None,
+    "quarantine": Policy(quarantine=True),
+    "gate": Policy(gate=True),
+    "strict": Policy(quarantine=True, gate=True),
+}
 
 # What `follow` can maintain, each with the table that it reads and the job that does it.
 STREAMS = {
@@ -54,8 +63,8 @@ def load(spark: SparkSession, args: Arguments) -> Results:
     landing = ingest.scan_landing(warehouse, args.landing, args.trust_file_times)
     if args.policy == "lenient":
         summary = ingest.ingest(warehouse, landing, run)
-    elif args.policy == "quarantine":
-        outcome = guarded.ingest_with_quarantine(warehouse, landing, run)
+    elif POLICIES[args.policy].quarantine:
+        outcome = guarded.ingest_with_quarantine(warehouse, landing, run, POLICIES[args.policy])
         summary, results["quarantined"] = outcome.report, outcome.verdicts.dropna(subset="reason")
     else:
         outcome = guarded.ingest_unless_halted(warehouse, landing, run)
@@ -90,10 +99,35 @@ def deliveries(spark: SparkSession, args: Arguments) -> Results:
 
 def watch(spark: SparkSession, args: Arguments) -> Results:
     """Load files and update the marts as files land; without --every, until caught up."""
-    warehouse = Warehouse(spark, args.warehouse)
-    options = {"limits": _limits(args), "renames": dict(args.rename)}
+    warehouse, expected = Warehouse(spark, args.warehouse), args.expect and DayRange(*args.expect)
     update_marts = partial(marts.restate_marts, sql_models=args.models)
-    watch_folder(args.landing, warehouse, args.every, update_marts, **options).awaitTermination()
+    policy = POLICIES[args.policy]
+    loading = Loading(expected, _limits(args), dict(args.rename), policy, update_marts)
+    watch_folder(args.landing, warehouse, args.every, loading).awaitTermination()
+    return {}
+
+
+def release(spark: SparkSession, args: Arguments) -> Results:
+    """Load the quarantined files whose columns can be mapped, then update the marts."""
+    run = ingest.Run(datetime.now(timezone.utc), limits=_limits(args), renames=dict(args.rename))
+    fates = guarded.release_quarantine(Warehouse(spark, args.warehouse), run)
+    marts.update_marts(spark, args.warehouse, args.models)
+    return {"files": fates.orderBy("outcome", "path")}
+
+
+def withdraw(spark: SparkSession, args: Arguments) -> Results:
+    """Take deliveries back out of the revenue, and show the days that changed."""
+    chosen = spark.createDataFrame(args.delivery, WITHDRAWN_DELIVERIES.ddl)
+    if args.null_spikes:
+        copies = raw_table.all_copies(Warehouse(spark, args.warehouse).version())
+        chosen = chosen.union(withdrawal.null_spike_deliveries(copies))
+    days = withdrawal.withdraw_deliveries(spark, args.warehouse, chosen, args.models).by_day()
+    return {"days": days.where("orders_withdrawn + orders_reinstated > 0").orderBy("sale_date")}
+
+
+def compact(spark: SparkSession, args: Arguments) -> Results:
+    """Merge the parts that loads have left, and store adopted orders by sale date."""
+    compaction.compact(spark, args.warehouse, args.everything)
     return {}
 
 
@@ -120,8 +154,9 @@ def build_marts(spark: SparkSession, args: Arguments) -> Results:
 
 def dashboard(spark: SparkSession, args: Arguments) -> Results:
     """Give the figures and detail tables of the finance dashboard."""
-    board = open_dashboard(spark, args.warehouse)
-    return {"panels": board.panels(), **board.detail_tables()}
+    board, today = open_dashboard(spark, args.warehouse), datetime.now(timezone.utc).date()
+    span = DayRange(*args.compare or (today - COMPARED_TIME, today))
+    return {"panels": board.panels(), **board.detail_tables(span)}
 
 
 def report(spark: SparkSession, args: Arguments) -> Results:

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 DAY_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 SCAN_RANGES = 8
 
+# The days that the calendar reform skipped. Spark turns them into another day in a scan's filter.
+_SKIPPED_DAYS = frozenset(date(1582, 10, day) for day in range(5, 15))
+
 # Spark's cast also takes a bare year, single digits and zone names, so the form is checked
 # first. Nearly all times have the plain form, which needs no extraction.
 _PLAIN_TIME = rf"^{DAY_PATTERN}[T ]\d\d:\d\d:\d\d\z"
@@ -59,6 +62,8 @@ def on_days(day: str, days: Collection[date]) -> Column:
     order from 1970 would make it read everything. A few ranges around the days prevent that.
     """
     ordered = sorted(days)
+    if not _SKIPPED_DAYS.isdisjoint(ordered):
+        return F.col(day).cast("string").isin([str(each) for each in ordered])
     listed = F.expr("{} IN ({})".format(day, ", ".join(f"DATE'{each}'" for each in ordered)))
     if len(ordered) <= SCAN_RANGES:
         return listed
@@ -67,6 +72,18 @@ def on_days(day: str, days: Collection[date]) -> Column:
     return listed & reduce(or_, [DayRange(*ends).covers(day) for ends in batched(bounds, 2)])
 
 
+def sold_on(days: Collection[date] | DayRange) -> Column:
+    """Whether a stored order was sold on some days. The month spares other months' files."""
+    if isinstance(days, DayRange):
+        months = DayRange(days.first.replace(day=1), days.last)
+        return months.covers("sale_month") & days.covers("sale_date")
+    return on_days("sale_month", {day.replace(day=1) for day in days}) & on_days("sale_date", days)
+
+
+def sale_month() -> Column:
+    return F.trunc("sale_date", "month")
+
+
 def as_utc(moment: datetime) -> datetime:
     """Express a time in zone-less UTC; a time without zone is taken to be UTC already."""
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment

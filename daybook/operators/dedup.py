@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import lookup_join, sieve
+from daybook.operators.joins import lookup_join, thin_to
 
 LOAD_ORDER = "_loaded_at, row_id"
 
@@ -35,7 +35,7 @@ def dedup_across_files(raw: DataFrame, where: Column | None = None) -> DataFrame
     """
     if where is None:
         return keep_first(raw, ["order_id"], LOAD_ORDER)
-    return dedup_across_files(sieve(raw, raw.where(where), "order_id")).where(where)
+    return dedup_across_files(thin_to(raw, raw.where(where), "order_id")).where(where)
 
 
 def per_order(raw: DataFrame, *aggregates: str) -> DataFrame:

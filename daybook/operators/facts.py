@@ -35,6 +35,7 @@ def sales_totals(orders: DataFrame, *keys: str) -> DataFrame:
     return orders.groupBy(*keys).agg(
         order_count(),
         F.expr("sum(qty) AS units"),
+        F.expr("-sum(least(qty, 0)) AS units_returned"),
         F.expr("sum(net) AS net"),
         F.expr("sum(unit_price) AS price_total"),
         F.expr("sum(discount_pct) AS discount_total"),
@@ -42,7 +43,7 @@ def sales_totals(orders: DataFrame, *keys: str) -> DataFrame:
 
 
 def daily_sales_totals(orders: DataFrame) -> DataFrame:
-    """The `sales_totals` per day, product and region, from which both summaries roll up."""
+    """The `sales_totals` per day, product and region, from which the summaries roll up."""
     return sales_totals(orders, "sale_date", *PRODUCT_COLUMNS, "region")
 
 
@@ -58,6 +59,17 @@ def roll_up_products(totals: DataFrame) -> DataFrame:
     )
 
 
+def roll_up_returns(totals: DataFrame) -> DataFrame:
+    """Like `roll_up_products`, the units bought and returned; a return is a negative quantity."""
+    bought, returned = "sum(units + units_returned)", "sum(units_returned)"
+    return totals.groupBy(*PRODUCT_COLUMNS).agg(
+        net_revenue(),
+        F.expr(f"{bought} AS units_bought"),
+        F.expr(f"{returned} AS units_returned"),
+        ratio(returned, bought).alias("return_rate"),
+    )
+
+
 def roll_up_regions(totals: DataFrame) -> DataFrame:
     """The region summary of `sales_totals` that have the region among their keys."""
     return totals.groupBy("region").agg(F.expr("sum(order_count) AS order_count"), net_revenue())

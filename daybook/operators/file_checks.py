@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.csv_text import AGREED_HEADER, gravest_fault
 from daybook.operators.records import AGREED_WIDTH, read_deliveries
-from daybook.rules import DEFAULT_LIMITS, Limits
+from daybook.rules import DEFAULT_LIMITS, Limits, Policy
 
 
 def profile_files(
@@ -122,10 +122,7 @@ def gate_decisions(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     """Decide for each readable file whether it halts the load, and so whether the run halts."""
     decisions = profiles.where("fault IS NULL").selectExpr(
         "path",
-        f"""CASE WHEN column_count <> {AGREED_WIDTH} THEN 'column_count'
-                 WHEN row_count - order_count > {limits.max_duplicate_share} * row_count
-                     THEN 'duplicates'
-            END AS reason""",
+        f"{_halt_reason(limits)} AS reason",
         "column_count",
         "if(loadable, (row_count - order_count) / greatest(row_count, 1), NULL) AS duplicate_share",
     )
@@ -139,13 +136,28 @@ def gate_decisions(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     )
 
 
-def quarantine_outcomes(profiles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Accept only readable files with exactly the agreed names, and hold back the others."""
-    reason = "CASE WHEN fault IS NOT NULL THEN 'unreadable' WHEN drifted THEN 'schema_drift' END"
-    return profiles.selectExpr(
-        "path",
-        f"if({reason} IS NULL, 'accepted', 'quarantined') AS outcome",
-        f"{reason} AS reason",
-        "if(fault IS NULL, row_count, NULL) AS row_count",
-        *keep,
-    )
+def with_verdicts(
+    profiles: DataFrame, policy: Policy, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """Add each file's own `outcome`: 'accepted', or 'halted' or 'quarantined' for a `reason`.
+
+    A header that repeats a name has drifted, although it neither lacks nor adds one.
+    """
+    halted = _halt_reason(limits) if policy.gate else "string(NULL)"
+    quarantined = f"""
+        CASE WHEN fault IS NOT NULL THEN 'unreadable'
+             WHEN {policy.quarantine} AND (drifted OR column_count <> {AGREED_WIDTH})
+                 THEN 'schema_drift'
+        END"""
+    outcome = f"nvl2({halted}, 'halted', nvl2({quarantined}, 'quarantined', 'accepted'))"
+    reason = f"coalesce({halted}, {quarantined})"
+    return profiles.selectExpr("*", f"{outcome} AS outcome", f"{reason} AS reason")
+
+
+def _halt_reason(limits: Limits) -> str:
+    return f"""
+        CASE WHEN fault IS NOT NULL THEN NULL
+             WHEN column_count <> {AGREED_WIDTH} THEN 'column_count'
+             WHEN row_count - order_count > {limits.max_duplicate_share} * row_count
+                 THEN 'duplicates'
+        END"""

@@ -15,6 +15,7 @@ from daybook.functions.literals import sql_list
 from daybook.functions.times import DayRange, instant
 from daybook.operators import file_checks
 from daybook.operators.deliveries import DUE_AT, OVERDUE_AFTER, check_delivery_sla
+from daybook.operators.records import AGREED_WIDTH
 from daybook.rules import DEFAULT_LIMITS, Limits
 
 
@@ -53,6 +54,16 @@ def file_findings(profiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataF
     return reduce(DataFrame.unionByName, findings).withColumn("file", base_name("path"))
 
 
+def held_findings(held: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The failed checks of profiled files that were held back: at least one for each path."""
+    repeats = f"NOT drifted AND column_count <> {AGREED_WIDTH}"
+    as_drift = {
+        "extra_columns": F.expr(f"if({repeats}, 'a repeated name', extra_columns)"),
+        "drifted": F.expr(f"drifted OR {repeats}"),
+    }
+    return file_findings(held.withColumns(as_drift), limits).where("status = 'FAIL'")
+
+
 def run_findings(
     spark: SparkSession, duplicates_removed: int, missing_days: Sequence[str] | None
 ) -> DataFrame:

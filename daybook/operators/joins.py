@@ -12,8 +12,6 @@ from daybook.runtime import measure, pin, with_totals
 BROADCAST_BYTES = 32 << 20
 MIN_SHARD_ROWS = 64
 HOT_KEY_SAMPLE = 1 / 16
-SIEVE_BITS = 20
-SIEVE_CAPACITY = 16 << SIEVE_BITS
 
 
 def join_null_safe(
@@ -26,7 +24,11 @@ def join_null_safe(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
 ) -> DataFrame:
     """Attach a lookup table with one row per key to rows whose keys may be heavily skewed.
 
@@ -107,16 +109,12 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys.rows) if small else keys.rows, key, "left_semi")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep every row whose SQL `key` occurs in `wanted`, and few others, shuffling none.
+def thin_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep at least the rows whose key, null included, occurs in `wanted`, shuffling none.
 
-    Each wanted key sets three bits in one of `2 ** SIEVE_BITS` words, which bounds what is
-    broadcast: a blocked Bloom filter. This goes in front of an exact step; beyond
-    `SIEVE_CAPACITY` wanted keys it merely lets more and more rows through.
+    This goes in front of an exact step. If the keys are too many to broadcast, all rows stay.
     """
-    word = f"shiftrightunsigned(xxhash64({key}), {64 - SIEVE_BITS})"
-    places = [f"int(shiftright(xxhash64({key}), {offset}) & 63)" for offset in (0, 6, 12)]
-    bits = " | ".join(f"shiftleft(1L, {place})" for place in places)
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    passes = F.expr(f"{word} = _word AND (_bits | {bits}) = _bits")
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    keys = measure(wanted.select(key))
+    if keys.bytes > BROADCAST_BYTES:
+        return rows
+    return join_null_safe(rows, F.broadcast(keys.rows), [key], "left_semi")

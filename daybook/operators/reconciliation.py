@@ -162,6 +162,23 @@ def registry_reconciliation(raw: DataFrame, registry: DataFrame, log: DataFrame)
     )
 
 
+def with_contributions(files: DataFrame, first_copies: DataFrame, **keys: str) -> DataFrame:
+    """Add the `rows_added` by each file, valid or not, and their `net_added`; 0 if it won none.
+
+    `keys` maps the columns that identify a file to those of the rows.
+    """
+    won = (
+        price_sales(first_copies)
+        .groupBy(*[F.col(column).alias(key) for key, column in keys.items()])
+        .agg(F.expr("count(*) AS won"), F.expr(f"sum(net) FILTER (WHERE {IS_VALID}) AS net"))
+    )
+    return files.join(won, list(keys), "left").select(
+        *files.columns,
+        F.expr("coalesce(won, 0) AS rows_added"),
+        to_cents("coalesce(net, 0)").alias("net_added"),
+    )
+
+
 def file_inventory(first_copies: DataFrame, registry: DataFrame, log: DataFrame) -> DataFrame:
     """For each file that has rows or an entry: its rows, its entry and its number of findings."""
     rows = first_copies.groupBy(F.col("_source_file").alias("filename")).count()

@@ -19,9 +19,6 @@ RECORD_COLUMNS = ("path", "record_no", *SALES_COLUMNS)
 
 _NAMES = "array_compact(header)"
 _HAS_AGREED_WIDTH = f"fault_code IS NULL AND size({_NAMES}) = {AGREED_WIDTH}"
-_HAS_AGREED_NAMES = f"""
-    fault_code IS NULL
-    AND sort_array(array_distinct({_NAMES})) = sort_array({csv_text.AGREED_HEADER})"""
 
 
 def rename_columns(blocks: DataFrame, renames: Mapping[str, str]) -> DataFrame:
@@ -95,17 +92,17 @@ def read_records(blocks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return parse_blocks(where_computed(blocks, _HAS_AGREED_WIDTH), keep_empty)
 
 
-def read_deliveries(blocks: DataFrame, strict: bool = False) -> DataFrame:
+def read_deliveries(blocks: DataFrame) -> DataFrame:
     """Like `read_records`, but every file leaves a row, with the evidence that the checks need.
 
-    A file is `loadable` if it has ten columns or, if `strict`, exactly the agreed names. The rows
-    of other files and of empty ones have no `record_no` and only count the `skipped_records`.
+    A file is `loadable` if it has ten columns and no fault. The rows of other files and of empty
+    ones have no `record_no` and only count the `skipped_records`.
     `odd_header` is null for the usual header, which would otherwise be most of each row.
     """
     judged = blocks.selectExpr(
         "*",
         f"nullif({_NAMES}, {csv_text.AGREED_HEADER}) AS odd_header",
-        f"{_HAS_AGREED_NAMES if strict else _HAS_AGREED_WIDTH} AS loadable",
+        f"{_HAS_AGREED_WIDTH} AS loadable",
     )
     unless_loadable = {
         "skipped_records": F.expr("if(loadable, 0, size(lines))"),

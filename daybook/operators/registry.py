@@ -33,15 +33,15 @@ def pending_files(files: DataFrame, registry: DataFrame) -> DataFrame:
 def first_arrivals(files: DataFrame, registry: DataFrame) -> DataFrame:
     """The pending files of a load in arrival order.
 
-    A copy of a registered file is among them if it arrived first, as it may then win orders that
-    the registered copy lost.
+    A copy of a registered file, at another path, is among them if it arrived first, as it may then
+    win orders that the registered copy lost.
     """
     entries = registry.selectExpr(
         "filename AS _name", "file_hash AS _hash", "loaded_at AS _since", "path AS _path"
     )
     came_first = F.expr("""
         _name = filename AND _hash = file_hash
-        AND (_path IS NULL OR _since < arrived_at OR _since = arrived_at AND _path <= path)""")
+        AND (_path IS NULL OR _path = path OR (_since, _path) < (arrived_at, path))""")
     return distinct_files(files.join(entries, came_first, "left_anti"), "arrived_at, path")
 
 
@@ -53,6 +53,29 @@ def explain_pending(pending: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
+def arrival_outcomes(files: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add what became of each file on arrival, once a stream has loaded them all.
+
+    The `outcome` is 'skipped' for a name and hash that were known, 'rejected' if the file gave no
+    row, 'reloaded' for a known name, and else 'loaded'. `registry_hash` is the name's present hash.
+    """
+    same = "entry.file_hash = files.file_hash"
+    known = "(entry.path IS NULL OR loaded_at < arrived_at)"
+    outcome = f"""
+        CASE WHEN any({same} AND {known}) THEN 'skipped'
+             WHEN any({same}) IS NOT TRUE THEN 'rejected'
+             WHEN any(loaded_at IS NOT NULL AND {known}) THEN 'reloaded'
+             ELSE 'loaded'
+        END AS outcome"""
+    current = "max(entry.file_hash) FILTER (WHERE replaced IS NOT TRUE) AS registry_hash"
+    return (
+        files.alias("files")
+        .join(registry.alias("entry"), "filename", "left")
+        .groupBy(*[f"files.{name}" for name in files.columns])
+        .agg(F.expr(outcome), F.expr(current))
+    )
+
+
 def upsert_registry(registry: DataFrame, loaded: DataFrame) -> DataFrame:
     """Merge loaded files into the registry by name; the last loaded becomes the current entry.
 

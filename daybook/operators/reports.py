@@ -89,6 +89,12 @@ def product_ranking(products: DataFrame) -> DataFrame:
     ).orderBy("revenue_position")
 
 
+def return_ranking(returns: DataFrame) -> DataFrame:
+    """The products' returns by descending rate, with each row's position; no rate comes last."""
+    order = highest_first("return_rate", *PRODUCT_COLUMNS)
+    return with_positions(returns, position=order).orderBy("position")
+
+
 def category_mix(products: DataFrame) -> DataFrame:
     """Each category's revenue, units, share of all revenue and position."""
     categories = products.groupBy("category").agg(

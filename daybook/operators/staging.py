@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import parse_order_time
+from daybook.functions.times import parse_order_time, sale_month
 from daybook.operators.filters import where_computed
 from daybook.schema import DISCOUNT, PRICE, SALES_COLUMNS
 
@@ -33,8 +33,10 @@ def cast_sales(rows: DataFrame) -> DataFrame:
 
 
 def with_sale_date(rows: DataFrame) -> DataFrame:
-    """Add `sale_date` to raw rows and leave their values as they were sent."""
-    return rows.withColumn("sale_date", parse_order_time("order_timestamp").cast("date"))
+    """Add `sale_date` and `sale_month` to raw rows and leave their values as they were sent."""
+    # The generator keeps a filter on several days from parsing the time once for each.
+    day = F.explode_outer(F.array(parse_order_time("order_timestamp").cast("date")))
+    return rows.withColumn("sale_date", day).withColumn("sale_month", sale_month())
 
 
 def _cast_values(rows: DataFrame) -> DataFrame:

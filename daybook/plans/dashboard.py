@@ -7,10 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.times import DayRange
 from daybook.operators import quality_log, reports
 from daybook.plans.models import with_marts
 from daybook.runtime import run_together
-from daybook.schema import DAILY_REVENUE, FINDINGS, PRODUCT_SUMMARY, REGION_SUMMARY
+from daybook.schema import DAILY_REVENUE, FINDINGS, PRODUCT_RETURNS, PRODUCT_SUMMARY, REGION_SUMMARY
 from daybook.sources.warehouse import Warehouse
 
 
@@ -20,6 +21,7 @@ class Dashboard:
 
     daily: DataFrame
     products: DataFrame
+    returns: DataFrame
     regions: DataFrame
     log: DataFrame
 
@@ -42,19 +44,30 @@ class Dashboard:
         ]
         return reduce(DataFrame.unionByName, panels)
 
-    def detail_tables(self) -> dict[str, DataFrame]:
-        """The full tables beneath the charts, by name."""
+    def detail_tables(self, span: DayRange) -> dict[str, DataFrame]:
+        """The full tables beneath the charts, by name. Periods are compared within `span`."""
         return {
             "daily_revenue": reports.daily_revenue_series(self.daily),
+            "period_comparison": self.period_comparison(span),
             "product_ranking": reports.product_ranking(self.products),
+            "return_rates": self.return_rates(),
             "dq_status_panel": quality_log.status_panel(self.log),
         }
 
+    def period_comparison(self, span: DayRange) -> DataFrame:
+        """Each day, week and month of a span beside the one before, numbered within its grain."""
+        position = "row_number() OVER (PARTITION BY grain ORDER BY period_start) AS position"
+        periods = reports.period_over_period(self.daily, span)
+        return periods.selectExpr("*", position).orderBy("grain", "position")
+
+    def return_rates(self) -> DataFrame:
+        return reports.return_ranking(self.returns)
+
 
 def open_dashboard(spark: SparkSession, warehouse_folder: str) -> Dashboard:
     """Read the latest state of a warehouse, changing nothing in it."""
     version = with_marts(Warehouse(spark, warehouse_folder))
-    tables = (DAILY_REVENUE, PRODUCT_SUMMARY, REGION_SUMMARY, FINDINGS)
+    tables = (DAILY_REVENUE, PRODUCT_SUMMARY, PRODUCT_RETURNS, REGION_SUMMARY, FINDINGS)
     return Dashboard(*map(version.read, tables))
 
 

@@ -1,25 +1,37 @@
-"""Two stricter ways to load: halting the whole run, or holding back single files."""
+"""Stricter ways to load: halting the whole run, or holding back single files until review.
+
+Either way the files are parsed once, into scratch space, and judged before any row is stored.
+"""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.functions.times import instant
-from daybook.operators.file_checks import gate_decisions, profile_files, quarantine_outcomes
-from daybook.operators.records import rename_columns
-from daybook.operators.registry import IDENTITY, distinct_files, unregistered_files
-from daybook.plans import ingest
+from daybook.operators.file_checks import gate_decisions, with_verdicts
+from daybook.operators.findings import held_findings
+from daybook.operators.joins import semi_join
+from daybook.operators.reconciliation import with_contributions
+from daybook.operators.registry import IDENTITY, distinct_files, pending_files, unregistered_files
+from daybook.plans import ingest, raw_table
 from daybook.plans.ingest import LoadReport, Run
+from daybook.plans.upsert import rewrite_keys
+from daybook.rules import Policy
 from daybook.runtime import pin, run_together, scratch_table
-from daybook.schema import FILE_PROFILES, GATE_DECISIONS, QUARANTINE, REGISTRY
+from daybook.schema import DELIVERIES, FINDINGS, GATE_DECISIONS, QUARANTINE, REGISTRY
+from daybook.sources.folder import HeldFiles
 from daybook.sources.landing import Landing
 from daybook.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
+_VERSION = ["path", "file_hash"]
+
 
 @dataclass(frozen=True)
 class GuardedLoad:
@@ -29,56 +41,132 @@ class GuardedLoad:
     report: LoadReport | None
 
 
+@dataclass(frozen=True)
+class Screening:
+    """Files that are parsed but not loaded: a profile per path, and the records of the `parsed`."""
+
+    landing: Landing
+    run: Run
+    records: DataFrame
+    profiles: DataFrame
+
+    @classmethod
+    def of(cls, landing: Landing, chosen: DataFrame, run: Run) -> Screening:
+        """Parse the chosen files. Others of the same name and content share their profiles."""
+        records = ingest.read_files(landing.only(chosen), run).select(*DELIVERIES.columns)
+        records = scratch_table(records, "screened")
+        profiles = ingest.profile(records, run).withColumnRenamed("path", "parsed_path")
+        paths = landing.files().select("path", "arrived_at", "size_bytes", *IDENTITY)
+        shared = paths.join(profiles, IDENTITY).withColumn("parsed", F.expr("path = parsed_path"))
+        return cls(landing, run, records, pin(shared))
+
+    def load(self, draft: Draft, profiles: DataFrame) -> bool:
+        """Load, register and log the files of these profiles; False if the run is a repeat."""
+        files = ingest.left_to_do(draft, profiles.where("parsed"), self.run)
+        if files is None:
+            return False
+        ingest.load_orders(draft, self.landing, semi_join(self.records, files, "path"), self.run)
+        return ingest.record_load(draft)
+
+    def load_or_hold(self, draft: Draft, policy: Policy) -> tuple[DataFrame, bool]:
+        """Load the files that a policy accepts and hold the others.
+
+        A held file is stored once, byte for byte, and each held path gets its failed checks logged.
+        Returns the verdicts, and what `load` does.
+        """
+        verdicts = with_verdicts(self.profiles, policy, self.run.limits)
+        held, now = verdicts.where("outcome <> 'accepted'"), instant(self.run.time)
+        findings = held_findings(held, self.run.limits).withColumn("run_ts", now)
+        if ingest.has_begun(draft, self.run):
+            same = ["run_ts", "path", "check_name", "detail"]
+            findings = findings.join(draft.read(FINDINGS), same, "left_anti")
+
+        def keep_copies() -> None:
+            new = held.join(draft.read(QUARANTINE), _VERSION, "left_anti").withColumn("run_ts", now)
+            draft.append(QUARANTINE, self.landing.only(new).contents().join(new, "path"))
+
+        accepted = verdicts.where("outcome = 'accepted'")
+        loaded, _ = run_together(draft.spark, lambda: self.load(draft, accepted), keep_copies)
+        draft.append(FINDINGS, findings)
+        return verdicts, loaded
+
+
 def ingest_unless_halted(warehouse: Warehouse, landing: Landing, run: Run) -> GuardedLoad:
     """Load only if no file has too many duplicates or another number of columns.
 
     The decisions are stored for review either way. A halted run writes nothing else.
     """
-    draft, files = _start(warehouse, landing)
-    profiles = pin(profile_files(rename_columns(landing.only(files).blocks(), run.renames)))
+    draft, screening = _screen_pending(warehouse, landing, run)
     decisions = draft.append(
         GATE_DECISIONS,
-        gate_decisions(profiles, run.limits).withColumn("run_ts", instant(run.time)),
+        gate_decisions(screening.profiles, run.limits).withColumn("run_ts", instant(run.time)),
         halts="count(reason)",
     )
-    draft.publish()
     verdicts = decisions.rows.drop("run_ts")
     if halts := decisions.totals["halts"]:
+        draft.publish()
         log.warning("the load is halted by %d files; see %s", halts, GATE_DECISIONS.name)
         return GuardedLoad(verdicts, None)
-    return GuardedLoad(verdicts, ingest.ingest(warehouse, landing, run))
+    return _publish(draft, verdicts, screening.load(draft, screening.profiles))
 
 
-def ingest_with_quarantine(warehouse: Warehouse, landing: Landing, run: Run) -> GuardedLoad:
+def ingest_with_quarantine(
+    warehouse: Warehouse, landing: Landing, run: Run, policy: Policy = Policy(quarantine=True)
+) -> GuardedLoad:
     """Load the files that have the agreed header, and keep a copy of all others for review.
 
-    A held file is stored once, byte for byte. It stays unregistered, so every run logs its
-    failed check until it is corrected or taken away.
+    A held file stays unregistered, so every run logs its failed check until it is corrected,
+    released or taken away.
     """
-    draft, files = _start(warehouse, landing)
-    files = scratch_table(files.select("path", *IDENTITY), "unregistered")
-    if not ingest.has_begun(draft, run):
-        ingest.load_orders(draft, landing, distinct_files(files), replace(run, strict=True))
-
-    # Of the files that are equal in name and content only one was read; all share its outcome.
-    profiles = files.join(draft.read(FILE_PROFILES).drop("path"), IDENTITY)
-    outcomes = quarantine_outcomes(profiles, keep=["file_hash"])
-
-    def hold() -> None:
-        newly_held = (
-            outcomes.where("outcome = 'quarantined'")
-            .join(draft.read(QUARANTINE), ["path", "file_hash"], "left_anti")
-            .withColumn("run_ts", instant(run.time))
-        )
-        draft.append(QUARANTINE, landing.only(newly_held).contents().join(newly_held, "path"))
-
-    run_together(warehouse.spark, hold, lambda: ingest.record_load(draft))
+    draft, screening = _screen_pending(warehouse, landing, run)
+    verdicts, loaded = screening.load_or_hold(draft, policy)
+    records = "if(fault IS NULL, row_count, NULL) AS row_count"
+    return _publish(draft, verdicts.selectExpr("path", "outcome", "reason", records), loaded)
+
+
+def release_quarantine(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Load, from their stored copies, the quarantined files whose columns can be mapped.
+
+    They leave the quarantine, and the others stay in it unchanged. So do halted files, whose
+    duplicates or width no mapping mends. Stored orders beat released ones, and of several held
+    versions of a path the oldest goes first. Returns one row per quarantined file: its `reason`,
+    the `outcome` 'released' or 'held', and what it offered and added.
+    """
+    ingest.finish_load(warehouse)
+    draft = warehouse.draft()
+    pieces = draft.read(QUARANTINE).where("outcome = 'quarantined'")
+    turn = "row_number() OVER (PARTITION BY path ORDER BY run_ts, file_hash) AS turn"
+    files = pin(pieces.where("start = 0").selectExpr(*_VERSION, "reason", turn))
+    (turns,) = files.selectExpr("coalesce(max(turn), 1)").first()
+
+    judged = []
+    for turn in range(1, turns + 1):
+        landing = HeldFiles.among(pieces.join(files.where(f"turn = {turn}"), _VERSION, "left_semi"))
+        screening = Screening.of(landing, distinct_files(landing.files()), run)
+        loadable = screening.profiles.where("loadable")
+        screening.load(draft, unregistered_files(loadable, draft.read(REGISTRY)))
+        judged.append(screening.profiles.select(*_VERSION, "loadable", "order_count"))
+    judged = files.join(reduce(DataFrame.union, judged), _VERSION)
+    released = judged.where("loadable").select(*_VERSION)
+    rewrite_keys(draft, QUARANTINE, released, lambda copies: copies.limit(0))
     draft.publish()
-    return GuardedLoad(outcomes.drop("file_hash"), ingest.finish_load(warehouse))
+
+    outcomes = judged.selectExpr(
+        *_VERSION,
+        "reason",
+        "if(loadable, 'released', 'held') AS outcome",
+        "if(loadable, order_count, 0) AS rows_offered",
+    )
+    added = raw_table.stored_orders(draft, F.col("_loaded_at") == instant(run.time))
+    return with_contributions(outcomes, added, path="_source_path", file_hash="_file_hash")
 
 
-def _start(warehouse: Warehouse, landing: Landing) -> tuple[Draft, DataFrame]:
-    """A draft with no load left open, and the files that it has not registered."""
+def _screen_pending(warehouse: Warehouse, landing: Landing, run: Run) -> tuple[Draft, Screening]:
     ingest.finish_load(warehouse)
     draft = warehouse.draft()
-    return draft, unregistered_files(landing.files(), draft.read(REGISTRY))
+    return draft, Screening.of(landing, pending_files(landing.files(), draft.read(REGISTRY)), run)
+
+
+def _publish(draft: Draft, verdicts: DataFrame, loaded: bool) -> GuardedLoad:
+    draft.publish()
+    return GuardedLoad(verdicts, replace(ingest.finish_load(draft.warehouse), repeated=not loaded))

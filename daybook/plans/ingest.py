@@ -9,21 +9,22 @@ after the last published step, and the costly first step is never done twice.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.filenames import base_name
-from daybook.functions.times import DayRange, as_utc, instant
+from daybook.functions.times import DayRange, as_utc, instant, on_days
 from daybook.operators.deliveries import missing_days
 from daybook.operators.file_checks import profile_deliveries
 from daybook.operators.findings import file_findings, run_findings
 from daybook.operators.records import read_deliveries, rename_columns
 from daybook.operators.registry import pending_files, upsert_registry
 from daybook.plans import raw_table
+from daybook.plans.upsert import rewrite_keys
 from daybook.rules import DEFAULT_LIMITS, Limits
 from daybook.runtime import pin, run_together, scratch_table
 from daybook.schema import (
@@ -52,10 +53,11 @@ _LAST_LOAD = "last load"
 class Run:
     """One load. Its time identifies it, and `expected` are the days that should have a file.
 
-    Without `expected` days, missing files are not looked for. With `by_arrival`, each file counts
-    as loaded when it arrived, so it may win an order from a file that was merely loaded first.
+    Without `expected` days, missing files are not looked for. `delivered_days` are known to have
+    had one, even if the landing area no longer holds it. With `by_arrival`, each file counts as
+    loaded when it arrived, so it may win an order from a file that was merely loaded first.
     `renames` maps header names that have been reviewed to agreed ones, or to '' to leave a column
-    out. A `strict` run skips files with yet other names instead of mapping them by position.
+    out.
     """
 
     time: datetime
@@ -63,12 +65,15 @@ class Run:
     limits: Limits = DEFAULT_LIMITS
     by_arrival: bool = False
     renames: Mapping[str, str] = field(default_factory=dict)
-    strict: bool = False
+    delivered_days: Collection[str] = ()
 
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What one load did. `rows_offered` is counted after repeats within a file are dropped."""
+    """What one load did. `rows_offered` is counted after repeats within a file are dropped.
+
+    If it is `repeated`, the run had been made before and nothing was loaded this time.
+    """
 
     run_ts: datetime
     files_seen: int
@@ -76,6 +81,7 @@ class LoadReport:
     rows_offered: int
     duplicates_removed: int
     total_rows: int
+    repeated: bool = False
 
 
 def ingest_folder(
@@ -114,12 +120,12 @@ def scan_landing(warehouse: Warehouse, folder: str, trust_file_times: bool = Fal
 def ingest(warehouse: Warehouse, landing: Landing, run: Run) -> LoadReport:
     """Run one load, after finishing one that was left open.
 
-    Starting the latest run again completes it and repeats nothing.
+    Starting the latest run again completes it and repeats nothing. It loads only the files that
+    have landed or changed since, and reports on those if there are any.
     """
-    if not has_begun(warehouse.version(), run):
-        finish_load(warehouse)
-        begin_load(warehouse, landing, run)
-    return finish_load(warehouse)
+    finish_load(warehouse)
+    loaded = begin_load(warehouse, landing, run)
+    return replace(finish_load(warehouse), repeated=not loaded)
 
 
 def has_begun(version: Version, run: Run) -> bool:
@@ -127,11 +133,25 @@ def has_begun(version: Version, run: Run) -> bool:
     return version.notes.get(_LAST_LOAD, {}).get("run_ts") == as_utc(run.time).isoformat()
 
 
-def begin_load(warehouse: Warehouse, landing: Landing, run: Run) -> None:
-    """Publish the new orders of all pending files, and leave the load open."""
+def begin_load(warehouse: Warehouse, landing: Landing, run: Run) -> bool:
+    """Publish the new orders of all pending files and leave the load open; False for a repeat."""
     draft = warehouse.draft()
-    load_orders(draft, landing, _pending(draft, landing), run)
+    files = left_to_do(draft, _pending(draft, landing), run)
+    if files is None:
+        return False
+    load_orders(draft, landing, read_files(landing.only(files), run), run)
     draft.publish()
+    return True
+
+
+def left_to_do(version: Version, files: DataFrame, run: Run) -> DataFrame | None:
+    """The `files` that this run has not read yet; None if it has been made and read them all."""
+    if not has_begun(version, run):
+        return files
+    of_the_day = version.read(DELIVERIES).where(on_days("load_date", [as_utc(run.time).date()]))
+    read = of_the_day.where(F.col("loaded_at") == instant(run.time)).select("path", "file_hash")
+    unread = pin(files.join(read.distinct(), ["path", "file_hash"], "left_anti"))
+    return None if unread.isEmpty() else unread
 
 
 def finish_load(warehouse: Warehouse) -> LoadReport | None:
@@ -153,10 +173,10 @@ def check_load(warehouse: Warehouse, landing: Landing, run: Run) -> DataFrame:
 
     def read_pending() -> DataFrame:
         pending = landing.only(_pending(draft, landing))
-        return scratch_table(_read(pending, run).select(*checked_columns), "deliveries")
+        return scratch_table(read_files(pending, run).select(*checked_columns), "deliveries")
 
     deliveries, (_, missing) = run_together(
-        draft.spark, read_pending, lambda: _count_files(landing, run.expected)
+        draft.spark, read_pending, lambda: _count_files(landing, run)
     )
     profiles, growth = run_together(
         draft.spark,
@@ -173,27 +193,27 @@ def check_load(warehouse: Warehouse, landing: Landing, run: Run) -> DataFrame:
 
 def inspect_pending(version: Version, landing: Landing, run: Run) -> DataFrame:
     """Profile the files that are new or changed since they were last loaded, storing nothing."""
-    return _profile(_read(landing.only(_pending(version, landing)), run), run)
+    return profile(read_files(landing.only(_pending(version, landing)), run), run)
 
 
-def load_orders(draft: Draft, landing: Landing, files: DataFrame, run: Run) -> None:
-    """Store the records of the chosen `files` as they were sent, their profiles and new orders."""
+def load_orders(draft: Draft, landing: Landing, records: DataFrame, run: Run) -> None:
+    """Store what `read_files` gave for part of a landing area, its profiles and new orders."""
     if _is_open(draft):
         raise RuntimeError("the previous load has to be finished first")
 
     def store_records() -> Written:
-        return draft.append(DELIVERIES, _read(landing.only(files), run), records="count(record_no)")
+        return draft.append(DELIVERIES, records, records="count(record_no)")
 
     delivered, (files_seen, missing), rows_before = run_together(
         draft.spark,
         store_records,
-        lambda: _count_files(landing, run.expected),
+        lambda: _count_files(landing, run),
         lambda: raw_table.row_count(draft),
     )
 
     def store_profiles() -> Written:
         totals = {"files_loaded": f"count_if({_GIVES_ROWS})", "rows_offered": _ROWS_OFFERED}
-        return draft.replace(FILE_PROFILES, _profile(delivered.rows, run), **totals)
+        return draft.replace(FILE_PROFILES, profile(delivered.rows, run), **totals)
 
     def store_orders() -> None:
         if delivered.totals["records"] or not draft.has(ORDERS):
@@ -240,29 +260,34 @@ def record_load(draft: Draft) -> bool:
 
 def register_files(draft: Draft, profiles: DataFrame) -> None:
     """Merge the files that give rows into the stored registry; the others are tried again."""
-    draft.replace(REGISTRY, upsert_registry(draft.read(REGISTRY), profiles.where(_GIVES_ROWS)))
+    loaded = profiles.where(_GIVES_ROWS)
+    names = loaded.select("filename")
+    rewrite_keys(draft, REGISTRY, names, lambda entries: upsert_registry(entries, loaded))
 
 
-def _pending(version: Version, landing: Landing) -> DataFrame:
-    return pending_files(landing.files(), version.read(REGISTRY))
-
-
-def _read(landing: Landing, run: Run) -> DataFrame:
+def read_files(landing: Landing, run: Run) -> DataFrame:
+    """The records of all files as they were sent, with the evidence on each file."""
     loaded_at = F.col("arrived_at") if run.by_arrival else instant(run.time)
     blocks = rename_columns(landing.blocks(), run.renames)
     when = {"loaded_at": loaded_at, "load_date": loaded_at.cast("date")}
-    return read_deliveries(blocks, run.strict).withColumns(when)
+    return read_deliveries(blocks).withColumns(when)
 
 
-def _profile(deliveries: DataFrame, run: Run) -> DataFrame:
+def profile(deliveries: DataFrame, run: Run) -> DataFrame:
+    """One row per file of what `read_files` gave, for the checks and the registry."""
     profiles = profile_deliveries(deliveries, ["file_hash", "loaded_at"], run.limits)
     return profiles.withColumn("filename", base_name("path"))
 
 
-def _count_files(landing: Landing, expected: DayRange | None) -> tuple[int, list[str] | None]:
+def _pending(version: Version, landing: Landing) -> DataFrame:
+    return pending_files(landing.files(), version.read(REGISTRY))
+
+
+def _count_files(landing: Landing, run: Run) -> tuple[int, list[str] | None]:
     """The number of files, loaded or not, and the expected days that have none."""
-    missing = missing_days(expected) if expected else F.lit(None)
-    return tuple(landing.files().agg(F.count("*"), missing).first())
+    absent = missing_days(run.expected) if run.expected else F.lit(None)
+    count, days = landing.files().agg(F.count("*"), absent).first()
+    return count, days and [day for day in days if day not in run.delivered_days]
 
 
 def _is_open(version: Version) -> bool:

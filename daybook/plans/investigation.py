@@ -7,10 +7,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.times import DayRange, as_utc, on_days
+from daybook.functions.times import DayRange, as_utc, sold_on
 from daybook.operators import audit, facts, quality_log, reports
 from daybook.operators.registry import current_entries
-from daybook.operators.staging import written_for
+from daybook.operators.staging import with_sale_date
 from daybook.plans.raw_table import all_copies, staged_orders, stored_orders
 from daybook.schema import FINDINGS, REGISTRY
 from daybook.sources.warehouse import Warehouse
@@ -34,7 +34,7 @@ def investigate_day(
 ) -> Investigation:
     """Name the files that moved a day's revenue between two times, and gather the evidence."""
     version = warehouse.version()
-    orders = staged_orders(version, where=on_days("sale_date", [day]))
+    orders = staged_orders(version, where=sold_on([day]))
     rows_of_days_files = stored_orders(version, where=audit.named_for("_source_file", day))
     registry, log = current_entries(version.read(REGISTRY)), version.read(FINDINGS)
     return Investigation(
@@ -56,5 +56,6 @@ def explain_change(
     copies = all_copies(version, loaded_on=DayRange(as_utc(before).date(), as_utc(after).date()))
     if day is None:
         return audit.explain_revenue_change(copies, stored_orders(version), before, after)
-    first_copies = stored_orders(version, where=on_days("sale_date", [day]))
-    return audit.explain_revenue_change(copies.where(written_for(day)), first_copies, before, after)
+    first_copies = stored_orders(version, where=sold_on([day]))
+    of_the_day = with_sale_date(copies).where(sold_on([day]))
+    return audit.explain_revenue_change(of_the_day, first_copies, before, after)

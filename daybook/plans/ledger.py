@@ -8,9 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import SIEVE_CAPACITY, join_null_safe, sieve
+from daybook.operators.joins import join_null_safe
+from daybook.operators.ranges import around
 from daybook.schema import Table
-from daybook.sources.warehouse import Draft, Version
+from daybook.sources.warehouse import Draft, Version, Written
+
+# Up to so many ids, reading all of them is quicker than working out which to skip.
+SHORT_HISTORY = 1_000_000
+IDS_PER_PAGE = 2_000
 
 # What is noted of the rows while they are written. The calendar bounds the set of days.
 _TOTALS = {
@@ -20,42 +25,41 @@ _TOTALS = {
     "latest": "string(max(_loaded_at))",
 }
 
-# Ever coarser groups of order ids: those that differ in their last so many digits only.
-_NEIGHBOURHOODS = [f"left(order_id, length(order_id) - {digits})" for digits in (0, 2, 4, 6, 8)]
-
 
 @dataclass(frozen=True)
 class OrderLedger:
-    """Holds the copy of each order that is first by `_loaded_at`, then by `tie_breaker`.
+    """Holds the copy of each order that is first by `_loaded_at`, then by its `place` in its load.
 
-    A stored copy that turns out not to be the first is listed in a second table, which readers
-    subtract. That only happens when rows come out of order, so history is never rewritten.
-    Files are sorted by `sale_date`, which lets a reader of a few days skip nearly all the rest.
+    The rows are stored by month and day of sale, so a reader of a few days skips nearly all the
+    rest. Their ids are stored again in a narrow, sorted table, of which new orders read only the
+    ranges that they fall into. A copy that stops counting is listed in a third table, which
+    readers subtract, so history is never rewritten.
     """
 
     table: Table
-    tie_breaker: str
+    place: tuple[str, ...]
 
-    def read(self, version: Version) -> DataFrame:
-        rows = version.read(self.table)
-        if not version.has(self._displaced):
-            return rows
-        key = ["order_id", "_loaded_at", self.tie_breaker]
-        return join_null_safe(rows, version.read(self._displaced), key, "left_anti")
+    @property
+    def ids(self) -> Table:
+        columns = {name: self.table.columns[name] for name in (*self._key, "sale_date")}
+        small_pages = {"parquet.page.row.count.limit": str(IDS_PER_PAGE)}
+        return Table(f"{self.table.name}_ids", columns, options=small_pages)
 
-    def read_around(self, version: Version, ids: DataFrame) -> DataFrame:
-        """The rows of the orders in `ids`, and maybe others.
+    @property
+    def retired(self) -> Table:
+        return Table(f"{self.table.name}_retired", self.ids.columns)
 
-        This thins out a long history in the scan, ahead of any shuffle. Feeds number their orders
-        in sequence, so ids that are too many for the sieve still fall into few neighbourhoods.
-        """
-        stored = self.read(version)
-        if self.size(version) > SIEVE_CAPACITY:
-            counts = ids.select(*[F.approx_count_distinct(F.expr(key)) for key in _NEIGHBOURHOODS])
-            for key, count in zip(_NEIGHBOURHOODS, counts.first()):
-                if count <= SIEVE_CAPACITY:
-                    return sieve(stored, ids, key)
-        return stored
+    def read(self, version: Version, enlisted: DataFrame | None = None) -> DataFrame:
+        """The rows that count, among the stored ones and those that were `enlisted`."""
+        rows = version.read(self.table)
+        return self._counting(version, rows if enlisted is None else rows.unionByName(enlisted))
+
+    def holders(self, version: Version, ids: DataFrame) -> DataFrame:
+        """The ids, places and days of the stored copies of the orders in `ids`, among others."""
+        stored = version.read(self.ids)
+        if self.size(version) > SHORT_HISTORY:
+            stored = stored.where(around(ids, "order_id"))
+        return self._counting(version, stored)
 
     def size(self, version: Version) -> int:
         """The number of orders, without reading any."""
@@ -70,39 +74,80 @@ class OrderLedger:
         `ids` is a cheap way to the same order ids, repeats allowed. Returns the sale dates that
         gained or lost an order.
         """
-        stored, known = self.read_around(draft, ids), self._summary(draft)
+        stored, known = self.holders(draft, ids), self._summary(draft)
         if known["orders"]:
             first_copies = self._unbeaten(first_copies, stored, may_displace)
-        added = draft.append(self.table, first_copies.sortWithinPartitions("sale_date"), **_TOTALS)
-        size, days = known["orders"] + added.totals["orders"], added.totals["days"].split()
+        added = self._add_ids(draft, draft.append(self.table, self.by_day(first_copies)).rows)
+        days = _days(added)
         if may_displace and added.totals["orders"] and added.totals["earliest"] <= known["latest"]:
             beaten = join_null_safe(stored, added.rows.select("order_id"), ["order_id"], "semi")
-            displaced = draft.append(self._displaced, beaten, **_TOTALS)
-            size -= displaced.totals["orders"]
-            days += displaced.totals["days"].split()
-        latest = max(known["latest"], added.totals["latest"] or "")
-        draft.notes[self.table.name] = {"orders": size, "latest": latest}
-        return set(map(date.fromisoformat, days))
+            days |= self.retire(draft, beaten)
+        return days
+
+    def enlist(self, draft: Draft, first_copies: DataFrame) -> DataFrame:
+        """Start an empty ledger with orders whose rows stay elsewhere; returns their stored ids."""
+        return self._add_ids(draft, first_copies.withColumn("sale_date", F.lit(None))).rows
+
+    def retire(self, draft: Draft, copies: DataFrame) -> set[date]:
+        """Stop counting some of the copies that count. Returns their sale dates."""
+        retired, known = draft.append(self.retired, copies, **_TOTALS), self._summary(draft)
+        remaining = known["orders"] - retired.totals["orders"]
+        draft.notes[self.table.name] = known | {"orders": remaining}
+        return _days(retired)
+
+    def purge(self, draft: Draft) -> None:
+        """Rewrite the rows and the ids whole, without the copies that no longer count."""
+        rows = draft.replace(self.table, self.by_day(self.read(draft))).rows
+        draft.replace(self.ids, self.by_id(rows))
+        draft.forget(self.retired)
+
+    @staticmethod
+    def by_day(rows: DataFrame) -> DataFrame:
+        """Bring each day's rows together. Spark splits a large day and merges small ones."""
+        return rows.hint("rebalance", "sale_date").sortWithinPartitions("sale_month", "sale_date")
+
+    @staticmethod
+    def by_id(rows: DataFrame) -> DataFrame:
+        return rows.orderBy("order_id")
 
     @property
-    def _displaced(self) -> Table:
-        return Table(f"{self.table.name}_displaced", self.table.columns)
+    def _key(self) -> list[str]:
+        return ["order_id", "_loaded_at", *self.place]
 
     def _summary(self, version: Version) -> dict:
         return version.notes.get(self.table.name, {"orders": 0, "latest": ""})
 
+    def _counting(self, version: Version, rows: DataFrame) -> DataFrame:
+        if not version.has(self.retired):
+            return rows
+        return join_null_safe(rows, version.read(self.retired), self._key, "left_anti")
+
+    def _add_ids(self, draft: Draft, rows: DataFrame) -> Written:
+        added = draft.append(self.ids, rows.sortWithinPartitions("order_id"), **_TOTALS)
+        known = self._summary(draft)
+        draft.notes[self.table.name] = {
+            "orders": known["orders"] + added.totals["orders"],
+            "latest": max(known["latest"], added.totals["latest"] or ""),
+        }
+        return added
+
     def _unbeaten(self, offered: DataFrame, stored: DataFrame, may_displace: bool) -> DataFrame:
         # Both sides hold each order once, so this join has no hot key.
+        tie_breaker = self.place[0]
         holders = stored.selectExpr(
-            "order_id AS _id", "_loaded_at AS _since", f"{self.tie_breaker} AS _tie"
+            "order_id AS _id", "_loaded_at AS _since", f"{tie_breaker} AS _tie"
         )
         precedes = "true"
         if may_displace:
             # Adopted rows have no tie-breaker and precede everything.
             precedes = f"""(_tie IS NULL OR _since < _loaded_at
-                            OR _since = _loaded_at AND _tie <= {self.tie_breaker})"""
+                            OR _since = _loaded_at AND _tie <= {tie_breaker})"""
         # Deduplication has left the offered rows partitioned by id, which only a plain equality
         # can reuse. So the one stored order without an id, if any, is looked up apart.
         without_id = F.broadcast(holders.where("_id IS NULL"))
         unbeaten = offered.join(holders, F.expr(f"_id = order_id AND {precedes}"), "left_anti")
         return unbeaten.join(without_id, F.expr(f"_id <=> order_id AND {precedes}"), "left_anti")
+
+
+def _days(written: Written) -> set[date]:
+    return set(map(date.fromisoformat, written.totals["days"].split()))

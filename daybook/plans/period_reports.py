@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.times import DayRange
+from daybook.functions.times import DayRange, sold_on
 from daybook.operators import facts, forecasts, history, pricing, reports, sketches
 from daybook.operators.staging import cast_sales
 from daybook.plans import raw_table
@@ -28,7 +28,7 @@ class Period:
 
     @property
     def orders(self) -> DataFrame:
-        return raw_table.staged_orders(self.version, self.days.covers("sale_date"))
+        return raw_table.staged_orders(self.version, sold_on(self.days))
 
     @property
     def totals(self) -> DataFrame:
@@ -40,7 +40,7 @@ def _corrupt_orders(period: Period) -> DataFrame:
 
 
 def _missing_prices(period: Period) -> DataFrame:
-    typed = cast_sales(raw_table.stored_orders(period.version, period.days.covers("sale_date")))
+    typed = cast_sales(raw_table.stored_orders(period.version, sold_on(period.days)))
     return pricing.estimate_missing_prices(typed, pricing.usual_prices(typed))
 
 

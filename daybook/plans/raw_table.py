@@ -1,7 +1,8 @@
 """The raw table of a warehouse: the first copy of every order, with the file that it came from.
 
 The other copies are not lost. They stay among the adopted rows and the delivered records, where
-`all_copies` finds them for an audit.
+`all_copies` finds them for an audit. Adopted rows are not moved by any load: the first one only
+notes which of them count, from their ids. Moving them is left to `absorb_adopted`.
 """
 
 from __future__ import annotations
@@ -13,13 +14,27 @@ from pyspark.sql import functions as F
 
 from daybook.functions.times import DayRange
 from daybook.operators.dedup import dedup_across_files, keep_first, per_order
+from daybook.operators.joins import join_null_safe
 from daybook.operators.records import add_lineage, type_numbers
 from daybook.operators.staging import stage_dated_sales, with_sale_date
 from daybook.plans.ledger import OrderLedger
-from daybook.schema import ADOPTED_ROWS, DELIVERIES, FINDINGS, ORDERS, REGISTRY
+from daybook.runtime import scratch_table
+from daybook.schema import (
+    ADOPTED_DUPLICATES,
+    ADOPTED_ROWS,
+    DELIVERIES,
+    DUPLICATE_ROWS,
+    FINDINGS,
+    ORDERS,
+    REGISTRY,
+    WITHDRAWN_DELIVERIES,
+    WITHDRAWN_ROWS,
+)
 from daybook.sources.warehouse import Draft, Version, Warehouse
 
-_LEDGER = OrderLedger(ORDERS, tie_breaker="_source_path")
+LEDGER = OrderLedger(ORDERS, place=("_source_path", "row_id"))
+DELIVERY = list(WITHDRAWN_DELIVERIES.columns)
+
 _TOUCHED_DAYS = "days not yet in the marts"
 
 # Adopted rows, which have no path, come first; a new row's id is its place in its file.
@@ -34,7 +49,7 @@ def adopt(
 ) -> None:
     """Start an empty warehouse from existing Parquet tables, which stay where they are.
 
-    The raw table may still hold duplicates. Readers skip them, as does the first load.
+    The raw table may still hold duplicates, which readers skip, but no `row_id` twice.
     """
     draft = warehouse.draft()
     if draft.parts:
@@ -46,20 +61,21 @@ def adopt(
 
 
 def awaits_first_load(version: Version) -> bool:
-    """Whether there are adopted rows whose first copies no load has stored yet."""
-    return version.has(ADOPTED_ROWS) and not version.has(ORDERS)
+    """Whether there are adopted rows whose first copies no load has noted yet."""
+    return version.has(ADOPTED_ROWS) and not version.has(LEDGER.ids)
 
 
 def was_adopted() -> Column:
-    """Whether an order that a load stored came from the adopted rows and not from a file."""
+    """Whether a stored order came from the adopted rows and not from a file."""
     return F.col("_source_path").isNull()
 
 
 def stored_orders(version: Version, where: Column | None = None) -> DataFrame:
     """One row per order, valid or not, with its `sale_date`; `where` selects among them."""
     if awaits_first_load(version):
-        return dedup_across_files(with_sale_date(version.read(ADOPTED_ROWS)), where)
-    rows = _LEDGER.read(version)
+        return dedup_across_files(with_sale_date(_adopted(version)), where)
+    in_place = _adopted_orders(version) if version.has(ADOPTED_DUPLICATES) else None
+    rows = LEDGER.read(version, in_place)
     return rows if where is None else rows.where(where)
 
 
@@ -73,33 +89,24 @@ def all_copies(version: Version, loaded_on: DayRange | None = None) -> DataFrame
 
     Here `row_id` is a struct that tells where to find the row: its load time, its path and its
     record number, or no path and its adopted id. As long as the run times of the loads rise,
-    the lowest one of an order is the copy that was kept.
+    the lowest one of an order is the copy that was kept. Withdrawn rows are left out.
     """
-    delivered, adopted = version.read(DELIVERIES), version.read(ADOPTED_ROWS)
-    if loaded_on:
-        delivered = delivered.where(loaded_on.covers("load_date"))
-        adopted = adopted.where(loaded_on.covers("date(_loaded_at)"))
-    place = "struct(_loaded_at AS loaded_at, _source_path AS path, row_id AS record_no)"
-    return (
-        _typed(delivered)
-        .unionByName(adopted, allowMissingColumns=True)
-        .withColumn("row_id", F.expr(place))
-        .select(*ADOPTED_ROWS.columns)
-    )
+    place = F.expr("struct(_loaded_at AS loaded_at, _source_path AS path, row_id AS record_no)")
+    return _copies(version, loaded_on).withColumn("row_id", place).select(*ADOPTED_ROWS.columns)
 
 
 def row_count(version: Version) -> int:
     """The number of stored rows, including adopted copies that the first load will drop."""
     if awaits_first_load(version):
         return version.read(ADOPTED_ROWS).count()
-    return _LEDGER.size(version)
+    return LEDGER.size(version)
 
 
 def growth(version: Version, deliveries: DataFrame) -> int:
     """By how much `append_orders` would change the `row_count`. Only order ids are read."""
     ids = deliveries.where("record_no IS NOT NULL").select("order_id")
     adopted = awaits_first_load(version)
-    stored = version.read(ADOPTED_ROWS) if adopted else _LEDGER.read_around(version, ids)
+    stored = version.read(ADOPTED_ROWS) if adopted else LEDGER.holders(version, ids)
     sightings = stored.selectExpr("order_id", "1 AS stored").unionByName(
         ids, allowMissingColumns=True
     )
@@ -113,13 +120,41 @@ def append_orders(draft: Draft, deliveries: DataFrame, may_displace: bool = Fals
     Among the records the earliest load time wins, then the lowest path, then the first line. A
     stored order beats them all, unless `may_displace` lets the same rule decide that too.
     """
-    # One shuffle removes the repeats within files, across files and among adopted rows.
+    _enlist_adopted(draft)
+    # One shuffle removes the repeats both within files and across files.
     rows = _typed(deliveries)
-    if awaits_first_load(draft):
-        rows = rows.unionByName(draft.read(ADOPTED_ROWS), allowMissingColumns=True)
     first_copies = with_sale_date(keep_first(rows, ["order_id"], _PRECEDENCE))
-    days = _LEDGER.admit(draft, first_copies, rows.select("order_id"), may_displace)
-    draft.notes[_TOUCHED_DAYS] = sorted(map(str, touched_days(draft) | days))
+    _touch(draft, LEDGER.admit(draft, first_copies, rows.select("order_id"), may_displace))
+
+
+def absorb_adopted(draft: Draft) -> None:
+    """Move the adopted first copies into the raw table's own files, and set the others aside."""
+    _enlist_adopted(draft)
+    if draft.has(ADOPTED_DUPLICATES):
+        duplicates = _adopted(draft).join(draft.read(ADOPTED_DUPLICATES), "row_id", "left_semi")
+        draft.append(DUPLICATE_ROWS, with_sale_date(duplicates))
+        draft.append(ORDERS, LEDGER.by_day(_adopted_orders(draft)))
+        draft.forget(ADOPTED_DUPLICATES)
+
+
+def withdraw(draft: Draft, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stop counting all rows of some deliveries, and let the next copy of each order count.
+
+    Returns the first copies that went, and those that took their place.
+    """
+    _enlist_adopted(draft)
+    new = deliveries.select(*DELIVERY).subtract(draft.read(WITHDRAWN_DELIVERIES))
+    copies, orders = _copies(draft), stored_orders(draft)
+    new = draft.append(WITHDRAWN_DELIVERIES, new).rows
+    draft.append(WITHDRAWN_ROWS, copies.join(new, DELIVERY, "left_semi"))
+
+    lost = scratch_table(orders.join(new, DELIVERY, "left_semi"), "withdrawn")
+    ids = lost.select("order_id")
+    others = join_null_safe(_copies(draft), ids, ["order_id"], "left_semi")
+    heirs = scratch_table(with_sale_date(keep_first(others, ["order_id"], _PRECEDENCE)), "heirs")
+    _touch(draft, LEDGER.retire(draft, lost))
+    _touch(draft, LEDGER.admit(draft, heirs, ids, may_displace=False))
+    return lost, heirs
 
 
 def touched_days(version: Version) -> set[date]:
@@ -131,6 +166,36 @@ def clear_touched_days(draft: Draft) -> None:
     draft.notes[_TOUCHED_DAYS] = []
 
 
+def _touch(draft: Draft, days: set[date]) -> None:
+    draft.notes[_TOUCHED_DAYS] = sorted(map(str, touched_days(draft) | days))
+
+
+def _enlist_adopted(draft: Draft) -> None:
+    """Note once which adopted rows are first copies. Only their ids and load times are read."""
+    if awaits_first_load(draft):
+        rows = _adopted(draft).select("order_id", "_loaded_at", "_source_path", "row_id")
+        winners = LEDGER.enlist(draft, dedup_across_files(rows))
+        draft.append(ADOPTED_DUPLICATES, rows.join(winners, "row_id", "left_anti"))
+
+
+def _adopted(version: Version) -> DataFrame:
+    return version.read(ADOPTED_ROWS).withColumn("_source_path", F.lit(None).cast("string"))
+
+
+def _adopted_orders(version: Version) -> DataFrame:
+    duplicates = version.read(ADOPTED_DUPLICATES)
+    return with_sale_date(_adopted(version).join(duplicates, "row_id", "left_anti"))
+
+
+def _copies(version: Version, loaded_on: DayRange | None = None) -> DataFrame:
+    delivered, adopted = version.read(DELIVERIES), _adopted(version)
+    if loaded_on:
+        delivered = delivered.where(loaded_on.covers("load_date"))
+        adopted = adopted.where(loaded_on.covers("date(_loaded_at)"))
+    copies = _typed(delivered).unionByName(adopted)
+    return copies.join(version.read(WITHDRAWN_DELIVERIES), DELIVERY, "left_anti")
+
+
 def _typed(deliveries: DataFrame) -> DataFrame:
     records = type_numbers(deliveries.where("record_no IS NOT NULL"))
     return add_lineage(records, F.col("loaded_at")).withColumnsRenamed(

@@ -14,12 +14,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.times import sale_month
 from daybook.operators.dedup import dedup_across_files
 from daybook.operators.history import current_prices
 from daybook.operators.staging import IS_VALID, cast_sales, line_revenue
 from daybook.plans.ledger import OrderLedger
 from daybook.plans.models import HISTORY_MODEL, REVENUE_MODEL
-from daybook.schema import CURRENT_PRICES, DISCOUNT, PRICE, PRODUCT_COLUMNS, PRODUCT_HISTORY, Table
+from daybook.plans.upsert import rewrite_keys
+from daybook.schema import CURRENT_PRICES, DISCOUNT, PRICE, PRODUCT_COLUMNS, SALE_PERIODS, Table
 from daybook.sources.warehouse import Draft
 
 _IDENTITY = {"order_id": "string", "_loaded_at": "timestamp_ntz", "row_id": "bigint"}
@@ -31,14 +33,15 @@ HISTORY_INPUT = (*_STAGING_INPUT, *PRODUCT_COLUMNS)
 
 
 def _ledger(name: str, columns: Mapping[str, str]) -> OrderLedger:
-    table = Table(name, {**_IDENTITY, "sale_date": "date", "unit_price": PRICE, **columns})
-    return OrderLedger(table, tie_breaker="row_id")
+    columns = {**_IDENTITY, "unit_price": PRICE, **columns, **SALE_PERIODS}
+    return OrderLedger(Table(name, columns, ("sale_month",)), place=("row_id",))
 
 
 _REVENUE_LEDGER = _ledger(
     "revenue_orders", {"customer_id": "string", "qty": "int", "discount_pct": DISCOUNT}
 )
 _HISTORY_LEDGER = _ledger("history_orders", {"order_timestamp": "timestamp_ntz", **PRODUCT_COLUMNS})
+LEDGERS = (_REVENUE_LEDGER, _HISTORY_LEDGER)
 
 
 def restate_daily_revenue(draft: Draft, arrivals: DataFrame) -> None:
@@ -63,13 +66,16 @@ def update_current_prices(draft: Draft, arrivals: DataFrame) -> None:
     The history is needed because a product falls back to an earlier day if the only order of its
     latest day is displaced.
     """
-    merge_product_history(draft, arrivals)
-    draft.replace(CURRENT_PRICES, current_prices(draft.read(PRODUCT_HISTORY)))
+    if days := _admit(draft, _HISTORY_LEDGER, arrivals):
+        products, versions = HISTORY_MODEL.restate(draft, _HISTORY_LEDGER.read(draft), days)
+        rewrite_keys(draft, CURRENT_PRICES, products, lambda _: current_prices(versions))
 
 
 def _admit(draft: Draft, ledger: OrderLedger, arrivals: DataFrame) -> set[date]:
     # An invalid first copy is kept without a day: it counts nowhere but still beats later copies.
-    first_copies = cast_sales(dedup_across_files(arrivals)).withColumn(
-        "sale_date", F.expr(f"if({IS_VALID}, sale_date, NULL)")
+    first_copies = (
+        cast_sales(dedup_across_files(arrivals))
+        .withColumn("sale_date", F.expr(f"if({IS_VALID}, sale_date, NULL)"))
+        .withColumn("sale_month", sale_month())
     )
     return ledger.admit(draft, first_copies, arrivals.select("order_id"), may_displace=True)

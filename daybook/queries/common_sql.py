@@ -97,6 +97,13 @@ def revenue_change(rows: str, before: str, after: str) -> str:
     FROM causes LEFT JOIN days USING (sale_date)"""
 
 
+def added_by_path(winners: str) -> str:
+    """The rows and revenue that each path adds, for `ADDED_COLUMNS` after a left join."""
+    return f"""
+    SELECT path, count(*) AS won, sum(net) FILTER (valid) AS net_won
+    FROM ({priced(winners)}) GROUP BY path"""
+
+
 def _number(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text}, '{_NUMBER}')
                          AND isfinite(try_cast({text} AS DOUBLE))
@@ -113,6 +120,9 @@ def _whole_number(text: str) -> str:
 DAILY_COLUMNS = """sale_date, order_count, unique_customers, net_revenue::DOUBLE AS net_revenue,
     gross_revenue::DOUBLE AS gross_revenue, avg_order_value::DOUBLE AS avg_order_value"""
 
+ADDED_COLUMNS = """coalesce(won, 0) AS rows_added,
+    round(coalesce(net_won, 0), 2)::DOUBLE AS net_added"""
+
 STAGED = f"""
 copies AS (
     SELECT *, row_number() OVER load_order = 1 AS wins,
@@ -232,6 +242,15 @@ file_findings AS (
     UNION ALL SELECT path, 'Row Count', 'WARN', '', order_count FROM file_counts
               WHERE order_count NOT BETWEEN 100 AND 15000)"""
 
+JUDGED = f"""{CHECKED},
+judged AS (
+    SELECT path, record_count, fault,
+           CASE WHEN column_count <> 10 THEN 'column_count'
+                WHEN 10 * (row_count - order_count) > row_count THEN 'duplicates' END AS halt,
+           CASE WHEN fault IS NOT NULL THEN 'unreadable'
+                WHEN status = 'FAIL' OR column_count <> 10 THEN 'schema_drift' END AS hold
+    FROM outlines LEFT JOIN drift USING (path) LEFT JOIN file_counts USING (path))"""
+
 MARCH = """
 march AS (SELECT DATE '2025-03-01' + i::INTEGER AS day FROM range(31) days(i)),
 missing_days AS (

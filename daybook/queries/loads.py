@@ -13,12 +13,12 @@ from daybook.functions.times import instant
 from daybook.operators import facts, reconciliation
 from daybook.operators.changes import compare_states
 from daybook.operators.registry import current_entries
-from daybook.plans import guarded, ingest, marts
+from daybook.plans import compaction, guarded, ingest, marts, withdrawal
 from daybook.plans.audits import run_audit
 from daybook.plans.delivery_check import check_deliveries
 from daybook.plans.ingest import Run
 from daybook.plans.investigation import explain_change
-from daybook.plans.raw_table import staged_orders, stored_orders, was_adopted
+from daybook.plans.raw_table import adopt, all_copies, staged_orders, stored_orders, was_adopted
 from daybook.queries.common import (
     DELIVERY_MONTH,
     RUN_TIME,
@@ -26,7 +26,9 @@ from daybook.queries.common import (
     landing_table,
     new_warehouse,
     present,
+    raw_sales,
 )
+from daybook.runtime import scratch_folder
 from daybook.schema import (
     DAILY_REVENUE,
     DQ_LOG,
@@ -58,7 +60,8 @@ def incremental_ingest(
 def append_raw(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
     """The orders that a load adds to the existing raw table, with the path that each came from."""
     warehouse = _after_first_step(spark, data_dir, run_ts)
-    return stored_orders(warehouse.version(), where=~was_adopted()).drop("sale_date")
+    added = stored_orders(warehouse.version(), where=~was_adopted())
+    return added.select(*SALES_COLUMNS, *LINEAGE_COLUMNS, "_source_path")
 
 
 def ingest_findings(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME) -> DataFrame:
@@ -156,6 +159,34 @@ def quarantine_files(spark: SparkSession, data_dir: str, run_ts: datetime = RUN_
     return guarded.ingest_with_quarantine(warehouse, landing, Run(run_ts, DELIVERY_MONTH)).verdicts
 
 
+def release_quarantine(
+    spark: SparkSession, data_dir: str, run_ts: datetime = RUN_TIME
+) -> DataFrame:
+    """Load strictly, then release a day later what can be mapped; each held file's fate."""
+    warehouse, landing = new_warehouse(spark, data_dir), landing_table(spark, data_dir)
+    guarded.ingest_with_quarantine(warehouse, landing, Run(run_ts, DELIVERY_MONTH))
+    fates = guarded.release_quarantine(warehouse, Run(run_ts + timedelta(days=1)))
+    return present(fates.drop("file_hash"))
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw table in one piece per night and compact it; its control totals by day."""
+    nightly, warehouse = scratch_folder(spark, "nightly"), new_warehouse(spark, data_dir)
+    by_night = raw_sales(spark, data_dir).withColumn("night", F.to_date("_loaded_at"))
+    by_night.hint("rebalance", "night").write.partitionBy("night").parquet(nightly)
+    adopt(warehouse, raw_sales=nightly)
+    compaction.compact(spark, warehouse.folder)
+    return present(compaction.daily_control_totals(warehouse.version()))
+
+
+def withdraw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, then withdraw every delivery with a null spike; what each day lost."""
+    warehouse = new_warehouse(spark, data_dir, RAW_SALES)
+    marts.build_marts(spark, warehouse.folder)
+    spiked = withdrawal.null_spike_deliveries(all_copies(warehouse.version()))
+    return present(withdrawal.withdraw_deliveries(spark, warehouse.folder, spiked).by_day())
+
+
 def delivery_findings(spark: SparkSession, data_dir: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """The missed deadlines, late arrivals and misnamed files that the delivery check logs."""
     warehouse, landing = new_warehouse(spark, data_dir, DQ_LOG), landing_table(spark, data_dir)

@@ -1,14 +1,18 @@
 """The results of `daybook.queries.loads`, restated in DuckDB SQL."""
 
 from daybook.queries.common_sql import (
+    ADDED_COLUMNS,
     CHECKED,
     DAILY_COLUMNS,
     FACTS,
     FIELDS,
     FILES,
+    JUDGED,
     MARCH,
     PARSED,
     PENDING,
+    STAGED,
+    added_by_path,
     daily,
     priced,
     revenue_change,
@@ -125,12 +129,42 @@ FROM (SELECT path, column_count,
                   WHEN 10 * (row_count - order_count) > row_count THEN 'duplicates' END AS reason
       FROM drift LEFT JOIN file_counts USING (path))"""
 
-QUARANTINE_FILES = f"""WITH {CHECKED}
-SELECT path, if(status = 'PASS', 'accepted', 'quarantined') AS outcome,
-       CASE WHEN fault IS NOT NULL THEN 'unreadable' WHEN status = 'FAIL' THEN 'schema_drift' END
-           AS reason,
+QUARANTINE_FILES = f"""WITH {JUDGED}
+SELECT path, if(hold IS NULL, 'accepted', 'quarantined') AS outcome, hold AS reason,
        if(fault IS NULL, record_count, NULL) AS row_count
-FROM outlines LEFT JOIN drift USING (path)"""
+FROM judged"""
+
+RELEASE_QUARANTINE = f"""WITH {JUDGED},
+winners AS (
+    SELECT * FROM first_lines JOIN judged USING (path)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY hold IS NOT NULL, path) = 1)
+SELECT path, hold AS reason, if(order_count IS NULL, 'held', 'released') AS outcome,
+       coalesce(order_count, 0) AS rows_offered, {ADDED_COLUMNS}
+FROM judged LEFT JOIN file_counts USING (path) LEFT JOIN ({added_by_path("winners")}) USING (path)
+WHERE hold IS NOT NULL"""
+
+COMPACT_WAREHOUSE = f"""WITH {STAGED}
+SELECT sale_date, count(*) FILTER (wins) AS kept_rows, count(*) FILTER (NOT wins) AS duplicate_rows,
+       count(DISTINCT _source_file) FILTER (wins) AS source_files,
+       count(*) FILTER (wins AND valid) AS order_count,
+       round(coalesce(sum(net) FILTER (wins AND valid), 0), 2)::DOUBLE AS net_revenue
+FROM priced GROUP BY sale_date"""
+
+WITHDRAW_DELIVERIES = f"""WITH {STAGED},
+spiked AS (
+    SELECT _source_file, _file_hash FROM raw_sales GROUP BY ALL
+    HAVING 20 * (count(*) - least(count(order_id), count(unit_price), count(qty))) > count(*)),
+winners AS (
+    SELECT row_id FROM raw_sales ANTI JOIN spiked USING (_source_file, _file_hash)
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY _loaded_at, row_id) = 1)
+SELECT sale_date, count(*) FILTER (wins AND NOT counts) AS orders_withdrawn,
+       count(*) FILTER (counts AND NOT wins) AS orders_reinstated,
+       count(*) FILTER (counts) AS order_count,
+       count(DISTINCT customer_id) FILTER (counts) AS unique_customers,
+       round(coalesce(sum(net) FILTER (counts), 0), 2)::DOUBLE AS net_revenue,
+       round(coalesce(sum(net) FILTER (wins), 0), 2)::DOUBLE AS previous_net_revenue
+FROM (SELECT *, row_id IN (FROM winners) AS counts FROM priced WHERE valid)
+WHERE wins OR counts GROUP BY sale_date"""
 
 DELIVERY_FINDINGS = f"""WITH {FILES}, {MARCH},
 arrived AS (SELECT * FROM files WHERE arrived_at <= {_RUN_TIME}),

@@ -21,7 +21,7 @@ from daybook.queries.common import (
     raw_sales,
     staged_orders,
 )
-from daybook.schema import DAILY_REVENUE, DQ_LOG, RAW_SALES
+from daybook.schema import DAILY_REVENUE, DQ_LOG, PRODUCT_COLUMNS, RAW_SALES
 
 REPORTING_RANGE = DayRange(date(2025, 1, 1), date(2025, 2, 28))
 
@@ -131,6 +131,22 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_dashboard(spark, warehouse.folder).panels()
 
 
+def dashboard_details(
+    spark: SparkSession, data_dir: str, span: DayRange = REPORTING_RANGE
+) -> DataFrame:
+    """Build the marts, then read the period comparison and the return rates from them."""
+    warehouse = new_warehouse(spark, data_dir, RAW_SALES)
+    marts.build_marts(spark, warehouse.folder)
+    board = open_dashboard(spark, warehouse.folder)
+    periods = present(board.period_comparison(span)).withColumnRenamed("grain", "panel")
+    products = present(board.return_rates()).selectExpr("*", "'product' AS panel")
+    return periods.unionByName(products, allowMissingColumns=True).select(
+        *("panel", "position", "period_start", *PRODUCT_COLUMNS),
+        *("net_revenue", "previous_revenue", "pct_change"),
+        *("units_bought", "units_returned", "return_rate"),
+    )
+
+
 def restate_late_data(
     spark: SparkSession, data_dir: str, cutoff: datetime = FIRST_LOOK
 ) -> DataFrame:

@@ -143,6 +143,23 @@ UNION ALL SELECT 'quality', unnest([1, 2, 3]), unnest(['failures', 'warnings', '
                          count(*) FILTER (status = 'PASS')])
           FROM (SELECT DISTINCT check_name, status, detail, file FROM dq_log)"""
 
+DASHBOARD_DETAILS = f"""WITH {STAGED},
+returns AS (
+    SELECT product_id, product_name, category, round(sum(net), 2)::DOUBLE AS net_revenue,
+           coalesce(sum(qty) FILTER (qty > 0), 0)::BIGINT AS units_bought,
+           coalesce(-sum(qty) FILTER (qty < 0), 0)::BIGINT AS units_returned,
+           units_returned / nullif(units_bought, 0) AS return_rate
+    FROM staged GROUP BY product_id, product_name, category)
+SELECT panel, position::INTEGER AS position, period_start, product_id, product_name, category,
+       net_revenue, previous_revenue, pct_change, units_bought, units_returned, return_rate
+FROM (SELECT *, grain AS panel,
+             row_number() OVER (PARTITION BY grain ORDER BY period_start) AS position
+      FROM ({PERIOD_OVER_PERIOD})
+      UNION ALL BY NAME
+      SELECT *, 'product' AS panel,
+             row_number() OVER (ORDER BY return_rate DESC NULLS LAST, {_PRODUCT_TIES}) AS position
+      FROM returns)"""
+
 RESTATE_LATE_DATA = f"""WITH {FACTS},
 early AS (SELECT * FROM staged WHERE _loaded_at <= '2025-02-18 12:00:00'),
 stored AS (

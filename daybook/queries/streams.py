@@ -13,11 +13,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.operators.reconciliation import with_contributions
+from daybook.operators.registry import arrival_outcomes
 from daybook.plans.marts import restate_marts
-from daybook.plans.raw_table import stored_orders
+from daybook.plans.raw_table import stored_orders, was_adopted
 from daybook.plans.restate import HISTORY_INPUT, REVENUE_INPUT
-from daybook.queries.common import FIRST_LOOK, new_warehouse, present, split_at
-from daybook.runtime import scratch_folder
+from daybook.queries.common import (
+    DELIVERY_MONTH,
+    FIRST_LOOK,
+    landing_table,
+    new_warehouse,
+    present,
+    split_at,
+)
+from daybook.rules import Policy
+from daybook.runtime import scratch_folder, scratch_table
 from daybook.schema import (
     CURRENT_PRICES,
     DAILY_REVENUE,
@@ -25,14 +35,19 @@ from daybook.schema import (
     FILE_ALERTS,
     LANDING_FILES,
     LINEAGE_COLUMNS,
+    LOADED_FILES,
     QUALITY_PANEL,
+    QUARANTINE,
     RAW_SALES,
+    REGISTRY,
     SALES_COLUMNS,
     Table,
 )
 from daybook.sources.export import read_table
+from daybook.sources.folder import unpack
 from daybook.sources.warehouse import Version, Warehouse
 from daybook.streaming import ingest, marts
+from daybook.streaming.ingest import Loading
 from daybook.streaming.sources import table_stream
 
 # For each streamed table, the column that orders its rows and the time of the restart.
@@ -51,10 +66,50 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily fact after loading every file as it arrived, with all marts kept in step."""
-    with_marts = partial(ingest.stream_ingest, then=restate_marts)
+    with_marts = partial(ingest.stream_ingest, loading=Loading(then=restate_marts))
     return present(_replay(spark, data_dir, LANDING_FILES, with_marts).read(DAILY_REVENUE))
 
 
+def stream_guarded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load under the gate and the quarantine; each file's fate, and the days without a file."""
+    guarded = Loading(DELIVERY_MONTH, policy=Policy(quarantine=True, gate=True))
+    start = partial(ingest.stream_ingest, loading=guarded)
+    version = _replay(spark, data_dir, LANDING_FILES, start)
+    held = version.read(QUARANTINE).where("start = 0").select("path", "outcome", "reason")
+    files = landing_table(spark, data_dir).files().select("path", "file_date")
+    missing = ingest.days_without_files(version, DELIVERY_MONTH).selectExpr(
+        "'' AS path", "file_date", "'missing' AS outcome", "NULL AS reason"
+    )
+    fates = files.join(held, "path", "left").fillna("accepted", "outcome").union(missing)
+    return present(with_contributions(fates, stored_orders(version), path="_source_path"))
+
+
+def watch_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watch a folder in which resent files overwrite their namesakes; what each arrival added.
+
+    The first file of each name lands first. Once the watch has seen those and stopped, the others
+    overwrite them and it is started again.
+    """
+    warehouse = new_warehouse(spark, data_dir, RAW_SALES, LOADED_FILES, DQ_LOG)
+    landing, folder = landing_table(spark, data_dir), None
+    arrivals = scratch_table(_in_one_folder(landing.files()), "arrivals")
+    for wave in ("path = place", "path <> place"):
+        files = landing.rows.select("path", "content").join(arrivals.where(wave), "path")
+        folder = unpack(files.selectExpr("place AS path", "arrived_at", "content"), folder)
+        ingest.watch_folder(folder, warehouse, loading=Loading(DELIVERY_MONTH)).awaitTermination()
+
+    version = warehouse.version()
+    fates = with_contributions(
+        arrival_outcomes(arrivals, version.read(REGISTRY)),
+        stored_orders(version, where=~was_adopted()),
+        place="_source_path",
+        arrived_at="_loaded_at",
+    )
+    return present(
+        fates.select("path", "file_hash", "outcome", "rows_added", "net_added", "registry_hash")
+    )
+
+
 def stream_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every check that a file failed on arrival."""
     return _replay(spark, data_dir, LANDING_FILES, ingest.stream_file_alerts).read(FILE_ALERTS)
@@ -77,6 +132,21 @@ def stream_dq_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, DQ_LOG, marts.stream_quality_panel).read(QUALITY_PANEL)
 
 
+def _in_one_folder(files: DataFrame) -> DataFrame:
+    """Give each file the `place` of the first of its name.
+
+    A folder knows only times, so files that arrived together land a microsecond apart.
+    """
+    ties_before = "row_number() OVER (PARTITION BY arrived_at ORDER BY path) - 1"
+    return files.selectExpr(
+        "path",
+        "filename",
+        "file_hash",
+        "first(path) OVER (PARTITION BY filename ORDER BY arrived_at, path) AS place",
+        f"timestampadd(MICROSECOND, {ties_before}, arrived_at) AS arrived_at",
+    )
+
+
 def _replay(
     spark: SparkSession,
     data_dir: str,

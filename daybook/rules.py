@@ -63,3 +63,15 @@ class Limits:
 
 
 DEFAULT_LIMITS = Limits()
+
+
+@dataclass(frozen=True)
+class Policy:
+    """Which files a guarded load holds back for review, besides the unreadable ones.
+
+    `quarantine` holds any header but the agreed one. `gate` holds another number of columns, and
+    too many duplicates.
+    """
+
+    quarantine: bool = False
+    gate: bool = False

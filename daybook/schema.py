@@ -6,15 +6,20 @@ Every timestamp is zone-less and means UTC, so no result depends on the session'
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns, in order, with their Spark SQL types."""
+    """A table's name and its columns, in order, with their Spark SQL types.
+
+    It is stored in one folder per value of `partition_by`, by a Parquet writer with `options`.
+    """
 
     name: str
     columns: Mapping[str, str]
+    partition_by: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -78,10 +83,17 @@ DELIVERIES = Table(
         **dict.fromkeys(SALES_COLUMNS, "string"),
     },
 )
-ORDERS = Table(
-    "raw_sales", {**SALES_COLUMNS, **LINEAGE_COLUMNS, "_source_path": "string", "sale_date": "date"}
-)
+# A loaded row has a path, and its record number as its id; an adopted one has only its id.
+COPY_COLUMNS = {**SALES_COLUMNS, **LINEAGE_COLUMNS, "_source_path": "string", "row_id": "bigint"}
+SALE_PERIODS = {"sale_date": "date", "sale_month": "date"}
+ORDERS = Table("raw_sales", {**COPY_COLUMNS, **SALE_PERIODS}, ("sale_month",))
 ADOPTED_ROWS = Table("adopted_rows", RAW_SALES.columns)
+ADOPTED_DUPLICATES = Table("adopted_duplicates", {"row_id": "bigint"})
+DUPLICATE_ROWS = Table("duplicate_rows", {**COPY_COLUMNS, "sale_date": "date"})
+WITHDRAWN_DELIVERIES = Table(
+    "withdrawn_deliveries", {"_source_file": "string", "_file_hash": "string"}
+)
+WITHDRAWN_ROWS = Table("withdrawn_rows", COPY_COLUMNS)
 REGISTRY = Table("loaded_files", {**LOADED_FILES.columns, "path": "string", "replaced": "boolean"})
 FINDINGS = Table(
     "dq_log", {**DQ_LOG.columns, "path": "string", "column_name": "string", "measure": "bigint"}
@@ -100,6 +112,7 @@ LANDING_INDEX = Table(
         "records_before": "bigint",
     },
 )
+WATCHED_FILES = Table("watched_files", LANDING_INDEX.columns)
 FILE_PROFILES = Table(
     "file_profiles",
     {
@@ -144,9 +157,14 @@ QUARANTINE = Table(
     {
         "run_ts": "timestamp_ntz",
         "path": "string",
+        "arrived_at": "timestamp_ntz",
+        "size_bytes": "bigint",
         "file_hash": "string",
+        "outcome": "string",
         "reason": "string",
         "start": "bigint",
+        "header_line": "binary",
+        "records_before": "bigint",
         "bytes": "binary",
     },
 )
@@ -191,6 +209,7 @@ DAILY_SALES_TOTALS = Table(
         "region": "string",
         "order_count": "bigint",
         "units": "bigint",
+        "units_returned": "bigint",
         "net": "decimal(38,8)",
         "price_total": "decimal(24,4)",
         "discount_total": "decimal(17,4)",
@@ -207,6 +226,16 @@ PRODUCT_SUMMARY = Table(
         "avg_discount_pct": "decimal(7,1)",
     },
 )
+PRODUCT_RETURNS = Table(
+    "fct_product_returns",
+    {
+        **PRODUCT_COLUMNS,
+        "net_revenue": MONEY,
+        "units_bought": "bigint",
+        "units_returned": "bigint",
+        "return_rate": "double",
+    },
+)
 REGION_SUMMARY = Table(
     "fct_region_summary", {"region": "string", "order_count": "bigint", "net_revenue": MONEY}
 )

@@ -58,7 +58,10 @@ class Landing(ABC):
 
     @abstractmethod
     def contents(self) -> DataFrame:
-        """The files as delivered: `path` and the `bytes` from offset `start` on, in pieces."""
+        """The files as delivered: `path` and the `bytes` from offset `start` on, in pieces.
+
+        With its `header_line` and `records_before`, a later piece can be parsed by itself.
+        """
 
     @abstractmethod
     def only(self, files: DataFrame) -> Landing:
@@ -114,7 +117,8 @@ class LandingTable(Landing):
         return whole.select(*BLOCK_COLUMNS, "lines").unionByName(large._cut_and_spread())
 
     def contents(self) -> DataFrame:
-        return self.rows.selectExpr("path", "0L AS start", "cast(content AS binary) AS bytes")
+        first_piece = ("0L AS start", "binary(NULL) AS header_line", "0L AS records_before")
+        return self.rows.selectExpr("path", *first_piece, "binary(content) AS bytes")
 
     def only(self, files: DataFrame) -> LandingTable:
         return replace(self, rows=semi_join(self.rows, files, "path"))

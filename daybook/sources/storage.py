@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     files.mkdirs(location)
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    files, location = _resolve(spark, pattern)
-    return len(files.globStatus(location) or ())
+def highest_number(spark: SparkSession, folder: str, ending: str) -> int:
+    """The highest number that, with this ending, names a file in a folder; 0 if none does."""
+    files, location = _resolve(spark, folder)
+    if not files.exists(location):
+        return 0
+    # One call brings all names across; asking for each would take a round trip per file.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(files.listStatus(location))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return max(map(int, re.findall(rf"/(\d+){re.escape(ending)}[,}}]", listed)), default=0)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

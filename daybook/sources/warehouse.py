@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,7 +35,7 @@ class Warehouse:
     def version(self, number: int | None = None) -> Version:
         """The latest published state, or the one with the given number."""
         if number is None:
-            number = storage.count_matches(self.spark, self.version_file("*"))
+            number = storage.highest_number(self.spark, f"{self.folder}/_versions", ".json")
         if number == 0:
             return Version(self, 0, {}, {})
         listing = json.loads(storage.read_text(self.spark, self.version_file(number)))
@@ -48,7 +49,7 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.version().read(table)
 
-    def version_file(self, number: int | str) -> str:
+    def version_file(self, number: int) -> str:
         return f"{self.folder}/_versions/{number}.json"
 
 
@@ -70,15 +71,21 @@ class Version:
 
     def read(self, table: Table) -> DataFrame:
         """A table under its declared schema; one that was never written is empty."""
-        if not self.has(table):
-            nulls = [f"cast(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
-        return self._read_parts(table, self.parts[table.name])
+        return self.read_parts(table, self.parts_of(table))
+
+    def parts_of(self, table: Table) -> list[str]:
+        return self.parts.get(table.name, [])
 
-    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+    def read_parts(self, table: Table, parts: Collection[str]) -> DataFrame:
+        if not parts:
+            nulls = [f"cast(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         # Own parts are relative, so a warehouse can be moved; adopted ones are full addresses.
         paths = [part if ":/" in part else f"{self.warehouse.folder}/{part}" for part in parts]
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        reader = self.spark.read.schema(table.ddl)
+        if table.partition_by:
+            reader = reader.option("basePath", f"{self.warehouse.folder}/{table.name}")
+        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in table.columns])
 
 
 @dataclass(frozen=True)
@@ -94,12 +101,17 @@ class Draft(Version):
 
     def append(self, table: Table, rows: DataFrame, **totals: str) -> Written:
         """Add rows to a table. `totals` names SQL aggregates to take on the way."""
-        return self._write(table, rows, self.parts.get(table.name, []), totals)
+        return self._write(table, rows, self.parts_of(table), totals)
 
     def replace(self, table: Table, rows: DataFrame, **totals: str) -> Written:
         """Make these rows the whole table; they may be computed from its present contents."""
         return self._write(table, rows, [], totals)
 
+    def replace_parts(self, table: Table, parts: Collection[str], rows: DataFrame) -> Written:
+        """Put these rows in the place of some parts, and keep the other parts as they are."""
+        kept = [part for part in self.parts_of(table) if part not in parts]
+        return self._write(table, rows, kept, {})
+
     def adopt(self, table: Table, path: str) -> None:
         """Take existing Parquet data as a table's contents, without copying it."""
         self.parts[table.name] = [storage.qualify(self.spark, path)]
@@ -118,11 +130,15 @@ class Draft(Version):
     def _write(
         self, table: Table, rows: DataFrame, kept: list[str], totals: dict[str, str]
     ) -> Written:
-        part = f"{table.name}/{self.number}-{uuid.uuid4().hex}"
+        part = f"{table.name}/part={self.number}-{uuid.uuid4().hex}"
         rows = rows.selectExpr(
             *[f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()]
         )
-        path = f"{self.warehouse.folder}/{part}"
-        _, taken = with_totals(rows, lambda observed: observed.write.parquet(path), **totals)
+
+        def save(observed: DataFrame) -> None:
+            writer = observed.write.options(**table.options).partitionBy(*table.partition_by)
+            writer.parquet(f"{self.warehouse.folder}/{part}")
+
+        _, taken = with_totals(rows, save, **totals)
         self.parts[table.name] = [*kept, part]
-        return Written(self._read_parts(table, [part]), taken)
+        return Written(self.read_parts(table, [part]), taken)

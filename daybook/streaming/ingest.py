@@ -2,45 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
-from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.filenames import named_day
+from daybook.functions.times import DayRange
 from daybook.operators.file_checks import profile_files
 from daybook.operators.findings import file_alerts
 from daybook.operators.registry import first_arrivals
-from daybook.plans.ingest import Run, load_orders, record_load
-from daybook.rules import DEFAULT_LIMITS, Limits
-from daybook.runtime import pin
-from daybook.schema import FILE_ALERTS, REGISTRY
+from daybook.plans.guarded import Screening
+from daybook.plans.ingest import Run, load_orders, read_files, record_load
+from daybook.rules import DEFAULT_LIMITS, Limits, Policy
+from daybook.runtime import measure, pin
+from daybook.schema import FILE_ALERTS, REGISTRY, WATCHED_FILES
 from daybook.sources.folder import LandingFolder
 from daybook.sources.landing import Landing, LandingTable
-from daybook.sources.warehouse import Draft, Warehouse
-from daybook.streaming.sink import write_stream
-from daybook.streaming.sources import listing_stream
+from daybook.sources.warehouse import Draft, Version, Warehouse
+from daybook.streaming.sink import publish_with_retries, start_stream, write_stream
+from daybook.streaming.sources import ticks
 
-Step = Callable[[Draft], object]
+_DELIVERED_DAYS = "days with a streamed file"
+_CHECKED_DAYS = "days last expected by the watch"
+
+
+@dataclass(frozen=True)
+class Loading:
+    """How a stream loads its files. `expected`, `limits` and `renames` are those of a `Run`.
+
+    A `policy` judges each file alone, so one that it holds stops no other. What `then` does after
+    each load, such as `marts.restate_marts`, is published together with it.
+    """
+
+    expected: DayRange | None = None
+    limits: Limits = DEFAULT_LIMITS
+    renames: Mapping[str, str] = field(default_factory=dict)
+    policy: Policy | None = None
+    then: Callable[[Draft], object] | None = None
 
 
 def stream_ingest(
-    files: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    then: Step | None = None,
-    **run_options: Any,
+    files: DataFrame, warehouse: Warehouse, every: str | None = None, loading: Loading = Loading()
 ) -> StreamingQuery:
     """Load a stream of `path`, `arrived_at` and `content` into the raw table, registry and log.
 
     The result is that of a batch load at every arrival: the file that arrived first wins an
-    order, even if the stream delivers it later. What `then` does after each load, such as
-    `marts.restate_marts`, is published together with it. `run_options` are those of a `Run`.
+    order, even if the stream delivers it later.
     """
 
     def load(draft: Draft, batch: DataFrame) -> None:
-        _load_arrivals(draft, LandingTable.of(batch), then, run_options)
+        _load_arrivals(draft, LandingTable.of(batch), loading)
 
     return write_stream(files, warehouse, "ingest", load, every)
 
@@ -49,16 +64,40 @@ def watch_folder(
     landing_folder: str,
     warehouse: Warehouse,
     every: str | None = None,
-    then: Step | None = None,
-    **run_options: Any,
+    loading: Loading = Loading(),
 ) -> StreamingQuery:
-    """Like `stream_ingest`, for the files that appear in a landing folder."""
+    """Like `stream_ingest`, for every file that appears in a landing folder or changes there.
+
+    Spark's file streams overlook empty files, names that start with an underscore and files that
+    are rewritten in place. So each trigger lists the folder as a batch load does, and reads the
+    files whose size or time differs from the stored listing. By default a file is expected for
+    each day of the month so far. A trigger that finds neither a file nor a new day stores nothing.
+    """
+
+    def look(draft: Draft) -> bool:
+        expected = loading.expected or DayRange.month_so_far(datetime.now(timezone.utc))
+        days, seen = f"{expected.first} {expected.last}", draft.read(WATCHED_FILES)
+        folder = LandingFolder.scan(draft.spark, landing_folder, earlier=seen)
+        status = ["path", "arrived_at", "size_bytes"]
+        arrivals = measure(folder.files().select(*status).join(seen, status, "left_anti"))
+        if not arrivals.count and draft.notes.get(_CHECKED_DAYS) == days:
+            return False
+        _load_arrivals(draft, folder.only(arrivals.rows), replace(loading, expected=expected))
+        draft.replace(WATCHED_FILES, folder.index)
+        draft.notes[_CHECKED_DAYS] = days
+        return True
 
-    def load(draft: Draft, listing: DataFrame) -> None:
-        _load_arrivals(draft, LandingFolder.of(listing, landing_folder), then, run_options)
+    def on_tick(tick: DataFrame, number: int) -> None:
+        publish_with_retries(warehouse, look)
 
-    arrivals = listing_stream(warehouse.spark, landing_folder)
-    return write_stream(arrivals, warehouse, "watch", load, every)
+    return start_stream(ticks(warehouse.spark), warehouse, "folder_watch", on_tick, every)
+
+
+def days_without_files(version: Version, expected: DayRange) -> DataFrame:
+    """Each expected `file_date` that no streamed file has been named for."""
+    calendar = version.spark.range(1).select(F.explode(expected.days()).alias("file_date"))
+    delivered = version.notes.get(_DELIVERED_DAYS, [])
+    return calendar.where(~F.col("file_date").cast("string").isin(delivered))
 
 
 def stream_file_alerts(
@@ -76,12 +115,25 @@ def stream_file_alerts(
     return write_stream(files, warehouse, "file_alerts", alert, every)
 
 
-def _load_arrivals(draft: Draft, landing: Landing, then: Step | None, run_options: dict) -> None:
+def _load_arrivals(draft: Draft, landing: Landing, loading: Loading) -> None:
     # A batch load may have stopped half way; its files must be registered before choosing ours.
     record_load(draft)
+    # The calendar bounds the days that names can hold.
+    (named,) = landing.files().agg(F.collect_set(named_day("filename").cast("string"))).first()
+    draft.notes[_DELIVERED_DAYS] = sorted({*draft.notes.get(_DELIVERED_DAYS, []), *named})
+    run = Run(
+        datetime.now(timezone.utc),
+        loading.expected,
+        loading.limits,
+        by_arrival=True,
+        renames=loading.renames,
+        delivered_days=draft.notes[_DELIVERED_DAYS],
+    )
     new = first_arrivals(landing.files(), draft.read(REGISTRY))
-    run = Run(datetime.now(timezone.utc), by_arrival=True, **run_options)
-    load_orders(draft, landing, new, run)
-    record_load(draft)
-    if then:
-        then(draft)
+    if loading.policy:
+        Screening.of(landing, new, run).load_or_hold(draft, loading.policy)
+    else:
+        load_orders(draft, landing, read_files(landing.only(new), run), run)
+        record_load(draft)
+    if loading.then:
+        loading.then(draft)

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators.quality_log import merge_entries, panel_entries
 from daybook.plans import restate
-from daybook.schema import QUALITY_PANEL
+from daybook.plans.upsert import rewrite_keys
+from daybook.schema import FINDING_COLUMNS, QUALITY_PANEL
 from daybook.sources.warehouse import Draft, Warehouse
 from daybook.streaming.sink import write_stream
 
@@ -34,7 +35,9 @@ def stream_quality_panel(
     """Keep one stored row per distinct finding, with its first and last run and its count."""
 
     def merge(draft: Draft, batch: DataFrame) -> None:
-        entries = draft.read(QUALITY_PANEL).unionByName(panel_entries(batch))
-        draft.replace(QUALITY_PANEL, merge_entries(entries))
+        def with_batch(entries: DataFrame) -> DataFrame:
+            return merge_entries(entries.unionByName(panel_entries(batch)))
+
+        rewrite_keys(draft, QUALITY_PANEL, batch.select(*FINDING_COLUMNS), with_batch)
 
     return write_stream(log, warehouse, "quality_panel", merge, every)

@@ -7,13 +7,29 @@ is therefore kept in warehouse tables, where it is compact and open to batch que
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.sources.warehouse import ConcurrentChange, Draft, Warehouse
 
+PUBLISH_ATTEMPTS = 5
+
+
+def publish_with_retries(warehouse: Warehouse, change: Callable[[Draft], bool]) -> None:
+    """Publish what `change` does to a draft, unless it returns False.
+
+    If another job publishes in the meantime, the change is made anew on top of that, a few times.
+    """
+    for attempt in range(1, PUBLISH_ATTEMPTS + 1):
+        try:
+            if change(draft := warehouse.draft()):
+                draft.publish()
+            return
+        except ConcurrentChange:
+            if attempt == PUBLISH_ATTEMPTS:
+                raise
+
 
 def write_stream(
     source: DataFrame,
@@ -26,18 +42,30 @@ def write_stream(
 
     It runs at the interval `every`, such as '5 minutes'; without one it stops once it has caught
     up. A batch's number is published together with its changes, so a batch that Spark delivers
-    again after a failure is recognised and skipped. If another job publishes in the meantime, the
-    batch is applied anew on top of that.
+    again after a failure is recognised and skipped.
     """
     progress = f"stream {name}"
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        while number > (draft := warehouse.draft()).notes.get(progress, -1):
+        def apply_once(draft: Draft) -> bool:
+            if number <= draft.notes.get(progress, -1):
+                return False
             apply(draft, batch)
             draft.notes[progress] = number
-            with suppress(ConcurrentChange):
-                draft.publish()
+            return True
 
+        publish_with_retries(warehouse, apply_once)
+
+    return start_stream(source, warehouse, name, on_batch, every)
+
+
+def start_stream(
+    source: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         source.writeStream.foreachBatch(on_batch)

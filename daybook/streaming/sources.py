@@ -1,16 +1,13 @@
-"""File streams under declared schemas."""
+"""File streams under declared schemas, and a clock."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.schema import Table
-from daybook.sources import storage
 
 # By default Spark silently skips a new file that is a week older than the newest one it has seen.
 _NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def table_stream(spark: SparkSession, folder: str, table: Table, **options: object) -> DataFrame:
@@ -18,24 +15,6 @@ def table_stream(spark: SparkSession, folder: str, table: Table, **options: obje
     return spark.readStream.schema(table.ddl).options(**_NEVER_TOO_OLD, **options).parquet(folder)
 
 
-def listing_stream(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """The relative `path`, `arrived_at` and `size_bytes` of each file that appears in a folder.
-
-    Spark does not report empty files, names that start with an underscore, or files rewritten in
-    place. A batch load of the same folder picks those up.
-    """
-    folder = storage.qualify(spark, folder)
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .options(recursiveFileLookup=True, **_NEVER_TOO_OLD, **options)
-        .load(folder)
-        .select(
-            F.expr(f"substring(path, {len(folder) + 2}) AS path"),
-            F.expr(
-                "timestampadd(MICROSECOND, unix_micros(modificationTime),"
-                " TIMESTAMP_NTZ'1970-01-01') AS arrived_at"
-            ),
-            F.col("length").alias("size_bytes"),
-        )
-    )
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row per trigger, for a job that finds its work by itself."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)

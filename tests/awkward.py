@@ -151,6 +151,9 @@ def awkward_files() -> dict[str, str]:
         "c_2025-03-07.csv": csv_file(line(4006)[:-6], header=HEADER[:-7]),
         "c_2025-03-08.csv": orders_file([4007]).replace(",", ";"),
         "c_2025-03-09.csv": csv_file(line(4008), header=header(qty="", category="😀", region="Ａ")),
+        "late_arrivals/c_2025-03-12.csv": csv_file(line(4020), line(1000), header=header(qty="n")),
+        "c_2025-03-12.csv": csv_file(line(4020), line(1000), header=header(qty="n")),
+        "c_2025-03-13.csv": header(qty="n"),
         "c_2025-03-10.csv": csv_file(line(4009), header=HEADER + ","),
         "c_2025-03-11.csv": "\ufeff\ufeff" + orders_file([4010]),
         "_2025-03-12.csv": orders_file([4011]),

@@ -7,7 +7,7 @@ import shutil
 import pytest
 
 from daybook.cli import HALTED_STATUS, main
-from tests.builders import HEADER, csv_file, line, orders_file, write_folder
+from tests.builders import HEADER, csv_file, line, md5, orders_file, write_folder
 from tests.compare import rows
 
 FILES = {
@@ -40,7 +40,8 @@ def test_a_night_and_the_morning_after(spark, run, tmp_path):
     assert "not delivered" in run("deliveries", *at_two, "--expect", "2025-02-28", "2025-03-01")
     assert "a_2025-03-01.csv" in run("audit", warehouse, "revenue_lineage")
     assert "North" in run("report", warehouse, "regions", "2025-03-01", "2025-03-31")
-    assert "total_revenue" in run("dashboard", warehouse)
+    board = run("dashboard", warehouse, "--compare", "2025-03-01", "2025-03-02")
+    assert all(name in board for name in ("total_revenue", "pct_change", "return_rate"))
     answer = run("investigate", warehouse, "2025-03-01", "2025-03-01T12:00", "2025-03-02T12:00")
     assert "a_2025-03-01.csv" in answer
     assert "arrivals" in answer
@@ -49,6 +50,14 @@ def test_a_night_and_the_morning_after(spark, run, tmp_path):
     run("sql", warehouse, statement, "--output", tmp_path / "out")
     assert rows(spark.read.parquet(str(tmp_path / "out" / "result"))) == [(n,) for n in FILES]
 
+    revenue = ("sql", warehouse, "SELECT net_revenue FROM fct_daily_revenue")
+    assert "released" in run("release", warehouse, "--rename", "channel=")
+    assert "30.00" in run(*revenue)
+    run("withdraw", warehouse, "--delivery", f"a_2025-03-01.csv={md5(FILES['a_2025-03-01.csv'])}")
+    run("compact", warehouse, "--everything")
+    run("build-marts", warehouse)
+    assert "10.00" in run(*revenue)
+
 
 def test_taking_over_an_existing_warehouse(run, tmp_path, sample_export):
     run("adopt", tmp_path, "--raw-sales", f"{sample_export}/raw_sales.parquet")

@@ -72,10 +72,22 @@ def test_a_rerun_loads_nothing_and_tries_broken_files_again(spark, warehouse, un
 def test_a_run_is_the_same_run_in_any_time_zone(spark, undisturbed):
     before = undisturbed.version().number
     in_tokyo = datetime(2025, 3, 3, 11, tzinfo=timezone(timedelta(hours=9)))
-    assert ingest.ingest(undisturbed, landing(spark, MIXED), Run(in_tokyo)).files_loaded == 3
+    report = ingest.ingest(undisturbed, landing(spark, MIXED), Run(in_tokyo))
+    assert (report.files_loaded, report.repeated) == (3, True)
     assert undisturbed.version().number == before
 
 
+def test_a_repeated_run_time_loads_what_has_landed_since_and_logs_nothing_twice(spark, warehouse):
+    ingest.ingest(warehouse, landing(spark, MIXED), MONDAY)
+    more = landing(spark, MIXED | {"e.csv": orders_file([7, 8, 9])})
+    reports = [ingest.ingest(warehouse, more, MONDAY) for _ in range(2)]
+    assert [(it.files_loaded, it.total_rows, it.repeated) for it in reports] == [
+        (1, 7, False),
+        (1, 7, True),
+    ]
+    assert warehouse.read(FINDINGS).where("check_name = 'Parse'").count() == 1
+
+
 def test_a_resent_file_adds_orders_but_corrects_none(spark, warehouse):
     first, resent = orders_file([1]), orders_file([1, 2], unit_price=99)
     ingest.ingest(warehouse, landing(spark, {"a.csv": first}), MONDAY)
@@ -158,6 +170,14 @@ def test_of_two_jobs_that_start_from_one_state_only_the_first_publishes(warehous
     assert warehouse.version().notes == {"by": "first"}
 
 
+def test_the_latest_version_is_the_highest_however_many_are_left(warehouse):
+    for number in (9, 10):
+        Draft(warehouse, number, {}, {"number": number}).publish()
+    assert warehouse.version().notes == {"number": 10}
+    warehouse.draft().publish()
+    assert warehouse.version().number == 11
+
+
 def test_a_dry_run_logs_the_same_findings_and_loads_nothing(spark, warehouse, undisturbed):
     findings = ingest.check_load(warehouse, landing(spark, MIXED), MONDAY)
     assert rows(findings) == rows(undisturbed.read(FINDINGS))
@@ -218,3 +238,36 @@ def test_held_files_load_once_their_drift_has_been_reviewed(spark, warehouse):
         (order_id(6), 1, "North"),
         (order_id(7), 4, "North"),
     ]
+
+
+def test_every_quarantined_path_gets_a_failure(spark, warehouse):
+    drifted = MIXED["c_2025-03-01.csv"]
+    named_twice = csv_file(line(1) + ",2", header=HEADER + ",qty")
+    files = {"a.csv": named_twice, "c.csv": drifted, "late_arrivals/c.csv": drifted}
+    outcome = guarded.ingest_with_quarantine(warehouse, landing(spark, files), MONDAY)
+    assert rows(outcome.verdicts, "path", "reason") == [(path, "schema_drift") for path in files]
+    failed = warehouse.read(FINDINGS).where("status = 'FAIL' AND path <> ''")
+    assert rows(failed, "path", "check_name") == [(path, "Schema Drift") for path in files]
+    assert orders(warehouse) == []
+
+
+def test_a_release_loads_from_the_stored_copies_alone_and_only_once(spark, warehouse, tmp_path):
+    renamed = HEADER.replace("qty", "units")
+    first = csv_file(line(1, qty=9), line(5, qty=2), line(5), line(8, qty=None), header=renamed)
+    for run, content in ((MONDAY, first), (TUESDAY, csv_file(line(5), line(9), header=renamed))):
+        folder = write_folder(tmp_path / "landing", MIXED | {"c_2025-03-01.csv": content})
+        guarded.ingest_with_quarantine(warehouse, LandingFolder.scan(spark, folder, None, 50), run)
+    write_folder(tmp_path / "landing", dict.fromkeys(MIXED, ""))
+    staying = rows(warehouse.read(QUARANTINE).where("path NOT LIKE 'c%'"))
+
+    held = [("b_2025-03-01.csv", "held", 0, 0, 0), ("d_2025-03-01.csv", "held", 0, 0, 0)]
+    released = [("c_2025-03-01.csv", "released", *added) for added in [(2, 1, 10), (3, 2, 20)]]
+    for expected in (held + released, held):
+        fates = guarded.release_quarantine(warehouse, WEDNESDAY)
+        assert rows(fates.drop("file_hash", "reason")) == sorted(expected)
+        assert orders(warehouse, "order_id", "qty") == [
+            (order_id(n), qty) for n, qty in {1: 1, 2: 1, 3: 5, 5: 2, 8: None, 9: 1}.items()
+        ]
+        assert rows(warehouse.read(QUARANTINE)) == staying
+    assert warehouse.read(REGISTRY).where("filename LIKE 'c%'").count() == 2
+    assert ("Null Spike",) in rows(warehouse.read(FINDINGS).where("day(run_ts) = 5"), "check_name")

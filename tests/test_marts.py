@@ -15,7 +15,16 @@ from daybook.plans.models import MARTS, REVENUE_MODEL, DailyModel, ModelsFailed
 from daybook.plans.sql_models import read_sql_models
 from daybook.schema import CURRENT_PRICES, DAILY_REVENUE, PRODUCT_HISTORY, RAW_SALES, REGION_SUMMARY
 from tests.awkward import awkward_files, awkward_raw_rows
-from tests.builders import frame, landing, orders_file, raw_frame, sale, staged_frame
+from tests.builders import (
+    csv_file,
+    frame,
+    landing,
+    line,
+    orders_file,
+    raw_frame,
+    sale,
+    staged_frame,
+)
 from tests.compare import rows
 
 NIGHTS = [Run(datetime(2025, 3, day, 2)) for day in (2, 3, 4)]
@@ -86,6 +95,25 @@ def test_sql_models_see_the_new_marts_and_each_other(spark, warehouse, tmp_path)
     assert "shares" not in marts.update_marts(spark, warehouse.folder, {"spend": own["spend"]})
 
 
+def test_return_rates_follow_late_returns_and_are_read_from_the_marts(spark, warehouse):
+    nights = [
+        [line(1, qty=8), line(2, product_id="P002", qty=2), line(3, product_id="P003")],
+        [line(4, qty=-2), line(5, product_id="P002", qty=-3), line(6, product_id="P000", qty=-1)],
+    ]
+    for run, lines in zip(NIGHTS, nights):
+        ingest.ingest(warehouse, landing(spark, {"a.csv": csv_file(*lines)}), run)
+        marts.update_marts(spark, warehouse.folder)
+    board = open_dashboard(spark, warehouse.folder)
+    assert all("fct_product_returns" in file for file in board.returns.inputFiles())
+    columns = ("position", "product_id", "units_bought", "units_returned", "return_rate")
+    assert rows(board.return_rates(), *columns) == [
+        (1, "P002", 2, 3, 1.5),
+        (2, "P001", 8, 2, 0.25),
+        (3, "P003", 1, 0, 0),
+        (4, "P000", 0, 1, None),
+    ]
+
+
 def test_the_dashboard_needs_built_marts(spark, warehouse):
     with pytest.raises(ValueError, match="not been built"):
         open_dashboard(spark, warehouse.folder)

@@ -182,3 +182,38 @@ def test_numbers(spark, column, readings):
     lines = [line(number, **{column: text}) for number, text in enumerate(readings)]
     typed = records.type_numbers(read(landing(spark, {"a.csv": csv_file(*lines)})))
     assert [value for _, value in rows(typed, "record_no", column)] == list(readings.values())
+
+
+def test_any_header_is_judged_and_a_badly_quoted_one_stops_no_other_file(spark, tmp_path):
+    # Made up: a quoted export with semicolons, two files that were cut off, and random headers.
+    broken = {"a.csv": '"order_id";"qty"\n' + '"1";"2"\n' * 40, "b.csv": '"order_i', "c.csv": '"'}
+    headless = {path: text.removeprefix(HEADER) for path, text in scrambled_files(150).items()}
+    files = broken | headless | {"sound.csv": f"{HEADER}\nORD1\n"}
+    faults = {path: plain_read(f"{HEADER}\n{text}")[0] for path, text in files.items()}
+    badly_quoted = [(path,) for path, fault in faults.items() if fault == "bad_quotes"]
+    assert set(zip(broken)) < set(badly_quoted)
+    in_pieces = LandingFolder.scan(spark, write_folder(tmp_path, files), piece_bytes=16)
+    for area in (landing(spark, files), in_pieces):
+        assert rows(area.headers().where("fault = 'bad_quotes'"), "path") == sorted(badly_quoted)
+        assert ("sound.csv", "ORD1") in rows(read(area), "path", "order_id")
+
+
+def test_a_quantity_is_whole_by_its_digits_not_by_its_nearest_double(spark):
+    expected = {
+        "3": 3,
+        " +3.000 ": 3,
+        "30e-1": 3,
+        ".3E1": 3,
+        "-0.0e-400": 0,
+        "-2147483648.0": -(2**31),
+        "2147483648": None,
+        "1e400": None,
+        "1e-400": None,
+        "31e-1": None,
+        "2.99999999999999999": None,
+        "3.00000000000000001": None,
+    }
+    sent = spark.createDataFrame(zip(expected), "sent string").selectExpr(
+        "sent", "sent AS qty", "sent AS unit_price", "sent AS discount_pct"
+    )
+    assert dict(rows(records.type_numbers(sent), "sent", "qty")) == expected

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.operators import dedup, joins, links, ranking
-from daybook.plans import ingest, ledger, raw_table
+from daybook.plans import ledger
 from daybook.queries.catalog import all_queries
-from daybook.schema import ORDERS
-from tests.builders import landing, order_id, orders_file, raw_frame, sale
+from tests.builders import order_id, raw_frame, sale
 from tests.compare import assert_same, rows, sql_result
 
 
@@ -20,7 +18,7 @@ from tests.compare import assert_same, rows, sql_result
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(joins, "MIN_SHARD_ROWS", 20)
-    monkeypatch.setattr(joins, "SIEVE_BITS", 6)
+    monkeypatch.setattr(ledger, "SHORT_HISTORY", -1)
     monkeypatch.setattr(ranking, "ONE_TASK_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -44,7 +42,9 @@ def nothing_is_small(spark, monkeypatch):
         "price_as_of_join",
         "product_ranking",
         "row_reconciliation",
+        "stream_dq_panel",
         "top_order_lines",
+        "withdraw_deliveries",
     ],
 )
 def test_results_do_not_depend_on_the_plan(spark, nothing_is_small, awkward_export, name):
@@ -96,31 +96,3 @@ def test_a_selection_never_lets_a_later_copy_win(spark):
     sales = [sale(1, region="North"), sale(1, region="South"), sale(2, region="South")]
     southern = dedup.dedup_across_files(raw_frame(spark, sales), F.col("region") == "South")
     assert rows(southern, "order_id") == [(order_id(2),)]
-
-
-def test_a_sieve_keeps_all_wanted_rows_and_few_others_at_its_capacity(spark, monkeypatch):
-    keys_per_word = joins.SIEVE_CAPACITY >> joins.SIEVE_BITS
-    monkeypatch.setattr(joins, "SIEVE_BITS", 8)
-    count = keys_per_word << 8
-    everything = spark.range(100_000).selectExpr("id", "string(nullif(id, 0)) AS key")
-    passed = joins.sieve(everything, everything.where(f"id < {count}"), "key")
-    ((wanted, others),) = rows(passed.selectExpr(f"count_if(id < {count})", "count(*)"))
-    assert wanted == count
-    assert others < 25_000
-
-
-@pytest.mark.parametrize("capacity, compared", [(50, 10), (5, 100), (0, 1_000)])
-def test_a_load_meets_only_part_of_a_long_history_yet_finds_all_duplicates(
-    spark, warehouse, monkeypatch, capacity, compared
-):
-    monkeypatch.setattr(ledger, "SIEVE_CAPACITY", capacity)
-    deliveries = {"a.csv": range(1_000), "b.csv": range(990, 1_010)}
-    for day, (name, numbers) in enumerate(deliveries.items(), 1):
-        files, before = landing(spark, {name: orders_file(numbers)}), warehouse.version()
-        report = ingest.ingest(warehouse, files, ingest.Run(datetime(2025, 3, day)))
-    assert (report.duplicates_removed, report.total_rows) == (10, 1_010)
-    added = raw_table.stored_orders(warehouse.version()).where("_source_file = 'b.csv'")
-    assert rows(added, "order_id") == [(order_id(number),) for number in range(1_000, 1_010)]
-
-    ids = raw_frame(spark, map(sale, deliveries["b.csv"]))
-    assert ledger.OrderLedger(ORDERS, "_source_path").read_around(before, ids).count() == compared

@@ -3,31 +3,46 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook.functions.times import DayRange
 from daybook.plans import marts, raw_table
+from daybook.rules import Policy
 from daybook.schema import (
     DAILY_REVENUE,
     DQ_LOG,
     FINDINGS,
     LANDING_FILES,
     QUALITY_PANEL,
+    QUARANTINE,
     REGISTRY,
     Table,
 )
-from daybook.sources.warehouse import Draft
-from daybook.streaming.ingest import stream_ingest, watch_folder
+from daybook.sources.warehouse import ConcurrentChange, Draft, Warehouse
+from daybook.streaming.ingest import Loading, stream_ingest, watch_folder
 from daybook.streaming.marts import stream_quality_panel
-from daybook.streaming.sink import write_stream
+from daybook.streaming.sink import publish_with_retries, write_stream
 from daybook.streaming.sources import table_stream
-from tests.builders import ARRIVAL, arrow_table, landing_rows, order_id, orders_file, write_folder
+from tests.builders import (
+    ARRIVAL,
+    HEADER,
+    arrow_table,
+    csv_file,
+    landing_rows,
+    line,
+    order_id,
+    orders_file,
+    write_folder,
+)
 from tests.compare import rows
 
+EXPECTED = DayRange(date(2025, 3, 1), date(2025, 3, 3))
+
 
 def deliver(inbox: Path, table: Table, delivered: list[dict]) -> str:
     inbox.mkdir(exist_ok=True)
@@ -65,6 +80,55 @@ def test_a_watched_folder_loads_files_however_old_they_are(warehouse, tmp_path):
     ]
 
 
+def test_a_watch_loads_and_logs_what_the_nightly_job_does(spark, warehouse, tmp_path):
+    nightly = Warehouse(spark, str(tmp_path / "nightly"))
+    # Made up; the last two files are deliberately empty and cut off.
+    evenings = [
+        {"a_2025-03-01.csv": orders_file([1]), "_b.csv": orders_file([2])},
+        {"a_2025-03-01.csv": orders_file([3]), "c_2025-03-02.csv": "", "d.csv": '"order_i'},
+    ]
+    for day, files in enumerate(evenings):
+        folder = write_folder(tmp_path / "landing", files, ARRIVAL + timedelta(days=day))
+        watch_folder(folder, warehouse, loading=Loading(EXPECTED)).awaitTermination()
+        marts.refresh(spark, folder, nightly.folder, ARRIVAL + timedelta(days=day), EXPECTED)
+
+    def state(store: Warehouse) -> list[list[tuple]]:
+        tables = [store.read(REGISTRY), store.read(FINDINGS).drop("run_ts")]
+        return list(map(rows, [raw_table.stored_orders(store.version()), *tables]))
+
+    assert state(warehouse) == state(nightly)
+    assert raw_table.row_count(warehouse.version()) == 3
+    assert rows(warehouse.read(FINDINGS).where("check_name LIKE 'Fresh%'"), "detail") == [
+        ("days without a file: 2025-03-02, 2025-03-03",),
+        ("days without a file: 2025-03-03",),
+    ]
+    number = warehouse.version().number
+    watch_folder(folder, warehouse, loading=Loading(EXPECTED)).awaitTermination()
+    assert warehouse.version().number == number
+
+
+@pytest.mark.parametrize(
+    "policy, held, winner",
+    [
+        (Policy(gate=True), [("a.csv", "duplicates")], "b.csv"),
+        (Policy(quarantine=True), [("b.csv", "schema_drift")], "a.csv"),
+        (Policy(True, True), [("a.csv", "duplicates"), ("b.csv", "schema_drift")], "c.csv"),
+    ],
+)
+def test_a_file_that_a_watch_holds_beats_no_other(warehouse, tmp_path, policy, held, winner):
+    drifted = csv_file(line(1), header=HEADER.replace("qty", "units"))
+    files = {"a.csv": orders_file([1, 1]), "b.csv": drifted, "c.csv": orders_file([1])}
+    folder = write_folder(tmp_path / "landing", files)
+    watch_folder(folder, warehouse, loading=Loading(EXPECTED, policy=policy)).awaitTermination()
+
+    assert rows(raw_table.stored_orders(warehouse.version()), "_source_file") == [(winner,)]
+    kept = [(path, reason, files[path].encode()) for path, reason in held]
+    assert rows(warehouse.read(QUARANTINE), "path", "reason", "bytes") == kept
+    assert rows(warehouse.read(REGISTRY), "path") == sorted(zip(set(files) - set(dict(held))))
+    failed = warehouse.read(FINDINGS).where("status = 'FAIL' AND path <> ''")
+    assert rows(failed, "path") == [("a.csv",), ("b.csv",)]
+
+
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_that_fails_around_its_publication_counts_once(
     spark, warehouse, tmp_path, monkeypatch, published
@@ -101,3 +165,12 @@ def test_a_batch_is_applied_anew_if_another_job_publishes_first(spark, warehouse
     files = table_stream(spark, inbox, LANDING_FILES)
     write_stream(files, warehouse, "count", count_rows).awaitTermination()
     assert warehouse.version().notes["rows"] == 11
+
+
+def test_a_stream_that_can_never_publish_gives_up(warehouse):
+    def always_overtaken(draft: Draft) -> bool:
+        warehouse.draft().publish()
+        return True
+
+    with pytest.raises(ConcurrentChange):
+        publish_with_retries(warehouse, always_overtaken)
