@@ -55,7 +55,8 @@ class AdditiveModel:
     def from_json(cls, text: str) -> AdditiveModel:
         saved = json.loads(text)
         tables = {tuple(term): np.array(table) for term, table in saved["tables"]}
-        return cls(saved["features"], list(map(np.array, saved["edges"])), saved["intercept"], tables)
+        edges = list(map(np.array, saved["edges"]))
+        return cls(saved["features"], edges, saved["intercept"], tables)
 
 
 def fit(

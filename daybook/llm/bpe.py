@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +111,8 @@ def merge_symbols(
     after, before = list(range(1, count + 2)), list(range(-1, count))
 
     tree = [no_pair] * (2 * size)
-    for place in range(count - 1):
-        tree[size + place] = ranks.get((symbols[place], symbols[place + 1]), unranked) * size + place
+    for place, pair in enumerate(pairwise(symbols)):
+        tree[size + place] = ranks.get(pair, unranked) * size + place
     for node in range(size - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
@@ -156,7 +157,8 @@ class BytePairCodec:
         spellings = {number: token for token, number in (ids | self._added).items()}
         tokens = [spellings.get(number) for number in range(max(spellings) + 2)]
         self._spellings = pa.array(tokens, pa.large_binary())
-        self._bytes = pa.array([token and self._bytes_of(token) for token in tokens], "large_binary")
+        meanings = [token and self._bytes_of(token) for token in tokens]
+        self._bytes = pa.array(meanings, pa.large_binary())
         self.encode = WordEncoder(lambda words: list(map(self._encode_word, words))).encode
 
     def _encode_word(self, word: str) -> bytes:

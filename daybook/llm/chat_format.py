@@ -28,7 +28,10 @@ _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
 def format_chats(
-    turns: DataFrame, *, loss_roles: Sequence[str] = ("assistant",), segment_turns: int = SEGMENT_TURNS
+    turns: DataFrame,
+    *,
+    loss_roles: Sequence[str] = ("assistant",),
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, in one shuffle.
 

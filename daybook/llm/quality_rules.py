@@ -104,14 +104,18 @@ def calibrate(
     return _certify(labelled.where(~proposes & (F.col("label") == 1)), proposal, limit)
 
 
-def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, *, stratum_col: str = "lang") -> DataFrame:
+def apply_cutoffs(
+    measured: DataFrame, cutoffs: DataFrame, *, stratum_col: str = "lang"
+) -> DataFrame:
     """Add `base_failed`, the learned `failed_rules`, and `kept` if neither holds anything.
 
     A share that equals its cutoff passes. A stratum without cutoffs has no guarantee, so only the
-    base rules apply to it.
+    base rules apply to it; null is a stratum like any other. Every row is kept, repeated ones too,
+    and other columns pass through unless they have an output's name.
     """
     rows = enclose(measured, stratum=F.col(stratum_col), signals=F.col("signals"))
-    limited = lookup_join(rows, cutoffs.select("stratum", "cutoffs"), ["stratum"], "signals", "left")
+    by_stratum = cutoffs.select("stratum", "cutoffs")
+    limited = lookup_join(rows, by_stratum, ["stratum"], F.col("row").cast("string"), "left")
     signals = F.col("signals")
     verdicts = [
         F.when(level > F.col("cutoffs")[rule], rule) for rule, level in _levels(signals).items()

@@ -114,7 +114,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that saw no label of the held-out fifth."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string")) % LABEL_FOLDS == 0
-    featured = stage(quality_classifier.with_features(docs).select("doc_id", "features"), "features")
+    featured = quality_classifier.with_features(docs)
+    featured = stage(featured.select("doc_id", "features"), "features")
     model = quality_classifier.train(featured, labels.where(~held_out))
     return quality_classifier.with_scores(featured, model).select(
         "doc_id",

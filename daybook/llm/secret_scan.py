@@ -137,7 +137,11 @@ def blob_id(text: Column | str) -> Column:
 
 
 def scan(
-    versions: DataFrame, ledger_folder: str, rules: Sequence[Rule] = RULES, *, text_col: str = "text"
+    versions: DataFrame,
+    ledger_folder: str,
+    rules: Sequence[Rule] = RULES,
+    *,
+    text_col: str = "text",
 ) -> DataFrame:
     """Bring the ledger up to date and add `findings` to every row, such as a path at a commit.
 

@@ -65,7 +65,11 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, settings: SimHash = SimHash(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    settings: SimHash = SimHash(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `fingerprint`, `component_id` and `component_size`.
 
@@ -91,7 +95,11 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, settings: SimHash = SimHash(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    settings: SimHash = SimHash(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Keep exactly one row, unchanged, of each component of `near_duplicate_groups`.
 

@@ -97,7 +97,8 @@ def find_repeats(
     shared = _with_first_holder(windows(texts), windows(texts.sample(HOT_KEY_SAMPLE, seed=0)))
     requests = stage(_requests(shared, settings), "requests")
     by_document = _fetch_words(requests, texts).repartition("doc").sortWithinPartitions("doc")
-    verdicts = stage(by_document.mapInArrow(partial(_verify, settings=settings), _VERDICTS), "verdicts")
+    verify = partial(_verify, settings=settings)
+    verdicts = stage(by_document.mapInArrow(verify, _VERDICTS), "verdicts")
 
     verified = verdicts.select("doc", "text_hash", F.inline("passages"))
     passages = verified.unionByName(_exact_repeats(verdicts, settings))

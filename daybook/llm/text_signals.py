@@ -95,4 +95,5 @@ def _words_in_repeats(windows: Column) -> Column:
         windows, lambda window, start: F.struct(window.alias("text"), start.alias("start"))
     )
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(numbered), repeated_starts), covered))
+    starts = let(F.sort_array(numbered), repeated_starts)
+    return F.when(all_differ, 0).otherwise(let(starts, covered))

@@ -63,7 +63,8 @@ def base_counts(text: str | None) -> dict[str, int]:
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assignment = rf"""({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assignment, re.IGNORECASE | re.ASCII), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18),

@@ -59,6 +59,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None], ids=None, **colu
     return spark.createDataFrame(pa.table({"doc_id": ids, "text": texts, **others})).repartition(3)
 
 
+def labels(spark: SparkSession, pairs: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(list(pairs), "doc_id long, quality int")
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.lit(name).alias(name) for name in CLASHING_NAMES])
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,9 +33,7 @@ def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_rank(symbols, pairs
     ranks = {pair: rank for rank, pair in enumerate(pairs)}
     merged = [3 + rank % 4 for rank in range(len(pairs))]
     expected = list(symbols)
-    while ranked := [
-        (ranks[pair], place) for place, pair in enumerate(zip(expected, expected[1:])) if pair in ranks
-    ]:
+    while ranked := [(ranks[it], at) for at, it in enumerate(pairwise(expected)) if it in ranks]:
         rank, place = min(ranked)
         expected[place : place + 2] = [merged[rank]]
     assert bpe.merge_symbols(symbols, ranks, merged) == expected
@@ -102,7 +101,10 @@ def test_slices_cover_every_row_once(monkeypatch):
 
 @pytest.mark.parametrize(
     "part, option, value, complaint",
-    [("model", "dropout", 0.1, "dropout"), ("pre_tokenizer", "add_prefix_space", True, "white space")],
+    [
+        ("model", "dropout", 0.1, "dropout"),
+        ("pre_tokenizer", "add_prefix_space", True, "white space"),
+    ],
 )
 def test_a_tokenizer_that_would_be_coded_wrongly_is_refused(
     tokenizer_folder, part, option, value, complaint
@@ -113,7 +115,7 @@ def test_a_tokenizer_that_would_be_coded_wrongly_is_refused(
         bpe.BytePairCodec(json.dumps(declared))
 
 
-def test_the_query_digests_every_document_without_a_shuffle(spark, larger_export, default_tokenizer):
+def test_the_query_digests_every_text_without_a_shuffle(spark, larger_export, default_tokenizer):
     result = queries.bpe_round_trip(spark, larger_export)
     assert "Exchange" not in plan_of(result)
     expected = {}

@@ -18,7 +18,7 @@ def write_corpus(spark, folder, texts, labels, ids=None) -> str:
     docs = corpus.documents(spark, texts, ids, lang=["en"] * len(texts), source=[None] * len(texts))
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    corpus.labels(spark, labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 

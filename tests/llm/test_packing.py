@@ -90,7 +90,8 @@ def test_sequences_give_back_every_odd_long_and_repeated_document(spark, tokeniz
 
 def test_padding_is_under_one_percent_and_partitions_do_not_matter(spark, many_partitions):
     choose = random.Random(0)
-    pieces = pieces_of(spark, [1 + int(choose.lognormvariate(6.4, 0.9)) % 2048 for _ in range(20_000)])
+    drawn = [1 + int(choose.lognormvariate(6.4, 0.9)) % 2048 for _ in range(20_000)]
+    pieces = pieces_of(spark, drawn)
     placed = packing.assign_sequences(pieces)
     lengths = sequence_lengths(corpus.records(placed), 2048)
     assert sum(lengths) / (2048 * len(lengths)) > 0.99

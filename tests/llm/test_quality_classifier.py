@@ -12,10 +12,6 @@ from tests.compare import rows
 from tests.llm import corpus
 
 
-def labels_of(spark, pairs):
-    return spark.createDataFrame(list(pairs), "doc_id long, quality int")
-
-
 def test_a_curved_effect_is_learned_as_a_calibrated_table():
     choose = np.random.default_rng(0)
     values = choose.uniform(-1, 1, (30_000, 2))
@@ -37,7 +33,8 @@ def test_only_a_pair_term_explains_an_exclusive_or():
     assert fitted(0)[1] < 0.6
     model, accuracy = fitted(1)
     assert accuracy > 0.97 and (1, 3) in model.tables
-    assert np.array_equal(AdditiveModel.from_json(model.to_json()).score(values), model.score(values))
+    restored = AdditiveModel.from_json(model.to_json())
+    assert np.array_equal(restored.score(values), model.score(values))
 
 
 def test_a_bounded_sample_learns_to_score_odd_long_and_repeated_rows(spark, monkeypatch):
@@ -49,7 +46,8 @@ def test_a_bounded_sample_learns_to_score_odd_long_and_repeated_rows(spark, monk
     odd = [*corpus.ODD_TEXTS * 2, corpus.prose(0, 100_000)]
     docs = corpus.documents(spark, texts + odd, [*range(900), *[None] * len(odd)])
     featured = quality_classifier.with_features(corpus.with_clashing_columns(docs))
-    labels = labels_of(spark, [*[(n, int(n % 4 > 0)) for n in range(600)], (None, 1), (601, None)])
+    known = [(n, int(n % 4 > 0)) for n in range(600)]
+    labels = corpus.labels(spark, [*known, (None, 1), (601, None)])
     model = quality_classifier.train(featured, labels, max_training_rows=200)
     assert sizes == [200]
 
@@ -63,12 +61,12 @@ def test_a_bounded_sample_learns_to_score_odd_long_and_repeated_rows(spark, monk
 
 def test_empty_tables_give_even_odds_and_no_rows(spark):
     empty, one = (quality_classifier.with_features(corpus.documents(spark, t)) for t in ([], ["a"]))
-    model = quality_classifier.train(empty, labels_of(spark, []))
+    model = quality_classifier.train(empty, corpus.labels(spark, []))
     assert quality_classifier.with_scores(empty, model).collect() == []
     assert quality_classifier.with_scores(one, model).first().score == 0.5
 
 
-def test_the_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, larger_export, tmp_path):
+def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, larger_export, tmp_path):
     scores = queries.quality_scores(spark, larger_export).toArrow()
     quality = corpus.stored_column(larger_export, "labels", "quality")
     right = []

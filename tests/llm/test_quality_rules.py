@@ -17,13 +17,11 @@ from tests.llm import corpus
 from tests.llm.brute_force import base_counts
 
 
-def labels_of(spark, pairs):
-    return spark.createDataFrame(list(pairs), "doc_id long, quality int")
-
-
 def exact_most_failures(trials: int, rate: Fraction, level: float) -> int:
-    masses = (math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(trials + 1))
-    return len(list(itertools.takewhile(lambda tail: tail <= level, itertools.accumulate(masses)))) - 1
+    tails = itertools.accumulate(
+        math.comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(trials + 1)
+    )
+    return len(list(itertools.takewhile(lambda tail: tail <= level, tails))) - 1
 
 
 def test_counts_of_odd_and_long_texts_equal_a_plain_count(spark):
@@ -36,7 +34,9 @@ def test_counts_of_odd_and_long_texts_equal_a_plain_count(spark):
         assert corpus.has_clashing_columns(row)
 
 
-@pytest.mark.parametrize("rate, level", [("1/20", 0.0125), ("1/100", 0.05), ("1/2", 0.001), ("1/5", 0.7)])
+@pytest.mark.parametrize(
+    "rate, level", [("1/20", 0.0125), ("1/100", 0.05), ("1/2", 0.001), ("1/5", 0.7)]
+)
 def test_the_binomial_bound_is_exact(spark, rate, level):
     sizes = [1, 2, 85, 86, 298, 299, 1_500]
     allowed = quality_rules.most_failures(F.col("n"), float(Fraction(rate)), level)
@@ -56,7 +56,7 @@ def test_each_stratum_keeps_its_limit_on_documents_without_labels(spark):
     good = [choose.random() < 0.7 for _ in langs]
     texts = [good_text(n, lang) if good[n] else corpus.junk(n, 40) for n, lang in enumerate(langs)]
     measured = with_signals(corpus.documents(spark, texts, lang=langs))
-    labels = labels_of(spark, [(n, int(good[n])) for n in range(0, len(langs), 2)])
+    labels = corpus.labels(spark, [(n, int(good[n])) for n in range(0, len(langs), 2)])
     cutoffs = quality_rules.calibrate(measured, labels, RiskLimit(0.05, 0.95))
 
     strata = corpus.by_id(cutoffs, "stratum")
@@ -84,14 +84,15 @@ def test_without_usable_labels_only_the_base_rules_apply(spark):
     texts = at_the_limits * 2 + beyond
     docs = corpus.documents(spark, texts, [1, 2, None] * 2 + [4] * 4, lang=[None] * 10)
     docs = corpus.with_clashing_columns(docs).selectExpr("*", "0 AS kept", "0 AS signals")
-    kept = quality_rules.keep_good(docs, labels_of(spark, [(1, None), (None, 0), (2, 0), (2, 1)]))
+    labels = corpus.labels(spark, [(1, None), (None, 0), (2, 0), (2, 1)])
+    kept = quality_rules.keep_good(docs, labels)
     assert kept.dtypes == docs.dtypes
     assert rows(kept, "text") == sorted(zip(at_the_limits * 2))
 
 
 def test_empty_tables_give_no_rows(spark):
     empty = corpus.documents(spark, [], lang=[])
-    assert quality_rules.keep_good(empty, labels_of(spark, [])).collect() == []
+    assert quality_rules.keep_good(empty, corpus.labels(spark, [])).collect() == []
 
 
 def test_the_query_counts_every_text_and_keeps_the_good_ones(spark, larger_export):

@@ -17,8 +17,9 @@ UNSIGNED = (1 << 64) - 1
 
 
 def components(prints: dict[int, int], distance: int = 3) -> dict[int, int]:
+    bits = {key: value & UNSIGNED for key, value in prints.items()}
     pairs = combinations(prints, 2)
-    near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & UNSIGNED).bit_count() <= distance]
+    near = [(a, b) for a, b in pairs if (bits[a] ^ bits[b]).bit_count() <= distance]
     return lowest_reachable(prints, near)
 
 
@@ -37,7 +38,8 @@ def test_the_index_connects_exactly_what_all_pairs_would(spark, distance, bucket
     choose = random.Random(distance)
     values = [0, UNSIGNED, *[choose.getrandbits(64) for _ in range(4)]]
     for _ in range(500):
-        bits = choose.sample(choose.choice([range(64), range(56, 64)]), choose.randint(1, distance + 2))
+        among = choose.choice([range(64), range(56, 64)])
+        bits = choose.sample(among, choose.randint(1, distance + 2))
         values.append(choose.choice(values) ^ sum(1 << bit for bit in bits))
     prints = {value - (value >> 63 << 64) for value in values}
     table = spark.createDataFrame(zip(prints), "fingerprint long")
@@ -65,7 +67,8 @@ def test_nulls_ties_and_repeated_rows_leave_one_row_per_group(spark):
 
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows(kept, "doc_id", "text") == [(4, text + " more"), (6, " "), (9, third), (None, other)]
+    expected = [(4, text + " more"), (6, " "), (9, third), (None, other)]
+    assert rows(kept, "doc_id", "text") == expected
 
 
 def test_a_third_of_all_rows_in_one_group_is_spread_over_tasks(spark, many_partitions):

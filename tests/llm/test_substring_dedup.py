@@ -42,8 +42,8 @@ def test_every_run_lies_in_one_compact_window_whose_centre_is_its_minimum(distin
     ends = np.cumsum(lengths)
     hashes = np.random.default_rng(0).integers(0, distinct_hashes, ends[-1], np.uint64) << 32
     positions = np.concatenate([np.arange(length, dtype=np.uint64) for length in lengths])
-    starts = []
-    for centre, first, last in zip(*compact_windows(hashes, positions, ends - lengths, ends, width)):
+    windows, starts = compact_windows(hashes, positions, ends - lengths, ends, width), []
+    for centre, first, last in zip(*windows):
         for start in range(first, last + 1):
             assert start <= centre < start + width
             assert hashes[centre] == hashes[start : start + width].min()
@@ -91,7 +91,7 @@ def test_near_repeats_go_although_they_share_no_fifty_words_and_loose_ones_stay(
 
     sources = [numbered(f"s{number}", 190).split() for number in range(60)]
     copies = [edited(words, 48 if n < 45 else 12, n % 3) for n, words in enumerate(sources)]
-    framed = [f"{numbered(n, 30)} {' '.join(copy)} {numbered(~n, 30)}" for n, copy in enumerate(copies)]
+    framed = [" ".join([numbered(n, 30), *copy, numbered(~n, 30)]) for n, copy in enumerate(copies)]
     texts = [*map(" ".join, sources), *framed]
     assert not any(exact_repeats(dict(enumerate(texts))).values())
 
@@ -116,9 +116,10 @@ def test_a_passage_in_a_third_of_all_documents_stays_once(spark, many_partitions
 
 
 def test_the_shards_of_a_hot_signature_agree_on_its_first_place(spark, many_partitions):
-    places = spark.range(6_000).selectExpr("if(id % 3 = 2, -1, id) AS signature", "id AS doc", "0 AS at")
+    places = spark.range(6_000).selectExpr("if(id % 3 = 2, -1, id) AS signature", "id AS doc")
     shared = substring_dedup._with_first_holder(places, places.sample(0.1, seed=0))
-    assert rows(shared.selectExpr("doc", "source.doc AS source")) == [(n, 2) for n in range(2, 6_000, 3)]
+    sources = shared.selectExpr("doc", "source.doc AS source")
+    assert rows(sources) == [(doc, 2) for doc in range(2, 6_000, 3)]
 
 
 def test_odd_long_and_repeated_rows_have_defined_results(spark):

@@ -62,7 +62,8 @@ def test_two_stored_generations_of_edits_count_like_a_fresh_encoding(
 
 def test_a_small_edit_in_a_very_long_text_encodes_only_its_neighbourhood(spark, default_tokenizer):
     text = corpus.prose(1, 400_000)
-    indexed = token_counts.index_tokens(with_edits(spark, [(text, [(1_000_000, 1_000_003, "new")])]))
+    edit = (1_000_000, 1_000_003, "new")
+    indexed = token_counts.index_tokens(with_edits(spark, [(text, [edit])]))
     (row,) = corpus.records(token_counts.apply_edits(indexed, "edits"))
     assert row["text"] == text[:1_000_000] + "new" + text[1_000_003:]
     assert row["n_tokens"] == len(token_ids(default_tokenizer, row["text"]))
@@ -81,7 +82,8 @@ def test_odd_edits_have_defined_results(spark, default_tokenizer):
         ("one two", [(50, 2, "!"), (0, 0, "a"), (0, 0, "b")], "baone two!"),
     ]
     docs = corpus.with_clashing_columns(with_edits(spark, [case[:2] for case in cases]))
-    found = corpus.records(token_counts.apply_edits(token_counts.index_tokens(docs.union(docs)), "edits"))
+    indexed = token_counts.index_tokens(docs.union(docs))
+    found = corpus.records(token_counts.apply_edits(indexed, "edits"))
     assert len(found) == 2 * len(cases)
     for row in found:
         assert row["text"] == cases[row["doc_id"]][2]
