@@ -19,7 +19,7 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import enclose, release, stage
@@ -150,11 +150,24 @@ def _levels(signals: Column) -> dict[str, Column]:
 
 
 def _propose(labelled: DataFrame) -> dict[str, int]:
-    """Per rule, the cutoff above which bad documents outnumber good ones by most.
+    """Give the rules their cutoffs one by one, each for the junk that the earlier ones leave.
 
-    It lies halfway between two observed levels. A rule that helps nowhere lets everything pass.
+    A rule that adds nothing lets everything pass, since it could only reject good documents.
+    """
+    unused = labelled.schema["levels"].dataType.fieldNames()
+    proposal = dict.fromkeys(unused, LEVELS)
+    while unused and (best := _best_cutoff(labelled, unused)):
+        proposal[best.rule] = best.cutoff
+        unused.remove(best.rule)
+        labelled = labelled.where(F.col("levels")[best.rule] <= best.cutoff)
+    return proposal
+
+
+def _best_cutoff(labelled: DataFrame, rules: list[str]) -> Row | None:
+    """The `rule` and `cutoff` above which bad documents outnumber good ones by most, if by any.
+
+    A cutoff lies halfway between two observed levels, and the widest such gap breaks a tie.
     """
-    rules = labelled.schema["levels"].dataType.names
     histogram = (
         labelled.select("label", "levels.*")
         .unpivot("label", rules, "rule", "level")
@@ -162,17 +175,15 @@ def _propose(labelled: DataFrame) -> dict[str, int]:
         .agg(F.sum(1 - 2 * F.col("label")).alias("surplus"))
     )
     downwards = Window.partitionBy("rule").orderBy(F.desc("level"))
+    below = F.lead("level").over(downwards)
     options = histogram.select(
         "rule",
         F.sum("surplus").over(downwards).alias("gain"),
-        F.floor((F.col("level") + F.lead("level").over(downwards)) / 2).alias("cutoff"),
-    )
-    best = (
-        options.where("gain > 0 AND cutoff IS NOT NULL")
-        .groupBy("rule")
-        .agg(F.max(F.struct("gain", "cutoff")).cutoff)
+        (F.col("level") - below).alias("gap"),
+        F.floor((F.col("level") + below) / 2).alias("cutoff"),
     )
-    return dict.fromkeys(rules, LEVELS) | dict(best.collect())
+    useful = options.where("gain > 0 AND gap > 0")
+    return useful.orderBy(F.desc("gain"), F.desc("gap"), F.desc("cutoff"), "rule").first()
 
 
 def _certify(good: DataFrame, proposal: Mapping[str, int], limit: RiskLimit) -> DataFrame:

@@ -77,6 +77,14 @@ def test_each_stratum_keeps_its_limit_on_documents_without_labels(spark):
     assert rejected("rare", False) == 0
 
 
+def test_a_rule_that_catches_nothing_new_is_left_open(spark):
+    texts = [corpus.prose(n, 40) if n % 4 else corpus.junk(3 * n, 40) for n in range(400)]
+    measured = with_signals(corpus.documents(spark, texts, lang=["en"] * 400))
+    labels = corpus.labels(spark, [(n, int(n % 4 > 0)) for n in range(400)])
+    (stratum,) = corpus.records(quality_rules.calibrate(measured, labels))
+    assert sum(cutoff < quality_rules.LEVELS for cutoff in stratum["cutoffs"].values()) == 1
+
+
 def test_without_usable_labels_only_the_base_rules_apply(spark):
     words = corpus.prose(1, 85).split()
     at_the_limits = [corpus.prose(2, 20), " ".join(words + words[:15]), corpus.junk(3, 30)]
