@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import enclose, let, release, splice, text_of
-from daybook.operators.joins import salted_join
+from daybook.operators.joins import salted_join, thin_to
 from daybook.runtime import with_totals
 from daybook.sources import storage
 
@@ -91,17 +91,13 @@ class Ledger:
     ) -> int:
         """Scan the pairs of blob and rule version that are not yet recorded; return their number.
 
-        Copies of a blob are dropped before the shuffle, so a hot one costs one row per task.
+        Copies of a blob are dropped before the shuffle, so a hot one costs one row per task. If few
+        blobs are new, their ids pick out their texts, and the others are not shuffled at all.
         """
-        wanted = F.lit([rule.id for rule in rules]).cast("array<string>")
-        unseen = F.array_except(wanted, F.coalesce("rule_ids", F.array()))
-        pending = (
-            versions.select(blob_id(text_col).alias("blob_id"), text_of(text_col).alias("text"))
-            .dropDuplicates(["blob_id"])
-            .join(self._by_blob("rule_ids"), "blob_id", "left")
-            .withColumn("rule_ids", unseen)
-            .where("size(rule_ids) > 0")
-        )
+        texts = versions.select(blob_id(text_col).alias("blob_id"), text_of(text_col).alias("text"))
+        if not self._entries().isEmpty():
+            texts = thin_to(texts, self._pending(texts.select("blob_id"), rules), "blob_id")
+        pending = self._pending(texts, rules)
         _, scanned = with_totals(
             _scan_blobs(pending, rules),
             lambda entries: entries.write.mode("append").parquet(self._folder),
@@ -126,9 +122,21 @@ class Ledger:
         ordered = F.transform(F.sort_array(current), named)
         return self._by_blob("findings").withColumn("findings", ordered)
 
+    def _pending(self, blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        """Each blob once, if some of the rules have not seen it, with their `rule_ids`."""
+        wanted = F.lit([rule.id for rule in rules]).cast("array<string>")
+        return (
+            blobs.dropDuplicates(["blob_id"])
+            .join(self._by_blob("rule_ids"), "blob_id", "left")
+            .withColumn("rule_ids", F.array_except(wanted, F.coalesce("rule_ids", F.array())))
+            .where("size(rule_ids) > 0")
+        )
+
+    def _entries(self) -> DataFrame:
+        return self._spark.read.schema(LEDGER_SCHEMA).parquet(self._folder)
+
     def _by_blob(self, column: str) -> DataFrame:
-        entries = self._spark.read.schema(LEDGER_SCHEMA).parquet(self._folder)
-        items = entries.select("blob_id", F.explode(column).alias("item"))
+        items = self._entries().select("blob_id", F.explode(column).alias("item"))
         return items.groupBy("blob_id").agg(F.collect_set("item").alias(column))
 
 
