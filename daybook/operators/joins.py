@@ -104,9 +104,13 @@ def semi_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     Left to itself, Spark only learns how few they are once it has shuffled both sides.
     """
-    keys = measure(wanted.select(key))
-    small = keys.bytes <= BROADCAST_BYTES
-    return rows.join(F.broadcast(keys.rows) if small else keys.rows, key, "left_semi")
+    return rows.join(broadcast_if_small(wanted.select(key)), key, "left_semi")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Pin one side of a join, and mark it for broadcast if its measured size allows that."""
+    table = measure(rows)
+    return F.broadcast(table.rows) if table.bytes <= BROADCAST_BYTES else table.rows
 
 
 def thin_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -46,8 +46,8 @@ def compact(spark: SparkSession, warehouse_folder: str, everything: bool = False
     draft = warehouse.draft()
     raw_table.absorb_adopted(draft)
 
-    settled = set() if everything else set(draft.notes.get(_MERGED, []))
-    merge = partial(_merge_parts, draft, settled)
+    settled = set(draft.notes.get(_MERGED, []))
+    merge = partial(_merge_parts, draft, set() if everything else settled)
     jobs = [partial(merge, table, _in_even_files) for table in _UNORDERED]
     # Records are in the order of their loads already, which lets audits skip by date.
     jobs.append(partial(merge, schema.DELIVERIES, lambda rows: rows))

@@ -208,7 +208,7 @@ def load_orders(draft: Draft, landing: Landing, records: DataFrame, run: Run) ->
         draft.spark,
         store_records,
         lambda: _count_files(landing, run),
-        lambda: raw_table.row_count(draft),
+        lambda: raw_table.prepare_for_load(draft),
     )
 
     def store_profiles() -> Written:

@@ -114,13 +114,19 @@ def growth(version: Version, deliveries: DataFrame) -> int:
     return orders.selectExpr("count(*) - coalesce(sum(stored), 0)").first()[0]
 
 
+def prepare_for_load(draft: Draft) -> int:
+    """Make the stored orders ready for `append_orders`; returns the `row_count` before that."""
+    rows_before = row_count(draft)
+    _enlist_adopted(draft)
+    return rows_before
+
+
 def append_orders(draft: Draft, deliveries: DataFrame, may_displace: bool = False) -> None:
     """Add the orders of delivered records, except those that lose to another copy.
 
     Among the records the earliest load time wins, then the lowest path, then the first line. A
     stored order beats them all, unless `may_displace` lets the same rule decide that too.
     """
-    _enlist_adopted(draft)
     # One shuffle removes the repeats both within files and across files.
     rows = _typed(deliveries)
     first_copies = with_sale_date(keep_first(rows, ["order_id"], _PRECEDENCE))

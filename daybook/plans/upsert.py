@@ -7,8 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators import joins
-from daybook.runtime import measure
+from daybook.operators.joins import broadcast_if_small, join_null_safe
 from daybook.schema import Table
 from daybook.sources.warehouse import Draft
 
@@ -25,12 +24,10 @@ def rewrite_keys(
     parts = draft.parts_of(table)
     if not parts:
         return draft.append(table, rewrite(draft.read(table))).rows
-    distinct = measure(keys.distinct())
-    are_few = distinct.bytes <= joins.BROADCAST_BYTES
-    wanted = F.broadcast(distinct.rows) if are_few else distinct.rows
+    wanted = broadcast_if_small(keys.distinct())
 
     def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return joins.join_null_safe(rows, wanted, keys.columns, how)
+        return join_null_safe(rows, wanted, keys.columns, how)
 
     own_part = F.regexp_extract("_metadata.file_path", rf"{table.name}/part=[^/]+", 0)
     located = draft.read(table).select(*keys.columns, own_part.alias("part"))
