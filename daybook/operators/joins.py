@@ -11,6 +11,7 @@ from daybook.runtime import measure, pin, with_totals
 
 BROADCAST_BYTES = 32 << 20
 MIN_SHARD_ROWS = 64
+SHARDS_PER_TASK = 32
 HOT_KEY_SAMPLE = 1 / 16
 
 
@@ -66,7 +67,8 @@ def salted_join(
 def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys whose `n_rows` would fill over half a task, with the shards that each needs.
 
-    They cannot be more than twice the shuffle partitions, so they are safe to broadcast.
+    They cannot be more than twice the shuffle partitions, so they are safe to broadcast. A shard
+    is a small part of a task, since hashing puts several into some tasks and none into others.
     """
     partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent, size = with_totals(
@@ -74,9 +76,10 @@ def hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         lambda hashed: pin(hashed.where(F.col("n_rows") > MIN_SHARD_ROWS)),
         total="coalesce(sum(n_rows), 0)",
     )
-    shard_rows = max(MIN_SHARD_ROWS, size["total"] / (2 * partitions))
-    shards = F.ceil(F.col("n_rows") / shard_rows).alias("_shards")
-    return frequent.select("_key_hash", shards).where("_shards > 1")
+    task_rows = size["total"] / partitions
+    shards = F.ceil(F.col("n_rows") / max(MIN_SHARD_ROWS, task_rows / SHARDS_PER_TASK))
+    hot = frequent.where(F.col("n_rows") > task_rows / 2)
+    return hot.select("_key_hash", shards.alias("_shards"))
 
 
 def sampled_hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
