@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import threading
 from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 
@@ -16,6 +15,7 @@ from daybook.sources.folder import LandingFolder
 from daybook.sources.warehouse import ConcurrentChange, Draft, Warehouse
 from tests.builders import HEADER, csv_file, landing, line, md5, order_id, orders_file, write_folder
 from tests.compare import rows
+from tests.failures import losing_shuffle_output
 
 EXPECTED = DayRange(date(2025, 3, 1), date(2025, 3, 3))
 MONDAY, TUESDAY, WEDNESDAY = (Run(datetime(2025, 3, day, 2), EXPECTED) for day in (3, 4, 5))
@@ -134,21 +134,8 @@ def test_a_run_that_dies_after_any_write_can_be_restarted(
 
 
 def test_a_load_counts_the_same_when_it_keeps_losing_shuffle_output(spark, warehouse, undisturbed):
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-    host = environment.blockManager().blockManagerId().host()
-
-    def lose_executors() -> None:
-        for _ in range(20):
-            if not finished.wait(0.2):
-                environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    saboteur = threading.Thread(target=lose_executors)
-    saboteur.start()
-    try:
+    with losing_shuffle_output(spark, times=20, pause=0.2):
         ingest.ingest(warehouse, landing(spark, MIXED), MONDAY)
-    finally:
-        finished.set()
-        saboteur.join()
     assert everything(warehouse) == everything(undisturbed)
 
 
