@@ -8,9 +8,9 @@
 4. A group's first window may hold the signature but not the passage. So runs whose signatures all
    occur elsewhere, and that no verified passage covers, are finally compared exactly.
 
-Step 4 makes the search complete for exact repeats. A near repeat is found with the probability
-that enough min-hashes agree: at the defaults 97% for the shortest and least similar passage,
-and almost certainly for any longer or closer one.
+Step 4 makes the search complete for exact repeats. A near repeat is found if enough of its
+min-hashes agree, at the defaults in 97% of the shortest and least similar cases, and occur in no
+text before its source. Where most shingles are that common, longer ones restore the odds.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import rows
+from tests.failures import losing_shuffle_output
 from tests.llm import corpus
 from tests.llm.brute_force import packed, token_ids
 
@@ -22,7 +23,7 @@ def write_corpus(spark, folder, texts, labels, ids=None) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(
+def test_every_stage_takes_effect_and_clean_documents_are_packed_while_executors_are_lost(
     spark, tmp_path, default_tokenizer
 ):
     texts = [corpus.prose(n, 60 + n) if n % 4 else corpus.junk(n, 60) for n in range(300)]
@@ -42,7 +43,9 @@ def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(
         expected |= {len(texts): outcome} if outcome else {}
         texts.append(text)
 
-    placed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, labels))
+    folder = write_corpus(spark, tmp_path, texts, labels)
+    with losing_shuffle_output(spark, times=20, pause=1):
+        placed = corpus_pipeline.run(spark, folder)
     found = {}
     for doc_id, _, ids in rows(placed, "doc_id", "start", "token_ids"):
         found[doc_id] = found.get(doc_id, b"") + ids
