@@ -5,6 +5,10 @@
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the
 last return the columns of `documents`. The order matters: junk goes before it can stand for a
 group of copies, whole copies go before passages are compared, and tokens are counted last.
+
+Every stage reads whole texts, however long, and gives no rows for none. Nulls in columns other
+than `text` and extra columns of any name pass through, and a stage that edits texts recounts
+`n_chars`. Each stage's docstring says what becomes of null texts and repeated rows.
 """
 
 from __future__ import annotations
@@ -42,7 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each passage of 50 words or more only in the document with the lowest id.
 
-    Documents that have no word afterwards go, null and empty ones included.
+    Documents that have no word afterwards go, null and empty ones included. Rows that share an id,
+    or have none, do not cut each other.
     """
     shortened = substring_dedup.remove_repeats(docs, substring_dedup.find_repeats(docs))
     return _with_lengths(shortened.where(F.col("text").rlike(WORD)))
@@ -101,7 +106,8 @@ def main() -> None:
     parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the placed pieces")
     arguments = parser.parse_args()
-    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     run(spark, arguments.corpus).write.parquet(arguments.output)
 
 
