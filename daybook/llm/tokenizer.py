@@ -7,6 +7,7 @@ training loaders map into memory, and Spark moves it as one value instead of an
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 from typing import TypeVar
@@ -27,11 +28,13 @@ CACHED_WORDS = 800_000
 LONGEST_CACHED_WORD = 48
 
 _ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_CLOSING_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 # The second-last byte of every other white space character in UTF-8.
 _WIDE_SPACE_TAIL = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
 # Made up to show whether a tokenizer joins anything across the end of a word.
-_PROBE = "It's the  end.\n\nOf 12 345\tlines,\r\n(café) \n "
+_PROBE = "It's the  end.\n\nOf 12 345\tlines,\r\n(café) at example.com, e.g. \n "
 
 Tool = TypeVar("Tool")
 
@@ -69,25 +72,27 @@ def load_tokenizer(file: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    words, _ = split_words(pa.array([_PROBE]))
-    whole, *parts = tokenizer.encode_batch([_PROBE, *words.to_pylist()], add_special_tokens=False)
+    probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    words, _ = split_words(pa.array([probe]))
+    whole, *parts = tokenizer.encode_batch([probe, *words.to_pylist()], add_special_tokens=False)
     if whole.ids != [token for part in parts for token in part.ids]:
-        raise ValueError("the tokenizer must end a pre-token wherever white space follows a word")
+        raise ValueError("the tokenizer must end a pre-token at white space and marks after a word")
     return tokenizer
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever ASCII white space follows a word, which always ends a pre-token.
+    """Cut texts where ASCII white space follows a word or a mark follows a letter.
 
-    Returns the words of all texts, each with the white space before it so that no character is
-    lost, and the offset of each text's words among them.
+    Both always end a pre-token. Returns the words of all texts, each with the white space before
+    it so that no character is lost, and the offset of each text's words among them.
     """
     data, offsets = byte_view(texts)
-    low = np.flatnonzero(data <= ord(" "))
+    low = np.flatnonzero(data <= ord("?"))
     before, earlier = data.take(low - 1, mode="clip"), data.take(low - 2, mode="clip")
     after_space = _ASCII_SPACE[before] | (before >= 0x80) & _WIDE_SPACE_TAIL[earlier]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[low[_ASCII_SPACE[data[low]] & ~after_space]] = True
+    is_cut[low[_CLOSING_MARK[data[low]] & _ASCII_LETTER[before]]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return from_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)

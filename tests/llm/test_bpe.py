@@ -16,7 +16,7 @@ from tests.compare import plan_of
 from tests.llm import corpus
 from tests.llm.brute_force import packed, token_ids
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", "'s", "é", "à", "the", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", "'s", "é", "à", "the", "!.", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")

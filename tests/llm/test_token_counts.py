@@ -10,7 +10,7 @@ from daybook.llm.token_counts import EDITS, TokenTree
 from tests.llm import corpus
 from tests.llm.brute_force import token_ids
 
-INSERTS = ["", " ", "\n ", "x", "'s", "́", " ", "<|endoftext|>", corpus.prose(0, 300)]
+INSERTS = ["", " ", "\n ", "x", ".", "'s", "́", " ", "<|endoftext|>", corpus.prose(0, 300)]
 
 
 def with_edits(spark, cases):
