@@ -43,7 +43,7 @@ class GuardedLoad:
 
 @dataclass(frozen=True)
 class Screening:
-    """Files that are parsed but not loaded: a profile per path, and the records of the `parsed`."""
+    """Files that are parsed but not loaded: a profile per path, and the records of the chosen."""
 
     landing: Landing
     run: Run

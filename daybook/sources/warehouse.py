@@ -20,6 +20,9 @@ from daybook.runtime import with_totals
 from daybook.schema import Table
 from daybook.sources import storage
 
+# Goes up whenever the stored tables change so much that older parts would be misread.
+LAYOUT = 2
+
 
 class ConcurrentChange(RuntimeError):
     """Another job published first. Nothing of this job is visible, and it can be run again."""
@@ -39,6 +42,8 @@ class Warehouse:
         if number == 0:
             return Version(self, 0, {}, {})
         listing = json.loads(storage.read_text(self.spark, self.version_file(number)))
+        if listing.get("layout") != LAYOUT:
+            raise ValueError(f"{self.folder} has another layout; adopt an export of it instead")
         return Version(self, number, listing["parts"], listing["notes"])
 
     def draft(self) -> Draft:
@@ -121,7 +126,7 @@ class Draft(Version):
         self.parts.pop(table.name, None)
 
     def publish(self) -> None:
-        listing = json.dumps({"parts": self.parts, "notes": self.notes}, indent=1)
+        listing = json.dumps({"layout": LAYOUT, "parts": self.parts, "notes": self.notes}, indent=1)
         try:
             storage.create_text(self.spark, self.warehouse.version_file(self.number), listing)
         except FileExistsError as error:
