@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.frames import let, lowest_first, text_of
+from daybook.operators.joins import broadcast_if_small, join_null_safe
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 SEGMENT_TURNS = 1024
@@ -90,8 +91,8 @@ def digest_chats(chats: DataFrame) -> DataFrame:
 
     `n_turns` and `turns_sha256` cover each turn's role and text, each followed by a line break.
     `loss_chars` and `loss_sha256` cover what lies under the loss mask. All four can be compared
-    with the same figures of the source rows. A digest is sequential, so unlike formatting this
-    brings the segments of each conversation together.
+    with the same figures of the source rows. A digest is sequential, so the conversations that
+    have several segments, and only those, are shuffled together.
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
@@ -100,15 +101,26 @@ def digest_chats(chats: DataFrame) -> DataFrame:
         F.array_join(lines, "").alias("turns"),
         F.array_join(read_loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
     )
-    whole = (
-        chats.withColumn("turns", read_turns(formatted))
+
+    def figures(segments: DataFrame) -> DataFrame:
+        return segments.withColumn("turns", read_turns(formatted)).select(
+            "conv_id",
+            F.size("turns").alias("n_turns"),
+            F.length(formatted).alias("formatted_chars"),
+            F.array(part).alias("parts"),
+        )
+
+    segmented = broadcast_if_small(chats.where("NOT segment <=> 0").select("conv_id").distinct())
+    gathered = (
+        figures(join_null_safe(chats, segmented, ["conv_id"], "left_semi"))
         .groupBy("conv_id")
         .agg(
-            F.sum(F.size("turns")).alias("n_turns"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.sum("n_turns"),
+            F.sum("formatted_chars"),
+            F.sort_array(F.flatten(F.collect_list("parts"))),
         )
     )
+    whole = figures(join_null_safe(chats, segmented, ["conv_id"], "left_anti")).union(gathered)
     loss = F.array_join("parts.loss", "")
     return whole.select(
         "conv_id",
