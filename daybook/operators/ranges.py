@@ -41,7 +41,10 @@ def around(rows: DataFrame, key: str) -> Column:
     gaps = [(before[1], after[0]) for before, after in pairwise(spans)]
     widest = nsmallest(MAX_RANGES - 1, gaps, key=lambda gap: len(commonprefix(gap)))
     ends = sorted([spans[0][0], *chain.from_iterable(widest), spans[-1][1]])
-    return F.isnull(key) | F.expr(_within(key, list(batched(ends, 2))))
+    # This is always true. A lambda keeps the filter out of whole-stage code generation, which
+    # would put all comparisons into one method that is too large to compile.
+    compiled_apart = F.expr(f"forall(array({key}), value -> value <=> {key})")
+    return (F.isnull(key) | F.expr(_within(key, list(batched(ends, 2))))) & compiled_apart
 
 
 def _within(key: str, ranges: Sequence[tuple[str, str]]) -> str:
