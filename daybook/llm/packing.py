@@ -88,7 +88,10 @@ def assign_sequences(
     classes = min(length_classes, sequence_length)
     size = F.expr(f"(length * {classes}L + {sequence_length - 1}) div {sequence_length}")
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "start"), 32)
-    sized = stage(enclose(pieces, size=size, lot=lot), "pieces")
+    numbered = enclose(pieces, size=size, lot=lot, piece=F.monotonically_increasing_id())
+    stored = stage(numbered, "pieces")
+    # Places are found without the other columns, so tokens are shuffled once, in the last join.
+    sized = stored.select("piece", "size", "lot", "row.doc_id", "row.start", "row.length")
 
     histogram = dict(sized.groupBy("size").count().collect())
     if not set(histogram) <= set(range(1, classes + 1)):
@@ -97,11 +100,13 @@ def assign_sequences(
     in_slot = F.expr("size = slot_size AND rank >= first_rank AND rank < end_rank")
     sequence_id = F.expr("first_sequence + (rank - first_rank) div copies")
     placed = _rank_by_size(sized, histogram).join(F.broadcast(slots), in_slot)
-    placed = placed.select("row", "size", "rank", sequence_id.alias("sequence_id"))
+    placed = placed.select("piece", "length", "size", "rank", sequence_id.alias("sequence_id"))
 
     longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("row.length").over(longest_first) - F.col("row.length")
-    return release(placed, sequence_id=F.col("sequence_id"), offset=offset)
+    offset = F.sum("length").over(longest_first) - F.col("length")
+    places = placed.select("piece", "sequence_id", offset.alias("offset"))
+    joined = stored.join(places.hint("merge"), "piece")
+    return release(joined, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def build_sequences(
@@ -157,7 +162,7 @@ def _rank_by_size(sized: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
 
     shift = "sum(count) OVER (PARTITION BY size ORDER BY shard) - count AS shift"
     shifts = pin(sharded.groupBy("size", "shard").count().selectExpr("size", "shard", shift))
-    order = Window.partitionBy("size", "shard").orderBy("lot", "row.doc_id", "row.start")
+    order = Window.partitionBy("size", "shard").orderBy("lot", "doc_id", "start", "length")
     return sharded.join(F.broadcast(shifts), ["size", "shard"]).withColumn(
         "rank", F.col("shift") + F.row_number().over(order) - 1
     )

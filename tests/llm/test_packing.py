@@ -100,7 +100,9 @@ def test_padding_is_under_one_percent_and_partitions_do_not_matter(spark, many_p
 
 def test_a_length_that_all_pieces_share_is_ranked_by_many_tasks(spark, many_partitions):
     lots = spark.range(8_000).selectExpr(
-        "struct(id AS doc_id, 0 AS start) AS row",
+        "id AS doc_id",
+        "0 AS start",
+        "20 AS length",
         "3L AS size",
         "shiftrightunsigned(xxhash64(id), 32) AS lot",
     )
