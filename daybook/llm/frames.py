@@ -69,6 +69,12 @@ def lowest_first(key: Column | str, *tie_breakers: Column) -> Column:
     return F.struct(key.isNull().alias("unnamed"), key.alias("id"), *tie_breakers)
 
 
+def row_key(key: Column | str, *contents: Column | str) -> Column:
+    """One value, never null, that rows share if they have the same key and the same contents."""
+    key = F.col(key) if isinstance(key, str) else key
+    return F.concat_ws(" ", *map(F.xxhash64, contents), key.cast("string"))
+
+
 def enclose(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put the caller's columns into the struct `row`, out of the way of any working column."""
     working = [column.alias(name) for name, column in columns.items()]

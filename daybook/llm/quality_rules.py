@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import enclose, release, stage
+from daybook.llm.frames import enclose, release, row_key, stage
 from daybook.llm.labels import with_labels
 from daybook.llm.text_signals import junk_shares, with_signals
 from daybook.operators.joins import lookup_join
@@ -65,11 +65,15 @@ def keep_good(
     texts fail the base rules, long ones are measured whole, and a null stratum is one like any
     other. Without labels only the base rules apply. Other columns may have any name.
     """
-    enclosed = enclose(docs, stratum=F.col(stratum_col), key=F.col(id_col), text=F.col(text_col))
-    measured = stage(with_signals(enclosed).drop("text"), "signals")
+    document = row_key(id_col, text_col, stratum_col)
+    inputs = docs.select(document, id_col, stratum_col, text_col)
+    measured = with_signals(inputs.toDF("document", "key", "stratum", "text"))
+    measured = stage(measured.drop("text"), "signals")
     labels = labels.select(F.col(id_col).alias("key"), "quality")
     cutoffs = calibrate(measured, labels, limit, stratum_col="stratum", id_col="key")
-    return release(apply_cutoffs(measured, cutoffs, stratum_col="stratum").where("kept"))
+    judged = apply_cutoffs(measured, cutoffs, stratum_col="stratum")
+    rejected = judged.where("NOT kept").select("document").distinct().hint("merge")
+    return release(enclose(docs, document=document).join(rejected, "document", "left_anti"))
 
 
 def fails_base_rules(signals: Column) -> Column:
