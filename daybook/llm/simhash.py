@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import spanning_links
-from daybook.llm.frames import enclose, lowest_first, release, stage, text_of
+from daybook.llm.frames import enclose, lowest_first, release, row_key, stage, text_of
 from daybook.operators.components import connected_components
 from daybook.operators.joins import hot_keys, salted_join
 from daybook.runtime import pin, with_totals
@@ -109,12 +109,12 @@ def drop_near_duplicates(
     _, groups = _components(_fingerprints(docs, settings, id_col, text_col), settings)
     same_document = Window.partitionBy("document").orderBy(F.xxhash64(F.col("row").cast("string")))
     distinct = (
-        enclose(docs, document=_identity(id_col, text_col))
+        enclose(docs, document=row_key(id_col, text_col))
         .withColumn("copy", F.row_number().over(same_document))
         .where("copy = 1")
     )
-    keepers = groups.selectExpr("first AS document").hint("merge")
-    return release(distinct.join(keepers, "document", "left_semi"))
+    keepers = groups.selectExpr("first.key AS document").hint("merge")
+    return release(distinct.join(keepers, "document"))
 
 
 def hamming_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -156,13 +156,9 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(majority.tobytes(), "big", signed=True)
 
 
-def _identity(id_col: str, text_col: str) -> Column:
-    return lowest_first(id_col, F.xxhash64(text_col).alias("text_hash"))
-
-
 def _fingerprints(docs: DataFrame, settings: SimHash, id_col: str, text_col: str) -> DataFrame:
     printed = docs.select(
-        _identity(id_col, text_col).alias("document"),
+        lowest_first(id_col, row_key(id_col, text_col).alias("key")).alias("document"),
         fingerprint(text_col, settings.shingle_words).alias("fingerprint"),
     )
     return stage(printed, "fingerprints")
