@@ -45,9 +45,10 @@ def encode(
     The ids are those of the `tokenizers` library without special tokens, truncation or padding.
     With `round_trip`, the same pass adds what `decode` makes of them, as `decoded`.
 
-    Every row is kept and encoded by itself, repeated ones too. A null or empty text has no ids.
-    A text of any length is encoded whole, and a word of n characters takes O(n log n). Of equal
-    pairs the leftmost merges first. Other columns pass through unless they have an output's name.
+    Every row is kept and encoded by itself, repeated ones too. A null or empty text has no ids. A
+    text of any length is encoded whole, and a word of n characters takes O(n log n). Of equal pairs
+    the leftmost merges first. Other columns pass through unless they have an output's name. An
+    empty table gives no rows.
     """
     codec = per_worker(docs.sparkSession, tokenizer_path, BytePairCodec)
 

@@ -44,7 +44,8 @@ def format_chats(
 
     A null role or text is empty, and a null `conv_id` is a conversation like any other. Turns
     without a number come last, in a null segment. Rows with one number are ordered by role and
-    text, and repeated rows stay. Texts are never cut. Other columns are ignored.
+    text, and repeated rows stay. Texts are never cut. Other columns are ignored. An empty table
+    gives no rows.
     """
     turn = lowest_first("turn", text_of("role").alias("role"), text_of("text").alias("text"))
     segment = F.floor(F.col("turn") / segment_turns).alias("segment")

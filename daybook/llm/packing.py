@@ -40,9 +40,9 @@ def cut_pieces(
     """Encode each text, append `end_id` and cut the ids at every multiple of `sequence_length`.
 
     One row per piece: `doc_id`, `start`, `length`, the packed `token_ids` and `doc_tokens`. Every
-    row of `docs` is a document, also if its id is null or repeated. A null or empty text gives
-    one piece that holds `end_id` alone, and a long one as many as it needs. Other columns are
-    ignored.
+    row of `docs` is a document, also if its id is null or repeated. A null or empty text gives one
+    piece that holds `end_id` alone, and a long one as many as it needs. Other columns are ignored.
+    An empty table gives no rows.
     """
     encoder = per_worker(docs.sparkSession, tokenizer_path, library_encoder)
     ending, piece_bytes = pack_ids([end_id]), sequence_length * TOKEN.itemsize

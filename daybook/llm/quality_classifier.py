@@ -23,7 +23,7 @@ def with_features(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """Add the struct `features`, which depends on the whole text and on nothing else.
 
     Every row is kept. A null text has the features of an empty one, all 0. Other columns pass
-    through unless they are named `features`.
+    through unless they are named `features`. An empty table gives no rows.
     """
     measured = with_signals(enclose(docs, text=F.col(text_col)))
     features = [value.alias(name) for name, value in _features(F.col("signals")).items()]

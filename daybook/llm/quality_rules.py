@@ -61,9 +61,10 @@ def keep_good(
     """The rows that pass the base rules and the cutoffs learned from `labels`, unchanged.
 
     This is `with_signals`, `calibrate` and `apply_cutoffs` in one, measuring each text once. A row
-    is judged by its text and stratum alone, so repeated rows share their fate. Null and empty
-    texts fail the base rules, long ones are measured whole, and a null stratum is one like any
-    other. Without labels only the base rules apply. Other columns may have any name.
+    is judged by its text and stratum alone, so repeated rows share their fate. Null and empty texts
+    fail the base rules, long ones are measured whole, and a null stratum is one like any other.
+    Without labels only the base rules apply. Other columns may have any name. A share that ties
+    with its cutoff passes. An empty table gives no rows.
     """
     document = row_key(id_col, text_col, stratum_col)
     inputs = docs.select(document, id_col, stratum_col, text_col)

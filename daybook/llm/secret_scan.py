@@ -157,7 +157,7 @@ def scan(
     within that, and the rule's `kind`. They are ordered by start and then as the rules are listed;
     those of different rules may overlap. Null and empty texts have none, and long ones are scanned
     whole. Every row is kept, repeated ones too, and no column but the text matters. Other columns
-    pass through unless they are named `findings`.
+    pass through unless they are named `findings`. An empty table gives no rows.
     """
     scanned = _enclose_scanned(versions, ledger_folder, rules, text_col)
     return release(scanned, findings=F.col("findings"))

@@ -76,7 +76,8 @@ def near_duplicate_groups(
     A component holds the rows that links connect, directly or not, and is named by its lowest id.
     Texts without words, null included, share the fingerprint 0 and so a component. Long texts are
     hashed whole. Repeated rows each count and each get a row. A null id is linked like any other
-    but names a component only if that has no other. Other columns are ignored.
+    but names a component only if that has no other. Other columns are ignored. An empty table gives
+    no rows.
     """
     prints = _fingerprints(docs, settings, id_col, text_col)
     members, groups = _components(prints, settings)

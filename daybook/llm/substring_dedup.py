@@ -84,8 +84,8 @@ def find_repeats(
 
     Texts are searched whole, however long. Null, empty and short ones hold no passage. A text is
     never compared with one of the same id, so neither repeated rows nor repeats within a text
-    count. Rows with a null id are neither earlier nor later than any other and take no part.
-    Other columns are ignored.
+    count. Rows with a null id are neither earlier nor later than any other and take no part. Other
+    columns are ignored. An empty table gives no rows.
     """
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("binary").alias("text")

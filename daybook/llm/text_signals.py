@@ -20,7 +20,8 @@ def with_signals(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     - `n_repeat_words`, the words inside any window of eight that occurs more than once.
 
     Every row is measured by itself, without a shuffle, in O(n log n) for n words. A null or empty
-    text counts 0 throughout. Other columns pass through unless they are named `signals`.
+    text counts 0 throughout. Other columns pass through unless they are named `signals`. An empty
+    table gives no rows.
     """
     text = F.col("text")
 
