@@ -93,15 +93,9 @@ def masked_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens before and after its e-mail addresses and long numbers are masked."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     indexed = stage(token_counts.index_tokens(docs), "token-index")
-    planned = indexed.withColumns(
-        {"before": F.col("n_tokens"), "edits": token_counts.replacements("text", MASKS)}
-    )
-    return token_counts.apply_edits(planned, "edits").selectExpr(
-        "doc_id",
-        "before AS n_tokens",
-        "bigint(size(edits)) AS n_edits",
-        "n_tokens AS n_tokens_masked",
-        "reencoded_chars",
+    masked = token_counts.replace_matches(indexed.withColumn("before", F.col("n_tokens")), MASKS)
+    return masked.selectExpr(
+        "doc_id", "before AS n_tokens", "n_edits", "n_tokens AS n_tokens_masked", "reencoded_chars"
     )
 
 

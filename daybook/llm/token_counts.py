@@ -9,7 +9,7 @@ above them. Neither step shuffles a row.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from daybook.llm.batches import offsets_of, slices
 from daybook.llm.frames import enclose, release
@@ -28,9 +29,12 @@ EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
 
 _CHARS, _TOKENS = 0, 1
 _SUM = np.dtype("<i4")
-_EDIT = pa.struct({"start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _INDEXED = pa.struct({"token_tree": pa.binary(), "n_tokens": pa.int64()})
-_EDITED = pa.struct([*_INDEXED, ("text", pa.string()), ("reencoded_chars", pa.int64())])
+_EDITED = pa.struct(
+    [*_INDEXED, ("n_edits", pa.int64()), ("reencoded_chars", pa.int64()), ("text", pa.string())]
+)
+
+Edit = tuple[int, int | None, str | None]
 
 
 def index_tokens(
@@ -43,7 +47,7 @@ def index_tokens(
     """
     encoder = per_worker(docs.sparkSession, tokenizer_path, library_encoder)
 
-    @F.arrow_udf("token_tree binary, n_tokens bigint")
+    @F.arrow_udf(from_arrow_type(_INDEXED))
     def build_trees(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in slices(texts):
@@ -61,53 +65,71 @@ def apply_edits(
     *,
     text_col: str = "text",
 ) -> DataFrame:
-    """Edit indexed texts, updating `n_tokens` and `token_tree` and adding `reencoded_chars`.
+    """Edit indexed texts, updating `n_tokens` and `token_tree`.
 
     `edits` is an array of `(start, end, replacement)`. Each replaces a half-open range of code
     points in the text as the edits before it left it. The counts equal those of `index_tokens` on
-    the new texts, given the same tokenizer, and the result can be edited again.
+    the new texts, given the same tokenizer, and the result can be edited again. `n_edits` and
+    `reencoded_chars` tell how much work that took.
 
     A range is clamped to the text, a null `end` inserts at `start`, a null `replacement` deletes,
     and an edit that is null or has no `start` is skipped. A row without edits stays as it is,
     a null text included; otherwise null is the empty text. A tree that is null or has another
     length than its text is built anew. Rows and columns pass through as in `index_tokens`.
     """
-    encoder = per_worker(indexed.sparkSession, tokenizer_path, library_encoder)
 
-    @F.arrow_udf("token_tree binary, n_tokens bigint, text string, reencoded_chars bigint")
-    def edit_texts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for columns in batches:
-            for rows in slices(columns[0]):
-                documents = zip(*[column[rows].to_pylist() for column in columns])
-                yield pa.array([_edit(encoder(), *row) for row in documents], _EDITED)
+    def usable(text: str, edits: list[dict | None] | None) -> list[Edit]:
+        return [tuple(edit.values()) for edit in edits or () if edit and edit["start"] is not None]
 
     edits = (F.col(edits) if isinstance(edits, str) else edits).cast(EDITS)
-    edited = enclose(indexed, result=edit_texts(text_col, "token_tree", edits))
-    outputs = {name: F.col("result")[name] for name in [*_INDEXED.names, "reencoded_chars"]}
-    outputs[text_col] = F.coalesce("result.text", F.col("row")[text_col])
-    return release(edited, **outputs)
+    return _edited(indexed, usable, [edits], tokenizer_path, text_col)
 
 
-def replacements(text: Column | str, masks: Mapping[str, str]) -> Column:
-    """The edits that replace each match of some regular expressions by a fixed text.
+def replace_matches(
+    indexed: DataFrame,
+    masks: Mapping[str, str],
+    tokenizer_path: str | None = None,
+    *,
+    text_col: str = "text",
+) -> DataFrame:
+    """Like `apply_edits`, for edits that replace the matches of regular expressions by fixed texts.
 
-    Where several match at one place, the first wins. The last match in a text is edited first,
-    so that the positions of the others stay valid.
+    Where several match at one place, the first wins.
     """
     names = {f"mask{number}": mask for number, mask in enumerate(masks.values())}
-    anywhere = re.compile("|".join(f"(?P<{name}>{regex})" for name, regex in zip(names, masks)))
+    named = [f"(?P<{name}>{pattern})" for name, pattern in zip(names, masks)]
+    anywhere = re.compile("|".join(named) or "(?!)")
 
-    def find(text: str | None) -> list[tuple[int, int, str]]:
-        matches = anywhere.finditer(text or "")
-        return [(*match.span(), names[match.lastgroup]) for match in matches][::-1]
+    def last_first(text: str) -> list[Edit]:
+        return [(*match.span(), names[match.lastgroup]) for match in anywhere.finditer(text)][::-1]
 
-    @F.arrow_udf(EDITS)
-    def find_replacements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(texts):
-                yield pa.array(list(map(find, texts[rows].to_pylist())), pa.list_(_EDIT))
+    return _edited(indexed, last_first, [], tokenizer_path, text_col)
+
+
+def _edited(
+    indexed: DataFrame,
+    edits_of: Callable[..., list[Edit]],
+    inputs: list[Column],
+    tokenizer_path: str | None,
+    text_col: str,
+) -> DataFrame:
+    """Apply the edits that `edits_of` finds from each row's text and further inputs."""
+    encoder = per_worker(indexed.sparkSession, tokenizer_path, library_encoder)
 
-    return find_replacements(text)
+    def edit_row(text: str | None, tree: bytes | None, *given: object) -> tuple:
+        return _edit(encoder(), text or "", tree, edits_of(text or "", *given))
+
+    @F.arrow_udf(from_arrow_type(_EDITED))
+    def edit_texts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for rows in slices(columns[0]):
+                values = [column[rows].to_pylist() for column in columns]
+                yield pa.array(list(map(edit_row, *values)), _EDITED)
+
+    edited = enclose(indexed, result=edit_texts(text_col, "token_tree", *inputs))
+    outputs = {name: F.col("result")[name] for name in _EDITED.names}
+    outputs[text_col] = F.coalesce(outputs.pop("text"), F.col("row")[text_col])
+    return release(edited, **outputs)
 
 
 class TokenTree:
@@ -180,26 +202,24 @@ def _trees(encoder: WordEncoder, texts: pa.Array) -> Iterator[TokenTree]:
         yield TokenTree.over(borders[1:] - borders[:-1])
 
 
-def _edit(
-    encoder: WordEncoder, text: str | None, stored: bytes | None, edits: list[dict | None] | None
-) -> tuple[bytes, int, str | None, int]:
-    text, tree, reencoded = text or "", stored and TokenTree.from_bytes(stored), 0
+def _edit(encoder: WordEncoder, text: str, stored: bytes | None, edits: list[Edit]) -> tuple:
+    """The fields of `_EDITED`; the text is null if there is no edit."""
+    tree, reencoded = stored and TokenTree.from_bytes(stored), 0
     if not tree or tree.chars != len(text):
         tree, reencoded = next(_trees(encoder, pa.array([text]))), len(text)
-    edits = [edit for edit in edits or () if edit and edit["start"] is not None]
     if not edits:
-        return tree.to_bytes(), tree.tokens, None, reencoded
+        return tree.to_bytes(), tree.tokens, 0, reencoded, None
 
     last_used, _ = tree.leaf_at(len(text))
     runs = _cut(text, tree.leaves[: last_used + 1])
-    for edit in edits:
-        start = min(max(edit["start"], 0), tree.chars)
-        end = min(max(edit["end"] or 0, start), tree.chars)
+    for start, end, replacement in edits:
+        start = min(max(start, 0), tree.chars)
+        end = min(max(end or 0, start), tree.chars)
         # A pre-token ends by the characters on either side of it. With one character of context
         # at each end of the edit, the outer borders of these leaves therefore stay valid.
         (first, origin), (last, _) = tree.leaf_at(start - 1), tree.leaf_at(end)
         region = "".join(runs[first : last + 1])
-        region = region[: start - origin] + (edit["replacement"] or "") + region[end - origin :]
+        region = region[: start - origin] + (replacement or "") + region[end - origin :]
         leaves = _spread(encoder, region, last + 1 - first)
         if len(leaves) == last + 1 - first:
             tree.update(first, leaves)
@@ -208,7 +228,7 @@ def _edit(
             tree = TokenTree.over(np.vstack([used[:first], leaves, used[last + 1 :]]))
         runs[first : last + 1] = _cut(region, leaves)
         reencoded += len(region)
-    return tree.to_bytes(), tree.tokens, "".join(runs), reencoded
+    return tree.to_bytes(), tree.tokens, len(edits), reencoded, "".join(runs)
 
 
 def _spread(encoder: WordEncoder, region: str, leaves: int) -> np.ndarray:
