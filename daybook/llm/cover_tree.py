@@ -17,7 +17,9 @@ from daybook.llm.batches import ranges, spanning_links
 SLACK = 1e-6
 # A dot product this little below a threshold cannot be told from a tie with it.
 ROUNDING = 4 * np.finfo(np.float64).eps
-BLOCK_ROWS = 128
+# Pruning is done in single precision, which may be off by less than this per dimension.
+COARSE_ROUNDING = 32 * float(np.finfo(np.float32).eps)
+BLOCK_ROWS = 512
 
 
 def chord(cosine: float | np.ndarray) -> np.ndarray:
@@ -109,14 +111,15 @@ class DualTraversal:
         self._links: list[tuple[np.ndarray, np.ndarray]] = []
         self.compared = 0
 
+        self._row_balls, column_balls = _balls(both, self._distance)
         pending = [(0, np.array([nodes]))]
         while pending:
             node, others = pending.pop()
             columns = ranges(both.first_child[others], both.end_child[others])
-            centres = both.vectors[both.first[columns]].T
+            balls = column_balls[columns].T
             children = np.arange(both.first_child[node], both.end_child[node])
             for start in range(0, len(children), BLOCK_ROWS):
-                pending += self._visit(children[start : start + BLOCK_ROWS], columns, centres)
+                pending += self._visit(children[start : start + BLOCK_ROWS], columns, balls)
 
     def linked_weights(self) -> np.ndarray:
         """For each point of the left tree and then the right, the weight of those it links with."""
@@ -136,16 +139,16 @@ class DualTraversal:
         return hubs
 
     def _visit(
-        self, rows: np.ndarray, columns: np.ndarray, centres: np.ndarray
+        self, rows: np.ndarray, columns: np.ndarray, balls: np.ndarray
     ) -> list[tuple[int, np.ndarray]]:
         """Settle a block of node pairs, and return each node to split with its open partners."""
         both = self._both
-        cosines = both.vectors[both.first[rows]] @ centres
-        self.compared += cosines.size
-        reach = (both.radius[rows] + self._distance + SLACK)[:, None] + both.radius[columns]
-        near = np.flatnonzero(cosines >= 1 - reach * reach / 2)
-        cosines = cosines.ravel()[near]
+        self.compared += len(rows) * len(columns)
+        near = np.flatnonzero(self._row_balls[rows] @ balls >= 1 - len(balls) * COARSE_ROUNDING)
+        if not len(near):
+            return []
         rows, columns = rows[near // len(columns)], columns[near % len(columns)]
+        cosines = _cosines(both.vectors, both.first[rows], both.first[columns])
 
         leaves = self._is_leaf[rows] & self._is_leaf[columns]
         furthest = chord(cosines) + both.radius[rows] + both.radius[columns] + SLACK
@@ -164,3 +167,20 @@ class DualTraversal:
         order = np.argsort(split, kind="stable")
         nodes, starts = np.unique(split[order], return_index=True)
         return list(zip(nodes.tolist(), np.split(partners[order], starts[1:])))
+
+
+def _balls(tree: CoverTree, distance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Two vectors per node, whose dot product reaches 1 if two nodes may hold a link.
+
+    Grown by half the distance, nodes are balls of radii p and q. They touch if
+    `cosine + p q + p p / 2 + q q / 2 >= 1`, which three more dimensions turn into a dot product.
+    """
+    grown = tree.radius + (distance + SLACK) / 2
+    shared, square, one = [tree.vectors[tree.first], grown], grown * grown / 2, np.ones_like(grown)
+    as_row = np.column_stack([*shared, square, one]).astype(np.float32)
+    return as_row, np.column_stack([*shared, one, square]).astype(np.float32)
+
+
+def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    blocks = [slice(start, start + BLOCK_ROWS) for start in range(0, len(left), BLOCK_ROWS)]
+    return np.concatenate([np.vecdot(vectors[left[at]], vectors[right[at]]) for at in blocks])
