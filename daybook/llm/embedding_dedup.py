@@ -123,9 +123,10 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[list[DataFrame
         F.min("point").alias("hub"),
     ]
     points = points.withColumn("node", F.size("unit").cast("long"))
-    nodes = points.groupBy("node").agg(*summary).selectExpr(
-        "*", "node AS parent", "array_repeat(0D, int(node)) AS centre", "1D AS radius", "false AS stuck"
-    )
+    whole_sphere = ("array_repeat(0D, int(node)) AS centre", "1D AS radius")
+    roots = points.groupBy("node").agg(*summary)
+    nodes = roots.selectExpr("*", "node AS parent", *whole_sphere, "false AS by_hash")
+    by_hash = f"size > 0.9 * parent_size OR size <= {2 * cell_size}"
     levels, finished = [], []
     while True:
         level, seen = with_totals(
@@ -144,7 +145,7 @@ def _split_into_cells(points: DataFrame, cell_size: int) -> tuple[list[DataFrame
             moved.groupBy("node", "parent", "choice")
             .agg(*summary, F.max("distance").alias("radius"))
             .join(pivots.selectExpr("node AS parent", "pivots", "size AS parent_size"), "parent")
-            .selectExpr("*", "pivots[choice] AS centre", "size > 0.9 * parent_size AS stuck")
+            .selectExpr("*", "pivots[choice] AS centre", f"{by_hash} AS by_hash")
         )
         small = level.where(F.col("size") <= cell_size).withColumn("parent", F.col("node"))
         nodes = small.unionByName(children.select(*small.columns))
@@ -160,23 +161,24 @@ def _pivots(points: DataFrame, crowded: DataFrame, cell_size: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("slot", "unit"))).unit.alias("pivots"))
     )
     needed = F.expr(f"slice(pivots, 1, int(least(ceil(1.5 * size / {cell_size}), {FANOUT})))")
-    return crowded.join(drawn, "node").select("node", "size", "radius", "stuck", needed.alias("pivots"))
+    chosen = crowded.join(drawn, "node").withColumn("pivots", needed)
+    return chosen.select("node", "size", "radius", "by_hash", "pivots")
 
 
 def _descend(points: DataFrame) -> DataFrame:
     """Move the points of crowded nodes to their nearest pivot.
 
     Those within half the node's radius form the pivot's child on the next scale. The others form
-    a child that stays on this scale and is covered by further pivots. If a node is `stuck`, since
-    distances hardly split its parent, its points are dealt out by hash. Radii are measured, so
-    that costs pruning but no link.
+    a child that stays on this scale and is covered by further pivots. A node that is almost small
+    enough, or whose parent distances hardly split, is dealt out `by_hash`, which bounds the depth.
+    Radii are measured, so that costs some pruning but no link.
     """
     distances = F.transform("pivots", lambda pivot: _distance(pivot, F.col("unit")))
     nearest = "array_position(distances, array_min(distances)) - 1"
     dealt = "pmod(xxhash64(point, node), size(distances))"
     return (
         points.withColumn("distances", distances)
-        .withColumn("choice", F.expr(f"int(if(stuck, {dealt}, {nearest}))"))
+        .withColumn("choice", F.expr(f"int(if(by_hash, {dealt}, {nearest}))"))
         .withColumn("distance", F.expr("distances[choice]"))
         .selectExpr(
             "point",
@@ -229,10 +231,13 @@ def _traverse_levels(levels: list[DataFrame], distance: float) -> tuple[DataFram
     return pairs, settled
 
 
-def _traverse_cells(members: DataFrame, pairs: DataFrame, cells: int, threshold: float) -> DataFrame:
+def _traverse_cells(
+    members: DataFrame, pairs: DataFrame, cells: int, threshold: float
+) -> DataFrame:
     """Finish the open pairs in tiles, so that a tree is sent once for several of its pairs."""
     trees = members.groupBy("node").applyInArrow(_build_tree, "node bigint, tree binary")
-    bands = math.ceil(cells / TILE_CELLS) or 1
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = math.ceil(max(cells / TILE_CELLS, math.sqrt(2 * partitions)))
     tile = f"sort_array(array(pmod(xxhash64(a), {bands}), pmod(xxhash64(b), {bands}))) AS tile"
     ends = "inline(array(struct(a AS node, b AS partner), struct(b AS node, NULL AS partner)))"
     needs = (
@@ -241,7 +246,6 @@ def _traverse_cells(members: DataFrame, pairs: DataFrame, cells: int, threshold:
         .agg(F.collect_list("partner").alias("partners"))
     )
     # A tile is much work for its size, so its partitions must not be merged by size.
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = needs.join(trees.hint("merge"), "node").repartition(partitions, "tile")
 
     def traverse(tile: pa.Table) -> pa.Table:
@@ -270,7 +274,8 @@ def _traverse_tile(tile: pa.Table, threshold: float) -> pa.Table:
                 touched = credits > 0
                 if partner == node:
                     credits[len(left.ids) :] = 0
-                yield np.stack([np.append(left.ids, right.ids), traversal.hubs(), credits])[:, touched]
+                ids = np.append(left.ids, right.ids)
+                yield np.stack([ids, traversal.hubs(), credits])[:, touched]
 
     found = pa.table(list(np.hstack(list(results()))), ["point", "hub", "credit"])
     summed = found.group_by(["point", "hub"], use_threads=False).aggregate([("credit", "sum")])
