@@ -52,7 +52,8 @@ def near_duplicate_groups(
     A vector that is null, empty or zero, or holds a null or anything not finite, links with
     nothing, and vectors of different lengths never link. A cosine at the threshold links. Repeated
     rows are separate vectors that link with each other. A null id is linked like any other but
-    names a component only if that has no other. Other columns are ignored.
+    names a component only if that has no other. Other columns are ignored. An empty table gives no
+    rows.
     """
     if not -1 <= threshold <= 1 or cell_size < 1:
         raise ValueError("the threshold must be a cosine, and cells must hold a vector")
@@ -73,9 +74,9 @@ def near_duplicate_groups(
 
     levels, members = _split_into_cells(points.select("point", "weight", "unit"), cell_size)
     open_pairs, settled = _traverse_levels(levels, float(chord(threshold)))
-    from_levels = members.join(settled, "node").select("point", "credit", "hub")
+    from_levels = stage(_credit_members(members, settled), "credits")
     from_cells = _traverse_cells(members, open_pairs, levels[-1].count(), threshold)
-    groups = _groups(points, stage(from_levels.unionByName(from_cells), "credits"))
+    groups = _groups(points, from_levels.unionByName(stage(from_cells, "credits")))
 
     linked = salted_join(usable.select("vec_id", "digest"), groups, ["digest"], "vec_id")
     alone = rows.where("digest IS NULL").selectExpr("vec_id", "0L", "vec_id")
@@ -231,6 +232,17 @@ def _traverse_levels(levels: list[DataFrame], distance: float) -> tuple[DataFram
     return pairs, settled
 
 
+def _credit_members(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """Pass what was settled for a cell on to its points, in one row each.
+
+    They are connected with the cell's lowest hub, and so are its other hubs.
+    """
+    totals = settled.groupBy("node").agg(F.min("hub").alias("hub"), F.sum("credit").alias("credit"))
+    hubs = settled.selectExpr("node", "hub AS point").join(totals, "node")
+    points = members.join(totals, "node").select("point", "hub", "credit")
+    return points.union(hubs.selectExpr("point", "hub", "0L"))
+
+
 def _traverse_cells(
     members: DataFrame, pairs: DataFrame, cells: int, threshold: float
 ) -> DataFrame:

@@ -84,6 +84,20 @@ def test_groups_equal_those_of_all_pairs_at_any_depth(spark, dimensions, cell_si
     assert rows(found) == all_pairs(vectors, threshold)
 
 
+def test_a_large_group_of_near_copies_is_settled_without_comparing_its_cells(spark, monkeypatch):
+    left_open, traverse = [], embedding_dedup._traverse_cells
+
+    def counting(members, pairs, *details):
+        left_open.append(pairs.count())
+        return traverse(members, pairs, *details)
+
+    monkeypatch.setattr(embedding_dedup, "_traverse_cells", counting)
+    vectors = 1 + 0.01 * np.random.default_rng(0).normal(size=(1_000, 16))
+    found = embedding_dedup.near_duplicate_groups(table_of(spark, vectors), cell_size=200)
+    assert rows(found) == [(number, 999, 0, number == 0) for number in range(1_000)]
+    assert left_open == [0]
+
+
 def test_vectors_that_are_all_equally_far_apart_are_still_split(spark):
     found = embedding_dedup.near_duplicate_groups(table_of(spark, np.eye(120)), cell_size=50)
     assert rows(found) == [(number, 0, number, True) for number in range(120)]
