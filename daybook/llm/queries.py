@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import (
     bpe,
+    chat_format,
     embedding_dedup,
     packing,
     quality_classifier,
@@ -104,6 +105,11 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_duplicate_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans of its answers."""
+    return chat_format.format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that saw no label of the held-out fifth."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))

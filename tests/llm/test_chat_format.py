@@ -4,10 +4,12 @@ import hashlib
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.llm import chat_format
+from daybook.llm.__main__ import main
 from tests.compare import plan_of, rows
 from tests.llm import corpus
 
@@ -76,3 +78,9 @@ def test_a_very_long_conversation_is_segmented_and_digests_like_its_rows(spark,
 
 def test_an_empty_table_gives_no_rows(spark):
     assert chat_format.digest_chats(chat_format.format_chats(turns_of(spark, []))).collect() == []
+
+
+def test_the_command_line_formats_every_turn(spark, sample_export, tmp_path):
+    main(["formatted_chats", sample_export, str(tmp_path / "chats")])
+    turns = sum(count for (count,) in rows(pq.read_table(tmp_path / "chats"), "n_turns"))
+    assert turns == pq.read_table(f"{sample_export}/conversations.parquet").num_rows
