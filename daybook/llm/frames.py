@@ -96,9 +96,10 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     job of several large steps would need the disk space of all of them at once.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
+    if settings.get(SHUFFLE_CLEANUP).lower() == "true":
+        return scratch_table(rows, purpose)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
         return scratch_table(rows, purpose)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        settings.set(SHUFFLE_CLEANUP, "false")
