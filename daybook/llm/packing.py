@@ -3,29 +3,33 @@
 1. `cut_pieces` encodes the documents and cuts only those that exceed a sequence.
 2. `assign_sequences` counts the pieces by length and solves the cutting-stock problem on that
    histogram. It ranks the pieces within each length and deals them into the patterns' slots.
+   `pack_tightly` does the same, and then cuts up the emptiest sequences to fill the others' gaps.
 3. `build_sequences` joins each sequence's pieces and pads them.
 
-Only the histogram leaves the executors and only the slots come back. Both are bounded by the
+Only histograms leave the executors and only their plans come back. Both are bounded by the
 sequence length, whatever the size of the corpus.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import slices
 from daybook.llm.cutting_stock import Pattern, plan_patterns
 from daybook.llm.frames import enclose, release, stage
+from daybook.llm.gap_filling import Move, plan_moves
 from daybook.llm.tokenizer import TOKEN, library_encoder, pack_ids, per_worker
+from daybook.operators.joins import thin_to
 from daybook.runtime import pin
 
 SEQUENCE_LENGTH = 2048
 LENGTH_CLASSES = 256
+MIN_GAP = 16
 
 
 def cut_pieces(
@@ -85,30 +89,49 @@ def assign_sequences(
     not depend on the order or the partitioning of the input. Each repeated row gets a place of its
     own, and no rows give none. Other columns pass through unless they have an output's name.
     """
-    classes = min(length_classes, sequence_length)
-    size = F.expr(f"(length * {classes}L + {sequence_length - 1}) div {sequence_length}")
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id", "start"), 32)
-    numbered = enclose(pieces, size=size, lot=lot, piece=F.monotonically_increasing_id())
-    stored = stage(numbered, "pieces")
-    # Places are found without the other columns, so tokens are shuffled once, in the last join.
-    sized = stored.select("piece", "size", "lot", "row.doc_id", "row.start", "row.length")
-
-    histogram = dict(sized.groupBy("size").count().collect())
-    if not set(histogram) <= set(range(1, classes + 1)):
-        raise ValueError(f"the length of every piece must lie between 1 and {sequence_length}")
-    slots = _slots(sized.sparkSession, plan_patterns(histogram, classes))
-    in_slot = F.expr("size = slot_size AND rank >= first_rank AND rank < end_rank")
-    sequence_id = F.expr("first_sequence + (rank - first_rank) div copies")
-    placed = _rank_by_size(sized, histogram).join(F.broadcast(slots), in_slot)
-    placed = placed.select("piece", "length", "size", "rank", sequence_id.alias("sequence_id"))
-
-    longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("length").over(longest_first) - F.col("length")
-    places = placed.select("piece", "sequence_id", offset.alias("offset"))
+    stored = _store(pieces)
+    places = _place_whole(stored, sequence_length, length_classes)
     joined = stored.join(places.hint("merge"), "piece")
     return release(joined, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
+def pack_tightly(
+    pieces: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    length_classes: int = LENGTH_CLASSES,
+    *,
+    min_gap: int = MIN_GAP,
+    keep_tokens: bool = True,
+) -> DataFrame:
+    """Like `assign_sequences`, but cut pieces where whole ones would leave wide gaps.
+
+    The emptiest sequences are poured into the others' gaps of `min_gap` tokens or more. Whatever
+    the lengths, the padding is then under `min_gap` tokens a sequence, plus one sequence. A piece
+    that is cut becomes several rows, each with its own `start`, `length` and `token_ids` and the
+    piece's other columns. Ties, repeated rows and empty tables are treated as there.
+
+    Every row also gets `ids_crc32`, the checksum of its tokens. Without `keep_tokens` the result is
+    a manifest that lacks `token_ids`, which spares shuffling those of whole pieces.
+    """
+    stored = _store(pieces)
+    places = stage(_place_whole(stored, sequence_length, length_classes), "places")
+    parts = stage(_fill_gaps(places, sequence_length, min_gap), "parts")
+    row, skip, length = F.col("row"), F.col("skip"), F.col("length")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        kept = row if keep_tokens else row.dropFields("token_ids")
+        return rows.withColumns({"ids_crc32": F.crc32(row.token_ids), "row": kept})
+
+    tokens = row.token_ids.substr(skip * TOKEN.itemsize + 1, length * TOKEN.itemsize)
+    part = row.withField("start", row.start + skip).withField("length", length)
+    cuts = parts.where("is_cut")
+    cut = thin_to(stored, cuts, "piece").join(cuts.hint("merge"), "piece")
+    cut = summed(cut.withColumn("row", part.withField("token_ids", tokens)))
+    whole = summed(stored).join(parts.where("NOT is_cut").hint("merge"), "piece")
+    outputs = {name: F.col(name) for name in ("ids_crc32", "sequence_id", "offset")}
+    return release(whole.unionByName(cut), **outputs)
+
+
 def build_sequences(
     placed: DataFrame, *, pad_id: int, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -131,6 +154,72 @@ def build_sequences(
     )
 
 
+def _lot(*keys: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*keys), 32)
+
+
+def _store(pieces: DataFrame) -> DataFrame:
+    numbered = enclose(pieces, lot=_lot("doc_id", "start"), piece=F.monotonically_increasing_id())
+    return stage(numbered, "pieces")
+
+
+def _place_whole(stored: DataFrame, sequence_length: int, length_classes: int) -> DataFrame:
+    """The `length`, `sequence_id` and `offset` of each `piece`, by the cutting-stock patterns.
+
+    Places are found without the other columns, so tokens are shuffled once, when they join them.
+    """
+    classes = min(length_classes, sequence_length)
+    size = f"(row.length * {classes}L + {sequence_length - 1}) div {sequence_length} AS size"
+    sized = stored.selectExpr("piece", size, "lot", "row.doc_id", "row.start", "row.length")
+
+    histogram = dict(sized.groupBy("size").count().collect())
+    if not set(histogram) <= set(range(1, classes + 1)):
+        raise ValueError(f"the length of every piece must lie between 1 and {sequence_length}")
+    slots = _slots(sized.sparkSession, plan_patterns(histogram, classes))
+    in_slot = F.expr("size = slot_size AND rank >= first_rank AND rank < end_rank")
+    sequence_id = F.expr("first_sequence + (rank - first_rank) div copies")
+    placed = _rank_by_size(sized, histogram).join(F.broadcast(slots), in_slot)
+    placed = placed.select("piece", "length", "size", "rank", sequence_id.alias("sequence_id"))
+
+    longest_first = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    offset = F.sum("length").over(longest_first) - F.col("length")
+    return placed.select("piece", "length", "sequence_id", offset.alias("offset"))
+
+
+def _fill_gaps(places: DataFrame, sequence_length: int, min_gap: int) -> DataFrame:
+    """The parts of each `piece`: `length` tokens after the first `skip`, and their new place."""
+    sequences = places.groupBy("sequence_id").agg(F.sum("length").alias("size"))
+    sequences = stage(sequences.withColumn("lot", _lot("sequence_id")), "sequences")
+    histogram = dict(sequences.groupBy("size").count().collect())
+    plan = plan_moves(histogram, sequence_length, min_gap)
+    moves = _integer_table(places.sparkSession, plan, Move._fields)
+    ranked = _rank_by_size(sequences, histogram, ["sequence_id"])
+
+    at, width, origin = F.expr("rank * size + offset"), F.col("width"), F.col("origin")
+    moved = {
+        "low": F.greatest(at, "first") - origin,
+        "high": F.least(at + F.col("length"), "end") - origin,
+    }
+    gap_start = F.col("gap") * width
+    start = F.greatest("low", gap_start)
+    length = F.least("high", gap_start + width) - start
+    return (
+        places.join(ranked.hint("merge"), "sequence_id")
+        .join(F.broadcast(moves), "size")
+        .withColumns(moved)
+        .where("low < high")
+        .withColumn("gap", F.expr("explode(sequence(low div width, (high - 1) div width))"))
+        .select(
+            "piece",
+            (start + origin - at).alias("skip"),
+            length.alias("length"),
+            (length < F.col("length")).alias("is_cut"),
+            F.expr("first_bin + gap AS sequence_id"),
+            (F.col("base") + start - gap_start).alias("offset"),
+        )
+    )
+
+
 def _slots(spark: SparkSession, plan: Mapping[Pattern, int]) -> DataFrame:
     """For each pattern and size in it, the ranks of the pieces that fill its sequences."""
     slots, dealt, first_sequence = [], Counter(), 0
@@ -141,28 +230,36 @@ def _slots(spark: SparkSession, plan: Mapping[Pattern, int]) -> DataFrame:
             dealt[size] = end_rank
         first_sequence += sequences
     names = ["slot_size", "first_rank", "end_rank", "first_sequence", "copies"]
+    return _integer_table(spark, slots, names)
+
+
+def _integer_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
     schema = pa.schema(dict.fromkeys(names, pa.int64()))
     return spark.createDataFrame(
-        pa.Table.from_pylist([dict(zip(names, slot)) for slot in slots], schema)
+        pa.Table.from_pylist([dict(zip(names, row)) for row in rows], schema)
     )
 
 
-def _rank_by_size(sized: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each size from 0, in the order of their lots.
+def _rank_by_size(
+    sized: DataFrame,
+    histogram: Mapping[int, int],
+    tie_breakers: Sequence[str] = ("doc_id", "start", "length"),
+) -> DataFrame:
+    """Number the rows of each size from 0, in the order of their lots.
 
-    One size may hold most pieces, so each is split into ranges of lots in proportion to its
+    One size may hold most rows, so each is split into ranges of lots in proportion to its
     share. The ranges are numbered apart and shifted by their counts, of which there are at most
     eight per shuffle partition and one more per size.
     """
     partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     total = max(sum(histogram.values()), 1)
     sizes = range(max(histogram, default=0) + 1)
-    shards = F.lit([1 + 8 * partitions * histogram.get(size, 0) // total for size in sizes])
-    sharded = sized.withColumn("shard", F.shiftright(F.col("lot") * shards[F.col("size")], 32))
+    shards = ", ".join(str(1 + 8 * partitions * histogram.get(size, 0) // total) for size in sizes)
+    sharded = sized.withColumn("shard", F.expr(f"shiftright(lot * array({shards})[size], 32)"))
 
     shift = "sum(count) OVER (PARTITION BY size ORDER BY shard) - count AS shift"
     shifts = pin(sharded.groupBy("size", "shard").count().selectExpr("size", "shard", shift))
-    order = Window.partitionBy("size", "shard").orderBy("lot", "doc_id", "start", "length")
+    order = Window.partitionBy("size", "shard").orderBy("lot", *tie_breakers)
     return sharded.join(F.broadcast(shifts), ["size", "shard"]).withColumn(
         "rank", F.col("shift") + F.row_number().over(order) - 1
     )

@@ -28,6 +28,7 @@ from daybook.runtime import scratch_folder
 END_OF_DOCUMENT = 1
 MIN_QUALITY_SCORE = 0.3
 LABEL_FOLDS = 5
+MANIFEST = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 # Personal data that is masked before training: e-mail addresses and long numbers.
 MASKS = {r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+": "<email>", r"[0-9]{7,}": "<number>"}
@@ -36,10 +37,8 @@ MASKS = {r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)+": "<email>", r"[0-9]{7,}"
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(docs, end_id=END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"
-    )
-    return packing.assign_sequences(pieces)
+    pieces = packing.cut_pieces(docs, end_id=END_OF_DOCUMENT)
+    return packing.pack_tightly(pieces, keep_tokens=False).select(*MANIFEST)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

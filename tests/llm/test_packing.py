@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from daybook.llm import cutting_stock, packing, queries
+from daybook.llm import cutting_stock, gap_filling, packing, queries
 from tests.compare import rows
 from tests.llm import corpus
 from tests.llm.brute_force import packed, token_ids
@@ -35,6 +35,18 @@ def pieces_of(spark, lengths):
     )
 
 
+def assert_covered_once(placed: list[dict], documents: dict[int, list[int]]) -> None:
+    """Each document's pieces follow one another to its end, with the checksums of their tokens."""
+    reached = defaultdict(int)
+    for piece in sorted(placed, key=lambda piece: piece["start"]):
+        ids, start = documents[piece["doc_id"]], piece["start"]
+        assert start == reached[piece["doc_id"]] and piece["length"] > 0
+        assert piece["ids_crc32"] == zlib.crc32(packed(ids[start : start + piece["length"]]))
+        assert piece["doc_tokens"] == len(ids)
+        reached[piece["doc_id"]] += piece["length"]
+    assert reached == {doc_id: len(ids) for doc_id, ids in documents.items()}
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_the_knapsack_finds_the_best_of_all_patterns(seed):
     choose = np.random.default_rng(seed)
@@ -123,19 +135,78 @@ def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
         packing.assign_sequences(pieces_of(spark, [5, length]))
 
 
-def test_an_empty_table_gives_no_sequences(spark):
-    placed = packing.assign_sequences(packing.cut_pieces(corpus.documents(spark, []), end_id=1))
+@pytest.mark.parametrize("place", [packing.assign_sequences, packing.pack_tightly])
+def test_an_empty_table_gives_no_sequences(spark, place):
+    placed = place(packing.cut_pieces(corpus.documents(spark, []), end_id=1))
     assert packing.build_sequences(placed, pad_id=0).collect() == []
 
 
+@settings(database=None, deadline=None)
+@given(st.dictionaries(st.integers(1, 24), st.integers(1, 12)), st.integers(1, 24))
+def test_moves_give_every_unit_one_place_and_leave_only_narrow_gaps(histogram, min_gap):
+    moves = gap_filling.plan_moves(histogram, 24, min_gap)
+    units, bins = [], defaultdict(list)
+    for move in moves:
+        for unit in range(move.first, move.end):
+            further, within = divmod(unit - move.origin, move.width)
+            bins[move.first_bin + further].append(move.base + within)
+            units.append((move.size, unit))
+    sizes = sorted(histogram)
+    assert sorted(units) == [(size, n) for size in sizes for n in range(size * histogram[size])]
+    assert sorted(bins) == list(range(len(bins)))
+    assert all(sorted(taken) == list(range(24))[: len(taken)] for taken in bins.values())
+    assert sum(gap for taken in bins.values() if (gap := 24 - len(taken)) >= min_gap) < 24
+    assert len(moves) <= 3 * len(histogram)
+
+
+@pytest.mark.parametrize("lengths", [[1025, 1100, 1500, 2000], [1, 1, 9, 17, 100]])
+def test_lengths_that_pack_badly_whole_are_cut_to_fill_the_gaps(spark, many_partitions, lengths):
+    documents = {n: list(range(n, n + lengths[n % len(lengths)])) for n in range(2_000)}
+    pieces = spark.createDataFrame(
+        [(n, 0, len(ids), packed(ids), len(ids)) for n, ids in documents.items()],
+        "doc_id long, start long, length long, token_ids binary, doc_tokens long",
+    )
+    placed = corpus.records(packing.pack_tightly(pieces))
+    assert_covered_once(placed, documents)
+    assert all(zlib.crc32(piece["token_ids"]) == piece["ids_crc32"] for piece in placed)
+    filled = sequence_lengths(placed, 2048)
+    assert 2048 * len(filled) - sum(filled) < packing.MIN_GAP * len(filled) + 2048
+    whole = sequence_lengths(corpus.records(packing.assign_sequences(pieces)), 2048)
+    assert len(filled) < 0.85 * len(whole)
+
+
+def test_cut_pieces_keep_the_tokens_and_columns_of_odd_and_repeated_rows(spark, default_tokenizer):
+    texts = [*corpus.ODD_TEXTS, corpus.prose(1, 5_000), *["a" + " a" * 38] * 40]
+    ids = [*range(len(texts) - 40), *[99, None] * 20]
+    pieces = packing.cut_pieces(corpus.documents(spark, texts, ids), end_id=1, sequence_length=64)
+    pieces = corpus.with_clashing_columns(pieces).withColumn("skip", F.lit("own"))
+    placed = packing.pack_tightly(pieces, 64, min_gap=1)
+    found = corpus.records(placed)
+    assert all(corpus.has_clashing_columns(part) and part["skip"] == "own" for part in found)
+    assert len(found) > pieces.count()
+
+    expected = Counter(
+        (doc_id, *token)
+        for doc_id, text in zip(ids, texts)
+        for token in enumerate(token_ids(default_tokenizer, text) + [1])
+    )
+    assert expected == Counter(
+        (part["doc_id"], *token)
+        for part in found
+        for token in enumerate(np.frombuffer(part["token_ids"], "<u4").tolist(), part["start"])
+    )
+    assert len(sequence_lengths(found, 64)) == -(-expected.total() // 64)
+    again = packing.pack_tightly(pieces.repartition(5), 64, min_gap=1, keep_tokens=False)
+    assert "token_ids" not in again.columns
+    assert rows(again, *queries.MANIFEST) == rows(placed, *queries.MANIFEST)
+
+
 def test_the_query_places_every_token_once(spark, larger_export, default_tokenizer):
-    placed = queries.packed_pieces(spark, larger_export).toArrow()
-    expected = []
-    for doc_id, text in corpus.stored_column(larger_export, "documents", "text").items():
-        ids = token_ids(default_tokenizer, text) + [1]
-        for start in range(0, len(ids), 2048):
-            piece = ids[start : start + 2048]
-            expected.append((doc_id, start, len(piece), zlib.crc32(packed(piece)), len(ids)))
-    assert rows(placed, "doc_id", "start", "length", "ids_crc32", "doc_tokens") == sorted(expected)
-    lengths = sequence_lengths(placed.to_pylist(), 2048)
-    assert sum(lengths) / (2048 * len(lengths)) > 0.98
+    placed = queries.packed_pieces(spark, larger_export).toArrow().to_pylist()
+    texts = corpus.stored_column(larger_export, "documents", "text")
+    documents = {doc_id: token_ids(default_tokenizer, text) + [1] for doc_id, text in texts.items()}
+    assert_covered_once(placed, documents)
+    cut_for_gaps = {piece["doc_id"] for piece in placed if piece["start"] % 2048}
+    assert len(cut_for_gaps) < 0.05 * len(documents)
+    lengths = sequence_lengths(placed, 2048)
+    assert sum(lengths) / (2048 * len(lengths)) > 0.99
