@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from daybook.llm import packing, quality_rules, secret_scan, simhash, substring_dedup
 from daybook.llm.frames import WORD, stage
-from daybook.llm.queries import END_OF_DOCUMENT
+from daybook.llm.queries import END_OF_DOCUMENT, MANIFEST
 from daybook.llm.tables import read_table
 from daybook.runtime import scratch_folder
 
@@ -68,16 +68,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every row is packed, a null text as an empty one. `packing.build_sequences` pads the result.
     """
     pieces = packing.cut_pieces(docs, end_id=END_OF_DOCUMENT)
-    return packing.assign_sequences(pieces).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("token_ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "token_ids",
-    )
+    return packing.pack_tightly(pieces).select(*MANIFEST, "token_ids")
 
 
 STAGES = [
