@@ -7,8 +7,11 @@ training loaders map into memory, and Spark moves it as one value instead of an
 from __future__ import annotations
 
 import os
+import re
 import string
+import struct
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 from typing import TypeVar
 
@@ -33,6 +36,10 @@ _CLOSING_MARK = np.isin(np.arange(256), list(b'!"#$%&)*,.:;?'))
 # The second-last byte of every other white space character in UTF-8.
 _WIDE_SPACE_TAIL = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 
+# A plain word is one space and a run of Latin-1 letters.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f" [{_PLAIN_LETTERS}]+")
+
 # Made up to show whether a tokenizer joins anything across the end of a word.
 _PROBE = "It's the  end.\n\nOf 12 345\tlines,\r\n(café) at example.com, e.g. \n "
 
@@ -131,20 +138,40 @@ class WordEncoder:
 
 
 def pack_ids(ids: list[int]) -> bytes:
-    return np.array(ids, TOKEN).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def library_encoder(file: str) -> WordEncoder:
-    """An encoder whose words are encoded by the `tokenizers` library."""
+    """An encoder whose words are encoded by the `tokenizers` library.
+
+    Normalizing and pre-tokenizing a word takes the library longer than merging it, so plain words
+    go straight to its model where `plain_spelling` knows what those two steps would give.
+    """
     tokenizer = load_tokenizer(file)
+    spelling, merge = plain_spelling(tokenizer), tokenizer.model.tokenize
+
+    def encode(word: str) -> bytes:
+        if spelling and _PLAIN_WORD.fullmatch(word):
+            return pack_ids([token.id for token in merge(word.translate(spelling))])
+        return pack_ids(tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
 
-    def encode_new(words: list[str]) -> list[bytes]:
-        return [
-            pack_ids(encoding.ids)
-            for start in range(0, len(words), 256)
-            for encoding in tokenizer.encode_batch_fast(
-                words[start : start + 256], add_special_tokens=False
-            )
-        ]
+    return WordEncoder(lambda words: list(map(encode, words)))
 
-    return WordEncoder(encode_new)
+
+def plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each character of a plain word becomes, if such a word is always one pre-token.
+
+    That is tried on a word with every pair of letters, and no added token may fit into one.
+    """
+    added = [str(token) for token in tokenizer.get_added_tokens_decoder().values()]
+    if tokenizer.pre_tokenizer is None or any(it.replace(" ", "a").isalpha() for it in added):
+        return None
+
+    def pre_tokens(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    spelling = {ord(it): "".join(pre_tokens(it)) for it in " " + _PLAIN_LETTERS}
+    probe = " " + "".join(map("".join, product(_PLAIN_LETTERS, repeat=2)))
+    return spelling if pre_tokens(probe) == [probe.translate(spelling)] else None

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from daybook.llm import batches, bpe, queries
 from daybook.llm import tokenizer as word_encoding
@@ -93,6 +94,35 @@ def test_a_full_cache_stays_bounded_and_right(monkeypatch, tokenizer, tokenizer_
         assert len(encoder._known) <= 50
 
 
+@pytest.fixture(scope="module")
+def word_encoder(tokenizer_path):
+    return word_encoding.library_encoder(Path(tokenizer_path).read_text())
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.text(st.characters(categories=["L"], max_codepoint=0x131), min_size=1)))
+def test_plain_words_skip_the_pre_tokenizer_and_get_the_same_ids(tokenizer, word_encoder, words):
+    text = " ".join(words)
+    assert word_encoder.encode(pa.array([text])).to_pylist() == [packed(token_ids(tokenizer, text))]
+
+
+@pytest.mark.parametrize("change", ["added word", "joined letters", "cut at capitals"])
+def test_a_tokenizer_that_looks_inside_plain_words_sees_them_all(tokenizer_path, change):
+    changed = Tokenizer.from_file(tokenizer_path)
+    assert word_encoding.plain_spelling(changed)
+    if change == "added word":
+        changed.add_tokens(["esa"])
+    elif change == "joined letters":
+        changed.normalizer = normalizers.Replace("ae", "e")
+    else:
+        capitals = pre_tokenizers.Split(Regex("(?<=[a-z])[A-Z]"), "merged_with_next")
+        changed.normalizer = normalizers.NFC()
+        changed.pre_tokenizer = pre_tokenizers.Sequence([capitals, changed.pre_tokenizer])
+    assert word_encoding.plain_spelling(changed) is None
+    text, encoder = "a caesar in camelCase", word_encoding.library_encoder(changed.to_str())
+    assert encoder.encode(pa.array([text])).to_pylist() == [packed(token_ids(changed, text))]
+
+
 def test_slices_cover_every_row_once(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 4)
     texts = pa.array(["skipped", "a", None, "bbbbbbbbb", "", "cc", "dd", "e"])[1:]
