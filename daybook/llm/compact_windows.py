@@ -9,12 +9,16 @@ all those runs, and a text of n words has only about 2n / t windows that hold t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 
+from daybook.llm.batches import ranges
+
+_BLOCK_CELLS = 1 << 18
+_ROUNDING = 1e-6
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 # The golden ratio in 64 and in 32 bits: odd multipliers that scatter consecutive numbers.
 _SCATTER = np.uint64(0x9E3779B97F4A7C15)
@@ -117,6 +121,86 @@ def similar_stretches(
             yield match.start, match.end, similarity
 
 
+def likeliest_shift(own: np.ndarray, source: np.ndarray) -> int:
+    """Where `own` begins in `source`, going by most of their common shingles. One must exist."""
+    _, ours, theirs = np.intersect1d(own, source, return_indices=True)
+    return int(np.bincount(theirs - ours + len(own)).argmax()) - len(own)
+
+
+def may_repeat(
+    held: np.ndarray,
+    wanted: np.ndarray,
+    novel: np.ndarray,
+    width: int,
+    threshold: float,
+    places: np.ndarray | None = None,
+) -> np.ndarray:
+    """Whether a source with the `held` shingles of a text could repeat one of its `wanted` ones.
+
+    `held` has a row per source, and so has `places`: where the source first and last holds each
+    shingle. `novel` marks each shingle's first place in the text. A range of `similar_stretches`
+    begins and ends with held shingles, and each test here is an upper bound on its similarity, so
+    no source of such a range is ruled out.
+    """
+    at = np.arange(len(wanted))
+    latest_start = np.minimum(at - width + 1, np.maximum.accumulate(np.where(wanted, at, -1)))
+
+    def rise(at_start: np.ndarray, at_end: np.ndarray) -> np.ndarray:
+        lowest = np.minimum.accumulate(np.where(held, at_start, np.inf), axis=-1)
+        return at_end - lowest.take(latest_start, axis=-1, mode="clip") + _ROUNDING
+
+    shared = np.cumsum(held, axis=-1)
+    surplus = shared - threshold * at
+    ends = held & (latest_start >= 0) & (rise(surplus, surplus) >= threshold - 1)
+    if places is not None and ends.any():
+        first, last = (surplus + threshold * (shared - places[..., side]) for side in (0, 1))
+        ends &= rise(last, first) >= threshold - 1
+    if not novel.all() and ends.any():
+        lacking = -threshold * np.cumsum(novel & ~held, axis=-1)
+        ends &= rise(lacking, lacking) >= (threshold - 1) * np.cumsum(novel & held, axis=-1)
+    return ends.any(axis=-1)
+
+
+class ShingleIndex:
+    """Which of some numbered stretches hold each of their shingles, and where."""
+
+    def __init__(self, stretches: Sequence[np.ndarray]) -> None:
+        shingles = np.concatenate(stretches)
+        numbers = np.repeat(np.arange(len(stretches), dtype=np.int32), list(map(len, stretches)))
+        places = np.concatenate([np.arange(len(it), dtype=np.int32) for it in stretches])
+        order = np.argsort(shingles, kind="stable")
+        shingles, numbers, places = shingles[order], numbers[order], places[order]
+        new = np.ones(len(shingles), bool)
+        new[1:] = (shingles[1:] != shingles[:-1]) | (numbers[1:] != numbers[:-1])
+        self._shingles, self._numbers = shingles[new], numbers[new]
+        self._places = np.column_stack([places[new], places[np.roll(new, -1)]])
+
+    def first_holders(self, shingles: np.ndarray) -> np.ndarray:
+        return self._numbers[self._shingles.searchsorted(shingles)]
+
+    def holders(
+        self, shingles: np.ndarray, below: int, least: int
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In blocks, the stretches `below` a number that hold `least` of the shingles or more.
+
+        Each comes with its first and last place of every shingle, or -1 where it has none.
+        """
+        distinct, spread, repeats = np.unique(shingles, return_inverse=True, return_counts=True)
+        starts, ends = (self._shingles.searchsorted(distinct, side) for side in ("left", "right"))
+        entries = ranges(starts, ends)
+        numbers = self._numbers[entries]
+        columns = np.repeat(np.arange(len(distinct)), ends - starts)
+        enough = np.flatnonzero(np.bincount(numbers, repeats[columns])[:below] >= least)
+        step = max(_BLOCK_CELLS // len(shingles), 1)
+        for at in range(0, len(enough), step):
+            block = enough[at : at + step]
+            inside = np.isin(numbers, block)
+            places = np.full((len(block), len(distinct), 2), -1, np.int32)
+            rows = block.searchsorted(numbers[inside])
+            places[rows, columns[inside]] = self._places.take(entries[inside], axis=0)
+            yield block, places.take(spread, axis=1)
+
+
 def _interleave(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.column_stack([even, odd]).ravel()
 

@@ -1,20 +1,23 @@
 """Passages that repeat across documents, exactly or nearly, found through compact windows.
 
 1. Under each of several hash functions, every text is reduced to its compact windows.
-2. Windows are grouped by signature. Each is paired with its group's first window only, so a
-   passage that a million documents share gives a million pairs.
+2. Windows are grouped by signature. Each is paired with its group's first window to begin with,
+   so a passage that a million documents share gives a million pairs.
 3. An interval join finds the runs of words on which enough hash functions name the same place in
    the same earlier document. Both stretches are fetched, and their similarity is verified.
 4. A group's first window may hold the signature but not the passage. So runs whose signatures all
-   occur elsewhere, and that no verified passage covers, are finally compared exactly.
+   occur elsewhere, and that no verified passage covers, are compared exactly.
+5. The stretches around all holders of a signature meet, and each that has words left is compared
+   with all earlier ones. An index of their shingles rules out those that cannot be similar enough.
 
 Step 4 makes the search complete for exact repeats. A near repeat is found if enough of its
-min-hashes agree, at the defaults in 97% of the shortest and least similar cases, and occur in no
-text before its source. Where most shingles are that common, longer ones restore the odds.
+min-hashes agree with its source's, at the defaults in 97% of the shortest and least similar cases,
+however many other texts hold them.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -26,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from daybook.llm import compact_windows as cw
 from daybook.llm.batches import offsets_of, slices
@@ -41,6 +45,7 @@ _VERDICTS = (
 _PASSAGE = pa.struct(
     {"start": pa.int32(), "end": pa.int32(), "source_doc": pa.int64(), "similarity": pa.float64()}
 )
+_REPEATS = pa.schema([("doc", pa.int64()), ("text_hash", pa.int64()), *_PASSAGE])
 
 
 @dataclass(frozen=True)
@@ -101,9 +106,10 @@ def find_repeats(
     verdicts = stage(by_document.mapInArrow(verify, _VERDICTS), "verdicts")
 
     verified = verdicts.select("doc", "text_hash", F.inline("passages"))
-    passages = verified.unionByName(_exact_repeats(verdicts, settings))
+    passages = stage(verified.unionByName(_exact_repeats(verdicts, settings)), "passages")
+    further = stage(_further_repeats(shared, passages, texts, settings), "further-passages")
     names = {"doc": "doc_id", "source_doc": "source_doc_id"}
-    return stage(passages.withColumnsRenamed(names), "passages")
+    return passages.unionByName(further).withColumnsRenamed(names)
 
 
 def remove_repeats(
@@ -264,6 +270,60 @@ def _exact_repeats(verdicts: DataFrame, settings: Passages) -> DataFrame:
     )
 
 
+def _further_repeats(
+    shared: DataFrame, passages: DataFrame, texts: DataFrame, settings: Passages
+) -> DataFrame:
+    """The passages that any earlier holder of a signature adds to those already found.
+
+    A hot family is dealt into lanes, and every two lanes meet in a cell of their own. So no task
+    needs the whole family, and yet any two of its stretches meet.
+    """
+    found = passages.groupBy("doc").agg(
+        F.expr("collect_set(struct(text_hash, start, end)) AS found")
+    )
+    requests = stage(
+        _family_stretches(shared, settings)
+        .join(found.hint("merge"), "doc", "left")
+        .withColumn("found", F.expr("filter(found, it -> it.start < end AND it.end > start)")),
+        "families",
+    )
+    hot = sampled_hot_keys(requests.sample(HOT_KEY_SAMPLE, seed=0), ["family"])
+    cells = (
+        with_shard(_fetch_words(requests, texts), ["family"], hot, F.struct("doc", "start"))
+        .withColumn("lanes", F.ceil(F.sqrt("_shards")))
+        .selectExpr("*", "_shard % lanes AS lane", "explode(sequence(0L, lanes - 1)) AS other")
+        .withColumn("cell", F.expr("least(lane, other) * lanes + greatest(lane, other)"))
+        .select("family", "cell", "doc", "text_hash", "start", "found", "words")
+        .repartition("family", "cell")
+        .sortWithinPartitions("family", "cell", "doc", "text_hash", "start")
+    )
+    search = partial(_search_cells, settings=settings)
+    return cells.mapInArrow(search, from_arrow_schema(_REPEATS)).distinct()
+
+
+def _family_stretches(shared: DataFrame, settings: Passages) -> DataFrame:
+    """The ranges of words around each document's shared windows, per `family` of signatures.
+
+    A family is all signatures with the same first holder. Their holders meet in one place, so a
+    stretch travels once for all of them, not once for each.
+    """
+    if settings.min_agreeing > 1:
+        along = Window.partitionBy("doc").orderBy("first")
+        reach = F.max("last").over(along.rowsBetween(Window.unboundedPreceding, -1))
+        seconded = (reach >= F.col("first")) | (F.lead("first").over(along) <= F.col("last"))
+        shared = shared.withColumn("seconded", seconded).where("seconded")
+    margin = settings.min_words // 2
+    words = shared.selectExpr(
+        "doc",
+        "source.doc AS family",
+        f"first - {margin} AS first",
+        f"last + {settings.min_words - 1 + margin} AS last",
+    )
+    return overlaps(words, ["doc", "family"], 1).selectExpr(
+        "doc", "family", "first", "doc AS holder", "greatest(first, 0) AS start", "last + 1 AS end"
+    )
+
+
 def _lists(arrays: Sequence[np.ndarray]) -> pa.ListArray:
     offsets = offsets_of([len(array) for array in arrays]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays))
@@ -287,16 +347,20 @@ def _windows(batches: Iterator[pa.RecordBatch], settings: Passages) -> Iterator[
                 yield pa.record_batch(columns, ["signature", "doc", "centre", "first", "last"])
 
 
-def _verify(batches: Iterator[pa.RecordBatch], settings: Passages) -> Iterator[pa.RecordBatch]:
-    def fetched() -> Iterator[dict]:
-        for batch in batches:
-            for request, words in zip(batch.drop_columns("words").to_pylist(), batch["words"]):
-                hashes = words.values.to_numpy().view(np.uint32)
-                yield request | {"shingles": cw.shingle_hashes(hashes, settings.shingle_words)}
+def _with_shingles(batches: Iterator[pa.RecordBatch], settings: Passages) -> Iterator[dict]:
+    width = settings.shingle_words
+    for some in (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256)):
+        words = some["words"]
+        shingles = cw.shingle_hashes(words.flatten().to_numpy().view(np.uint32), width)
+        offsets = offsets_of(words.value_lengths().to_numpy()).tolist()
+        for row, start, end in zip(some.drop_columns("words").to_pylist(), offsets, offsets[1:]):
+            yield row | {"shingles": shingles[start : max(start, end - width + 1)]}
+
 
+def _verify(batches: Iterator[pa.RecordBatch], settings: Passages) -> Iterator[pa.RecordBatch]:
     verdicts = (
         (doc, *verdict)
-        for doc, requests in groupby(fetched(), itemgetter("doc"))
+        for doc, requests in groupby(_with_shingles(batches, settings), itemgetter("doc"))
         for verdict in _verify_document(requests, settings)
     )
     for some in batched(verdicts, 256):
@@ -358,3 +422,67 @@ def _open_runs(
     begun = np.searchsorted([passage[0] for passage in passages], starts, side="right")
     uncovered = starts + settings.min_words > reach[begun]
     return starts[uncovered].astype(np.int32), hashes[uncovered].view(np.int64)
+
+
+def _search_cells(
+    batches: Iterator[pa.RecordBatch], settings: Passages
+) -> Iterator[pa.RecordBatch]:
+    cells = groupby(_with_shingles(batches, settings), itemgetter("family", "cell"))
+    repeats = (repeat for _, cell in cells for repeat in _search_cell(list(cell), settings))
+    for some in batched(repeats, 4096):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=_REPEATS)
+
+
+def _search_cell(stretches: Sequence[dict], settings: Passages) -> Iterator[tuple]:
+    """New passages among stretches sorted by id. Of identical ones, the first is the source."""
+    distinct = {}
+    for stretch in stretches:
+        distinct.setdefault(stretch["shingles"].tobytes(), stretch)
+    sources = list(distinct.values())
+    index = cw.ShingleIndex([source["shingles"] for source in sources])
+    for own in stretches:
+        earlier = bisect_left(sources, own["doc"], key=itemgetter("doc"))
+        if earlier and len(own["shingles"]) >= settings.min_shingles:
+            for passage in _new_passages(own, sources, index, earlier, settings):
+                yield own["doc"], own["text_hash"], *passage
+
+
+def _new_passages(
+    own: dict, sources: Sequence[dict], index: cw.ShingleIndex, earlier: int, settings: Passages
+) -> Iterator[tuple[int, int, int, float]]:
+    """The passages from the first `earlier` sources that each cover some word not yet covered."""
+    shingles, origin = own["shingles"], own["start"]
+    width, threshold = settings.min_shingles, settings.similarity
+    least = int(threshold * width)
+    known = index.first_holders(shingles) < earlier
+    if np.count_nonzero(known) < least:
+        return
+    left = np.ones(len(shingles) + settings.shingle_words - 1, bool)
+    for passage in own["found"] or ():
+        if passage["text_hash"] == own["text_hash"]:
+            left[max(passage["start"] - origin, 0) : passage["end"] - origin] = False
+    if not left.any():
+        return
+    novel = np.zeros(len(shingles), bool)
+    novel[np.unique(shingles, return_index=True)[1]] = True
+
+    def promising(held: np.ndarray, places: np.ndarray | None = None) -> np.ndarray:
+        wanted = np.convolve(left, np.ones(settings.shingle_words, bool), "valid")
+        return cw.may_repeat(held, wanted, novel, width, threshold, places)
+
+    if not promising(known):
+        return
+    for numbers, places in index.holders(shingles, earlier, least):
+        held = places[..., 0] >= 0
+        rows = np.flatnonzero(promising(held, places))
+        while len(rows):
+            source, rows = sources[numbers[rows[0]]], rows[1:]
+            shift = source["start"] - origin + cw.likeliest_shift(shingles, source["shingles"])
+            candidate = own | {"source_doc": source["doc"], "shift": shift}
+            for start, end, *evidence in _compare(candidate, source, settings):
+                if left[start - origin : end - origin].any():
+                    left[start - origin : end - origin] = False
+                    yield start, end, *evidence
+                    if not promising(known):
+                        return
+                    rows = rows[promising(held[rows], places[rows])]

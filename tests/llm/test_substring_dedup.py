@@ -36,6 +36,10 @@ def numbered(name: object, count: int) -> str:
     return " ".join(f"{name}.{number}" for number in range(count))
 
 
+def changed(words: list[str], *places: int) -> list[str]:
+    return [f"{word}'" if place in places else word for place, word in enumerate(words)]
+
+
 @pytest.mark.parametrize("distinct_hashes", [1, 3, 1 << 32])
 def test_every_run_lies_in_one_compact_window_whose_centre_is_its_minimum(distinct_hashes):
     lengths, width = np.array([300, 0, 6, 7, 90]), 7
@@ -107,6 +111,31 @@ def test_near_repeats_go_although_they_share_no_fifty_words_and_loose_ones_stay(
         assert len(removed) > 0.9 * len(copy) if jaccard(source, copy) >= 0.8 else not removed
 
 
+def test_an_earlier_looser_variant_does_not_hide_a_near_repeat(spark):
+    texts = []
+    for number in range(100):
+        first = numbered(f"v{number}", 50).split()
+        second = changed(first, 10, 25)
+        third = changed(second, 40)
+        assert jaccard(first, third) < jaccard(first, second) < 0.8 <= jaccard(second, third)
+        texts += map(" ".join, (first, second, third))
+    repeats = substring_dedup.find_repeats(corpus.documents(spark, texts))
+    found = rows(repeats, "doc_id", "start", "end", "source_doc_id")
+    assert set(found) <= {(number, 0, 50, number - 1) for number in range(2, 300, 3)}
+    assert len(set(found)) >= 97
+
+
+def test_near_repeats_find_their_sources_among_many_loose_variants(spark, many_partitions):
+    common = numbered("form", 60).split()
+    variants = [
+        [f"{word}/{number}" if place in (10, 25) else word for place, word in enumerate(common)]
+        for number in range(600)
+    ]
+    texts = [*map(" ".join, variants), *[" ".join(changed(words, 50)) for words in variants]]
+    found = corpus.by_id(deduplicated(corpus.documents(spark, texts)))
+    assert [found[number]["text"] for number in range(1_200)] == texts[:600] + [""] * 600
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark, many_partitions):
     notice = numbered("notice", 60)
     texts = [f"{numbered(n, 5)} {notice}" if n % 3 == 1 else numbered(n, 60) for n in range(3_000)]
