@@ -9,7 +9,10 @@ all those runs, and a text of n words has only about 2n / t windows that hold t
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from math import inf
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -91,34 +94,48 @@ class Match(NamedTuple):
         return self.shared / (both - self.shared)
 
 
+class _Link(NamedTuple):
+    """An equal run, the number of the one `before` it, and the `earliest` start that leads to it.
+
+    A chain is similar enough if it has a surplus: more shared shingles than the threshold asks for.
+    `worth` is the highest surplus of a chain up to this run, plus the threshold times its two ends.
+    """
+
+    run: Match
+    before: int | None
+    earliest: int
+    worth: float
+
+
 def similar_stretches(
-    own: np.ndarray, source: np.ndarray, shift: int, width: int, threshold: float, max_gap: int
+    own: np.ndarray, source: np.ndarray, shift: int, width: int, threshold: float
 ) -> Iterator[tuple[int, int, float]]:
     """Ranges of `width` shingles or more in `own` that nearly repeat a range of `source`.
 
-    Equal runs are chained across gaps of up to `max_gap` shingles. A chain counts if the Jaccard
-    similarity of its two sets of shingles, which is returned with it, reaches the threshold.
+    Equal runs are chained across gaps of any length. A chain counts if the Jaccard similarity of
+    its two sets of shingles, which is returned with it, reaches the threshold. Ranges may overlap.
     `shift` is where `own` is expected to begin in `source`, which settles ambiguous alignments.
     """
-    chains: list[Match] = []
-    for match in _equal_runs(own, source, shift):
-        while chains and (longer := _chained(chains[-1], match, max_gap)):
-            if longer.similarity < threshold:
-                break
-            chains.pop()
-            match = longer
-        chains.append(match)
-
-    for match in chains:
-        if min(match.end - match.start, match.source_end - match.source_start) < width:
+    runs = list(_equal_runs(own, source, shift))
+    if sum(run.shared for run in runs) < int(threshold * width):
+        return
+    reached = len(own)
+    links = _links(runs, threshold)
+    for link in reversed(links):
+        if link.earliest >= reached or link.run.end - link.earliest < width:
             continue
-        similarity = match.similarity
-        if similarity < 1:
-            ours = set(own[match.start : match.end].tolist())
-            theirs = set(source[match.source_start : match.source_end].tolist())
-            similarity = len(ours & theirs) / len(ours | theirs)
-        if similarity >= threshold:
-            yield match.start, match.end, similarity
+        for match in reversed(list(_chains(links, link, threshold))):
+            length = min(match.end - match.start, match.source_end - match.source_start)
+            if match.start >= reached or length < width:
+                break
+            similarity = match.similarity
+            if threshold <= similarity < 1:
+                ours = set(own[match.start : match.end].tolist())
+                theirs = set(source[match.source_start : match.source_end].tolist())
+                similarity = len(ours & theirs) / len(ours | theirs)
+            if similarity >= threshold:
+                yield match.start, match.end, similarity
+                reached = match.start
 
 
 def likeliest_shift(own: np.ndarray, source: np.ndarray) -> int:
@@ -220,9 +237,33 @@ def _equal_runs(own: np.ndarray, source: np.ndarray, shift: int) -> Iterator[Mat
         yield Match(start, end, place, place + end - start, end - start)
 
 
-def _chained(before: Match, after: Match, max_gap: int) -> Match | None:
-    gaps = (after.start - before.end, after.source_start - before.source_end)
-    if not 0 <= min(gaps) <= max(gaps) <= max_gap:
-        return None
-    shared = before.shared + after.shared
-    return Match(before.start, after.end, before.source_start, after.source_end, shared)
+def _links(runs: Sequence[Match], threshold: float) -> list[_Link]:
+    """Link each run to the one of the highest worth that precedes it in both texts.
+
+    `front` holds the runs that can still be chosen: the later one of them ends in the source, the
+    more it is worth.
+    """
+    links, front = [], []
+    for number, run in enumerate(runs):
+        fitting = bisect_right(front, (run.source_start, inf))
+        _, worth, before = front[fitting - 1] if fitting else (0, -inf, None)
+        alone = threshold * (run.start + run.source_start)
+        worth = max(worth, alone) + (1 + threshold) * run.shared
+        links.append(_Link(run, before, links[before].earliest if fitting else run.start, worth))
+        at = bisect_right(front, (run.source_end, inf))
+        if not at or front[at - 1][1] < worth:
+            outdone = bisect_right(front, worth, key=itemgetter(1))
+            front[at:outdone] = [(run.source_end, worth, number)]
+    return links
+
+
+def _chains(links: Sequence[_Link], link: _Link, threshold: float) -> Iterator[Match]:
+    """The chains that end with a link, from the shortest to the longest that has a surplus."""
+    tail, shared = link.run, 0
+    needed = threshold * (tail.end + tail.source_end) - _ROUNDING
+    while link.worth + (1 + threshold) * shared >= needed:
+        shared += link.run.shared
+        yield Match(link.run.start, tail.end, link.run.source_start, tail.source_end, shared)
+        if link.before is None:
+            return
+        link = links[link.before]

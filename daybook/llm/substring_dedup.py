@@ -53,14 +53,13 @@ class Passages:
     """What counts as a repeated passage, and how it is searched for.
 
     It has `min_words` words or more, and its shingles of `shingle_words` words have a Jaccard
-    `similarity` with those of its source. No single change in it is longer than `max_edit_words`.
-    A place is verified if `min_agreeing` of the `hash_functions` point to it.
+    `similarity` with those of its source, however long any one change in it is. A place is
+    verified if `min_agreeing` of the `hash_functions` point to it, at the same shift or not.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    max_edit_words: int = 10
     hash_functions: int = 4
     min_agreeing: int = 2
 
@@ -305,7 +304,8 @@ def _family_stretches(shared: DataFrame, settings: Passages) -> DataFrame:
     """The ranges of words around each document's shared windows, per `family` of signatures.
 
     A family is all signatures with the same first holder. Their holders meet in one place, so a
-    stretch travels once for all of them, not once for each.
+    stretch travels once for all of them, not once for each. Ranges are joined whatever their
+    shifts, and widened by the longest change that a passage of their length can hold.
     """
     if settings.min_agreeing > 1:
         along = Window.partitionBy("doc").orderBy("first")
@@ -319,7 +319,11 @@ def _family_stretches(shared: DataFrame, settings: Passages) -> DataFrame:
         f"first - {margin} AS first",
         f"last + {settings.min_words - 1 + margin} AS last",
     )
-    return overlaps(words, ["doc", "family"], 1).selectExpr(
+    change = f"ceil((last + 1 - first) * {1 / settings.similarity - 1}D)"
+    widened = overlaps(words, ["doc", "family"], 1).selectExpr(
+        "doc", "family", f"int(first - {change}) AS first", f"int(last + {change}) AS last"
+    )
+    return overlaps(widened, ["doc", "family"], 1).selectExpr(
         "doc", "family", "first", "doc AS holder", "greatest(first, 0) AS start", "last + 1 AS end"
     )
 
@@ -405,7 +409,6 @@ def _compare(own: dict, source: dict, settings: Passages) -> Iterator[tuple[int,
         origin + own["shift"] - source["start"],
         settings.min_shingles,
         settings.similarity,
-        settings.max_edit_words + overhang,
     ):
         yield origin + start, origin + end + overhang, own["source_doc"], similarity
 

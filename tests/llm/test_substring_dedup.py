@@ -136,6 +136,30 @@ def test_near_repeats_find_their_sources_among_many_loose_variants(spark, many_p
     assert [found[number]["text"] for number in range(1_200)] == texts[:600] + [""] * 600
 
 
+@pytest.mark.parametrize("inserted", [True, False])
+def test_similarity_alone_decides_on_inserted_and_deleted_words(spark, inserted):
+    shapes = [(25, 1, 25), (49, 11, 49), (49, 14, 49), (49, 15, 49), (400, 80, 30)]
+    pairs = []
+    for number, (head, extra, tail) in enumerate(shapes * 100):
+        short = numbered(f"g{number}", head + tail).split()
+        long = short[:head] + numbered(f"x{number}", extra).split() + short[head:]
+        pairs.append((short, long) if inserted else (long, short))
+    texts = [" ".join(words) for pair in pairs for words in pair]
+    found = corpus.by_id(deduplicated(corpus.documents(spark, texts)))
+    for shape in range(len(shapes)):
+        copies = range(2 * shape + 1, len(texts), 2 * len(shapes))
+        if jaccard(*pairs[shape]) >= 0.8:
+            assert sum(found[number]["text"] == "" for number in copies) >= 97
+        else:
+            assert all(found[number]["text"] == texts[number] for number in copies)
+
+
+def test_an_insertion_that_quotes_the_passage_does_not_break_it(spark):
+    words = numbered("quoted", 98).split()
+    texts = [" ".join(words), " ".join(words[:49] + words[10:21] + words[49:])]
+    assert rows(deduplicated(corpus.documents(spark, texts))) == [(0, texts[0]), (1, "")]
+
+
 def test_a_passage_in_a_third_of_all_documents_stays_once(spark, many_partitions):
     notice = numbered("notice", 60)
     texts = [f"{numbered(n, 5)} {notice}" if n % 3 == 1 else numbered(n, 60) for n in range(3_000)]
