@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import lookup_join, thin_to
+from daybook.sizing import partitioned
 
 LOAD_ORDER = "_loaded_at, row_id"
 
@@ -24,7 +25,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
 def dedup_within_file(records: DataFrame) -> DataFrame:
     """Keep the first line of each order in every file."""
-    return keep_first(records, ["path", "order_id"], "record_no")
+    keys = ["path", "order_id"]
+    return keep_first(partitioned(records, *keys), keys, "record_no")
 
 
 def dedup_across_files(raw: DataFrame, where: Column | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook import sizing
 from daybook.functions import csv_text, filenames
 from daybook.operators.joins import semi_join
 
@@ -92,7 +93,7 @@ class LandingTable(Landing):
 
     A file of up to `block_bytes` is parsed by the task that reads it. Larger ones are cut into
     blocks of `block_lines` and shuffled. So are all files of a `source` that is read in one wave
-    of tasks, since nothing else would even out the work.
+    of tasks, since nothing else would even out the work, or in tasks too large for their records.
     """
 
     source: DataFrame
@@ -109,7 +110,8 @@ class LandingTable(Landing):
 
     def blocks(self) -> DataFrame:
         cores = self.source.sparkSession.sparkContext.defaultParallelism
-        if self.source.rdd.getNumPartitions() <= cores:
+        tasks = self.source.rdd.getNumPartitions()
+        if tasks <= cores or sizing.stored_bytes(self.source) > tasks * sizing.SCAN_BYTES:
             return self._cut_and_spread()
         is_large = F.octet_length("content") > self.block_bytes
         small, large = (replace(self, rows=self.rows.where(kind)) for kind in (~is_large, is_large))
@@ -138,9 +140,7 @@ class LandingTable(Landing):
                 sequence(0, greatest(size(lines) - 1, 0), {size}),
                 skipped -> struct(bigint(skipped) AS records_before,
                                   slice(lines, skipped + 1, {size}) AS block)))""")
-        return (
-            self._outlined()
-            .select("*", cuts)
-            .selectExpr(*BLOCK_COLUMNS, "block AS lines")
-            .repartition("path", "records_before")
-        )
+        blocks = self._outlined().select("*", cuts).selectExpr(*BLOCK_COLUMNS, "block AS lines")
+        if partitions := sizing.partitions_for(self.source):
+            return blocks.repartition(partitions, "path", "records_before")
+        return blocks.repartition("path", "records_before")
