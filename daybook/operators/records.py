@@ -13,6 +13,7 @@ from daybook.functions.literals import sql_list
 from daybook.functions.numbers import finite
 from daybook.operators.filters import where_computed
 from daybook.schema import LINEAGE_COLUMNS, SALES_COLUMNS
+from daybook.sizing import partitioned
 
 AGREED_WIDTH = len(SALES_COLUMNS)
 RECORD_COLUMNS = ("path", "record_no", *SALES_COLUMNS)
@@ -131,7 +132,7 @@ def clean_rows(records: DataFrame) -> DataFrame:
     """Trim spaces and tabs, then fold each file's fully identical records into one row."""
     trimmed = [rf"nullif(trim(BOTH ' \t' FROM {name}), '') AS {name}" for name in SALES_COLUMNS]
     return (
-        records.selectExpr("path", "record_no", *trimmed)
+        partitioned(records.selectExpr("path", "record_no", *trimmed), "path", *SALES_COLUMNS)
         .groupBy("path", *SALES_COLUMNS)
         .agg(F.expr("min(record_no) AS record_no"), F.expr("count(*) AS copies"))
         .select(*RECORD_COLUMNS, "copies")

@@ -42,3 +42,7 @@ def test_a_large_landing_table_is_parsed_by_more_tasks(spark, small_tasks, sampl
     tasks = area.blocks().rdd.getNumPartitions()
     assert sizing.stored_bytes(area.source) / tasks <= sizing.PARTITION_BYTES
     assert tasks > int(spark.conf.get(sizing.PARTITIONS))
+
+
+def test_rows_are_cleaned_in_tasks_that_follow_the_input(spark, small_tasks, sample_export):
+    assert_exact_in_small_tasks(spark, files.clean_rows, sample_export)
