@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import lookup_join, thin_to
-from daybook.sizing import partitioned
+from daybook.operators.joins import HOT_KEY_SAMPLE, lookup_join, sampled_hot_keys, thin_to
+from daybook.sizing import partitioned, partitions_for, sized_for
 
 LOAD_ORDER = "_loaded_at, row_id"
 
@@ -23,6 +23,28 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
+def keep_first_of_many(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Like `keep_first`, for a stored table that may be too large to sort where it is scanned.
+
+    Of a large one, only the rows of hot keys are sorted before the shuffle.
+    """
+    if not partitions_for(rows):
+        return keep_first(rows, keys, order)
+    hot, others = _hot_and_others(rows, keys)
+    return keep_first(others, keys, order).unionByName(keep_first(hot, keys, order))
+
+
+def _hot_and_others(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the few keys that would fill half a task, and the others, ready for a window.
+
+    A sample names those keys. It only balances the work, as all rows of a key go the same way.
+    """
+    with sized_for(rows):
+        hot = sampled_hot_keys(rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0), keys).collect()
+    is_hot = F.xxhash64(*keys).isin([key["_key_hash"] for key in hot])
+    return rows.where(is_hot), partitioned(rows.where(~is_hot), *keys)
+
+
 def dedup_within_file(records: DataFrame) -> DataFrame:
     """Keep the first line of each order in every file."""
     keys = ["path", "order_id"]
@@ -36,7 +58,7 @@ def dedup_across_files(raw: DataFrame, where: Column | None = None) -> DataFrame
     beat one that passes, but orders without any passing copy are left out of the shuffle.
     """
     if where is None:
-        return keep_first(raw, ["order_id"], LOAD_ORDER)
+        return keep_first_of_many(raw, ["order_id"], LOAD_ORDER)
     return dedup_across_files(thin_to(raw, raw.where(where), "order_id")).where(where)
 
 

@@ -7,7 +7,11 @@ groups them holds more the more there are.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +22,10 @@ PARTITION_BYTES = 8 << 20
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
+_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, dict[str, str | None]] = {}
+
 
 def stored_bytes(rows: DataFrame) -> int:
     """The size of the files that Spark scans for these rows. None of them is opened."""
@@ -44,6 +52,38 @@ def partitioned(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(partitions, *keys) if partitions else rows
 
 
+@contextmanager
+def sized_for(*inputs: DataFrame) -> Iterator[None]:
+    """Run a block's Spark jobs in tasks of bounded size, however large the inputs are.
+
+    The session gets its own settings back when the last of any overlapping blocks ends.
+    """
+    spark = inputs[0].sparkSession
+    with _lock:
+        if partitions := partitions_for(*inputs):
+            present = {key: spark.conf.get(key, None) for key in (PARTITIONS, SPLIT)}
+            _own_settings.setdefault(spark, present)
+            spark.conf.set(PARTITIONS, partitions)
+            spark.conf.set(SPLIT, min(_split_bytes(spark), SCAN_BYTES))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _restore(spark, _own_settings.pop(spark, {}))
+
+
+def _restore(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 def _is_on_files(table: object) -> bool:
     return table.getClass().getSimpleName() == "HadoopFsRelation"
 

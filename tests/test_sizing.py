@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import sizing
-from daybook.queries import files
-from daybook.queries.common import landing_table
-from tests.compare import assert_same, rows, sql_result
+from daybook.queries import files, revenue
+from daybook.queries.common import landing_table, raw_sales
+from tests.builders import order_id, raw_rows, sale, write_export
+from tests.compare import assert_same, plan_of, rows, sql_result
 
 
 @pytest.fixture
@@ -46,3 +49,28 @@ def test_a_large_landing_table_is_parsed_by_more_tasks(spark, small_tasks, sampl
 
 def test_rows_are_cleaned_in_tasks_that_follow_the_input(spark, small_tasks, sample_export):
     assert_exact_in_small_tasks(spark, files.clean_rows, sample_export)
+
+
+def test_first_copies_are_chosen_in_tasks_that_follow_the_input(spark, small_tasks, sample_export):
+    assert_exact_in_small_tasks(spark, revenue.dedup_across_files, sample_export)
+
+
+@pytest.mark.parametrize("hot_id", [order_id(0), None])
+def test_only_hot_orders_are_sorted_before_the_shuffle(spark, small_tasks, tmp_path, hot_id):
+    sales = [sale(n, order_id=hot_id) if n % 2 else sale(n) for n in range(1, 8_000)]
+    export = write_export(tmp_path, raw_sales=raw_rows(sales))
+    result = revenue.dedup_across_files(spark, export)
+    assert plan_of(result).count(", Partial") == 1
+    assert plan_of(result).count("REPARTITION_BY_NUM") == 1
+    assert_same(result, sql_result(revenue.dedup_across_files, export))
+
+
+def test_overlapping_jobs_give_the_session_its_settings_back(spark, small_tasks, sample_export):
+    raw, before = raw_sales(spark, sample_export), spark.conf.getAll
+    with ExitStack() as first, pytest.raises(ZeroDivisionError):
+        first.enter_context(sizing.sized_for(raw))
+        with sizing.sized_for(raw, raw):
+            first.close()
+            assert sizing.partitions_for(raw, raw) is None
+            raise ZeroDivisionError
+    assert spark.conf.getAll == before
