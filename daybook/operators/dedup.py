@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import HOT_KEY_SAMPLE, lookup_join, sampled_hot_keys, thin_to
+from daybook.operators.joins import HOT_KEY_SAMPLE, join_null_safe, sampled_hot_keys, thin_to
 from daybook.sizing import partitioned, partitions_for, sized_for
 
 LOAD_ORDER = "_loaded_at, row_id"
@@ -67,17 +67,29 @@ def per_order(raw: DataFrame, *aggregates: str) -> DataFrame:
     return raw.groupBy("order_id").agg(*map(F.expr, aggregates))
 
 
-def with_kept_row(raw: DataFrame, how: str = "left") -> DataFrame:
+def with_kept_row(raw: DataFrame, how: str = "left", values: Sequence[str] = ()) -> DataFrame:
     """Add `kept_row_id`, the winner's row id, to every copy of an order that has several.
 
-    Orders with one copy get null, or are left out if `how` is 'inner'.
+    Each of `values` is likewise added as `kept_<name>`. Orders with one copy get nulls, or are
+    left out if `how` is 'inner'. The rows are shuffled once, except those of hot orders, whose
+    few winners are broadcast.
     """
-    repeated = (
-        per_order(raw, "count(*) AS copies", f"min(struct({LOAD_ORDER})).row_id AS kept_row_id")
-        .where("copies > 1")
-        .drop("copies")
-    )
-    return lookup_join(raw, repeated, ["order_id"], "row_id", how)
+    hot, others = _hot_and_others(raw, ["order_id"])
+    kept = {name: f"kept_{name}" for name in ("row_id", *values)}
+    firsts = [f"min_by({name}, struct({LOAD_ORDER})) AS {new}" for name, new in kept.items()]
+    winners = per_order(hot, "count(*) AS _copies", *firsts)
+    among_copies = f"""OVER (PARTITION BY order_id ORDER BY {LOAD_ORDER}
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+    copies = others.selectExpr(
+        "*",
+        f"count(*) {among_copies} AS _copies",
+        *[f"first({name}) {among_copies} AS {new}" for name, new in kept.items()],
+    ).unionByName(join_null_safe(hot, F.broadcast(winners), ["order_id"]))
+    repeated = F.col("_copies") > 1
+    if how == "inner":
+        copies = copies.where(repeated)
+    unless_single = {new: F.when(repeated, F.col(new)) for new in kept.values()}
+    return copies.withColumns(unless_single).drop("_copies")
 
 
 def check_cross_file_duplicates(copies: DataFrame, first_copies: DataFrame) -> DataFrame:

@@ -38,35 +38,32 @@ def ignored_corrections(raw: DataFrame) -> DataFrame:
     The first copy always wins, so these are the corrections that revenue does not reflect.
     """
     compared = [name for name in SALES_COLUMNS if name != "order_id"]
-    repeated = with_kept_row(raw.where("order_id IS NOT NULL"), "inner")
-    priced = price_sales(repeated.withColumn("sent", F.struct(*compared))).selectExpr(
+    sent = raw.where("order_id IS NOT NULL").withColumn("sent", F.struct(*compared))
+    changes = [f"if(sent.{name} <=> kept_sent.{name}, NULL, '{name}')" for name in compared]
+    corrections = (
+        with_kept_row(sent, "inner", ["sent"])
+        .withColumn("changed_columns", F.concat_ws(",", *map(F.expr, changes)))
+        .where("row_id <> kept_row_id AND changed_columns <> ''")
+        .drop(*compared)
+    )
+    return _with_net(_with_net(corrections, "kept_sent", "kept_net"), "sent", "offered_net").select(
         "row_id",
         "order_id",
-        "_source_file",
+        F.col("_source_file").alias("source_file"),
         "kept_row_id",
-        "sent",
-        f"if({IS_VALID}, net, NULL) AS net",
-    )
-    copies = scratch_table(priced, "copies")
-    winners = copies.where("row_id = kept_row_id").selectExpr(
-        "kept_row_id", "sent AS kept", "net AS kept_net"
-    )
-    changes = ", ".join(f"if(sent.{name} <=> kept.{name}, NULL, '{name}')" for name in compared)
-    return (
-        lookup_join(copies.where("row_id <> kept_row_id"), winners, ["kept_row_id"], "row_id")
-        .selectExpr(
-            "row_id",
-            "order_id",
-            "_source_file AS source_file",
-            "kept_row_id",
-            f"concat_ws(',', {changes}) AS changed_columns",
-            "kept_net",
-            "net AS offered_net",
-        )
-        .where("changed_columns <> ''")
+        "changed_columns",
+        "kept_net",
+        "offered_net",
     )
 
 
+def _with_net(rows: DataFrame, sale: str, net: str) -> DataFrame:
+    """Add the `net` amount of the raw values in the struct `sale`; null if they would not count."""
+    values = {name: F.col(sale)[name] for name in rows.schema[sale].dataType.names}
+    priced = price_sales(rows.withColumns(values))
+    return priced.select(*rows.columns, F.expr(f"if({IS_VALID}, net, NULL) AS {net}"))
+
+
 def feed_scorecard(copies: DataFrame, first_copies: DataFrame, log: DataFrame) -> DataFrame:
     """Compare the sending systems by volume, lost rows, failed files and revenue."""
     name = F.col("_source_file").alias("source_file")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import sizing
-from daybook.queries import files, revenue
+from daybook.queries import audits, files, revenue
 from daybook.queries.common import landing_table, raw_sales
 from tests.builders import order_id, raw_rows, sale, write_export
 from tests.compare import assert_same, plan_of, rows, sql_result
@@ -74,3 +74,21 @@ def test_overlapping_jobs_give_the_session_its_settings_back(spark, small_tasks,
             assert sizing.partitions_for(raw, raw) is None
             raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_corrections_are_found_in_one_shuffle_of_the_raw_rows(spark, tmp_path):
+    sales = [sale(1), sale(2), sale(1, qty=2)]
+    export = write_export(tmp_path, raw_sales=raw_rows(sales))
+    result = audits.ignored_corrections(spark, export)
+    assert result.inputFiles() == raw_sales(spark, export).inputFiles()
+    assert plan_of(result).count("hashpartitioning") == 1
+    assert rows(result, "row_id", "changed_columns", "kept_net") == [(3, "qty", 10.0)]
+
+
+@pytest.mark.parametrize("query", [audits.ignored_corrections, audits.excluded_rows])
+def test_copies_of_a_hot_order_are_sent_their_winner(spark, small_tasks, tmp_path, query):
+    sales = [sale(0 if n % 2 else n // 3, qty=n % 3 or None) for n in range(8_000)]
+    export = write_export(tmp_path, raw_sales=raw_rows(sales))
+    result = query(spark, export)
+    assert "BroadcastHashJoin" in plan_of(result)
+    assert_same(result, sql_result(query, export))
