@@ -92,3 +92,7 @@ def test_copies_of_a_hot_order_are_sent_their_winner(spark, small_tasks, tmp_pat
     result = query(spark, export)
     assert "BroadcastHashJoin" in plan_of(result)
     assert_same(result, sql_result(query, export))
+
+
+def test_first_lines_are_chosen_in_tasks_that_follow_the_input(spark, small_tasks, sample_export):
+    assert_exact_in_small_tasks(spark, files.dedup_within_file, sample_export)
