@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daybook import sizing
 from daybook.queries import audits, files, revenue
 from daybook.queries.common import landing_table, raw_sales
+from daybook.sources.warehouse import Draft
 from tests.builders import order_id, raw_rows, sale, write_export
 from tests.compare import assert_same, plan_of, rows, sql_result
 
@@ -96,3 +97,22 @@ def test_copies_of_a_hot_order_are_sent_their_winner(spark, small_tasks, tmp_pat
 
 def test_first_lines_are_chosen_in_tasks_that_follow_the_input(spark, small_tasks, sample_export):
     assert_exact_in_small_tasks(spark, files.dedup_within_file, sample_export)
+
+
+@pytest.fixture
+def writing_tasks(monkeypatch) -> dict[str, int]:
+    """The most tasks that any write to each table of a warehouse has taken."""
+    tasks, write = {}, Draft._write
+
+    def counted(draft, table, written, *rest):
+        tasks[table.name] = max(tasks.get(table.name, 0), written.rdd.getNumPartitions())
+        return write(draft, table, written, *rest)
+
+    monkeypatch.setattr(Draft, "_write", counted)
+    return tasks
+
+
+def test_large_marts_are_built_by_more_tasks(spark, small_tasks, writing_tasks, sample_export):
+    result = revenue.materialize_marts(spark, sample_export)
+    assert writing_tasks["dim_products_scd2"] > int(spark.conf.get(sizing.PARTITIONS))
+    assert_same(result, sql_result(revenue.materialize_marts, sample_export))
