@@ -116,3 +116,9 @@ def test_large_marts_are_built_by_more_tasks(spark, small_tasks, writing_tasks,
     result = revenue.materialize_marts(spark, sample_export)
     assert writing_tasks["dim_products_scd2"] > int(spark.conf.get(sizing.PARTITIONS))
     assert_same(result, sql_result(revenue.materialize_marts, sample_export))
+
+
+def test_the_dashboard_is_built_by_more_tasks(spark, small_tasks, writing_tasks, sample_export):
+    result = revenue.dashboard_details(spark, sample_export)
+    assert writing_tasks["fct_daily_revenue"] > int(spark.conf.get(sizing.PARTITIONS))
+    assert_same(result, sql_result(revenue.dashboard_details, sample_export))
