@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import sizing
-from daybook.queries import audits, files, revenue
+from daybook.queries import audits, files, loads, revenue
 from daybook.queries.common import landing_table, raw_sales
 from daybook.sources.warehouse import Draft
 from tests.builders import order_id, raw_rows, sale, write_export
@@ -122,3 +122,10 @@ def test_the_dashboard_is_built_by_more_tasks(spark, small_tasks, writing_tasks,
     result = revenue.dashboard_details(spark, sample_export)
     assert writing_tasks["fct_daily_revenue"] > int(spark.conf.get(sizing.PARTITIONS))
     assert_same(result, sql_result(revenue.dashboard_details, sample_export))
+
+
+def test_a_large_strict_load_takes_more_tasks(spark, small_tasks, writing_tasks, sample_export):
+    result = loads.quarantine_files(spark, sample_export)
+    fewest = min(writing_tasks["raw_sales"], writing_tasks["file_profiles"])
+    assert fewest > int(spark.conf.get(sizing.PARTITIONS))
+    assert_same(result, sql_result(loads.quarantine_files, sample_export))
