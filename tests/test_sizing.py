@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook import sizing
+from daybook.plans import guarded
+from daybook.plans.ingest import Run
 from daybook.queries import audits, files, loads, revenue
 from daybook.queries.common import landing_table, raw_sales
 from daybook.sources.warehouse import Draft
-from tests.builders import order_id, raw_rows, sale, write_export
+from tests.builders import landing, order_id, orders_file, raw_rows, sale, write_export
 from tests.compare import assert_same, plan_of, rows, sql_result
 
 
@@ -129,3 +132,13 @@ def test_a_large_strict_load_takes_more_tasks(spark, small_tasks, writing_tasks,
     fewest = min(writing_tasks["raw_sales"], writing_tasks["file_profiles"])
     assert fewest > int(spark.conf.get(sizing.PARTITIONS))
     assert_same(result, sql_result(loads.quarantine_files, sample_export))
+
+
+def test_a_large_release_takes_more_tasks(spark, small_tasks, writing_tasks, warehouse):
+    drifted = orders_file(range(5_000)).replace("unit_price", "price")
+    area = landing(spark, {"a.csv": drifted})
+    guarded.ingest_with_quarantine(warehouse, area, Run(datetime(2025, 4, 1)))
+    writing_tasks.clear()
+    fates = guarded.release_quarantine(warehouse, Run(datetime(2025, 4, 2)))
+    assert writing_tasks["raw_sales"] > int(spark.conf.get(sizing.PARTITIONS))
+    assert rows(fates, "outcome", "rows_added") == [("released", 5_000)]
