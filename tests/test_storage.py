@@ -41,7 +41,7 @@ from tests.builders import (
     sale,
     write_export,
 )
-from tests.compare import rows
+from tests.compare import plan_of, rows
 
 NIGHTS = [Run(datetime(2025, 7, day)) for day in range(1, 5)]
 MARCH_1, APRIL_1 = date(2025, 3, 1), date(2025, 4, 1)
@@ -98,6 +98,16 @@ def test_a_small_batch_reads_a_small_share_of_a_long_history(spark, warehouse, m
     assert (report.duplicates_removed, report.total_rows) == (42, 400_040)
 
 
+def test_a_bulk_load_does_not_test_the_history_against_ranges(spark, adopted, monkeypatch):
+    monkeypatch.setattr(ledger, "SHORT_HISTORY", 0)
+    raw_table.prepare_for_load(draft := adopted.draft())
+    batch = spark.range(600_000).selectExpr("format_string('ORD%015d', id) AS order_id")
+    holders = LEDGER.holders(draft, batch)
+    assert "GreaterThanOrEqual(order_id" not in plan_of(holders)
+    assert rows(holders, "order_id") == [(order_id(1),), (order_id(2),)]
+    assert "GreaterThanOrEqual(order_id" in plan_of(LEDGER.holders(draft, batch.limit(9)))
+
+
 @pytest.mark.parametrize("max_groups", [1, 20_000])
 def test_ranges_miss_no_key_however_scattered(spark, monkeypatch, max_groups):
     monkeypatch.setattr(ranges, "MAX_GROUPS", max_groups)
