@@ -43,6 +43,16 @@ def partitions_for(*inputs: DataFrame) -> int | None:
     return None if needed <= given and scanned <= SCAN_BYTES else max(needed, given)
 
 
+def is_buffered_when_shuffled(rows: DataFrame) -> bool:
+    """Whether a task that shuffles these rows holds all of its share in memory first.
+
+    It writes them straight to files only if they go to few enough partitions.
+    """
+    spark = rows.sparkSession
+    partitions = partitions_for(rows) or int(spark.conf.get(PARTITIONS))
+    return partitions > _unbuffered_partitions(spark)
+
+
 def partitioned(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle a large input for the window or grouping on `keys` that follows, in its stead.
 
@@ -90,3 +100,7 @@ def _is_on_files(table: object) -> bool:
 
 def _split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def _unbuffered_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from daybook import sizing
 from daybook.functions import csv_text, filenames
 from daybook.operators.joins import semi_join
+from daybook.runtime import pin
 
 BLOCK_COLUMNS = ("path", "arrived_at", "file_hash", "header", "fault_code", "records_before")
 BLOCK_LINES = 2_000
@@ -94,6 +95,8 @@ class LandingTable(Landing):
     A file of up to `block_bytes` is parsed by the task that reads it. Larger ones are cut into
     blocks of `block_lines` and shuffled. So are all files of a `source` that is read in one wave
     of tasks, since nothing else would even out the work, or in tasks too large for their records.
+    If such tasks would have to hold all their text for that shuffle, the small files are read in
+    smaller tasks instead, and pinned so that later steps keep those tasks.
     """
 
     source: DataFrame
@@ -111,12 +114,18 @@ class LandingTable(Landing):
     def blocks(self) -> DataFrame:
         cores = self.source.sparkSession.sparkContext.defaultParallelism
         tasks = self.source.rdd.getNumPartitions()
-        if tasks <= cores or sizing.stored_bytes(self.source) > tasks * sizing.SCAN_BYTES:
+        large_tasks = sizing.stored_bytes(self.source) > tasks * sizing.SCAN_BYTES
+        overfull = large_tasks and sizing.is_buffered_when_shuffled(self.source)
+        if (tasks <= cores or large_tasks) and not overfull:
             return self._cut_and_spread()
         is_large = F.octet_length("content") > self.block_bytes
         small, large = (replace(self, rows=self.rows.where(kind)) for kind in (~is_large, is_large))
         whole = small._outlined().withColumn("records_before", F.expr("0L"))
-        return whole.select(*BLOCK_COLUMNS, "lines").unionByName(large._cut_and_spread())
+        whole = whole.select(*BLOCK_COLUMNS, "lines")
+        if overfull:
+            with sizing.sized_for(self.source):
+                whole = pin(whole)
+        return whole.unionByName(large._cut_and_spread())
 
     def contents(self) -> DataFrame:
         first_piece = ("0L AS start", "binary(NULL) AS header_line", "0L AS records_before")

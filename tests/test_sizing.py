@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from datetime import datetime
+from math import ceil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,15 @@ from daybook.plans.ingest import Run
 from daybook.queries import audits, files, loads, revenue
 from daybook.queries.common import landing_table, raw_sales
 from daybook.sources.warehouse import Draft
-from tests.builders import landing, order_id, orders_file, raw_rows, sale, write_export
+from tests.builders import (
+    landing,
+    landing_rows,
+    order_id,
+    orders_file,
+    raw_rows,
+    sale,
+    write_export,
+)
 from tests.compare import assert_same, plan_of, rows, sql_result
 
 
@@ -142,3 +152,18 @@ def test_a_large_release_takes_more_tasks(spark, small_tasks, writing_tasks, war
     fates = guarded.release_quarantine(warehouse, Run(datetime(2025, 4, 2)))
     assert writing_tasks["raw_sales"] > int(spark.conf.get(sizing.PARTITIONS))
     assert rows(fates, "outcome", "rows_added") == [("released", 5_000)]
+
+
+def test_no_task_buffers_the_text_of_a_large_scan(spark, small_tasks, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", 512)
+    delivered = {f"{n}.csv": orders_file([*range(n, 20_000, 100), n]) for n in range(100)}
+    export = write_export(tmp_path, landing_files=landing_rows(delivered))
+    table = f"{export}/landing_files.parquet"
+    pq.write_table(pq.read_table(table), table, row_group_size=1)
+    area = landing_table(spark, export)
+    assert sizing.partitions_for(area.source) > 200
+
+    scan_tasks = ceil(sizing.stored_bytes(area.source) / sizing.SCAN_BYTES)
+    per_task = rows(area.blocks().groupBy(F.spark_partition_id()).count())
+    assert all(task < scan_tasks and held <= 2 * 100 / scan_tasks for task, held in per_task)
+    assert_exact_in_small_tasks(spark, files.dedup_within_file, export)
