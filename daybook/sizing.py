@@ -18,9 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 # The stored bytes that one task should scan, and those that one shuffle partition stands for.
 SCAN_BYTES = 16 << 20
 PARTITION_BYTES = 8 << 20
+# The shuffled bytes up to which Spark may merge small partitions back into one task.
+MERGED_BYTES = 16 << 20
 
 PARTITIONS = "spark.sql.shuffle.partitions"
 SPLIT = "spark.sql.files.maxPartitionBytes"
+MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 _lock = Lock()
 _open_blocks: Counter[SparkSession] = Counter()
@@ -71,10 +74,11 @@ def sized_for(*inputs: DataFrame) -> Iterator[None]:
     spark = inputs[0].sparkSession
     with _lock:
         if partitions := partitions_for(*inputs):
-            present = {key: spark.conf.get(key, None) for key in (PARTITIONS, SPLIT)}
+            present = {key: spark.conf.get(key, None) for key in (PARTITIONS, SPLIT, MERGED)}
             _own_settings.setdefault(spark, present)
             spark.conf.set(PARTITIONS, partitions)
             spark.conf.set(SPLIT, min(_split_bytes(spark), SCAN_BYTES))
+            spark.conf.set(MERGED, min(_merged_bytes(spark), MERGED_BYTES))
         _open_blocks[spark] += 1
     try:
         yield
@@ -102,5 +106,10 @@ def _split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def _merged_bytes(spark: SparkSession) -> int:
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return as_bytes(spark.conf.get(MERGED))
+
+
 def _unbuffered_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))

@@ -16,6 +16,7 @@ from daybook.plans import guarded
 from daybook.plans.ingest import Run
 from daybook.queries import audits, files, loads, revenue
 from daybook.queries.common import landing_table, raw_sales
+from daybook.schema import DAILY_SALES_TOTALS
 from daybook.sources.warehouse import Draft
 from tests.builders import (
     landing,
@@ -167,3 +168,25 @@ def test_no_task_buffers_the_text_of_a_large_scan(spark, small_tasks, monkeypatc
     per_task = rows(area.blocks().groupBy(F.spark_partition_id()).count())
     assert all(task < scan_tasks and held <= 2 * 100 / scan_tasks for task, held in per_task)
     assert_exact_in_small_tasks(spark, files.dedup_within_file, export)
+
+
+@pytest.fixture
+def small_merges(spark, monkeypatch):
+    """Lowered bounds under which Spark still merges partitions, though not for being tiny."""
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", 4 << 10)
+    monkeypatch.setattr(sizing, "MERGED_BYTES", 1 << 10)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+
+
+def test_the_tasks_of_large_marts_are_not_merged_back(spark, small_merges, writing_tasks, tmp_path):
+    times = [f"2025-02-{day:02d}T10:00:00" for day in range(1, 29)]
+    sales = [sale(n, product_id=f"P{n % 101}", order_timestamp=times[n % 28]) for n in range(6_000)]
+    export = write_export(tmp_path, raw_sales=raw_rows(sales))
+    before = spark.conf.getAll
+    result = revenue.dashboard_details(spark, export)
+    assert writing_tasks[DAILY_SALES_TOTALS.name] > int(spark.conf.get(sizing.PARTITIONS))
+    assert writing_tasks[DAILY_SALES_TOTALS.name] == sizing.partitions_for(raw_sales(spark, export))
+    assert spark.conf.getAll == before
+    assert_same(result, sql_result(revenue.dashboard_details, export))
