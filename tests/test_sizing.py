@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from contextlib import ExitStack
 from datetime import datetime
 from math import ceil
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybook import sizing
@@ -16,7 +18,7 @@ from daybook.plans import guarded
 from daybook.plans.ingest import Run
 from daybook.queries import audits, files, loads, revenue
 from daybook.queries.common import landing_table, raw_sales
-from daybook.schema import DAILY_SALES_TOTALS
+from daybook.schema import DAILY_SALES_TOTALS, QUARANTINE
 from daybook.sources.warehouse import Draft
 from tests.builders import (
     landing,
@@ -190,3 +192,24 @@ def test_the_tasks_of_large_marts_are_not_merged_back(spark, small_merges, writi
     assert writing_tasks[DAILY_SALES_TOTALS.name] == sizing.partitions_for(raw_sales(spark, export))
     assert spark.conf.getAll == before
     assert_same(result, sql_result(revenue.dashboard_details, export))
+
+
+def test_files_are_screened_held_and_released_in_small_scans(
+    spark, small_tasks, monkeypatch, warehouse, tmp_path
+):
+    splits, write = defaultdict(list), DataFrameWriter.parquet
+
+    def noted(writer, folder):
+        for step in re.findall(r"/(screened|quarantine\w*)(?:-\w+|/part=[\w-]+)$", folder):
+            splits[step].append(sizing._split_bytes(spark))
+        write(writer, folder)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    drifted = orders_file(range(12_000)).replace("unit_price", "price")
+    export = write_export(tmp_path, landing_files=landing_rows({"a.csv": drifted, "b.csv": ""}))
+    area = landing_table(spark, export)
+    guarded.ingest_with_quarantine(warehouse, area, Run(datetime(2025, 4, 1)))
+    fates = guarded.release_quarantine(warehouse, Run(datetime(2025, 4, 2)))
+    small = [sizing.SCAN_BYTES]
+    assert splits == {"screened": 2 * small, QUARANTINE.name: 3 * small}
+    assert rows(fates, "outcome", "rows_added") == [("held", 0), ("released", 12_000)]
